@@ -1,0 +1,87 @@
+"""A maximum-entropy (multinomial logistic) classifier, fitted by iterative scaling.
+
+There is a weight for each word in each topic that used it, and a bias per topic. A step compares
+how many of a topic's comments have a word with how many the current weights would expect, and moves
+the weight by the log of the ratio. The weights stay in a table throughout; a dense matrix of words
+by topics would fit no machine.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from topicmill.functions.text import Tokenizer
+from topicmill.operators.layout import spread
+from topicmill.operators.model import Model, tally_word_lists
+from topicmill.operators.scoring import MessageBlocks, WeightIndex, rank_topics
+from topicmill.storage.scratch import materialize
+
+_BIAS = "<bias>"
+
+
+def fit(
+    corpus: DataFrame,
+    tokenizer: Tokenizer,
+    corrections: int = 1,
+    step_size: float = 0.5,
+    smoothing: float = 0.3,
+    rivals: int = 3,
+) -> WeightIndex:
+    """Learn weights from comments with a ``topic`` and a ``text``.
+
+    The first step starts from the topics' shares alone and needs no scoring. Each of the further
+    ``corrections`` scores the corpus and takes a comment's probability to lie with its ``rivals``
+    best topics. ``smoothing`` is added to both sides of the ratio, which restrains rare words.
+    """
+    labelled = spread(corpus.select("topic", "text"))
+    comments = labelled.select("topic", tokenizer.message_words("text").alias("terms"))
+    blocks = MessageBlocks.of(comments.withColumn("words", F.array_append("terms", _BIAS)))
+    tally = tally_word_lists(blocks.rows.selectExpr("carried.topic", "carried.terms AS words"))
+    observed = Model.from_tally(tally, tokenizer)
+
+    def moved(weight: Column, expected: Column) -> Column:
+        return weight + step_size * F.log((F.col("n") + smoothing) / (expected + smoothing))
+
+    n_comments = max(1, blocks.n_messages)
+    shares = observed.topics.selectExpr("topic", "topic_id", f"n_comments / {n_comments} AS share")
+    biases = shares.select(F.lit(_BIAS), "topic_id", F.log("share"))
+
+    def as_index(weights: DataFrame) -> WeightIndex:
+        return WeightIndex.of(observed, weights.select("word", "topic_id", "weight").union(biases))
+
+    by_chance = F.col("share") * F.sum("n").over(Window.partitionBy("word"))
+    weights = observed.join_topics(observed.counts(), shares)
+    weights = weights.withColumn("weight", moved(F.lit(0.0), by_chance)).drop("share")
+    for _ in range(corrections):
+        weights = materialize(weights, "weights")
+        expected = _expected_uses(rank_topics(blocks, as_index(weights), rivals))
+        weights = (
+            weights.join(expected, ["topic", "word"], "left")
+            .withColumn("weight", moved(F.col("weight"), F.coalesce("expected", F.lit(0.0))))
+            .drop("expected")
+        )
+    return as_index(weights)
+
+
+def predict(comments: DataFrame, weights: WeightIndex) -> DataFrame:
+    """Replace ``text`` by the ``predicted_topic``. Without a known word the biases decide."""
+    words = F.array_append(weights.tokenizer.message_words("text"), _BIAS)
+    blocks = MessageBlocks.of(comments.withColumn("words", words).drop("text"))
+    predicted = F.get("candidates.topic", 0).alias("predicted_topic")
+    return rank_topics(blocks, weights, 1).select(*comments.drop("text").columns, predicted)
+
+
+def _expected_uses(ranked: DataFrame) -> DataFrame:
+    """Per topic and word, the summed probability of the topic over the comments with the word."""
+    scores = F.col("candidates.score")
+    odds = F.transform(scores, lambda score: F.exp(score - scores[0]))
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value)
+    return (
+        ranked.select("terms", "candidates.topic", odds.alias("odds"))
+        .select("terms", total.alias("total"), F.arrays_zip("topic", "odds").alias("rivals"))
+        .select("terms", "total", F.inline("rivals"))
+        .withColumn("word", F.explode("terms"))
+        .groupBy("topic", "word")
+        .agg(F.sum(F.col("odds") / F.col("total")).alias("expected"))
+    )

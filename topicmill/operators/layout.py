@@ -1,0 +1,57 @@
+"""Keeping work evenly spread over the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits, as small or gzipped inputs do.
+
+    A large input has splits enough and is not shuffled.
+    """
+    wanted = cores(scan.sparkSession)
+    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() <= wanted else scan
+
+
+def by_tile(rows: DataFrame, n_tiles: int) -> DataFrame:
+    """Partition by the ``tile`` number itself; hashing so few keys would load tasks unevenly."""
+    spark = rows.sparkSession
+    most = max(4 * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(n_tiles, most), "tile")
+
+
+def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``facts``, in which a single key may dominate, to a ``table`` of any size.
+
+    Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot
+    partitions of ``facts``. It can only split a join whose sides both come straight from a shuffle,
+    which a table just grouped by the key does not; rebalancing the table restores that.
+    """
+    return facts.join(table.hint("rebalance"), on, how)
+
+
+def in_parallel(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit independent jobs together, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
+        return [run.result() for run in runs]

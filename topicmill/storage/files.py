@@ -1,0 +1,64 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The rows under ``paths``, of which there may be none."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``, configured as the session is."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a folder a name that is still free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
+    def make_temporary(self, folder: str) -> None:
+        """Create a new folder that is removed when the application exits."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """Read a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

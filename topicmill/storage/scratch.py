@@ -1,0 +1,68 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, cuts the lineage of iterative jobs and gives the optimizer
+true sizes. Each application works in a subfolder of its own, which is removed when it exits.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import lru_cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from topicmill.storage.files import FileSystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh path that every executor can reach."""
+    parent = _scope_folder.get() or _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table."""
+    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a path that is still free and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a long-lived job must."""
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        FileSystem(spark, folder).remove(folder)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
+
+
+@lru_cache(maxsize=8)
+def _application_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/topicmill-{uuid.uuid4().hex}"
+    FileSystem(spark, folder).make_temporary(folder)
+    return folder
