@@ -1,18 +1,35 @@
-"""Comparing Spark results with DuckDB's and with expected rows."""
+"""Building small DataFrames, and comparing results with DuckDB's and with expected rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from topicmill.sources.tables import SCHEMAS
 
 
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows, given by position or by name, as an Arrow table with a Spark schema."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -41,10 +58,30 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], within:
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str):
     """Check column names, types and rows against a DuckDB query."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_rows(actual, rows_of(expected))
+    expected = run_sql(sql, folder)
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_rows(result, rows_of(expected))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark runs, or has run, for a DataFrame."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for every selected test that uses the requesting fixture, several at once.
+
+    On small tables a query mostly waits for its jobs to be scheduled, so this saves much time.
+    Each test takes its outcome from the result by its own name.
+    """
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            item.name: pool.submit(check, **item.callspec.params)
+            for item in request.session.items
+            if item.module is request.module and request.fixturename in item.fixturenames
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 def _same(a: object, b: object, within: float) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -44,16 +45,23 @@ class Tokenizer:
         pattern = UNICODE_WORD if self.unicode else ASCII_WORD
         return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
-    def keeps(self, run: Column) -> Column:
-        """Whether a run is a token rather than a stop word."""
-        return ~run.isin(sorted(self.stop_words))
+    def keeps(self, name: str) -> Column:
+        """Whether the run in the column ``name`` is a token rather than a stop word."""
+        return F.expr(self._not_stop_word(name))
 
     def tokens(self, text: Column | str) -> Column:
         """A comment's tokens in order, repeats kept."""
-        return F.filter(self.runs(text), self.keeps)
+        is_token = F.expr(f"run -> {self._not_stop_word('run')}")
+        return F.call_function("filter", self.runs(text), is_token)
 
     def message_words(self, text: Column | str) -> Column:
         """A message's distinct words, sorted so that equal sets give equal arrays."""
         if not self.unicode:
             text = F.regexp_replace(text, NOT_PRINTABLE_ASCII, "")
         return F.sort_array(F.array_distinct(self.tokens(text)))
+
+    def _not_stop_word(self, name: str) -> str:
+        # As SQL the list reaches the JVM in one call; Column.isin would make several per word.
+        # Entries with other than word characters can match no run, so nothing needs escaping.
+        words = sorted(word for word in self.stop_words if re.fullmatch(r"\w+", word))
+        return "`{}` NOT IN ('{}')".format(name, "', '".join(words))

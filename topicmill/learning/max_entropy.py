@@ -24,7 +24,7 @@ def fit(
     corpus: DataFrame,
     tokenizer: Tokenizer,
     corrections: int = 1,
-    step_size: float = 0.5,
+    step_size: float = 0.8,
     smoothing: float = 0.3,
     rivals: int = 3,
 ) -> WeightIndex:

@@ -9,11 +9,12 @@ from topicmill.operators.classify import Classifier, Rule, with_words
 from topicmill.operators.kmeans import centres, spherical_kmeans
 from topicmill.operators.layout import lookup
 from topicmill.operators.model import Model
-from topicmill.operators.ranking import first_with_most, top, top_per_group
+from topicmill.operators.ranking import top, top_per_group
 from topicmill.storage.scratch import materialize
 
 _REFINEMENTS = 2
 _DOUBT = 2
+_SHARE_LED = 0.8
 
 
 def discover_themes(
@@ -37,12 +38,7 @@ def discover_themes(
     vectors = lookup(uses.where("is_open"), _telling_words(uses, model), "word")
     vectors = materialize(vectors.withColumn("value", F.col("salience") / length), "vectors")
 
-    anchored = vectors.groupBy("item").agg(
-        first_with_most("word", "pull").alias("word"), F.max("pull").alias("pull")
-    )
-    support = anchored.groupBy("word").agg(F.sum("pull").alias("pull"))
-    seeds = top(support, [F.desc("pull"), "word"], n_themes, "cluster").drop("pull")
-    start = anchored.join(F.broadcast(seeds), "word", "left").select("item", "cluster")
+    start = _seeded(vectors, n_themes)
     members = spherical_kmeans(vectors, start, _REFINEMENTS).dropna(subset="cluster")
 
     sizes = (
@@ -59,12 +55,26 @@ def discover_themes(
 
 
 def _telling_words(uses: DataFrame, model: Model) -> DataFrame:
-    """The words that several unclassified messages share, with how well they set those apart.
+    """The words of which several messages, ``n_open``, and at least half stay unclassified.
 
-    ``salience`` is high if the word's messages mostly stay unclassified and few topics hold it.
-    ``pull`` weighs that by the number of those messages.
+    ``salience`` rises with that share and falls with the number of topics that hold the word.
     """
     counts = uses.groupBy("word").agg(F.count_if("is_open").alias("n_open"), F.count("*").alias("n"))
-    shared = counts.where("n_open > 1").join(model.vocabulary(), "word", "left").fillna(0, "df")
+    shared = counts.where("n_open > 1 AND 2 * n_open >= n")
+    shared = shared.join(model.vocabulary(), "word", "left").fillna(0, "df")
     salience = F.pow(F.col("n_open") / (F.col("n") + _DOUBT), 2) / (F.col("df") + 1)
-    return shared.select("word", salience.alias("salience"), (salience * F.col("n_open")).alias("pull"))
+    return shared.select("word", "n_open", salience.alias("salience"))
+
+
+def _seeded(vectors: DataFrame, n_themes: int) -> DataFrame:
+    """Start a cluster from the messages of each of the strongest words.
+
+    A word that is often outshone in its own messages belongs to the stronger word's theme, and
+    would only split it.
+    """
+    vectors = vectors.withColumn("strength", F.col("salience") * F.col("n_open"))
+    leads = top_per_group(vectors, ["item"], [F.desc("strength"), "word"], 1)
+    peaks = leads.groupBy("word", "n_open", "strength").count()
+    peaks = peaks.where(F.col("count") >= _SHARE_LED * F.col("n_open"))
+    seeds = top(peaks, [F.desc("strength"), "word"], n_themes, "cluster").select("word", "cluster")
+    return materialize(leads.join(F.broadcast(seeds), "word", "left").select("item", "cluster"), "seeds")

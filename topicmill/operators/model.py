@@ -118,7 +118,7 @@ def occurrences(corpus: DataFrame, tokenizer: Tokenizer, carry: Sequence[str] =
     labelled = spread(corpus.where(F.col("topic").isNotNull()).select(*carry, "topic", "text"))
     words = labelled.select(*carry, "topic", _each_word_and_null(tokenizer.runs("text")))
     # Stop words go after the explode: a filter on rows is compiled, a lambda on arrays is not.
-    return words.where(F.col("word").isNull() | tokenizer.keeps(F.col("word")))
+    return words.where(F.col("word").isNull() | tokenizer.keeps("word"))
 
 
 def tally_corpus(corpus: DataFrame, tokenizer: Tokenizer, by: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,7 @@ def document_terms(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         corpus.select(*fetch, "topic", "text")
         .dropDuplicates(fetch)
         .withColumn("word", F.explode(tokenizer.runs("text")))
-        .where(tokenizer.keeps(F.col("word")))
+        .where(tokenizer.keeps("word"))
         .groupBy(*fetch, "word", "topic")
         .agg(F.count("*").alias("n"))
     )

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-COMMENT_RUNS = "regexp_extract_all(lower(text), '[a-z0-9_]+')"
-MESSAGE_RUNS = (
-    r"regexp_extract_all(lower(regexp_replace(text, '[^\x09-\x0d\x20-\x7e]', '', 'g')), '[a-z0-9_]+')"
-)
-# DuckDB lower-cases letter by letter; dotted I and final sigma need Unicode's full rules.
-UNICODE_RUNS = r"""regexp_extract_all(
-    lower(regexp_replace(replace(text, 'İ', 'i '), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '[\pL\pN_]+')"""
+
+def lower_case(text: str) -> str:
+    """Unicode's full lower-casing. DuckDB's own misses the rules for dotted I and final sigma."""
+    dotted = f"replace({text}, 'İ', 'i' || chr(775))"
+    return rf"lower(regexp_replace({dotted}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
+_PRINTABLE_TEXT = r"regexp_replace(text, '[^\x09-\x0d\x20-\x7e]', '', 'g')"
+
+COMMENT_RUNS = f"regexp_extract_all({lower_case('text')}, '[a-z0-9_]+')"
+MESSAGE_RUNS = f"regexp_extract_all(lower({_PRINTABLE_TEXT}), '[a-z0-9_]+')"
+UNICODE_RUNS = rf"regexp_extract_all({lower_case('text')}, '[\pL\pN_]+')"
 
 FORUM_CORPUS = """
     SELECT * RENAME (subreddit AS topic, body AS text) FROM forum_comments WHERE subreddit IS NOT NULL

@@ -1,6 +1,6 @@
 """DuckDB specifications of the queries in ``reports``. They expect the time zone UTC."""
 
-from topicmill.plans.common_sql import LABELLED_MESSAGES, STANDINGS
+from topicmill.plans.common_sql import LABELLED_MESSAGES, STANDINGS, lower_case
 
 TOPIC_STANDINGS = f"WITH {LABELLED_MESSAGES}, {STANDINGS} SELECT * FROM standings"
 
@@ -77,9 +77,7 @@ SHARED_AUDIENCES = f"""
 
 TOPICS_OF_HASHTAGS = f"""
     WITH {LABELLED_MESSAGES},
-    tags AS (
-        SELECT DISTINCT id, topic, lower(replace(unnest(hashtags), 'İ', 'i' || chr(775))) AS hashtag
-        FROM wins),
+    tags AS (SELECT DISTINCT id, topic, {lower_case("unnest(hashtags)")} AS hashtag FROM wins),
     uses AS (SELECT hashtag, topic, count(*) AS n FROM tags WHERE hashtag <> '' GROUP BY ALL)
     SELECT hashtag, sum(n)::BIGINT AS n_messages, count(*) AS n_topics,
            first(topic ORDER BY n DESC, topic) AS topic, max(n) / sum(n) AS share
