@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_rows, rows_of, table
 from tests.conftest import SMALL_CORPUS
-from topicmill import Endpoint, Model, ModelStore, Tokenizer, cli, jobs
+from topicmill import Endpoint, Model, Tokenizer, cli, jobs
 from topicmill.sources.comments import as_corpus
 from topicmill.sources.messages import MESSAGE_SCHEMA
 from topicmill.storage.corpus import CorpusStore
@@ -42,13 +42,12 @@ def test_training_from_a_compressed_dump_sets_bad_lines_aside(spark, tmp_path, s
 
 
 def test_a_model_survives_export_and_import(spark, tmp_path, small_model):
-    ModelStore(spark, f"{tmp_path}/model").replace(small_model.tally, Tokenizer())
     totals, index = Endpoint(f"{tmp_path}/totals", "csv"), Endpoint(f"{tmp_path}/index", "json")
-    jobs.export_model(spark, f"{tmp_path}/model", totals, index)
+    jobs.export_model(small_model, totals, index)
     imported = jobs.import_model(spark, totals, index, f"{tmp_path}/copy")
     assert_rows(imported.weights(), rows_of(small_model.weights()))
     with pytest.raises(AnalysisException, match="already exists"):
-        jobs.export_model(spark, f"{tmp_path}/model", totals, index)
+        jobs.export_model(small_model, totals, index)
 
 
 def test_the_model_follows_the_corpus_through_merges(spark, tmp_path):

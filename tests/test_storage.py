@@ -42,24 +42,30 @@ def test_of_two_writers_of_one_number_the_second_fails(spark, tmp_path):
     assert_rows(second.read(), [(0, 0)])
 
 
-def test_counters_add_up_cancel_and_are_summed_periodically(spark, tmp_path):
+def test_counters_add_up_cancel_and_are_merged_in_tiers(spark, tmp_path):
     def open_counters():
-        return CounterTable(spark, str(tmp_path), "key string", ["n"], sum_every=2)
+        return CounterTable(spark, str(tmp_path), "key string", ["n"], fan_in=2)
 
     def changes(*rows):
         return table(spark, "key string, n bigint", rows)
 
     open_counters().add(changes(("gone", 4), (None, 1)), 0)
     counters = open_counters()
-    for batch_id in (1, 2, 2, 3, 4, 5):
+    counters.commits.grace_seconds = 0
+    for batch_id in (1, 2, 2, 3, 4, 5, 1):
         counters.add(changes(("kept", 1), ("kept", 1)), batch_id)
     counters.add(counters.negated(changes(("gone", 4))), 6)
 
     assert_rows(counters.read(), [("kept", 10), (None, 1)])
     assert_rows(counters.read(before=6), [("kept", 10), (None, 1), ("gone", 4)])
     assert_rows(counters.matching(changes(("kept", 0)), "key"), [("kept", 10)])
-    # Summed batches are removed, except for the one that another run wrote.
-    assert counters.commits.numbers() == [0, 4, 5, 6]
+    # Merged parts are removed, except for the one that another run wrote.
+    assert sorted(path.name for path in tmp_path.glob("*/tier-*")) == [
+        "tier-0-since-0",
+        "tier-0-since-6",
+        "tier-1-since-4",
+        "tier-2-since-0",
+    ]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):

@@ -18,9 +18,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
-def strip(line: Column | str) -> Column:
+def strip(name: str) -> Column:
     """A line without the ASCII white space around it."""
-    return F.btrim(line, F.lit(ASCII_WHITE_SPACE))
+    line = F.col(name)
+    # Trimming decodes the whole line, which the usual, clean one can be spared.
+    is_clean = line.startswith("{") & line.endswith("}")
+    return F.when(is_clean, line).otherwise(F.btrim(line, F.lit(ASCII_WHITE_SPACE)))
 
 
 def with_record(rows: DataFrame, text: Column, fields: Iterable[str] | None = None) -> DataFrame:

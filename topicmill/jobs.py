@@ -27,8 +27,8 @@ def train(
     spark: SparkSession, corpus: Endpoint, model_path: str, tokenizer: Tokenizer = Tokenizer()
 ) -> Model:
     """Train on a table of comments and replace the model at ``model_path``."""
-    labelled = comments.as_corpus(corpus.read(spark, comments.COMMENT_SCHEMA))
-    return ModelStore(spark, model_path).replace(tally_corpus(labelled, tokenizer), tokenizer)
+    tally = tally_corpus(comments.read_corpus(spark, corpus), tokenizer)
+    return ModelStore(spark, model_path).replace(tally, tokenizer)
 
 
 def train_from_dump(
@@ -61,18 +61,26 @@ def add_dump_to_model(
 def add_to_totals(
     corpus: DataFrame, totals_path: str, load_id: int, tokenizer: Tokenizer = Tokenizer()
 ) -> DataFrame:
-    """Add a corpus's tokens to the stored totals, once per ``load_id``, and return the totals."""
+    """Add a corpus's tokens to the stored totals and return those.
+
+    Number the loads in rising order; a rerun under the same ``load_id`` then adds nothing.
+    """
     totals = totals_table(corpus.sparkSession, totals_path)
     per_topic = occurrences(corpus, tokenizer).groupBy("topic")
     totals.add(per_topic.agg(F.count("word").alias("word_count")), load_id)
     return totals.read()
 
 
-def export_model(spark: SparkSession, model_path: str, totals: Endpoint, index: Endpoint) -> None:
-    """Copy the stored model's serving tables into empty tables elsewhere."""
-    serving = ModelStore(spark, model_path).serving_tables()
+def export_model(model: Model, totals: Endpoint, index: Endpoint) -> None:
+    """Write a model in the serving layout, to new paths or to empty tables of a database."""
+    serving = ServingTables.of(model)
     totals.write(serving.totals, append=totals.path is None)
-    index.write(serving.index, append=index.path is None)
+    index.write(serving.index.select("word", "counts"), append=index.path is None)
+
+
+def read_exported_model(spark: SparkSession, totals: Endpoint, index: Endpoint) -> ServingTables:
+    """Open a model that lies elsewhere in the serving layout."""
+    return ServingTables(totals.read(spark, TOTALS_SCHEMA), index.read(spark, INDEX_SCHEMA))
 
 
 def import_model(
@@ -83,8 +91,8 @@ def import_model(
     tokenizer: Tokenizer = Tokenizer(),
 ) -> Model:
     """Take over a model that exists only as serving tables."""
-    serving = ServingTables(totals.read(spark, TOTALS_SCHEMA), index.read(spark, INDEX_SCHEMA))
-    return ModelStore(spark, model_path).replace(serving.tally(), tokenizer)
+    tally = read_exported_model(spark, totals, index).tally()
+    return ModelStore(spark, model_path).replace(tally, tokenizer)
 
 
 def load_dump(

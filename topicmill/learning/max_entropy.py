@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import Tokenizer
-from topicmill.operators.layout import spread
 from topicmill.operators.model import Model, tally_word_lists
 from topicmill.operators.scoring import MessageBlocks, WeightIndex, rank_topics
 from topicmill.storage.scratch import materialize
@@ -34,8 +33,7 @@ def fit(
     ``corrections`` scores the corpus and takes a comment's probability to lie with its ``rivals``
     best topics. ``smoothing`` is added to both sides of the ratio, which restrains rare words.
     """
-    labelled = spread(corpus.select("topic", "text"))
-    comments = labelled.select("topic", tokenizer.message_words("text").alias("terms"))
+    comments = corpus.select("topic", tokenizer.message_words("text").alias("terms"))
     blocks = MessageBlocks.of(comments.withColumn("words", F.array_append("terms", _BIAS)))
     tally = tally_word_lists(blocks.rows.selectExpr("carried.topic", "carried.terms AS words"))
     observed = Model.from_tally(tally, tokenizer)

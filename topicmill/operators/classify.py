@@ -72,14 +72,14 @@ class Classifier:
 
     @classmethod
     def of(cls, model: Model, rule: Rule = Rule(), tiling: Tiling = Tiling()) -> Classifier:
-        index = WeightIndex.of(model, model.frequencies(), "tf")
+        index = WeightIndex.of_frequencies(model)
         if rule.scoring == "tfidf":
             index = index.scaled(model.idf(F.col("df")))
         return cls(index, rule, tiling)
 
     def prepared(self) -> Classifier:
         """The same classifier with its weights computed once, for use on many inputs."""
-        return replace(self, index=self.index.materialized())
+        return replace(self, index=self.index.stored())
 
     def blocks(self, messages: Messages) -> MessageBlocks:
         """Tokenize messages once, so that several classifiers with this tokenizer can take them."""

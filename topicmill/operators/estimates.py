@@ -130,7 +130,7 @@ def label_approximately(
     blocks = exact.blocks(messages)
     trial = blocks.sample(trial_size)
     trial_model = _narrowed(model, trial)
-    answers = materialize(Classifier.of(trial_model, rule).label(trial), "trial")
+    answers = Classifier.of(trial_model, rule).label(trial)
     while depth < model.size.topics:
         guesses = champion_classifier(trial_model, depth, rule).label(trial)
         n_same = guesses.join(answers, ["row_id", "status", "label"]).count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.clock import SECONDS_PER_DAY
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.classify import SCORINGS, Classifier, Rule
-from topicmill.operators.layout import in_parallel, spread
+from topicmill.operators.layout import in_parallel
 from topicmill.operators.model import Model, add_tallies, tally_corpus
 from topicmill.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def split_at(corpus: DataFrame, moment: int) -> tuple[DataFrame, DataFrame]:
 
 def as_questions(corpus: DataFrame, *keep: str) -> DataFrame:
     """Comments as messages to be labelled, with the right answer in ``true_topic``."""
-    return spread(corpus.select(*keep, F.col("topic").alias("true_topic"), "text"))
+    return corpus.select(*keep, F.col("topic").alias("true_topic"), "text")
 
 
 def topic_metrics(labels: DataFrame, topics: DataFrame) -> DataFrame:

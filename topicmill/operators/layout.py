@@ -22,10 +22,11 @@ def cores(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits, as small or gzipped inputs do.
 
-    A large input has splits enough and is not shuffled.
+    A large input has splits enough and is not shuffled. Pass only a plain scan: counting the
+    partitions of a plan with shuffles would run them.
     """
     wanted = cores(scan.sparkSession)
-    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() <= wanted else scan
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
 def by_tile(rows: DataFrame, n_tiles: int) -> DataFrame:

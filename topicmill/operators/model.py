@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import Tokenizer
-from topicmill.operators.layout import lookup, spread
+from topicmill.operators.layout import lookup
 from topicmill.storage.scratch import materialize
 
 TALLY_SCHEMA = "topic string, word string, n bigint"
@@ -42,13 +42,17 @@ class ModelSize:
 
 @dataclass(frozen=True)
 class Model:
-    """A trained model. ``topics`` has a row per topic; ``version`` is set once it is stored."""
+    """A trained model, with a row in ``topics`` for each topic.
+
+    A stored model also has a ``version``, and its term frequencies packed by word in ``lists``.
+    """
 
     tally: DataFrame
     topics: DataFrame
     size: ModelSize
     tokenizer: Tokenizer
     version: int | None = None
+    lists: DataFrame | None = None
 
     @classmethod
     def train(cls, corpus: DataFrame, tokenizer: Tokenizer) -> Model:
@@ -115,7 +119,7 @@ class Model:
 
 def occurrences(corpus: DataFrame, tokenizer: Tokenizer, carry: Sequence[str] = ()) -> DataFrame:
     """A row for each token of each comment that has a topic, and one with a null ``word``."""
-    labelled = spread(corpus.where(F.col("topic").isNotNull()).select(*carry, "topic", "text"))
+    labelled = corpus.where(F.col("topic").isNotNull())
     words = labelled.select(*carry, "topic", _each_word_and_null(tokenizer.runs("text")))
     # Stop words go after the explode: a filter on rows is compiled, a lambda on arrays is not.
     return words.where(F.col("word").isNull() | tokenizer.keeps("word"))

@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,10 +26,11 @@ from pyspark.sql.types import StructType
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.layout import by_tile, cores
 from topicmill.operators.model import Model, ModelSize
-from topicmill.operators.tile_math import score_tile
+from topicmill.operators.tile_math import tile_scorer
 from topicmill.storage.scratch import materialize
 
 SCORE_DECIMALS = 12
+LISTS_SCHEMA = "word string, df bigint, ids array<int>, weights array<double>"
 
 _RESULT_SCHEMA = """
     candidates array<struct<topic: string, score: double, word_count: bigint>>, n_candidates bigint
@@ -52,39 +52,57 @@ class Tiling:
         return max(1, worthwhile, math.ceil(n_words / self.block_words))
 
 
+def pack_by_word(weights: DataFrame, weight: str, *also: str) -> DataFrame:
+    """Gather rows of ``word``, ``topic_id`` and a weight into a row per word.
+
+    The arrays ``ids``, ``weights`` and any of ``also`` have ``df`` entries, at most one per topic.
+    """
+    entry = F.struct(F.col("topic_id").alias("ids"), F.col(weight).alias("weights"), *also)
+    # Collecting does not shrink the rows, so they are shuffled first and gathered only once.
+    return (
+        weights.repartition("word")
+        .groupBy("word")
+        .agg(F.collect_list(entry).alias("list"), F.count("*").alias("df"))
+        .select("word", "df", *(f"list.{name}" for name in ("ids", "weights", *also)))
+    )
+
+
 @dataclass(frozen=True)
 class WeightIndex:
     """Weights of words in topics, laid out for scoring.
 
-    ``lists`` has a row per ``word``, whose arrays ``ids`` and ``weights`` have ``df`` entries, at
-    most one per topic. ``topics`` gives each ``topic_id`` its ``topic`` and ``word_count``.
+    ``lists`` are packed by word, and each has a ``scale`` by which its weights are multiplied.
+    ``topics`` gives each ``topic_id`` its ``topic`` and ``word_count``.
     """
 
     lists: DataFrame
     topics: DataFrame
     size: ModelSize
     tokenizer: Tokenizer
+    is_stored: bool = False
 
     @classmethod
     def of(cls, model: Model, weights: DataFrame, weight: str = "weight") -> WeightIndex:
-        """Pack rows of ``word``, ``topic_id`` and a weight that were derived from ``model``."""
-        entry = F.struct(F.col("topic_id").alias("ids"), F.col(weight).alias("weights"))
-        lists = (
-            weights.repartition("word")
-            .groupBy("word")
-            .agg(F.collect_list(entry).alias("list"), F.count("*").alias("df"))
-            .select("word", "df", "list.ids", "list.weights")
-        )
-        return cls(lists, model.topics, model.size, model.tokenizer)
-
-    def scaled(self, factor: Column) -> WeightIndex:
-        """This index with each word's weights multiplied by ``factor``."""
-        weights = F.transform("weights", lambda weight: weight * factor)
-        return replace(self, lists=self.lists.withColumn("weights", weights))
-
-    def materialized(self) -> WeightIndex:
+        """Index rows of ``word``, ``topic_id`` and a weight that were derived from ``model``."""
+        lists = pack_by_word(weights, weight)
+        return cls(lists, model.topics, model.size, model.tokenizer).scaled(F.lit(1.0))
+
+    @classmethod
+    def of_frequencies(cls, model: Model) -> WeightIndex:
+        """The model's term frequencies, read as they lie if the model is stored."""
+        if model.lists is None:
+            return cls.of(model, model.frequencies(), "tf")
+        return cls(model.lists, model.topics, model.size, model.tokenizer, True).scaled(F.lit(1.0))
+
+    def scaled(self, scale: Column) -> WeightIndex:
+        """This index with another factor for each word."""
+        return replace(self, lists=self.lists.withColumn("scale", scale))
+
+    def stored(self) -> WeightIndex:
         """This index computed once, for use on many inputs."""
-        return replace(self, lists=materialize(self.lists, "lists"))
+        if self.is_stored:
+            return self
+        return replace(self, lists=materialize(self.lists, "lists"), is_stored=True)
 
 
 @dataclass(frozen=True)
@@ -143,22 +161,17 @@ def rank_topics(
 
     lists = _sharded(index.lists, n_shards).join(messages.words(), "word")
     rosters = _rosters(index.topics, n_shards).withColumn("block", _each(messages.n_blocks))
-    index_side = lists.select(tile, "word", "ids", "weights").unionByName(
+    index_side = lists.select(tile, "word", "scale", "ids", "weights").unionByName(
         rosters.select(tile, "roster"), allowMissingColumns=True
     )
 
     passed_on = message_side.select("row_id", "carried").schema
     schema = StructType([*passed_on, *StructType.fromDDL(_RESULT_SCHEMA)])
-
-    def score(block: pa.Table, shard: pa.Table) -> pa.Table:
-        # Timestamps arrive marked with the session's time zone but must go back marked as UTC.
-        return score_tile(block, shard, top_k, decimals).cast(to_arrow_schema(schema))
-
     scored = (
         by_tile(message_side, n_tiles)
         .groupBy("tile")
         .cogroup(by_tile(index_side, n_tiles).groupBy("tile"))
-        .applyInArrow(score, schema)
+        .applyInArrow(tile_scorer(top_k, decimals, to_arrow_schema(schema)), schema)
     )
     if n_shards > 1:
         scored = _merge_shards(scored, top_k, decimals)
@@ -180,10 +193,10 @@ def _sharded(lists: DataFrame, n_shards: int) -> DataFrame:
     if n_shards == 1:
         return lists.withColumn("shard", F.lit(0))
     return (
-        lists.select("word", F.inline(F.arrays_zip("ids", "weights")))
-        .groupBy("word", _shard_of("ids", n_shards))
+        lists.select("word", "scale", F.inline(F.arrays_zip("ids", "weights")))
+        .groupBy("word", "scale", _shard_of("ids", n_shards))
         .agg(F.collect_list(F.struct("ids", "weights")).alias("list"))
-        .select("word", "shard", "list.ids", "list.weights")
+        .select("word", "scale", "shard", "list.ids", "list.weights")
     )
 
 

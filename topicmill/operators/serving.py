@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.model import Model
+from topicmill.operators.scoring import pack_by_word
 
 TOTALS_SCHEMA = "subreddit string, word_count bigint"
 INDEX_SCHEMA = "word string, counts string"
@@ -28,12 +29,12 @@ class ServingTables:
 
     @classmethod
     def of(cls, model: Model) -> ServingTables:
-        """Lay a model out for serving. A word's object has at most one key per topic."""
-        entries = F.sort_array(F.collect_list(F.struct("topic", "tf")))
-        by_word = model.frequencies().repartition("word").groupBy("word")
+        """Lay a model out for serving. Beside ``counts``, the index keeps the lists it encodes."""
+        lists = pack_by_word(model.frequencies(), "tf", "topic")
+        counts = F.to_json(F.map_from_arrays("topic", "weights")).alias("counts")
         return cls(
             model.topics.select(F.col("topic").alias("subreddit"), "word_count"),
-            by_word.agg(F.to_json(F.map_from_entries(entries)).alias("counts")),
+            lists.select("word", counts, "df", "ids", "weights"),
         )
 
     def frequencies(self) -> DataFrame:

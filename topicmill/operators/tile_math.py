@@ -1,13 +1,14 @@
 """The arithmetic that a task does on one tile of a sparse matrix product.
 
 Spark cuts the matrices into tiles, shuffles them and merges the results; see ``scoring`` and
-``overlap``. Inside a tile, sums go into a dense array, so the product's terms never become rows.
+``overlap``. Inside a tile, terms are summed in arrays and never become Spark rows.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS_PER_CHUNK = 1 << 17
+_CELLS_PER_SORTED_TERM = 40
 _PRODUCT_TIE_MARGIN = 1e-8
 
 
@@ -34,97 +36,144 @@ class SparseRows:
         shifts = self.starts[rows] - (np.cumsum(lengths) - lengths)
         return np.arange(lengths.sum()) + np.repeat(shifts, lengths)
 
-    def add_up(self, rows: np.ndarray, targets: np.ndarray, height: int) -> np.ndarray:
-        """A dense matrix in which each of ``rows`` has been added to the row in ``targets``."""
+    def ones_at(self, cells: np.ndarray) -> SparseRows:
+        """A matrix of the same shape with a 1 in each of the given cells."""
+        lengths = np.diff(np.searchsorted(cells, self.starts), append=len(cells))
+        return SparseRows(lengths, self.columns[cells], np.ones(len(cells)), self.width)
+
+    def terms(self, rows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The flat positions and values of ``rows`` when each is moved to its row in ``targets``."""
         cells = self.cells(rows)
-        slots = np.repeat(targets * self.width, self.lengths[rows]) + self.columns[cells]
-        sums = np.bincount(slots, self.values[cells], height * self.width)
+        row_starts = np.repeat(targets * self.width, self.lengths[rows])
+        return row_starts + self.columns[cells], self.values[cells]
+
+    def add_up(self, rows: np.ndarray, targets: np.ndarray, height: int) -> np.ndarray:
+        """A dense matrix in which each of ``rows`` has been added to its row in ``targets``."""
+        sums = np.bincount(*self.terms(rows, targets), minlength=height * self.width)
         return sums.astype(float, copy=False).reshape(height, self.width)
 
     def dense(self, rows: np.ndarray) -> np.ndarray:
+        """The given rows as a dense matrix."""
         return self.add_up(rows, np.arange(len(rows)), len(rows))
 
 
-class _RowAdder:
-    """Adds up sparse rows, keeping the well-filled ones dense because those add much faster."""
+class Scores(NamedTuple):
+    """Scored cells in order of message and column, and how many columns each message hit."""
 
-    def __init__(self, matrix: SparseRows):
-        self._matrix = matrix
-        self._is_full = matrix.lengths >= max(96, matrix.width // 12)
-        full = np.flatnonzero(self._is_full)
-        self._full_rows = dict(zip(full.tolist(), matrix.dense(full)))
+    messages: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    n_hit: np.ndarray
 
-    def add_up(self, rows: np.ndarray, targets: np.ndarray, height: int) -> np.ndarray:
-        full = self._is_full[rows]
-        sums = self._matrix.add_up(rows[~full], targets[~full], height)
-        for row, target in zip(rows[full].tolist(), targets[full].tolist()):
-            sums[target] += self._full_rows[row]
-        return sums
+    def best(self, top_k: int, decimals: int) -> Scores:
+        """Each message's first ``top_k`` cells by rounded value; a lower column wins a tie."""
+        order = np.lexsort((-np.floor(self.values * 10.0**decimals + 0.5), self.messages))
+        places = np.arange(len(order)) - np.searchsorted(self.messages, self.messages)
+        kept = order[places < top_k]
+        return Scores(self.messages[kept], self.columns[kept], self.values[kept], self.n_hit)
+
+
+class _SparseSums:
+    """Sums by sorting the terms, which suits messages that hit only a few of many topics."""
+
+    def __init__(self, weights: SparseRows):
+        self._weights = weights
 
+    def __call__(self, words: np.ndarray, messages: np.ndarray, height: int) -> Scores:
+        positions, values = self._weights.terms(words, messages)
+        cells, cell_of_term = np.unique(positions, return_inverse=True)
+        messages, columns = np.divmod(cells, self._weights.width)
+        n_hit = np.bincount(messages, minlength=height)
+        return Scores(messages, columns, np.bincount(cell_of_term, values), n_hit)
 
-def score_tile(messages: pa.Table, index: pa.Table, top_k: int, decimals: int) -> pa.Table:
-    """Find the ``top_k`` topics of one shard for each message of one block.
 
-    ``index`` has a row of postings for each known word of the block, and one row with the shard's
-    topics sorted by name, so that a lower column also wins a tie.
+class _DenseSums:
+    """Sums into a cell per topic, and returns only the cells that may be among the best."""
+
+    def __init__(self, weights: SparseRows, top_k: int, decimals: int):
+        self._weights, self._top_k, self._tie_margin = weights, top_k, 2 * 10.0**-decimals
+        # Well-filled rows are kept dense, because those add up much faster.
+        self._is_full = weights.lengths >= max(96, weights.width // 12)
+        full = np.flatnonzero(self._is_full)
+        self._full_rows = dict(zip(full.tolist(), weights.dense(full)))
+        # A positive score shows that a topic was hit. Hits of other weights are tracked apart.
+        self._silent_hits = weights.ones_at(np.flatnonzero(weights.values <= 0))
+
+    def __call__(self, words: np.ndarray, messages: np.ndarray, height: int) -> Scores:
+        full = self._is_full[words]
+        sums = self._weights.add_up(words[~full], messages[~full], height)
+        rows = list(sums)
+        for word, message in zip(words[full].tolist(), messages[full].tolist()):
+            rows[message] += self._full_rows[word]
+
+        is_hit = sums > 0
+        if len(self._silent_hits.values):
+            hits_all = self._silent_hits.lengths[words] == self._weights.width
+            is_hit |= self._silent_hits.add_up(words[~hits_all], messages[~hits_all], height) > 0
+            is_hit[messages[hits_all]] = True
+            sums[~is_hit] = -np.inf
+
+        # The k-th best of the maxima of a few stretches is a cheap lower bound on the k-th best.
+        stretches = np.arange(0, sums.shape[1], max(1, sums.shape[1] // (4 * self._top_k)))
+        maxima = np.sort(np.maximum.reduceat(sums, stretches, axis=1), axis=1)
+        bound = maxima[:, -self._top_k :][:, :1] - self._tie_margin
+        messages, columns = np.divmod(np.flatnonzero((sums >= bound) & is_hit), sums.shape[1])
+        n_hit = np.array([np.count_nonzero(row) for row in is_hit])
+        return Scores(messages, columns, sums[messages, columns], n_hit)
+
+
+def tile_scorer(top_k: int, decimals: int, schema: pa.Schema) -> Callable:
+    """The task that finds the ``top_k`` topics of one shard for each message of one block.
+
+    Its ``index`` has a row of postings for each known word of the block, and one row with the
+    ``roster`` of the shard's topics, sorted by name.
     """
-    roster = pc.list_flatten(index["roster"]).combine_chunks()
-    postings = index.drop_columns("roster").drop_null()
-    n_lanes = 4 * top_k
-    width = n_lanes * (len(roster) // n_lanes + 1)
-    lengths, weights = _lengths(postings["weights"]), _items(postings["weights"])
-    columns = pc.index_in(pc.list_flatten(postings["ids"]), roster.field("topic_id")).to_numpy()
-    scorer = _RowAdder(SparseRows(lengths, columns, weights, width))
-    # With positive weights a score tells whether a topic was hit; otherwise hits must be counted.
-    hit_counter = None
-    if (weights <= 0).any():
-        hit_counter = _RowAdder(SparseRows(lengths, columns, np.ones(len(weights)), width))
-
-    words = pc.index_in(pc.list_flatten(messages["words"]), postings["word"].combine_chunks())
-    owners = np.repeat(np.arange(len(messages)), _lengths(messages["words"]))
-    owners, words = owners[words.is_valid().to_numpy()], words.drop_null().to_numpy()
 
+    def score(messages: pa.Table, index: pa.Table) -> pa.Table:
+        if len(messages) == 0:
+            return schema.empty_table()
+        roster = pc.list_flatten(index["roster"]).combine_chunks()
+        postings = index.drop_columns("roster").drop_null()
+        weights = _weight_matrix(postings, roster.field("topic_id"))
+        words = pc.index_in(pc.list_flatten(messages["words"]), postings["word"].combine_chunks())
+        owners = np.repeat(np.arange(len(messages)), _lengths(messages["words"]))
+        owners, words = owners[words.is_valid().to_numpy()], words.drop_null().to_numpy()
+        best = _best_scores(weights, words, owners, len(messages), top_k, decimals)
+
+        topics = roster.take(best.columns)
+        entries = pa.StructArray.from_arrays(
+            [topics.field("topic"), best.values, topics.field("word_count")],
+            ["topic", "score", "word_count"],
+        )
+        offsets = np.searchsorted(best.messages, np.arange(len(messages) + 1))
+        candidates = pa.ListArray.from_arrays(offsets, entries)
+        result = [messages["row_id"], messages["carried"], candidates, best.n_hit]
+        return pa.table(result, names=schema.names).cast(schema)
+
+    return score
+
+
+def _weight_matrix(postings: pa.Table, topic_ids: pa.Array) -> SparseRows:
+    lengths = _lengths(postings["ids"])
+    columns = pc.index_in(pc.list_flatten(postings["ids"]), topic_ids).to_numpy()
+    values = _items(postings["weights"]) * np.repeat(postings["scale"].to_numpy(), lengths)
+    return SparseRows(lengths, columns, values, max(1, len(topic_ids)))
+
+
+def _best_scores(
+    weights: SparseRows, words: np.ndarray, owners: np.ndarray, count: int, top_k: int, decimals: int
+) -> Scores:
+    """Score ``count`` messages, given as pairs of word and owner, in chunks that fit the cache."""
+    sparse_cost = _CELLS_PER_SORTED_TERM * (weights.lengths[words].sum() // count + 1)
+    is_sparse = sparse_cost < weights.width
+    add_up = _SparseSums(weights) if is_sparse else _DenseSums(weights, top_k, decimals)
+    step = max(1, _CELLS_PER_CHUNK // min(sparse_cost, weights.width))
     chunks = []
-    step = max(1, _CELLS_PER_CHUNK // width)
-    for first in range(0, max(1, len(messages)), step):
+    for first in range(0, count, step):
         span = slice(*np.searchsorted(owners, [first, first + step]))
-        terms = words[span], owners[span] - first, min(step, len(messages) - first)
-        scores = scorer.add_up(*terms)
-        if hit_counter is None:
-            held = scores > 0
-        else:
-            held = hit_counter.add_up(*terms) > 0
-            scores[~held] = -np.inf
-        n_candidates = held.view(np.uint8).sum(axis=1, dtype=np.uint32)
-        chunks.append((n_candidates, *_best_cells(scores, held, top_k, decimals, n_lanes)))
-
-    n_candidates, n_kept, topics, scores = map(np.concatenate, zip(*chunks))
-    kept = roster.take(topics)
-    candidates = pa.StructArray.from_arrays(
-        [kept.field("topic"), pa.array(scores), kept.field("word_count")],
-        ["topic", "score", "word_count"],
-    )
-    offsets = np.concatenate([[0], np.cumsum(n_kept)])
-    return (
-        messages.select(["row_id", "carried"])
-        .append_column("candidates", pa.ListArray.from_arrays(offsets, candidates))
-        .append_column("n_candidates", pa.array(n_candidates, pa.int64()))
-    )
-
-
-def _best_cells(
-    scores: np.ndarray, held: np.ndarray, top_k: int, decimals: int, n_lanes: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many held cells each row keeps, and their columns and scores, best first."""
-    height, width = scores.shape
-    # The k-th best of the lane maxima is a cheap lower bound on the k-th best score.
-    maxima = scores.reshape(height, width // n_lanes, n_lanes).max(axis=1)
-    bound = np.sort(maxima, axis=1)[:, [-top_k]] - 2 * 10.0**-decimals
-    rows, columns = np.divmod(np.flatnonzero((scores >= bound) & held), width)
-    values = scores[rows, columns]
-    order = np.lexsort((-np.floor(values * 10.0**decimals + 0.5), rows))
-    order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < top_k]
-    return np.bincount(rows[order], minlength=height), columns[order], values[order]
+        scores = add_up(words[span], owners[span] - first, min(step, count - first))
+        chunks.append(scores._replace(messages=scores.messages + first).best(top_k, decimals))
+    return Scores(*map(np.concatenate, zip(*chunks)))
 
 
 def product_finder(n_blocks: int, width: int, at_least: float, nearest: int | None) -> Callable:
@@ -132,7 +181,7 @@ def product_finder(n_blocks: int, width: int, at_least: float, nearest: int | No
 
     def find(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, left_block, right_block = (part.as_py() for part in key)
-        tile = product_tile(batches, width)
+        tile = _product_tile(batches, width)
         if left_block == right_block:
             np.fill_diagonal(tile, 0)
         wanted = (tile > 0) & (tile >= at_least)
@@ -152,16 +201,16 @@ def product_finder(n_blocks: int, width: int, at_least: float, nearest: int | No
     return find
 
 
-def product_tile(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
-    """Sum the outer products of the ``left`` and ``right`` strips of features as they stream by."""
+def _product_tile(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
+    """Sum the outer products of the features' left and right strips as they stream by."""
     tile = np.zeros((width, width))
     for batch in batches:
         left, right = (_strips(batch, side, width) for side in ("left", "right"))
-        crowded = left.lengths * right.lengths > width * width // 256
-        rows = np.flatnonzero(crowded)
+        is_crowded = left.lengths * right.lengths > width * width // 256
+        rows = np.flatnonzero(is_crowded)
         tile += left.dense(rows).T @ right.dense(rows)
 
-        rows = np.flatnonzero(~crowded)
+        rows = np.flatnonzero(~is_crowded)
         partners = np.repeat(rows, left.lengths[rows])
         ours, theirs = np.repeat(left.cells(rows), right.lengths[partners]), right.cells(partners)
         slots = left.columns[ours] * width + right.columns[theirs]

@@ -30,7 +30,7 @@ def stored_forum_model(tables: Tables) -> str:
 
 def dump_tally(tables: Tables) -> DataFrame:
     """The word counts of the comments in the new dump."""
-    return tally_corpus(dump_corpus(tables.read("comment_lines")), tables.tokenizer)
+    return tally_corpus(dump_corpus(tables.dump()), tables.tokenizer)
 
 
 def forum_classifier(tables: Tables, rule: Rule = Rule()) -> Classifier:

@@ -13,7 +13,7 @@ from topicmill.storage.scratch import scratch_path
 
 def corpus_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-level key of the new dump with the JSON types that it takes, and how often."""
-    return field_types(Tables(spark, folder).read("comment_lines"))
+    return field_types(Tables(spark, folder).dump())
 
 
 def ingest_reject_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,4 +79,4 @@ def emerging_themes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct_questions(corpus: DataFrame) -> DataFrame:
-    return corpus.selectExpr(*_FETCH, "topic AS true_topic", "text").distinct()
+    return as_questions(corpus, *_FETCH).distinct()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from topicmill import jobs
 from topicmill.operators.model import Model
+from topicmill.operators.serving import ServingTables
 from topicmill.operators.vocabulary import count_changes
-from topicmill.plans.common import stored_forum_model
+from topicmill.plans.common import forum_model, stored_forum_model
 from topicmill.sources.comments import dump_corpus
 from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.tables import Tables
@@ -41,7 +42,7 @@ def topic_totals_append(spark: SparkSession, folder: str) -> DataFrame:
     """Store the forum comments' tokens per topic, add those of the new dump and read the sums."""
     tables, path = Tables(spark, folder), scratch_path(spark, "totals")
     jobs.add_to_totals(tables.corpus(), path, 1, tables.tokenizer)
-    return jobs.add_to_totals(dump_corpus(tables.read("comment_lines")), path, 2, tables.tokenizer)
+    return jobs.add_to_totals(dump_corpus(tables.dump()), path, 2, tables.tokenizer)
 
 
 def model_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,19 +67,25 @@ def model_apply_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored serving index: each word's JSON object of term frequencies, and its size."""
-    index = ModelStore(spark, stored_forum_model(Tables(spark, folder))).serving_tables().index
+    """The exported serving index: each word's JSON object of term frequencies, and its size."""
+    index = _exported_model(Tables(spark, folder)).index
     return index.withColumn("df", F.size(F.json_object_keys("counts")).cast("bigint"))
 
 
 def index_import(spark: SparkSession, folder: str) -> DataFrame:
     """Raw counts and TF-IDF weights, recovered from the two serving tables alone."""
     tables = Tables(spark, folder)
-    serving = ModelStore(spark, stored_forum_model(tables)).serving_tables()
-    model = Model.from_tally(serving.tally(), tables.tokenizer)
+    model = Model.from_tally(_exported_model(tables).tally(), tables.tokenizer)
     return model.weights().select("word", "topic", "n", "weight")
 
 
+def _exported_model(tables: Tables) -> ServingTables:
+    spark = tables.spark
+    totals, index = Endpoint(scratch_path(spark, "totals")), Endpoint(scratch_path(spark, "index"))
+    jobs.export_model(forum_model(tables), totals, index)
+    return jobs.read_exported_model(spark, totals, index)
+
+
 def _merged_corpus(tables: Tables) -> str:
     spark = tables.spark
     path, quarantine = scratch_path(spark, "corpus"), Endpoint(scratch_path(spark, "quarantine"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators import vocabulary
-from topicmill.operators.layout import spread
 from topicmill.plans.common import forum_model
 from topicmill.sources.tables import Tables
 
@@ -14,8 +13,7 @@ from topicmill.sources.tables import Tables
 def corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment's tokens in order, joined by spaces, and their number."""
     tables = Tables(spark, folder)
-    corpus = spread(tables.corpus().select("id", "topic", "text"))
-    return corpus.withColumn("tokens", tables.tokenizer.tokens("text")).selectExpr(
+    return tables.corpus().withColumn("tokens", tables.tokenizer.tokens("text")).selectExpr(
         "id", "topic", "array_join(tokens, ' ') AS tokens", "bigint(size(tokens)) AS n_tokens"
     )
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions import json_values as js
+from topicmill.operators.layout import spread
+from topicmill.sources.endpoints import Endpoint
 from topicmill.storage.scratch import materialize
 
 # The fields of a comment in a dump, and their column types.
@@ -31,6 +33,11 @@ COMMENT_FIELDS = {
 COMMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COMMENT_FIELDS.items())
 
 
+def read_corpus(spark: SparkSession, table: Endpoint) -> DataFrame:
+    """A table of comments as a corpus."""
+    return spread(as_corpus(table.read(spark, COMMENT_SCHEMA)))
+
+
 def as_corpus(comments: DataFrame) -> DataFrame:
     """The comments that have a forum, with it as their ``topic`` and their body as ``text``."""
     labelled = comments.where(F.col("subreddit").isNotNull())

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicmill.operators.layout import spread
+
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
 _FORMATS_WITH_DECLARED_SCHEMA = ("parquet", "orc", "json", "csv", "avro")
@@ -65,7 +67,8 @@ def read_lines(spark: SparkSession, source: Endpoint, streaming: bool = False) -
     Ids given to the lines of text files rise within a file. Streamed text files get none.
     """
     rows = source.read(spark, LINE_SCHEMA, streaming)
-    if source.format != "text":
-        return rows
-    line_id = F.lit(None).cast("bigint") if streaming else F.monotonically_increasing_id()
-    return rows.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("line"))
+    if source.format == "text":
+        line_id = F.lit(None).cast("bigint") if streaming else F.monotonically_increasing_id()
+        rows = rows.select(line_id, "_metadata.file_name", "value")
+        rows = rows.toDF("line_id", "file_name", "line")
+    return rows if streaming else spread(rows)

@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.text import Tokenizer
-from topicmill.sources.comments import COMMENT_SCHEMA, as_corpus
-from topicmill.sources.endpoints import LINE_SCHEMA, Endpoint
+from topicmill.sources.comments import COMMENT_SCHEMA, read_corpus
+from topicmill.sources.endpoints import LINE_SCHEMA, Endpoint, read_lines
 from topicmill.sources.messages import MESSAGE_SCHEMA, RECORD_SCHEMA, in_language
 
 SCHEMAS = {
@@ -66,7 +66,11 @@ class Tables:
 
     def corpus(self) -> DataFrame:
         """The forum comments that have a ``topic``, with their body as ``text``."""
-        return as_corpus(self.read("forum_comments"))
+        return read_corpus(self.spark, self.endpoint("forum_comments"))
+
+    def dump(self) -> DataFrame:
+        """The raw lines of the new dump of comments."""
+        return read_lines(self.spark, self.endpoint("comment_lines"))
 
     def english(self, *columns: str) -> DataFrame:
         """The ``text`` and the given columns of every delivery of an English message."""

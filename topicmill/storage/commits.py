@@ -7,8 +7,10 @@ in force, and a batch that is delivered twice finds its number taken.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +22,14 @@ from topicmill.storage.files import FileSystem, read_parquet
 class Commits:
     """The folders ``<root>/<label>=<number>``."""
 
+    grace_seconds: float = 5 * 60
+
     def __init__(self, spark: SparkSession, root: str, label: str):
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
         self._prefix = f"{label}="
         self._made: dict[int, str] = {}
+        self._retired: deque[tuple[float, str]] = deque()
 
     def __contains__(self, number: int) -> bool:
         return self.files.exists(self.path(number))
@@ -56,10 +61,16 @@ class Commits:
             raise
         self._made[number] = self.path(number)
 
-    def retire(self, before: int) -> None:
-        """Remove the commits below ``before`` that this object made. Any others are left alone."""
-        for number in [number for number in self._made if number < before]:
-            self.files.remove(self._made.pop(number))
+    def retire(self, keep: Container[int]) -> None:
+        """Give up the commits that this object made, except ``keep``; no others are ever touched.
+
+        A later call removes them once ``grace_seconds`` have passed, so that readers can finish.
+        """
+        now = time.monotonic()
+        for number in [number for number in self._made if number not in keep]:
+            self._retired.append((now + self.grace_seconds, self._made.pop(number)))
+        while self._retired and self._retired[0][0] <= now:
+            self.files.remove(self._retired.popleft()[1])
 
 
 class BatchTable:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +14,25 @@ from pyspark.sql.types import StructType
 from topicmill.storage.commits import Commits
 from topicmill.storage.files import read_parquet
 
+_PART_NAME = re.compile(r"tier-(\d+)-since-(\d+)")
+
+
+class _Part(NamedTuple):
+    """The sums of the batches from ``since`` up to the one in whose folder they lie."""
+
+    path: str
+    tier: int
+    since: int
+
 
 class CounterTable:
-    """Sums per key, to which each batch adds exactly once.
+    """Sums per key, to which each batch adds exactly once. Batch ids must rise.
 
-    A batch writes only its own changes, so its cost does not grow with the table, and reading adds
-    the changes up. Every ``sum_every`` batches the sums so far are written in their place. A
-    negative change takes something back, and a key whose counters are all 0 is gone, unless
-    ``keep_zeros`` is set.
+    A batch writes its own changes as a part, and reading adds the parts up. Whenever ``fan_in``
+    parts of one tier come together they are summed into one of the next tier. So the number of
+    parts, and the number of times a row is written again, grow only with the logarithm of the number
+    of batches. A negative change takes something back, and a key whose counters are all 0 is gone,
+    unless ``keep_zeros`` is set.
     """
 
     def __init__(
@@ -27,7 +41,7 @@ class CounterTable:
         path: str,
         keys: str,
         counters: Sequence[str],
-        sum_every: int = 16,
+        fan_in: int = 8,
         keep_zeros: bool = False,
     ):
         self.spark = spark
@@ -35,26 +49,31 @@ class CounterTable:
         self.keys = StructType.fromDDL(keys).fieldNames()
         self.counters = list(counters)
         self.schema = ", ".join([keys, *(f"{name} bigint" for name in counters)])
-        self.sum_every = sum_every
+        self.fan_in = fan_in
         self.keep_zeros = keep_zeros
 
     def __contains__(self, batch_id: int) -> bool:
-        return batch_id in self.commits
+        latest = self.commits.latest()
+        return latest is not None and batch_id <= latest
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a batch's changes, unless that batch has been added already."""
+        """Add a batch's changes, unless the table has come that far already."""
         if batch_id in self:
             return
-        changes = changes.to(StructType.fromDDL(self.schema))
         parts = self._parts(batch_id)
-        if len(parts) < self.sum_every:
-            with self.commits.commit(batch_id) as folder:
-                self._summed(changes).write.parquet(f"{folder}/changes")
-            return
+        # What this batch absorbs must stay until the next, in case this one is delivered again.
+        self.commits.retire(keep=parts)
+
+        waiting, absorbed, tier = list(parts.values()), [], 0
+        while len(peers := [part for part in waiting if part.tier == tier]) >= self.fan_in - 1:
+            absorbed += peers
+            tier += 1
+        since = min((part.since for part in absorbed), default=batch_id)
+        rows = changes.to(StructType.fromDDL(self.schema))
+        if absorbed:
+            rows = rows.union(self._rows(absorbed))
         with self.commits.commit(batch_id) as folder:
-            self._summed(changes.union(self._entries(batch_id))).write.parquet(f"{folder}/sums")
-        # What was just summed stays for one more period, for readers that are still at it.
-        self.commits.retire(before=min(parts))
+            self._summed(rows).write.parquet(f"{folder}/tier-{tier}-since-{since}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current sums, or those of the batches below ``before``."""
@@ -75,14 +94,18 @@ class CounterTable:
         return sums.where(" OR ".join(f"{name} != 0" for name in self.counters))
 
     def _entries(self, before: int | None) -> DataFrame:
-        return read_parquet(self.spark, self.schema, list(self._parts(before).values()))
+        return self._rows(self._parts(before).values())
+
+    def _rows(self, parts: Iterable[_Part]) -> DataFrame:
+        return read_parquet(self.spark, self.schema, [part.path for part in parts])
 
-    def _parts(self, before: int | None) -> dict[int, str]:
-        """The folders of the newest sums and of the changes since, by batch."""
-        parts = {}
+    def _parts(self, before: int | None) -> dict[int, _Part]:
+        """The parts that together hold each batch below ``before`` once, by their batch."""
+        parts, covered_from = {}, math.inf
         for number in reversed(self.commits.numbers(before)):
-            folder = self.commits.path(number)
-            if self.commits.files.exists(f"{folder}/sums"):
-                return parts | {number: f"{folder}/sums"}
-            parts[number] = f"{folder}/changes"
+            if number < covered_from:
+                folder = self.commits.path(number)
+                (name,) = filter(None, map(_PART_NAME.fullmatch, self.commits.files.names(folder)))
+                parts[number] = _Part(f"{folder}/{name[0]}", int(name[1]), int(name[2]))
+                covered_from = parts[number].since
         return parts

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.model import TALLY_SCHEMA, TOPICS_SCHEMA, Model, ModelSize, add_tallies
-from topicmill.operators.scoring import WeightIndex
+from topicmill.operators.scoring import LISTS_SCHEMA, WeightIndex
 from topicmill.operators.serving import INDEX_SCHEMA, TOTALS_SCHEMA, ServingTables
 from topicmill.storage.commits import Commits
 from topicmill.storage.counters import CounterTable
@@ -35,8 +35,8 @@ class _Versions:
             raise FileNotFoundError(f"no such model under {self.commits.root}")
         return version
 
-    def _table(self, version: int, name: str, schema: str | None = None) -> DataFrame:
-        return self.spark.read.load(f"{self.commits.path(version)}/{name}", "parquet", schema)
+    def _table(self, version: int, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.commits.path(version)}/{name}")
 
     def _write_manifest(
         self, folder: str, size: ModelSize, tokenizer: Tokenizer, updates: Sequence[str] = ()
@@ -89,7 +89,9 @@ class ModelStore(_Versions):
         version = self._resolve(version)
         size, tokenizer, _ = self._read_manifest(version)
         tally = self._table(version, "tally", TALLY_SCHEMA)
-        return Model(tally, self._table(version, "topics", TOPICS_SCHEMA), size, tokenizer, version)
+        topics = self._table(version, "topics", TOPICS_SCHEMA)
+        lists = self._table(version, "index", LISTS_SCHEMA)
+        return Model(tally, topics, size, tokenizer, version, lists)
 
     def serving_tables(self, version: int | None = None) -> ServingTables:
         """The stored totals and index."""
@@ -115,7 +117,8 @@ class WeightStore(_Versions):
         version = self._resolve(version)
         size, tokenizer, _ = self._read_manifest(version)
         topics = self._table(version, "topics", TOPICS_SCHEMA)
-        return WeightIndex(self._table(version, "lists"), topics, size, tokenizer)
+        lists = self._table(version, "lists", f"{LISTS_SCHEMA}, scale double")
+        return WeightIndex(lists, topics, size, tokenizer, is_stored=True)
 
 
 def totals_table(spark: SparkSession, path: str) -> CounterTable:

@@ -13,8 +13,6 @@ from topicmill.storage.commits import BatchTable
 ALL_COUNTS = "tweet_count"
 LEADERBOARD = "tweet_count_web"
 
-_SNAPSHOTS_KEPT = 16
-
 
 class Snapshots:
     """Two rows ``(category, content)``, each a JSON object from topic to count.
@@ -38,7 +36,7 @@ class Snapshots:
         """Publish ``n_messages`` per ``topic`` as the state after a batch."""
         board = leaderboard(counts, self.leaderboard_size)
         self.table.append(_encode(ALL_COUNTS, counts).union(_encode(LEADERBOARD, board)), batch_id)
-        self.table.commits.retire(before=batch_id - _SNAPSHOTS_KEPT + 1)
+        self.table.commits.retire(keep=[batch_id])
         if self.mirror:
             self.mirror.write(self.table.batch(batch_id), append=True)
 

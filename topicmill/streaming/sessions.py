@@ -52,7 +52,9 @@ class SessionStream(StreamJob):
         reach = fresh.groupBy(F.col("user_id").alias("active_user")).agg(
             (F.min("first") - self.gap).alias("since"), (F.max("last") + self.gap).alias("until")
         )
-        is_near = F.expr("user_id = active_user AND last >= since AND first <= until")
+        # As a constant, the batch's earliest moment lets the scan skip the files of old sessions.
+        is_recent = F.col("last") >= (fresh.agg(F.min("first")).first()[0] or 0) - self.gap
+        is_near = is_recent & F.expr("user_id = active_user AND last >= since AND first <= until")
         touched = materialize(self.spans.matching(reach, is_near, before=batch_id), "touched")
         merged = merge_spans(fresh.unionByName(touched), self.gap)
         self.spans.add(merged.unionByName(self.spans.negated(touched)), batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.estimates import heavy_hitters
+from topicmill.operators.layout import spread
 from topicmill.operators.model import Model, tally_corpus, topic_totals
 from topicmill.storage.commits import BatchTable
 from topicmill.storage.counters import CounterTable
@@ -33,7 +34,7 @@ class TrainingStream(StreamJob):
         return stream.select("topic", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tally = materialize(tally_corpus(batch, self.tokenizer), "tally")
+        tally = materialize(tally_corpus(spread(batch), self.tokenizer), "tally")
         self.tally.add(tally, batch_id)
         self.totals.add(topic_totals(tally), batch_id)
 
@@ -80,7 +81,7 @@ class FrequentWordStream(StreamJob):
             .agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"))
         )
         self.summaries.append(kept.unionByName(totals, allowMissingColumns=True), batch_id)
-        self.summaries.commits.retire(before=batch_id - 1)
+        self.summaries.commits.retire(keep=(batch_id - 1, batch_id))
 
     def frequent(self, min_share: float = 0.002) -> DataFrame:
         """Every word that may have ``min_share`` of all counts, with its ``n_deliveries``."""
