@@ -51,8 +51,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], within:
     """Check the rows regardless of order, allowing for rounding in floating-point values."""
     actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted), f"got {got}, expected {wanted}"
-        assert all(_same(a, b, within) for a, b in zip(got, wanted)), f"got {got}, expected {wanted}"
+        same = all(_same(a, b, within) for a, b in zip(got, wanted, strict=True))
+        assert same, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. Every text and every broken line is made up for tests."""
+"""Small input tables full of awkward rows. All texts and broken lines are made up for the tests."""
 
 from __future__ import annotations
 

@@ -14,7 +14,16 @@ from topicmill.operators.diagnostics import candidate_rows, shared_counts
 from topicmill.operators.leaderboards import chart_rows, leaderboard, standings
 from topicmill.operators.scoring import Tiling
 
-TEXTS = ["Moon!", "orbit ORBIT pasta", "rocket", "the and", "zebra", "orébit", "today launch", "sauce"]
+TEXTS = [
+    "Moon!",
+    "orbit ORBIT pasta",
+    "rocket",
+    "the and",
+    "zebra",
+    "orébit",
+    "today launch",
+    "sauce",
+]
 
 
 def numbered_messages(spark, texts):
@@ -49,7 +58,8 @@ def test_zero_counts_fill_the_leaderboard_and_the_chart_drops_its_leader(spark,
 def test_a_word_in_every_topic_makes_candidates_at_score_zero(spark, small_corpus):
     model = Model.train(small_corpus.where("topic != 'empty'"), Tokenizer())
     classifier, today = Classifier.of(model, Rule(3, 2)), numbered_messages(spark, ["today"])
-    assert_rows(classifier.label(today).select("topic", "score", "n_candidates"), [("food", 0.0, 4)])
+    label = classifier.label(today).select("topic", "score", "n_candidates")
+    assert_rows(label, [("food", 0.0, 4)])
     assert_rows(shared_counts(today, classifier), [("food", 1, 1, 0.5), ("space", 1, 0, 0.5)])
 
 

@@ -99,7 +99,8 @@ def test_components_are_found_along_a_long_shuffled_chain(spark):
 def test_inherited_topics_equal_a_step_by_step_walk(spark):
     rng = random.Random(2)
     parents = {n: rng.choice([None, 5, 999_999, *rng.sample(range(300), 9)]) for n in range(300)}
-    parents |= {n: n - 1 for n in range(1000, 1400)} | {n: 2000 + (n + 1) % 8 for n in range(2000, 2020)}
+    parents |= {n: n - 1 for n in range(1000, 1400)}
+    parents |= {n: 2000 + (n + 1) % 8 for n in range(2000, 2020)}
     topics = {n: f"t{n}" for n in (*rng.sample(range(300), 30), 1000)}
 
     def walk(start):

@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of, run_sql, table
 from topicmill.learning.themes import discover_themes
@@ -55,7 +54,8 @@ def assert_close_counts(estimated, true):
 
 
 def test_the_exported_index_decodes_to_the_term_frequencies(spark, folder):
-    exported = [(w, json.loads(counts), df) for w, counts, df in rows_of(models.index_export(spark, folder))]
+    rows = rows_of(models.index_export(spark, folder))
+    exported = [(word, json.loads(counts), df) for word, counts, df in rows]
     assert all(len(counts) == df for _, counts, df in exported)
     decoded = [(word, *entry) for word, counts, _ in exported for entry in counts.items()]
     assert_rows(run_sql(models_sql.TERM_FREQUENCIES, folder).select([0, 1, 2]), decoded)
@@ -98,7 +98,8 @@ def test_daily_sketches_combine_over_any_range_of_days(spark):
 
 def test_score_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     result = estimates.approx_score_quantiles(spark, folder)
-    for row in with_truth(result, estimates_sql.SORTED_WINNING_SCORES, folder, "topic").itertuples():
+    both = with_truth(result, estimates_sql.SORTED_WINNING_SCORES, folder, "topic")
+    for row in both.itertuples():
         n = len(row.scores)
         assert row.n_messages == n and row.p10 <= row.p50 <= row.p90
         for q, estimate in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
@@ -129,7 +130,8 @@ def test_frequent_words_are_all_found(spark, folder):
 
 def test_strongly_overlapping_topics_are_all_found(spark, folder):
     true = {(a, b): cosine for a, b, cosine in rows_of(run_sql(topics_sql.PAIR_COSINES, folder))}
-    found = {(a, b): cosine for a, b, cosine in rows_of(topics.approx_similar_topics(spark, folder))}
+    result = topics.approx_similar_topics(spark, folder)
+    found = {(a, b): cosine for a, b, cosine in rows_of(result)}
     assert set() < {pair for pair, cosine in true.items() if cosine >= 0.3} <= set(found)
     assert all(true[pair] >= 0.2 and abs(true[pair] - found[pair]) <= 0.05 for pair in found)
 
@@ -185,7 +187,7 @@ def test_confidence_beats_the_base_rate(spark, folder):
 
 def test_planted_themes_are_discovered(spark, small_model):
     rng = random.Random(6)
-    planted = {name: [f"{name}{number}" for number in range(6)] for name in ("storm", "vote", "cup")}
+    planted = {name: [f"{name}{n}" for n in range(6)] for name in ("storm", "vote", "cup")}
     texts = [
         " ".join([*rng.sample(planted[name], 3), f"noise{rng.randrange(10**6)}"])
         for name, n_messages in (("storm", 60), ("vote", 40), ("cup", 25))

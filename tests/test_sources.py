@@ -1,4 +1,4 @@
-"""Decoding dumps, archives and the log. All lines, the broken ones too, are made up for the tests."""
+"""Decoding dumps, archives and the log. All lines, broken ones too, are made up for the tests."""
 
 import datetime as dt
 import json
@@ -55,7 +55,7 @@ def test_each_archive_line_gets_the_first_outcome_that_applies(spark):
 
 
 def test_a_line_is_parsed_once_however_many_fields_are_used(spark):
-    screened = messages.screen_lines(spark.range(1).select(F.col("id").cast("string").alias("line")))
+    screened = messages.screen_lines(spark.range(1).selectExpr("string(id) AS line"))
     used = screened.where(messages.is_accepted()).select("text", "msg_id")
     assert physical_plan(used).count("from_json") == 1
 
@@ -108,7 +108,8 @@ def test_a_mistyped_comment_field_is_null_and_spares_the_others(spark):
 
 
 def test_field_types_count_the_last_of_a_repeated_key(spark):
-    dump = lines(spark, '{"a":1,"a":"x","":[]}', '{"a":"y","A":{"b":null}}', "{}", '{"a":null}', "[")
+    objects = ['{"a":1,"a":"x","":[]}', '{"a":"y","A":{"b":null}}', "{}", '{"a":null}']
+    dump = lines(spark, *objects, "[")
     expected = [("a", "string", 2), ("a", "null", 1), ("", "array", 1), ("A", "object", 1)]
     assert_rows(comments.field_types(dump), [(*row, row[2] / 4) for row in expected])
 
@@ -136,7 +137,9 @@ def test_records_decode_to_typed_messages(spark):
 
 def test_kafka_rows_become_records(spark):
     moment = dt.datetime(2024, 3, 18, tzinfo=dt.timezone.utc)
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = """
+        key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp
+    """
     rows = table(spark, schema, [(None, b"{}", "messages", 2, 40, moment)])
     assert_rows(messages.as_records(rows), [(2, 40, moment, b"{}")])
 
@@ -151,4 +154,5 @@ def test_kafka_gets_only_values(spark):
 def test_only_a_line_feed_ends_a_line(spark, tmp_path):
     (tmp_path / "dump.json").write_bytes(b"one\rline\r\n\nlast")
     read = read_lines(spark, Endpoint(str(tmp_path), "text"))
-    assert_rows(read, [(n, "dump.json", text) for n, text in enumerate(["one\rline\r", "", "last"])])
+    assert_rows(read.drop("file_name"), enumerate(["one\rline\r", "", "last"]))
+    assert read.first().file_name == "dump.json"

@@ -78,7 +78,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert outside.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -99,7 +99,7 @@ def test_a_loaded_model_outlives_its_replacement(spark, tmp_path, small_model):
     assert_rows(first.weights(), rows_of(small_model.weights()))
 
 
-def test_a_refresh_that_stops_halfway_leaves_the_old_model(spark, tmp_path, small_model, monkeypatch):
+def test_a_stopped_refresh_leaves_the_old_model(spark, tmp_path, small_model, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
 

@@ -1,4 +1,4 @@
-"""Every stream, cut into batches and made to crash, must end as if it had read the table at once."""
+"""Every stream, cut into batches and made to crash, must end as if it had read all at once."""
 
 import random
 from collections.abc import Callable
@@ -42,7 +42,9 @@ CASES = [
         "stream_records",
         "reports",
         {
-            streams_sql.RECORD_LABELS: lambda job: job.labels.read().drop("model_version", "batch_id"),
+            streams_sql.RECORD_LABELS: lambda job: (
+                job.labels.read().drop("model_version", "batch_id")
+            ),
             streams_sql.SHARD_PROGRESS: LabelStream.progress,
         },
     ),
@@ -148,12 +150,12 @@ def outcomes(request, spark, odd_folder, tmp_path_factory):
         yield futures
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.job.__name__}-{case.failing_table}")
+@pytest.mark.parametrize("case", CASES, ids=lambda c: f"{c.job.__name__}-{c.failing_table}")
 def test_a_crash_between_two_writes_loses_and_doubles_nothing(request, outcomes, case):
     outcomes[request.node.name].result()
 
 
-def test_frequent_words_keep_their_bounds_across_batches_and_a_crash(spark, sample_folder, tmp_path):
+def test_frequent_words_keep_their_bounds_across_a_crash(spark, sample_folder, tmp_path):
     stream = in_batches(spark, sample_folder, "messages", tmp_path / "inbox")
     first, second = (FrequentWordStream(spark, str(tmp_path), Tokenizer(), 0.002) for _ in range(2))
     crash_in_second_batch(first, stream, "summaries")
@@ -171,14 +173,17 @@ def test_counts_carry_over_to_another_model(spark, small_model, tmp_path):
     store.replace(small_model.tally, Tokenizer())
     store.update(table(spark, "topic string, word string, n bigint", [("night", "moon", 3)]), "new")
     for version in (1, 2):
-        log.write(table(spark, RECORD_SCHEMA, [(0, version, None, b'{"text":"moon"}')]), append=True)
+        record = table(spark, RECORD_SCHEMA, [(0, version, None, b'{"text":"moon"}')])
+        log.write(record, append=True)
         job = CountStream(spark, str(tmp_path / "output"), store.load(version), Rule(2, 2))
         query = job.start(read_log(spark, log), interval=0.2)
         query.processAllAvailable()
         query.stop()
     assert_rows(job.labels.read().select("model_version", "topic"), [(1, "food"), (2, "night")])
-    assert_rows(job.reports.read().select("batch_id", "n_input_rows", "n_topics"), [(0, 1, 5), (1, 1, 6)])
-    assert_rows(job.snapshots.lookup(ALL_COUNTS).where("n_messages > 0"), [("food", 1), ("night", 1)])
+    reports = job.reports.read().select("batch_id", "n_input_rows", "n_topics")
+    assert_rows(reports, [(0, 1, 5), (1, 1, 6)])
+    counts = job.snapshots.lookup(ALL_COUNTS)
+    assert_rows(counts.where("n_messages > 0"), [("food", 1), ("night", 1)])
 
 
 def test_the_preview_prints_the_labels_that_it_returns(spark, odd_folder, capsys):

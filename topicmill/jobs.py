@@ -179,7 +179,9 @@ def classify_stream(
 ) -> StreamingQuery:
     """Start or resume labelling the log with the newest model, publishing after every batch."""
     model = ModelStore(spark, model_path).load()
-    job = CountStream(spark, output_path, model, rule, preview_rows, leaderboard_size, snapshot_mirror)
+    job = CountStream(
+        spark, output_path, model, rule, preview_rows, leaderboard_size, snapshot_mirror
+    )
     return job.start(messages.read_log(spark, message_log), batch_interval)
 
 

@@ -31,11 +31,12 @@ def with_confidence(
     """Add the ``confidence``, from 0 to 1, of each classified message's topic."""
     evidence = array_to_vector(F.array(*_evidence(rule)))
     judged = model.transform(wins.withColumn("features", evidence))
-    return judged.select(*wins.columns, vector_to_array(F.col("probability"))[1].alias("confidence"))
+    confidence = vector_to_array(F.col("probability"))[1]
+    return judged.select(*wins.columns, confidence.alias("confidence"))
 
 
 def _evidence(rule: Rule) -> list[Column]:
-    """How high the winner scored, how clearly it won, how large it is and how much text there was."""
+    """How high and how clearly the winner won, how large it is and how much text there was."""
     contenders = eligible("candidates", rule.threshold)
     score = F.col("score") + _SCORE_FLOOR
     size = F.get(contenders, 0)["word_count"]

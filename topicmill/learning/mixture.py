@@ -44,4 +44,5 @@ def topic_shares(
     finally:
         evidence.unpersist()
     total = shares.agg(F.sum("share")).first()[0] or 1.0
-    return topics.join(shares.withColumn("share", F.col("share") / total), "topic", "left").fillna(0)
+    shares = shares.withColumn("share", F.col("share") / total)
+    return topics.join(shares, "topic", "left").fillna(0)

@@ -59,7 +59,9 @@ def _telling_words(uses: DataFrame, model: Model) -> DataFrame:
 
     ``salience`` rises with that share and falls with the number of topics that hold the word.
     """
-    counts = uses.groupBy("word").agg(F.count_if("is_open").alias("n_open"), F.count("*").alias("n"))
+    counts = uses.groupBy("word").agg(
+        F.count_if("is_open").alias("n_open"), F.count("*").alias("n")
+    )
     shared = counts.where("n_open > 1 AND 2 * n_open >= n")
     shared = shared.join(model.vocabulary(), "word", "left").fillna(0, "df")
     salience = F.pow(F.col("n_open") / (F.col("n") + _DOUBT), 2) / (F.col("df") + 1)
@@ -77,4 +79,5 @@ def _seeded(vectors: DataFrame, n_themes: int) -> DataFrame:
     peaks = leads.groupBy("word", "n_open", "strength").count()
     peaks = peaks.where(F.col("count") >= _SHARE_LED * F.col("n_open"))
     seeds = top(peaks, [F.desc("strength"), "word"], n_themes, "cluster").select("word", "cluster")
-    return materialize(leads.join(F.broadcast(seeds), "word", "left").select("item", "cluster"), "seeds")
+    start = leads.join(F.broadcast(seeds), "word", "left").select("item", "cluster")
+    return materialize(start, "seeds")

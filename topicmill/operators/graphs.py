@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014). No step adds links, and a window holds
     the neighbours of one node.
     """
-    first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     least = F.least("node", F.min("root").over(Window.partitionBy("node"))).alias("least")
     while True:
         both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")

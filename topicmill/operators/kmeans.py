@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.layout import lookup
 from topicmill.storage.scratch import materialize
 
 _LEAST_GAIN = 1e-12
@@ -46,7 +45,7 @@ def centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _measure(vectors: DataFrame, members: DataFrame) -> DataFrame:
-    """Each item's cosine with its own centre, the ``nearest`` centre, and whether that is closer."""
+    """Each item's cosine with its own centre, the ``nearest`` centre, and if that is closer."""
     sums = materialize(centres(vectors, members), "centres")
     lengths = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
     cosines = (
@@ -74,4 +73,5 @@ def _reassign(fit: DataFrame, last_resort: int | None) -> DataFrame:
     anchors = fit.groupBy("cluster").agg(anchor)
     moves = F.col("is_restless") & ~F.col("item").eqNullSafe(F.col("anchor"))
     cluster = F.coalesce(F.when(moves, F.col("nearest")), "cluster", F.lit(last_resort))
-    return fit.join(F.broadcast(anchors), "cluster", "left").select("item", cluster.alias("cluster"))
+    anchored = fit.join(F.broadcast(anchors), "cluster", "left")
+    return anchored.select("item", cluster.alias("cluster"))

@@ -36,7 +36,9 @@ def by_tile(rows: DataFrame, n_tiles: int) -> DataFrame:
     return rows.repartitionById(min(n_tiles, most), "tile")
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join ``facts``, in which a single key may dominate, to a ``table`` of any size.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot

@@ -100,7 +100,8 @@ def bursts(
     n_before = F.coalesce(F.sum("n_messages").over(before), F.lit(0)).alias("n_before")
     trending = (F.col("n_messages") >= min_messages) & (F.col("lift") >= min_lift)
     return (
-        counts.select("topic", hour_start(F.col("hour")).alias("hour_start"), "n_messages", n_before)
+        counts.withColumn("hour_start", hour_start(F.col("hour")))
+        .select("topic", "hour_start", "n_messages", n_before)
         .withColumn("lift", lookback_hours * F.col("n_messages") / (F.col("n_before") + 1))
         .withColumn("trending", trending)
     )

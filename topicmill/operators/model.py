@@ -77,7 +77,7 @@ class Model:
         return Model.from_tally(add_tallies(self.tally, tally), self.tokenizer)
 
     def join_topics(self, rows: DataFrame, per_topic: DataFrame, how: str = "inner") -> DataFrame:
-        """Attach a few values per topic to ``rows``, by broadcast if the topics were measured small."""
+        """Attach a few values per topic to ``rows``, by broadcast if the topics measured small."""
         if self.size.topics_fit_broadcast:
             return rows.join(F.broadcast(per_topic), "topic", how)
         return lookup(rows, per_topic, "topic", how)
@@ -95,7 +95,7 @@ class Model:
         return self.tally.where(F.col("word").isNotNull())
 
     def frequencies(self) -> DataFrame:
-        """The counts with their topic's ``topic_id`` and ``word_count``, and ``tf``, their share."""
+        """The counts with their topic's ``topic_id`` and ``word_count``, and their share ``tf``."""
         totals = self.topics.select("topic", "topic_id", "word_count")
         tf = F.col("n") / F.col("word_count")
         return self.join_topics(self.counts(), totals).withColumn("tf", tf)

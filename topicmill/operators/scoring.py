@@ -121,7 +121,8 @@ class MessageBlocks:
         carried = F.struct(*messages.drop("words").columns, n_words).alias("carried")
         row_id = F.monotonically_increasing_id().alias("row_id")
         # Written down, the row ids stay the same even if a task is run again.
-        return cls._dealt(materialize(messages.select(row_id, carried, "words"), "messages"), tiling)
+        rows = materialize(messages.select(row_id, carried, "words"), "messages")
+        return cls._dealt(rows, tiling)
 
     @classmethod
     def _dealt(cls, rows: DataFrame, tiling: Tiling) -> MessageBlocks:

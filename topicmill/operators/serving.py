@@ -38,7 +38,7 @@ class ServingTables:
         )
 
     def frequencies(self) -> DataFrame:
-        """Each ``word`` and ``topic`` of the index with its ``tf`` and the stored ``word_count``."""
+        """Each ``word`` and ``topic`` of the index, its ``tf`` and the stored ``word_count``."""
         entries = F.explode(F.from_json("counts", "map<string,double>")).alias("topic", "tf")
         return self.index.select("word", entries).join(self._topics(), "topic", "left")
 
@@ -61,7 +61,11 @@ class ServingTables:
         listed = (
             self.frequencies()
             .groupBy("topic")
-            .agg(F.count("*").alias("n_words"), F.sum("tf").alias("tf_sum"), F.max(off_by).alias("off_by"))
+            .agg(
+                F.count("*").alias("n_words"),
+                F.sum("tf").alias("tf_sum"),
+                F.max(off_by).alias("off_by"),
+            )
         )
         finding = (
             F.when(F.col("word_count").isNull(), "missing_total")

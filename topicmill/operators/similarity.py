@@ -91,8 +91,10 @@ def group_topics(
     return lookup(members.select("topic", "root"), groups, "root").drop("root")
 
 
-def cluster_topics(model: Model, n_clusters: int = 10, threshold: int = Rule.threshold) -> DataFrame:
-    """Divide the topics into clusters grown from the largest ones, each named by its first member."""
+def cluster_topics(
+    model: Model, n_clusters: int = 10, threshold: int = Rule.threshold
+) -> DataFrame:
+    """Divide the topics into clusters grown from the largest, each named by its first member."""
     topics = model.large_topics(threshold).select(F.col("topic").alias("item"), "word_count")
     vectors = unit_vectors(model, threshold).select(F.col("topic").alias("item"), "word", "value")
     seeds = top(topics, [F.desc("word_count"), "item"], n_clusters, "cluster").drop("word_count")

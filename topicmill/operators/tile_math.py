@@ -42,7 +42,7 @@ class SparseRows:
         return SparseRows(lengths, self.columns[cells], np.ones(len(cells)), self.width)
 
     def terms(self, rows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The flat positions and values of ``rows`` when each is moved to its row in ``targets``."""
+        """The flat positions and values of ``rows``, each moved to its row in ``targets``."""
         cells = self.cells(rows)
         row_starts = np.repeat(targets * self.width, self.lengths[rows])
         return row_starts + self.columns[cells], self.values[cells]
@@ -161,7 +161,12 @@ def _weight_matrix(postings: pa.Table, topic_ids: pa.Array) -> SparseRows:
 
 
 def _best_scores(
-    weights: SparseRows, words: np.ndarray, owners: np.ndarray, count: int, top_k: int, decimals: int
+    weights: SparseRows,
+    words: np.ndarray,
+    owners: np.ndarray,
+    count: int,
+    top_k: int,
+    decimals: int,
 ) -> Scores:
     """Score ``count`` messages, given as pairs of word and owner, in chunks that fit the cache."""
     sparse_cost = _CELLS_PER_SORTED_TERM * (weights.lengths[words].sum() // count + 1)

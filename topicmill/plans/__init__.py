@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of input tables; see ``topicmill.sources.tables``.
 
-Each takes ``(spark, folder)`` and returns a DataFrame. Whatever a query has to store on the way goes
-to the session's scratch space. Beside each module, ``<module>_sql`` states the same results in
-DuckDB's SQL, as an independent specification that the tests compare with.
+Each takes ``(spark, folder)`` and returns a DataFrame. Whatever a query has to store on the way
+goes to the session's scratch space. Beside each module, ``<module>_sql`` states the same results
+in DuckDB's SQL, as an independent specification that the tests compare with.
 """

@@ -16,7 +16,8 @@ MESSAGE_RUNS = f"regexp_extract_all(lower({_PRINTABLE_TEXT}), '[a-z0-9_]+')"
 UNICODE_RUNS = rf"regexp_extract_all({lower_case('text')}, '[\pL\pN_]+')"
 
 FORUM_CORPUS = """
-    SELECT * RENAME (subreddit AS topic, body AS text) FROM forum_comments WHERE subreddit IS NOT NULL
+    SELECT * RENAME (subreddit AS topic, body AS text)
+    FROM forum_comments WHERE subreddit IS NOT NULL
 """
 ENGLISH_MESSAGES = "SELECT delivery_id AS id, * FROM messages WHERE lang = 'en'"
 STRIPPED_LINE = r"regexp_replace(line, '^[ \x09-\x0d]+|[ \x09-\x0d]+$', '', 'g')"

@@ -30,7 +30,7 @@ def approx_topic_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The spread of each topic's winning scores, which shows the topics that win on weak evidence."""
+    """The spread of each topic's winning scores, which shows who wins on weak evidence."""
     return estimates.score_spread(english_wins(Tables(spark, folder)))
 
 

@@ -22,5 +22,6 @@ EXACT_REACH = f"""
 """
 
 SORTED_WINNING_SCORES = f"""
-    WITH {LABELLED_MESSAGES} SELECT topic, list(score ORDER BY score) AS scores FROM wins GROUP BY ALL
+    WITH {LABELLED_MESSAGES}
+    SELECT topic, list(score ORDER BY score) AS scores FROM wins GROUP BY topic
 """

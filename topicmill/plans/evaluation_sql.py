@@ -20,7 +20,8 @@ def _fold_results(fold: int, scoring: str, weight: str) -> str:
                count(labels.topic) AS n_classified,
                count(*) FILTER (labels.topic = true_topic) AS n_correct,
                count(*) FILTER (rank <= 10) AS n_in_top
-        FROM labels LEFT JOIN candidates ON labels.id = candidates.id AND candidates.topic = true_topic
+        FROM labels
+        LEFT JOIN candidates ON labels.id = candidates.id AND candidates.topic = true_topic
         HAVING count(*) > 0)"""
 
 
@@ -29,7 +30,8 @@ _LATER_COMMENTS = held_out(f"created_utc >= {TEST_START}")
 PRECISION_AND_RECALL = f"""
     WITH {_LATER_COMMENTS},
     actual AS (
-        SELECT true_topic AS topic, count(*) AS n, count(*) FILTER (labels.topic = true_topic) AS hits
+        SELECT true_topic AS topic, count(*) AS n,
+               count(*) FILTER (labels.topic = true_topic) AS hits
         FROM labels GROUP BY true_topic),
     predicted AS (SELECT topic, count(*) AS n FROM wins GROUP BY topic)
     SELECT topic, coalesce(actual.n, 0) AS n_true, coalesce(predicted.n, 0) AS n_predicted,
@@ -48,14 +50,15 @@ CONFUSION = f"""
 
 GATE_SWEEP = f"""
     WITH {_LATER_COMMENTS},
-    trials AS (
-        SELECT *, unnest([0, 100, 1000, 10000])::BIGINT AS threshold
-        FROM (SELECT id, true_topic, unnest([1, 3, 10, 30])::BIGINT AS top_k FROM texts)),
+    grid AS (
+        SELECT top_k, unnest([0, 100, 1000, 10000])::BIGINT AS threshold
+        FROM (SELECT unnest([1, 3, 10, 30])::BIGINT AS top_k)),
     results AS (
         SELECT id, true_topic, top_k, threshold, count(topic) AS n_candidates,
                arg_min(topic, rank) FILTER (rank <= top_k AND word_count > threshold) AS winner
-        FROM trials LEFT JOIN (SELECT * FROM candidates WHERE rank <= 30) USING (id) GROUP BY ALL)
-    SELECT top_k, threshold, count(*) AS n_test, count(winner) AS n_classified,
+        FROM grid LEFT JOIN texts ON true
+        LEFT JOIN (SELECT * FROM candidates WHERE rank <= 30) USING (id) GROUP BY ALL)
+    SELECT top_k, threshold, count(id) AS n_test, count(winner) AS n_classified,
            count(*) FILTER (winner = true_topic) AS n_correct,
            count(*) FILTER (winner IS NULL AND n_candidates > 0) AS n_below_threshold
     FROM results GROUP BY ALL

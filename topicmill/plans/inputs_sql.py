@@ -11,16 +11,15 @@ def _typed_field(name: str, kind: str) -> str:
     if kind == "string":
         return text
     if kind == "bigint":
-        quoted = f"CASE WHEN regexp_full_match({text}, '[0-9]+') THEN try_cast({text} AS BIGINT) END"
+        quoted = f"if(regexp_full_match({text}, '[0-9]+'), try_cast({text} AS BIGINT), NULL)"
         return f"coalesce({json_integer(name)}, {quoted})"
     return f"""CASE WHEN {json_type} = 'BOOLEAN' THEN (doc ->> '$.{name}') = 'true'
                     WHEN {json_type} IN {_NUMBER_TYPES} AND '{name}' = 'edited' THEN true END"""
 
 
-TYPED_DUMP = f"""
-    SELECT line_id, {", ".join(f"{_typed_field(n, kind)} AS {n}" for n, kind in COMMENT_FIELDS.items())}
-    FROM ({DUMP_OBJECTS})
-"""
+_FIELDS = (f"{_typed_field(name, kind)} AS {name}" for name, kind in COMMENT_FIELDS.items())
+
+TYPED_DUMP = f"SELECT line_id, {', '.join(_FIELDS)} FROM ({DUMP_OBJECTS})"
 
 FIELD_TYPES = f"""
     WITH objects AS ({DUMP_OBJECTS}),

@@ -60,7 +60,8 @@ WORD_CONTRIBUTIONS = f"""
 MISSING_VOCABULARY = f"""
     WITH {LABELLED_MESSAGES}
     SELECT word, count(*) AS n_deliveries, count(DISTINCT user_id) AS n_users,
-           count(*) FILTER (status = 'no_known_words') AS n_unmatched, min(received_at) AS first_seen
+           count(*) FILTER (status = 'no_known_words') AS n_unmatched,
+           min(received_at) AS first_seen
     FROM labels JOIN words USING (id) ANTI JOIN counts USING (word) GROUP BY word
 """
 

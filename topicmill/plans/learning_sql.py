@@ -24,7 +24,8 @@ INHERITED_TOPICS = f"""
         UNION ALL
         SELECT threads.msg_id, inherited.topic, source_msg_id, hops + 1
         FROM inherited JOIN threads ON reply_to_id = inherited.msg_id AND threads.topic IS NULL)
-    SELECT msg_id, inherited.topic, source_msg_id, hops FROM threads LEFT JOIN inherited USING (msg_id)
+    SELECT msg_id, inherited.topic, source_msg_id, hops
+    FROM threads LEFT JOIN inherited USING (msg_id)
 """
 
 
@@ -44,7 +45,8 @@ MIXTURE_SHARES = f"""
         WHERE word IN (SELECT word FROM weights WHERE word_count > 100) GROUP BY word),
     shares_0 AS (SELECT topic, 1 / count(*) OVER () AS share FROM totals WHERE word_count > 100),
     {",".join(_mixture_step(step) for step in range(1, 21))}
-    SELECT topic, coalesce(shares_20.share, 0) AS share FROM shares_0 LEFT JOIN shares_20 USING (topic)
+    SELECT topic, coalesce(shares_20.share, 0) AS share
+    FROM shares_0 LEFT JOIN shares_20 USING (topic)
 """
 
 
@@ -56,7 +58,9 @@ def _retrained(before: str, prefix: str) -> str:
 
 SELF_TRAINED_LABELS = f"""
     WITH {LABELLED_MESSAGES},
-         {_retrained("", "once_")}, {_retrained("once_", "twice_")}, {_retrained("twice_", "final_")}
+         {_retrained("", "once_")},
+         {_retrained("once_", "twice_")},
+         {_retrained("twice_", "final_")}
     SELECT id AS delivery_id, a.topic AS first_topic, d.status, d.topic,
            (a.topic IS DISTINCT FROM b.topic)::BIGINT + (b.topic IS DISTINCT FROM c.topic)::BIGINT
                + (c.topic IS DISTINCT FROM d.topic)::BIGINT AS n_changes
@@ -67,7 +71,8 @@ SELF_TRAINED_LABELS = f"""
 NAIVE_BAYES_LABELS = f"""
     WITH {FORUM_MODEL}, {tokenized()},
     priors AS (
-        SELECT topic, count(*) / sum(count(*)) OVER () AS prior FROM ({FORUM_CORPUS}) GROUP BY topic),
+        SELECT topic, count(*) / sum(count(*)) OVER () AS prior
+        FROM ({FORUM_CORPUS}) GROUP BY topic),
     trials AS (
         SELECT id, word, unnest((SELECT list(topic) FROM totals)) AS topic
         FROM words SEMI JOIN counts USING (word)),
@@ -82,5 +87,6 @@ NAIVE_BAYES_LABELS = f"""
 
 CALIBRATION_AND_TEST_LABELS = f"""
     WITH {held_out(f"created_utc >= {CALIBRATION_START}")}
-    SELECT comment_id AS id, retrieved_on, topic, topic = true_topic AS correct, created_utc FROM wins
+    SELECT comment_id AS id, retrieved_on, topic, topic = true_topic AS correct, created_utc
+    FROM wins
 """

@@ -8,7 +8,8 @@ SHARED_COUNTS = f"""
     WITH {LABELLED_MESSAGES},
     sharers AS (
         SELECT topic, rank = min(rank) OVER message AS won,
-               coalesce(score / nullif(sum(score) OVER message, 0), 1 / count(*) OVER message) AS part
+               coalesce(score / nullif(sum(score) OVER message, 0), 1 / count(*) OVER message)
+                   AS part
         FROM candidates WHERE rank <= 10 AND word_count > 100 WINDOW message AS (PARTITION BY id))
     SELECT topic, count(*) AS n_candidate, count(*) FILTER (won) AS n_won, sum(part) AS soft_count
     FROM sharers GROUP BY topic
@@ -30,11 +31,13 @@ DAILY_BOARDS = f"""
 RUNNING_BOARDS = f"""
     WITH {LABELLED_MESSAGES},
     hours AS (
-        SELECT DISTINCT date_trunc('hour', received_at) + INTERVAL 1 HOUR AS hour_end FROM messages),
+        SELECT DISTINCT date_trunc('hour', received_at) + INTERVAL 1 HOUR AS hour_end
+        FROM messages),
     events AS (
         SELECT topic, received_at, 1 AS n FROM wins
         UNION ALL SELECT topic, (SELECT min(received_at) FROM messages), 0 FROM totals)
-    SELECT hour_end, row_number() OVER (PARTITION BY hour_end ORDER BY sum(n) DESC, topic) AS position,
+    SELECT hour_end,
+           row_number() OVER (PARTITION BY hour_end ORDER BY sum(n) DESC, topic) AS position,
            topic, sum(n)::BIGINT AS n_messages
     FROM hours JOIN events ON received_at < hour_end
     GROUP BY hour_end, topic QUALIFY position <= 10
@@ -57,7 +60,8 @@ BURSTS = f"""
 
 INTERESTS = f"""
     WITH {LABELLED_MESSAGES}
-    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY n_messages DESC, topic) AS rank,
+    SELECT user_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n_messages DESC, topic) AS rank,
            topic, n_messages, n_messages / sum(n_messages) OVER (PARTITION BY user_id) AS share
     FROM (SELECT user_id, topic, count(DISTINCT msg_id) AS n_messages
           FROM wins WHERE user_id IS NOT NULL GROUP BY ALL)

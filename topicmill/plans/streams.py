@@ -36,7 +36,7 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole application; give each topic's count and its place on the board and the chart."""
+    """Run the whole application; give each topic's count and its place on board and chart."""
     tables = Tables(spark, folder)
     settings = Settings(
         corpus=tables.endpoint("forum_comments"),

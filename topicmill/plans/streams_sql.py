@@ -1,4 +1,4 @@
-"""DuckDB specifications of what the queries in ``streams`` end with. They expect the time zone UTC."""
+"""DuckDB specifications of the queries in ``streams``. They expect the time zone UTC."""
 
 from topicmill.plans.common_sql import (
     ACCEPTED_LINES,
@@ -109,4 +109,6 @@ USER_SESSIONS = f"""
 
 TRAINED_WEIGHTS = f"WITH {FORUM_MODEL} SELECT word, topic, n, tf, idf FROM weights"
 
-EXACT_WORD_COUNTS = f"WITH {tokenized()} SELECT word, count(*) AS n_deliveries FROM words GROUP BY ALL"
+EXACT_WORD_COUNTS = f"""
+    WITH {tokenized()} SELECT word, count(*) AS n_deliveries FROM words GROUP BY word
+"""

@@ -33,7 +33,8 @@ def topic_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of overlapping topics, so that a subject split over many forums is counted as one."""
     tables = Tables(spark, folder)
     model = forum_model(tables)
-    return similarity.group_topics(model, count_messages(Classifier.of(model).wins(tables.english())))
+    wins = Classifier.of(model).wins(tables.english())
+    return similarity.group_topics(model, count_messages(wins))
 
 
 def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:

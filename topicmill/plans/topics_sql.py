@@ -23,12 +23,13 @@ PAIR_COSINES = f"WITH {FORUM_MODEL}, {_COSINES} SELECT * FROM cosines WHERE topi
 DRIFT = f"""
     WITH {FORUM_MODEL}, {trained(DUMP_CORPUS, "new_")},
     shares AS (
-        SELECT topic, coalesce(weights.tf, 0) AS p, coalesce(new_weights.tf, 0) AS q, (p + q) / 2 AS m
+        SELECT topic, coalesce(weights.tf, 0) AS p, coalesce(new_weights.tf, 0) AS q,
+               (p + q) / 2 AS m
         FROM weights FULL JOIN new_weights USING (topic, word))
     SELECT topic, totals.word_count AS old_word_count, new_totals.word_count AS new_word_count,
            count(*) FILTER (p = 0) AS n_new_words,
-           sum(coalesce(p * log2(nullif(p, 0) / m), 0) + coalesce(q * log2(nullif(q, 0) / m), 0)) / 2
-               AS divergence
+           sum(coalesce(p * log2(nullif(p, 0) / m), 0) + coalesce(q * log2(nullif(q, 0) / m), 0))
+               / 2 AS divergence
     FROM shares JOIN totals USING (topic) JOIN new_totals USING (topic)
     WHERE totals.word_count > 0 AND new_totals.word_count > 0 GROUP BY ALL
 """
@@ -43,7 +44,8 @@ NEAREST_TOPICS = f"""
 
 LINKED_GROUPS = f"""
     WITH RECURSIVE {LABELLED_MESSAGES}, {STANDINGS}, {_COSINES},
-    links AS MATERIALIZED (SELECT topic AS member, neighbour FROM cosines WHERE round(cosine, 9) >= 0.1),
+    links AS MATERIALIZED (
+        SELECT topic AS member, neighbour FROM cosines WHERE round(cosine, 9) >= 0.1),
     reach AS (
         SELECT topic, topic AS member FROM totals WHERE word_count > 100
         UNION SELECT topic, neighbour FROM reach JOIN links USING (member))

@@ -8,7 +8,8 @@ COMMENT_TOKENS = f"""
         FROM ({FORUM_CORPUS})),
     tokens AS (
         SELECT * FROM (
-            SELECT row_id, unnest(runs) AS word, generate_subscripts(runs, 1) AS place FROM comments)
+            SELECT row_id, unnest(runs) AS word, generate_subscripts(runs, 1) AS place
+            FROM comments)
         ANTI JOIN stop_words USING (word))
     SELECT id, topic, coalesce(string_agg(word, ' ' ORDER BY place), '') AS tokens,
            count(word) AS n_tokens
@@ -36,7 +37,8 @@ TOPICS_BY_COUNT = f"""
 
 KEYWORDS = f"""
     WITH {FORUM_MODEL}
-    SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY round(weight, 12) DESC, word) AS rank,
+    SELECT topic,
+           row_number() OVER (PARTITION BY topic ORDER BY round(weight, 12) DESC, word) AS rank,
            word, n, weight
     FROM weights QUALIFY rank <= 10
 """

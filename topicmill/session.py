@@ -20,7 +20,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one. Without ``master`` it is the one given to spark-submit."""
     builder = SparkSession.builder.appName("topicmill")
     builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

@@ -37,14 +37,14 @@ class Endpoint:
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str, **options: str) -> Endpoint:
-        """A Cassandra table, where appending replaces rows by key. Needs the Cassandra connector."""
+        """A Cassandra table, where appending replaces rows by key. Needs its Spark connector."""
         target = {"keyspace": keyspace, "table": table}
         return cls(None, "org.apache.spark.sql.cassandra", target | options)
 
     def read(
         self, spark: SparkSession, schema: str | None = None, streaming: bool = False
     ) -> DataFrame:
-        """Read as a table or a stream. Files get ``schema``, or have theirs inferred without one."""
+        """Read as a table or a stream. Files get ``schema``; without one it is inferred."""
         reader = spark.readStream if streaming else spark.read
         if schema and self.format in _FORMATS_WITH_DECLARED_SCHEMA:
             reader = reader.schema(schema)

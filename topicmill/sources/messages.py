@@ -70,7 +70,8 @@ def to_publish(screened: DataFrame, destination: Endpoint) -> DataFrame:
 def line_outcomes(screened: DataFrame) -> DataFrame:
     """Store each line's ``outcome``, with the ``line`` as it came only if it was turned down."""
     line_if_rejected = F.when(~is_accepted(), F.col("line")).alias("line")
-    return materialize(screened.select("line_id", "file_name", line_if_rejected, "outcome"), "lines")
+    outcomes = screened.select("line_id", "file_name", line_if_rejected, "outcome")
+    return materialize(outcomes, "lines")
 
 
 def read_log(spark: SparkSession, log: Endpoint) -> DataFrame:

@@ -52,7 +52,7 @@ class CorpusStore:
         return number
 
     def merges(self) -> BatchTable:
-        """The comments that each merge changed, with ``action``, ``old_subreddit``, ``old_body``."""
+        """What each merge changed: comments with ``action``, ``old_subreddit`` and ``old_body``."""
         return BatchTable(self.spark, f"{self._folder()}/merges", _CHANGE_SCHEMA)
 
     def base(self) -> DataFrame:

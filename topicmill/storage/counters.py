@@ -30,9 +30,9 @@ class CounterTable:
 
     A batch writes its own changes as a part, and reading adds the parts up. Whenever ``fan_in``
     parts of one tier come together they are summed into one of the next tier. So the number of
-    parts, and the number of times a row is written again, grow only with the logarithm of the number
-    of batches. A negative change takes something back, and a key whose counters are all 0 is gone,
-    unless ``keep_zeros`` is set.
+    parts, and the number of times a row is written again, grow only with the logarithm of the
+    number of batches. A negative change takes something back, and a key whose counters are all 0
+    is gone, unless ``keep_zeros`` is set.
     """
 
     def __init__(

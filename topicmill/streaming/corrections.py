@@ -17,7 +17,9 @@ from topicmill.streaming.job import StreamJob
 class _CountingJob(StreamJob):
     """Keeps ``n_messages`` and one more counter per topic, and publishes after every batch."""
 
-    def __init__(self, spark: SparkSession, output: str, classifier: Classifier, counters: list[str]):
+    def __init__(
+        self, spark: SparkSession, output: str, classifier: Classifier, counters: list[str]
+    ):
         super().__init__(spark, output)
         self.classifier = classifier.prepared()
         self.counts = CounterTable(spark, f"{output}/counts", "topic string", counters)

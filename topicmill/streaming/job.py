@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from topicmill.storage.scratch import scratch_scope
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, interval: float | None) -> StreamingQuery:
+def start_query(
+    writer: DataStreamWriter, checkpoint: str, interval: float | None
+) -> StreamingQuery:
     """Run a batch every ``interval`` seconds, or, without one, take what is there and stop."""
     if interval is None:
         writer = writer.trigger(availableNow=True)

@@ -65,7 +65,8 @@ class FrequentWordStream(StreamJob):
         super().__init__(spark, output)
         self.tokenizer = tokenizer
         self.capacity = math.ceil(1 / error)
-        self.summaries = BatchTable(spark, f"{output}/summary", "word string, n bigint, loss bigint")
+        schema = "word string, n bigint, loss bigint"
+        self.summaries = BatchTable(spark, f"{output}/summary", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(F.explode(self.tokenizer.message_words("text")).alias("word"))
