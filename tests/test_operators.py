@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, physical_plan, rows_of, table
+from topicmill.cluster.layout import lookup
 from topicmill.operators.graphs import connected_components, inherit_topics
 from topicmill.operators.kmeans import spherical_kmeans
-from topicmill.operators.layout import lookup
 from topicmill.operators.overlap import topic_products
 from topicmill.operators.ranking import numbered, top_per_group
 

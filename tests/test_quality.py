@@ -73,7 +73,7 @@ def test_approximate_labels_mostly_equal_the_exact_ones(spark, folder):
 def test_vocabulary_sizes_are_close(spark, folder):
     result = estimates.approx_topic_vocabulary(spark, folder)
     keys = ["topic", "n_comments", "word_count"]
-    both = with_truth(result, estimates_sql.EXACT_VOCABULARY_SIZES, folder, keys)
+    both = with_truth(result, models_sql.TOPIC_TOTALS, folder, keys)
     assert_close_counts(both.n_words, both.n_words_true)
     assert (both.n_words[both.word_count == 0] == 0).all()
 

@@ -26,6 +26,7 @@ from topicmill.plans import (
 
 SPECIFICATIONS = {
     models.train_model: models_sql.TERM_FREQUENCIES,
+    models.topic_totals: models_sql.TOPIC_TOTALS,
     models.model_refresh: models_sql.REFRESHED_TOPICS,
     models.topic_totals_append: models_sql.SUMMED_TOTALS,
     models.model_incremental_update: models_sql.UPDATED_WEIGHTS,
@@ -49,6 +50,7 @@ SPECIFICATIONS = {
     labels.gate_blocking_topics: labels_sql.BLOCKING_TOPICS,
     labels.explain_labels: labels_sql.WORD_CONTRIBUTIONS,
     labels.unknown_words: labels_sql.MISSING_VOCABULARY,
+    labels.stop_word_candidates: labels_sql.WIDESPREAD_WORDS,
     labels.relabel_after_update: labels_sql.LABEL_MOVES,
     labels.daily_outcome_rates: labels_sql.DAILY_HEALTH,
     evaluation.holdout_topic_metrics: evaluation_sql.PRECISION_AND_RECALL,
@@ -61,6 +63,7 @@ SPECIFICATIONS = {
     reports.leaderboard_history: reports_sql.RUNNING_BOARDS,
     reports.trending_topics: reports_sql.BURSTS,
     reports.user_interests: reports_sql.INTERESTS,
+    reports.leaderboard_by_users: reports_sql.WIDEST_AUDIENCES,
     reports.audience_overlap: reports_sql.SHARED_AUDIENCES,
     reports.hashtag_topics: reports_sql.TOPICS_OF_HASHTAGS,
     reports.topic_country_rollup: reports_sql.COUNTRY_ROLLUP,

@@ -141,7 +141,7 @@ def test_kafka_rows_become_records(spark):
         key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp
     """
     rows = table(spark, schema, [(None, b"{}", "messages", 2, 40, moment)])
-    assert_rows(messages.as_records(rows), [(2, 40, moment, b"{}")])
+    assert_rows(messages.kafka_records(rows), [(2, 40, moment, b"{}")])
 
 
 def test_kafka_gets_only_values(spark):

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of, table
 from topicmill import Endpoint, ModelStore, Tokenizer
+from topicmill.cluster import scratch
+from topicmill.cluster.files import FileSystem
 from topicmill.sources.comments import COMMENT_SCHEMA
-from topicmill.storage import scratch
 from topicmill.storage.commits import BatchTable
 from topicmill.storage.corpus import CorpusStore
 from topicmill.storage.counters import CounterTable
-from topicmill.storage.files import FileSystem
 from topicmill.storage.snapshots import ALL_COUNTS, Snapshots
 
 
@@ -37,7 +37,7 @@ def test_what_a_killed_writer_left_behind_is_invisible(spark, tmp_path):
 def test_of_two_writers_of_one_number_the_second_fails(spark, tmp_path):
     first, second = (BatchTable(spark, str(tmp_path), "id bigint") for _ in range(2))
     with pytest.raises(FileExistsError), second.commits.commit(0) as path:
-        spark.range(3).write.parquet(path)
+        spark.range(3).write.parquet(path, mode="append")
         first.append(spark.range(1), 0)
     assert_rows(second.read(), [(0, 0)])
 

@@ -43,7 +43,7 @@ CASES = [
         "reports",
         {
             streams_sql.RECORD_LABELS: lambda job: (
-                job.labels.read().drop("model_version", "batch_id")
+                job.labels.read().drop("msg_id", "model_version", "batch_id")
             ),
             streams_sql.SHARD_PROGRESS: LabelStream.progress,
         },
@@ -186,6 +186,17 @@ def test_counts_carry_over_to_another_model(spark, small_model, tmp_path):
     assert_rows(counts.where("n_messages > 0"), [("food", 1), ("night", 1)])
 
 
+def test_labels_of_published_lines_can_be_traced_to_them(spark, small_model, tmp_path):
+    log = Endpoint(str(tmp_path / "log"))
+    for ids in ((11, 12), (13,)):
+        lines = [(f'{{"id":{msg_id},"text":"moon"}}',) for msg_id in ids]
+        log.write(table(spark, "value string", lines).coalesce(1), append=True)
+    job = LabelStream(spark, str(tmp_path / "output"), small_model)
+    job.catch_up(read_log(spark, log))
+    assert_rows(job.labels.read().select("msg_id", "log_offset"), [(11, 0), (12, 1), (13, 0)])
+    assert_rows(job.progress().select("n_records", "n_missing"), [(2, 0), (1, 0)])
+
+
 def test_the_preview_prints_the_labels_that_it_returns(spark, odd_folder, capsys):
     previewed = rows_of(streams.stream_preview(spark, odd_folder).drop("batch_id", "position"))
     labels = run_sql(streams_sql.RECORD_LABELS, odd_folder).drop(["topic", "score"])

@@ -95,7 +95,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"cannot use the settings: {error}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("topicmill").setLevel(logging.INFO)
-    arguments.pop("command")(get_session(), settings, **arguments)
+    try:
+        arguments.pop("command")(get_session(), settings, **arguments)
+    except FileNotFoundError as error:
+        raise SystemExit(f"topicmill: {error}") from error
 
 
 def _print_feed(rows: DataFrame, settings: Settings) -> None:

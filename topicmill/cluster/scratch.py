@@ -15,7 +15,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.storage.files import FileSystem
+from topicmill.cluster.files import FileSystem, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,8 +24,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path that every executor can reach."""
-    parent = _scope_folder.get() or _application_folder(spark)
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -42,13 +41,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a long-lived job must."""
-    folder = scratch_path(spark, "scope")
-    token = _scope_folder.set(folder)
+    folder = _new_folder(spark, _current_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        FileSystem(spark, folder).remove(folder)
+        folder.remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,8 +60,16 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 @lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/topicmill-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary(folder)
-    return folder
+    folder = _new_folder(spark, shared_folder(spark), "topicmill")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def _new_folder(spark: SparkSession, parent: str, prefix: str) -> OwnFolder:
+    return OwnFolder(FileSystem(spark, parent), parent, prefix)

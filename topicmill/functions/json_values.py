@@ -49,10 +49,12 @@ def with_record(rows: DataFrame, text: Column, fields: Iterable[str] | None = No
     if fields is None:
         items = items.try_cast("array<map<string,variant>>")
 
+    def unsealed(pair: Column) -> Column:
+        intact = (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL].try_cast("bigint") == seal)
+        return F.when(intact, F.get(pair, 0))
+
     # Filters are not pushed through a generator, so each line is parsed once however it is used.
-    parsed = rows.withColumn("record", F.explode(F.array(items)))
-    intact = (F.size("record") == 2) & (F.get("record", 1)[_SEAL].try_cast("bigint") == seal)
-    return parsed.withColumn("record", F.when(intact, F.get("record", 0)))
+    return rows.withColumn("record", F.explode(F.transform(F.array(items), unsealed)))
 
 
 def json_type(value: Column) -> Column:

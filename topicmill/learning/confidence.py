@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.operators.classify import Rule, eligible
-from topicmill.storage.scratch import materialize
 
 _SCORE_FLOOR = 1e-6
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.model import Model, tally_word_lists
 from topicmill.operators.scoring import MessageBlocks, WeightIndex, rank_topics
-from topicmill.storage.scratch import materialize
 
 _BIAS = "<bias>"
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.operators.classify import Rule
+from topicmill.cluster.scratch import materialize
+from topicmill.operators.classify import Rule, count_word_uses
 from topicmill.operators.model import Model
-from topicmill.storage.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -21,12 +21,11 @@ def topic_shares(
     The messages are read once, and the postings stay partitioned by word from step to step.
     """
     topics = model.large_topics(threshold).select("topic")
-    words = messages.select(F.explode(model.tokenizer.message_words("text")).alias("word"))
     evidence = (
         model.frequencies()
         .where(F.col("word_count") > threshold)
-        .join(words.groupBy("word").count(), "word")
-        .select("word", "topic", "tf", "count")
+        .join(count_word_uses(messages, model.tokenizer), "word")
+        .select("word", "topic", "tf", "n_deliveries")
         .repartition("word")
         .sortWithinPartitions("word")
         .persist()
@@ -34,7 +33,8 @@ def topic_shares(
     # An update depends only on the ratios of the shares, so they are scaled once, at the end.
     shares = topics.withColumn("share", F.lit(1.0))
     claim = F.col("share") * F.col("tf")
-    received = F.col("count") * F.try_divide(claim, F.sum(claim).over(Window.partitionBy("word")))
+    all_claims = F.sum(claim).over(Window.partitionBy("word"))
+    received = F.col("n_deliveries") * F.try_divide(claim, all_claims)
     try:
         for step in range(1, steps + 1):
             parts = model.join_topics(evidence, shares).select("topic", received.alias("part"))

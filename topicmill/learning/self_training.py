@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.operators.classify import Classifier, Rule
 from topicmill.operators.model import Model, add_tallies, tally_word_lists
 from topicmill.storage.models import ModelStore
-from topicmill.storage.scratch import materialize
 
 
 def adapt(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import lookup
+from topicmill.cluster.scratch import materialize
 from topicmill.operators.classify import Classifier, Rule, with_words
 from topicmill.operators.kmeans import centres, spherical_kmeans
-from topicmill.operators.layout import lookup
 from topicmill.operators.model import Model
 from topicmill.operators.ranking import top, top_per_group
-from topicmill.storage.scratch import materialize
 
 _REFINEMENTS = 2
 _DOUBT = 2

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.operators.classify import Classifier, with_words
-from topicmill.operators.leaderboards import by_popularity, count_messages
+from topicmill.operators.leaderboards import LEADERBOARD_SIZE, by_popularity, count_messages
 from topicmill.operators.model import Model
 from topicmill.operators.overlap import topic_products
-from topicmill.operators.ranking import first_with_most, top_per_group
-from topicmill.storage.scratch import materialize
+from topicmill.operators.ranking import first_with_most, top, top_per_group
 
 
 def interests(wins: DataFrame, size: int = 3) -> DataFrame:
@@ -25,6 +25,20 @@ def interests(wins: DataFrame, size: int = 3) -> DataFrame:
     return favourites.select("user_id", "rank", "topic", "n_messages", "share")
 
 
+def widest_audiences(wins: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The ``size`` topics with the most users, and how much of each its busiest user wrote."""
+    per_topic = (
+        count_messages(wins.dropna(subset="user_id"), "user_id")
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("n_users"),
+            F.sum("n_messages").alias("n_messages"),
+            (F.max("n_messages") / F.sum("n_messages")).alias("top_user_share"),
+        )
+    )
+    return top(per_topic, [F.desc("n_users"), "topic"], size).select("position", *per_topic.columns)
+
+
 def shared_audiences(wins: DataFrame, model: Model) -> DataFrame:
     """For each two topics with a user in common, ``n_shared`` users and their ``jaccard`` index."""
     members = wins.dropna(subset="user_id").select("user_id", "topic").distinct()

@@ -124,3 +124,9 @@ def eligible(candidates: Column | str, threshold: Column | int) -> Column:
 def with_words(messages: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``words`` that the classifier looks up for each ``text``."""
     return messages.withColumn("words", tokenizer.message_words("text"))
+
+
+def count_word_uses(messages: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """For each ``word``, the number of messages that have it, ``n_deliveries``."""
+    words = messages.select(F.explode(tokenizer.message_words("text")).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("n_deliveries"))

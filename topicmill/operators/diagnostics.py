@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import lookup
 from topicmill.functions.clock import utc_date
 from topicmill.operators.classify import (
     BELOW_THRESHOLD,
@@ -12,10 +13,10 @@ from topicmill.operators.classify import (
     UNCLASSIFIED_LABELS,
     Classifier,
     Rule,
+    count_word_uses,
     eligible,
     with_words,
 )
-from topicmill.operators.layout import lookup
 from topicmill.operators.model import Model
 from topicmill.operators.ranking import ranked
 from topicmill.sources.messages import ENGLISH, in_language
@@ -71,6 +72,20 @@ def missing_vocabulary(messages: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def widespread_words(messages: DataFrame, model: Model, min_share: float = 0.25) -> DataFrame:
+    """The messages' words that at least ``min_share`` of the topics hold.
+
+    They say little about a topic, yet cause much of the scoring work: each delivery with such a
+    word draws ``df`` postings, ``n_postings`` in all.
+    """
+    vocabulary = model.vocabulary().where(F.col("df") >= min_share * model.size.topics)
+    return (
+        count_word_uses(messages, model.tokenizer)
+        .join(vocabulary, "word")
+        .selectExpr("word", "df", "idf", "n_deliveries", "df * n_deliveries AS n_postings")
+    )
+
+
 def candidate_rows(ranked_messages: DataFrame, *keep: Column | str) -> DataFrame:
     """A row for each of the ``candidates``: its ``rank``, ``topic``, ``score``, ``word_count``."""
     rows = ranked_messages.select(*keep, F.posexplode("candidates").alias("place", "candidate"))
@@ -79,9 +94,9 @@ def candidate_rows(ranked_messages: DataFrame, *keep: Column | str) -> DataFrame
 
 
 def blocking_topics(messages: DataFrame, model: Model, rule: Rule = Rule()) -> DataFrame:
-    """The small topics that fill all candidate places of some ``delivery_id``.
+    """The small topics that fill all candidate places of some message.
 
-    ``n_blocked`` counts those deliveries, ``n_first`` the ones where the topic leads, and
+    ``n_blocked`` counts those messages, ``n_first`` the ones where the topic leads, and
     ``n_recoverable`` the ones that a large topic further down would have taken.
     """
     labels = _labels_with_terms(messages, model, rule)

@@ -8,13 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.clock import utc_date
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.classify import Classifier, Rule
 from topicmill.operators.model import Model, occurrences
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.scoring import MessageBlocks, WeightIndex
-from topicmill.storage.scratch import materialize
 
 # HyperLogLog sketches of 2^13 buckets have a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -135,14 +135,15 @@ def label_approximately(
         guesses = champion_classifier(trial_model, depth, rule).label(trial)
         n_same = guesses.join(answers, ["row_id", "status", "label"]).count()
         if n_same >= agreement * trial.n_messages:
-            return champion_classifier(_narrowed(model, blocks), depth, rule).label(blocks)
+            return champion_classifier(model, depth, rule).label(blocks)
         depth *= 4
     return exact.label(blocks)
 
 
 def _narrowed(model: Model, messages: MessageBlocks) -> Model:
     """The model with only the messages' words, whose weights stay what they were."""
-    return replace(model, tally=model.tally.join(messages.words(), "word", "left_semi"))
+    words = materialize(messages.words(), "words")
+    return replace(model, tally=model.tally.join(words, "word", "left_semi"))
 
 
 def heavy_hitters(counts: DataFrame, capacity: int) -> tuple[DataFrame, int]:

@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import in_parallel
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.clock import SECONDS_PER_DAY
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.classify import SCORINGS, Classifier, Rule
-from topicmill.operators.layout import in_parallel
 from topicmill.operators.model import Model, add_tallies, tally_corpus
-from topicmill.storage.scratch import materialize
 
 
 def split_at(corpus: DataFrame, moment: int) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.storage.scratch import materialize
+from topicmill.cluster.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.storage.scratch import materialize
+from topicmill.cluster.scratch import materialize
 
 _LEAST_GAIN = 1e-12
 

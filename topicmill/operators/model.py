@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import lookup
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.text import Tokenizer
-from topicmill.operators.layout import lookup
-from topicmill.storage.scratch import materialize
 
 TALLY_SCHEMA = "topic string, word string, n bigint"
 TOPICS_SCHEMA = "topic string, word_count bigint, n_words bigint, n_comments bigint, topic_id int"
@@ -96,15 +96,13 @@ class Model:
 
     def frequencies(self) -> DataFrame:
         """The counts with their topic's ``topic_id`` and ``word_count``, and their share ``tf``."""
-        totals = self.topics.select("topic", "topic_id", "word_count")
-        tf = F.col("n") / F.col("word_count")
-        return self.join_topics(self.counts(), totals).withColumn("tf", tf)
+        return self._with_tf(self.counts())
 
     def weights(self) -> DataFrame:
         """The frequencies with their word's ``idf``, and ``weight``, the product of the two."""
         idf = self.idf(F.count("*").over(Window.partitionBy("word")))
-        weight = F.col("tf") * F.col("idf")
-        return self.frequencies().withColumn("idf", idf).withColumn("weight", weight)
+        frequencies = self._with_tf(self.counts().withColumn("idf", idf))
+        return frequencies.withColumn("weight", F.col("tf") * F.col("idf"))
 
     def vocabulary(self) -> DataFrame:
         """Each word's ``occurrences``, number of topics ``df`` out of ``n_topics``, and ``idf``."""
@@ -116,6 +114,10 @@ class Model:
             .withColumn("idf", self.idf(F.col("df")))
         )
 
+    def _with_tf(self, counts: DataFrame) -> DataFrame:
+        totals = self.topics.select("topic", "topic_id", "word_count")
+        return self.join_topics(counts, totals).withColumn("tf", F.col("n") / F.col("word_count"))
+
 
 def occurrences(corpus: DataFrame, tokenizer: Tokenizer, carry: Sequence[str] = ()) -> DataFrame:
     """A row for each token of each comment that has a topic, and one with a null ``word``."""
@@ -164,9 +166,12 @@ def topic_totals(tally: DataFrame) -> DataFrame:
 
 
 def with_topic_ids(topics: DataFrame) -> DataFrame:
-    """Give each topic a small, unique ``topic_id``, without sorting them all in one place."""
+    """Give each topic a small, unique ``topic_id``, without sorting them all in one place.
+
+    Larger topics get lower ids, so the ids of the topics above any size are nearly dense too.
+    """
     bucket = F.pmod(F.hash("topic"), F.lit(_ID_BUCKETS))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy("topic"))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(F.desc("word_count"), "topic"))
     return topics.withColumn("topic_id", (place - 1) * _ID_BUCKETS + bucket)
 
 

@@ -13,10 +13,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.layout import by_tile, cores
+from topicmill.cluster.layout import by_tile, cores
 from topicmill.operators.tile_math import product_finder
 
-BLOCK_TOPICS = 512
+BLOCK_TOPICS = 2048
+
+# Every strip is sent once per block, so beyond this more cores do not justify more blocks.
+_MOST_BLOCKS_FOR_SPEED = 32
 
 
 def topic_products(
@@ -28,12 +31,14 @@ def topic_products(
 ) -> DataFrame:
     """The positive ``product`` of each pair ``topic_a`` < ``topic_b`` that reaches ``at_least``.
 
-    ``entries`` has at most one non-negative ``value`` per ``feature`` and ``topic_id``. With
-    ``nearest``, pairs that cannot be among that many largest of either topic may be left out.
+    ``entries`` has at most one non-negative ``value`` per ``feature`` and ``topic_id`` of
+    ``topics``. With ``nearest``, pairs that cannot be among that many largest of either topic may
+    be left out.
     """
     n_ids = (topics.agg(F.max("topic_id")).first()[0] or 0) + 1
     n_cores = cores(entries.sparkSession)
-    n_blocks = max(math.ceil(n_ids / block_topics), min(n_ids, math.isqrt(2 * n_cores)))
+    for_speed = min(n_ids, math.isqrt(2 * n_cores), _MOST_BLOCKS_FOR_SPEED)
+    n_blocks = max(math.ceil(n_ids / block_topics), for_speed)
     width = math.ceil(n_ids / n_blocks)
     # Where every product is wanted, partial sums will do, so a busy tile can be split by feature.
     n_parts = 1 if at_least or nearest else math.isqrt(n_cores)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.storage.scratch import materialize
+from topicmill.cluster.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicmill.cluster.layout import by_tile, cores
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.text import Tokenizer
-from topicmill.operators.layout import by_tile, cores
 from topicmill.operators.model import Model, ModelSize
 from topicmill.operators.tile_math import tile_scorer
-from topicmill.storage.scratch import materialize
 
 SCORE_DECIMALS = 12
 LISTS_SCHEMA = "word string, df bigint, ids array<int>, weights array<double>"
 
+_BYTES_PER_WORD = 32
 _RESULT_SCHEMA = """
     candidates array<struct<topic: string, score: double, word_count: bigint>>, n_candidates bigint
 """
@@ -120,14 +121,16 @@ class MessageBlocks:
         n_words = F.size("words").alias("n_words")
         carried = F.struct(*messages.drop("words").columns, n_words).alias("carried")
         row_id = F.monotonically_increasing_id().alias("row_id")
+        extra_for_long_words = F.floor(F.octet_length(F.concat_ws("", "words")) / _BYTES_PER_WORD)
+        load = (1 + F.size("words") + extra_for_long_words).alias("load")
         # Written down, the row ids stay the same even if a task is run again.
-        rows = materialize(messages.select(row_id, carried, "words"), "messages")
+        rows = materialize(messages.select(row_id, load, carried, "words"), "messages")
         return cls._dealt(rows, tiling)
 
     @classmethod
     def _dealt(cls, rows: DataFrame, tiling: Tiling) -> MessageBlocks:
-        n_messages, n_words = rows.agg(F.count("*"), F.sum("carried.n_words")).first()
-        n_blocks = tiling.blocks(n_messages + (n_words or 0), cores(rows.sparkSession))
+        n_messages, load = rows.agg(F.count("*"), F.sum("load")).first()
+        n_blocks = tiling.blocks(load or 0, cores(rows.sparkSession))
         rows = rows.withColumn("block", F.pmod(F.hash("row_id"), F.lit(n_blocks)))
         return cls(rows, n_messages, n_blocks, tiling)
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import lookup
+from topicmill.cluster.scratch import materialize
 from topicmill.operators.classify import Rule
 from topicmill.operators.graphs import connected_components
 from topicmill.operators.kmeans import spherical_kmeans
-from topicmill.operators.layout import lookup
 from topicmill.operators.model import Model
 from topicmill.operators.overlap import topic_products
 from topicmill.operators.ranking import first_with_most, top, top_per_group
-from topicmill.storage.scratch import materialize
 
 COSINE_DECIMALS = 9
 
@@ -33,7 +33,7 @@ def unit_vectors(model: Model, threshold: int = Rule.threshold) -> DataFrame:
 
 def nearest_topics(model: Model, size: int = 5, threshold: int = Rule.threshold) -> DataFrame:
     """Each topic's ``size`` nearest topics with a positive cosine, exactly."""
-    pairs = _cosines(unit_vectors(model, threshold), model, nearest=size)
+    pairs = _cosines(unit_vectors(model, threshold), model.large_topics(threshold), nearest=size)
     both_ways = pairs.selectExpr(
         "stack(2, topic_a, topic_b, topic_b, topic_a) AS (topic, neighbour)", "cosine"
     )
@@ -63,7 +63,7 @@ def strongly_overlapping(
         .agg(F.min("band").alias("first_kept"))
     )
     trimmed = model.join_topics(vectors, cuts).where("band >= first_kept")
-    return _cosines(trimmed, model, at_least=min_cosine - tolerance)
+    return _cosines(trimmed, model.large_topics(threshold), at_least=min_cosine - tolerance)
 
 
 def group_topics(
@@ -73,12 +73,11 @@ def group_topics(
 
     A group is named after its largest member, and sums its members' ``n_messages`` in ``counts``.
     """
-    just_below = min_cosine - 10.0**-COSINE_DECIMALS
-    pairs = _cosines(unit_vectors(model, threshold), model, at_least=just_below)
+    topics, just_below = model.large_topics(threshold), min_cosine - 10.0**-COSINE_DECIMALS
+    pairs = _cosines(unit_vectors(model, threshold), topics, at_least=just_below)
     links = pairs.where(F.round("cosine", COSINE_DECIMALS) >= min_cosine).drop("cosine")
     members = (
-        model.large_topics(threshold)
-        .join(connected_components(links).toDF("topic", "root"), "topic", "left")
+        topics.join(connected_components(links).toDF("topic", "root"), "topic", "left")
         .join(counts, "topic", "left")
         .select("topic", "word_count", "n_messages", F.coalesce("root", "topic").alias("root"))
     )
@@ -107,8 +106,8 @@ def cluster_topics(
 
 
 def _cosines(
-    vectors: DataFrame, model: Model, at_least: float = 0.0, nearest: int | None = None
+    vectors: DataFrame, topics: DataFrame, at_least: float = 0.0, nearest: int | None = None
 ) -> DataFrame:
     entries = vectors.select(F.col("word").alias("feature"), "topic_id", "value")
-    products = topic_products(entries, model.topics, at_least, nearest)
+    products = topic_products(entries, topics, at_least, nearest)
     return products.withColumnRenamed("product", "cosine")

@@ -18,8 +18,14 @@ from pyspark import cloudpickle
 # This module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How much is worked on at a time.
 _CELLS_PER_CHUNK = 1 << 17
+_TERMS_PER_CHUNK = 1 << 20
+
+# How many cells dense arithmetic handles in the time that sparse arithmetic takes for one term.
 _CELLS_PER_SORTED_TERM = 40
+_CELLS_PER_SCATTERED_TERM = 256
+
 _PRODUCT_TIE_MARGIN = 1e-8
 
 
@@ -211,19 +217,26 @@ def _product_tile(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
     tile = np.zeros((width, width))
     for batch in batches:
         left, right = (_strips(batch, side, width) for side in ("left", "right"))
-        is_crowded = left.lengths * right.lengths > width * width // 256
-        rows = np.flatnonzero(is_crowded)
-        tile += left.dense(rows).T @ right.dense(rows)
-
-        rows = np.flatnonzero(~is_crowded)
-        partners = np.repeat(rows, left.lengths[rows])
-        ours, theirs = np.repeat(left.cells(rows), right.lengths[partners]), right.cells(partners)
-        slots = left.columns[ours] * width + right.columns[theirs]
-        terms = left.values[ours] * right.values[theirs]
-        tile += np.bincount(slots, terms, tile.size).reshape(tile.shape)
+        n_terms = left.lengths * right.lengths
+        is_crowded = n_terms * _CELLS_PER_SCATTERED_TERM > tile.size
+        for rows in _chunks(is_crowded, np.full(len(batch), width)):
+            tile += left.dense(rows).T @ right.dense(rows)
+        for rows in _chunks(~is_crowded, n_terms):
+            partners = np.repeat(rows, left.lengths[rows])
+            ours = np.repeat(left.cells(rows), right.lengths[partners])
+            theirs = right.cells(partners)
+            positions = left.columns[ours] * width + right.columns[theirs]
+            np.add.at(tile.ravel(), positions, left.values[ours] * right.values[theirs])
     return tile
 
 
+def _chunks(is_chosen: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The chosen rows in runs of bounded total size."""
+    rows = np.flatnonzero(is_chosen)
+    runs = np.cumsum(sizes[rows]) // _TERMS_PER_CHUNK
+    return np.split(rows, np.flatnonzero(np.diff(runs)) + 1) if len(rows) else []
+
+
 def _strips(batch: pa.RecordBatch, side: str, width: int) -> SparseRows:
     slots, values = batch[f"{side}_slots"], batch[f"{side}_values"]
     return SparseRows(_lengths(slots), _items(slots), _items(values), width)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from topicmill import jobs
+from topicmill.cluster.scratch import scratch_path
 from topicmill.operators.classify import Classifier, Rule
 from topicmill.operators.model import Model, tally_corpus
 from topicmill.sources.comments import dump_corpus
 from topicmill.sources.tables import Tables
-from topicmill.storage.scratch import scratch_path
 
 # Comments written from these moments on (epoch seconds) are held out for calibration and testing.
 CALIBRATION_START = 1708300800

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicmill.cluster.scratch import scratch_path
 from topicmill.operators import estimates
 from topicmill.plans.common import english_wins, forum_classifier, forum_model
+from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.tables import Tables
-from topicmill.storage.scratch import materialize
 
 
 def approx_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,9 @@ def approx_topic_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def approx_topic_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many people discussed each topic, per day and so far, from stored daily sketches."""
     wins = english_wins(Tables(spark, folder), "user_id", "received_at")
-    return estimates.daily_reach(materialize(estimates.audience_sketches(wins), "sketches"))
+    sketches = Endpoint(scratch_path(spark, "sketches"))
+    sketches.write(estimates.audience_sketches(wins))
+    return estimates.daily_reach(sketches.read(spark))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,6 @@
 """The exact values, in DuckDB's SQL, that the queries in ``estimates`` come close to."""
 
-from topicmill.plans.common_sql import FORUM_CORPUS, FORUM_MODEL, LABELLED_MESSAGES
-
-EXACT_VOCABULARY_SIZES = f"""
-    WITH {FORUM_MODEL}
-    SELECT topic, n_comments, word_count, count(word) AS n_words
-    FROM (SELECT topic, count(*) AS n_comments FROM ({FORUM_CORPUS}) GROUP BY topic)
-    JOIN totals USING (topic) LEFT JOIN counts USING (topic) GROUP BY ALL
-"""
+from topicmill.plans.common_sql import LABELLED_MESSAGES
 
 EXACT_REACH = f"""
     WITH {LABELLED_MESSAGES},

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill import jobs
+from topicmill.cluster.scratch import scratch_path
 from topicmill.sources.comments import field_types
 from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.tables import Tables
-from topicmill.storage.scratch import scratch_path
 
 
 def corpus_schema_report(spark: SparkSession, folder: str) -> DataFrame:

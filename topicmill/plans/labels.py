@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill import jobs
+from topicmill.cluster.scratch import scratch_path
 from topicmill.operators import diagnostics
 from topicmill.operators.classify import BEST_SCORE_WINS, Classifier, Rule
 from topicmill.operators.model import Model
 from topicmill.plans.common import dump_tally, forum_classifier, forum_model, stored_forum_model
 from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.tables import Tables
-from topicmill.storage.scratch import scratch_path
 
 _OUTCOME = ["delivery_id", "status", "topic", "score"]
 
@@ -78,6 +78,12 @@ def unknown_words(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.missing_vocabulary(messages, forum_model(tables))
 
 
+def stop_word_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The message words that a quarter of all topics hold, and the scoring work that they cause."""
+    tables = Tables(spark, folder)
+    return diagnostics.widespread_words(tables.english(), forum_model(tables))
+
+
 def relabel_after_update(spark: SparkSession, folder: str) -> DataFrame:
     """How the stored messages' labels would move if the new dump were added to the model."""
     tables = Tables(spark, folder)

@@ -65,6 +65,12 @@ MISSING_VOCABULARY = f"""
     FROM labels JOIN words USING (id) ANTI JOIN counts USING (word) GROUP BY word
 """
 
+WIDESPREAD_WORDS = f"""
+    WITH {LABELLED_MESSAGES}
+    SELECT word, df, idf, count(DISTINCT id) AS n_deliveries, count(*) AS n_postings
+    FROM words JOIN weights USING (word) WHERE 4 * df >= n_topics GROUP BY ALL
+"""
+
 LABEL_MOVES = f"""
     WITH {LABELLED_MESSAGES}, {trained(BOTH_CORPORA, "new_")}, {labelled(prefix="new_")}
     SELECT labels.status AS old_status, labels.label AS old_label,

@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import scratch_path
 from topicmill.learning import confidence, max_entropy, naive_bayes
 from topicmill.learning.mixture import topic_shares
 from topicmill.learning.self_training import adapt
@@ -19,7 +20,6 @@ from topicmill.plans.common import CALIBRATION_START, TEST_START, forum_classifi
 from topicmill.sources.messages import ENGLISH
 from topicmill.sources.tables import Tables
 from topicmill.storage.models import ModelStore, WeightStore
-from topicmill.storage.scratch import scratch_path
 
 _FETCH = ["id", "retrieved_on"]
 

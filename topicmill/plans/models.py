@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill import jobs
+from topicmill.cluster.scratch import scratch_path
 from topicmill.operators.model import Model
 from topicmill.operators.serving import ServingTables
 from topicmill.operators.vocabulary import count_changes
@@ -15,7 +16,6 @@ from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.tables import Tables
 from topicmill.storage.corpus import CorpusStore
 from topicmill.storage.models import ModelStore
-from topicmill.storage.scratch import scratch_path
 
 
 def served_frequencies(spark: SparkSession, model_path: str) -> DataFrame:
@@ -30,6 +30,12 @@ def train_model(spark: SparkSession, folder: str) -> DataFrame:
     return served_frequencies(spark, stored_forum_model(Tables(spark, folder)))
 
 
+def topic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's comments, tokens and distinct words, from which to choose the size threshold."""
+    topics = forum_model(Tables(spark, folder)).topics
+    return topics.select("topic", "n_comments", "word_count", "n_words")
+
+
 def model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the forum model by one of the new dump, and sum up what the store holds per topic."""
     tables = Tables(spark, folder)

@@ -1,10 +1,17 @@
 """DuckDB specifications of the queries in ``models``."""
 
-from topicmill.plans.common_sql import BOTH_CORPORA, DUMP_CORPUS, FORUM_MODEL, trained
+from topicmill.plans.common_sql import BOTH_CORPORA, DUMP_CORPUS, FORUM_CORPUS, FORUM_MODEL, trained
 from topicmill.plans.inputs_sql import TYPED_DUMP
 
 TERM_FREQUENCIES = f"WITH {FORUM_MODEL} SELECT word, topic, tf, word_count, n_topics FROM weights"
 
+TOPIC_TOTALS = f"""
+    WITH {FORUM_MODEL}
+    SELECT topic, n_comments, word_count, count(word) AS n_words
+    FROM (SELECT topic, count(*) AS n_comments FROM ({FORUM_CORPUS}) GROUP BY topic)
+    JOIN totals USING (topic) LEFT JOIN counts USING (topic) GROUP BY ALL
+"""
+
 REFRESHED_TOPICS = f"""
     WITH {trained(DUMP_CORPUS)}
     SELECT topic, totals.word_count, count(word) AS n_words, coalesce(sum(tf), 0) AS tf_sum

@@ -46,6 +46,11 @@ def user_interests(spark: SparkSession, folder: str) -> DataFrame:
     return audience.interests(english_wins(Tables(spark, folder), "user_id", "msg_id"))
 
 
+def leaderboard_by_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten topics that most people write about, a leaderboard that no bot can climb alone."""
+    return audience.widest_audiences(english_wins(Tables(spark, folder), "user_id"))
+
+
 def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Which topics are discussed by the same people."""
     tables = Tables(spark, folder)

@@ -68,6 +68,16 @@ INTERESTS = f"""
     QUALIFY rank <= 3
 """
 
+WIDEST_AUDIENCES = f"""
+    WITH {LABELLED_MESSAGES}
+    SELECT row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, topic) AS position, topic,
+           count(DISTINCT user_id) AS n_users, count(*) AS n_messages,
+           max(by_user) / count(*) AS top_user_share
+    FROM (SELECT *, count(*) OVER (PARTITION BY topic, user_id) AS by_user
+          FROM wins WHERE user_id IS NOT NULL)
+    GROUP BY topic QUALIFY position <= 10
+"""
+
 SHARED_AUDIENCES = f"""
     WITH {LABELLED_MESSAGES},
     members AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill import jobs
+from topicmill.cluster.scratch import scratch_path
 from topicmill.plans.common import forum_classifier, stored_forum_model
 from topicmill.settings import Settings
 from topicmill.sources.comments import as_corpus
@@ -13,7 +14,6 @@ from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.messages import in_language
 from topicmill.sources.tables import Tables
 from topicmill.storage.models import ModelStore
-from topicmill.storage.scratch import scratch_path
 from topicmill.storage.snapshots import ALL_COUNTS, LEADERBOARD, Snapshots
 from topicmill.streaming.corrections import DeletionStream, DistinctCountStream
 from topicmill.streaming.ingest import DecodeStream
@@ -59,7 +59,8 @@ def archive_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The label table that the stream leaves: a row for every record of the log."""
-    return _labelled_log(Tables(spark, folder)).labels.read().drop("model_version", "batch_id")
+    labels = _labelled_log(Tables(spark, folder)).labels.read()
+    return labels.drop("msg_id", "model_version", "batch_id")
 
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:

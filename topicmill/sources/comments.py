@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import spread
+from topicmill.cluster.scratch import materialize
 from topicmill.functions import json_values as js
-from topicmill.operators.layout import spread
 from topicmill.sources.endpoints import Endpoint
-from topicmill.storage.scratch import materialize
 
 # The fields of a comment in a dump, and their column types.
 COMMENT_FIELDS = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicmill.operators.layout import spread
+from topicmill.cluster.layout import spread
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -33,7 +33,7 @@ class Endpoint:
     def kafka(cls, servers: str, topic: str, **options: str) -> Endpoint:
         """A Kafka topic, to read or to write. Needs Spark's Kafka connector."""
         target = {"kafka.bootstrap.servers": servers, "subscribe": topic, "topic": topic}
-        return cls(None, "kafka", target | options)
+        return cls(None, "kafka", target | {"startingOffsets": "earliest"} | options)
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str, **options: str) -> Endpoint:
@@ -45,7 +45,8 @@ class Endpoint:
         self, spark: SparkSession, schema: str | None = None, streaming: bool = False
     ) -> DataFrame:
         """Read as a table or a stream. Files get ``schema``; without one it is inferred."""
-        reader = spark.readStream if streaming else spark.read
+        # Left to itself, a stream skips files that arrive with a date over a week old.
+        reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
         if schema and self.format in _FORMATS_WITH_DECLARED_SCHEMA:
             reader = reader.schema(schema)
         return reader.format(self.format).options(**self.options).load(self.path)

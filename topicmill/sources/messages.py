@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.functions import json_values as js
 from topicmill.sources.endpoints import Endpoint
-from topicmill.storage.scratch import materialize
 
 MESSAGE_SCHEMA = """
     delivery_id bigint, received_at timestamp, msg_id bigint, created_at timestamp, user_id bigint,
@@ -75,35 +75,45 @@ def line_outcomes(screened: DataFrame) -> DataFrame:
 
 
 def read_log(spark: SparkSession, log: Endpoint) -> DataFrame:
-    """Stream the message log from Kafka, from published lines or from a table of records."""
-    return as_records(log.read(spark, f"{RECORD_SCHEMA}, value string", streaming=True))
-
-
-def as_records(rows: DataFrame) -> DataFrame:
-    """Bring log rows into ``RECORD_SCHEMA``. What their source does not know is null."""
-    kafka_names = {"partition": "shard_id", "offset": "log_offset", "timestamp": "appended_at"}
-    rows = rows.withColumnsRenamed(kafka_names)
-
-    def first_of(kind: str, *names: str) -> Column:
-        present = [F.col(name).cast(kind) for name in names if name in rows.columns]
-        return F.coalesce(*present, F.lit(None).cast(kind)).alias(names[0])
+    """Stream the message log in ``RECORD_SCHEMA``, from Kafka or from files.
 
+    Files hold either such records or published lines. For the lines, each file counts as a shard,
+    and the offset is the row number where the format has one, as Parquet does.
+    """
+    rows = log.read(spark, f"{RECORD_SCHEMA}, value string", streaming=True)
+    if log.format == "kafka":
+        return kafka_records(rows)
+    row_number = F.col("_metadata.row_index") if log.format == "parquet" else F.lit(None)
+    of_a_line = {
+        "shard_id": F.xxhash64("_metadata.file_name"),
+        "log_offset": row_number.cast("bigint"),
+        "appended_at": F.col("_metadata.file_modification_time"),
+        "payload": F.col("value").cast("binary"),
+    }
     return rows.select(
-        first_of("bigint", "shard_id"),
-        first_of("bigint", "log_offset"),
-        first_of("timestamp", "appended_at"),
-        first_of("binary", "payload", "value"),
+        [
+            (F.coalesce(name, fallback) if name in rows.columns else fallback).alias(name)
+            for name, fallback in of_a_line.items()
+        ]
     )
 
 
+def kafka_records(rows: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source in ``RECORD_SCHEMA``."""
+    records = rows.select(F.col("partition").cast("bigint"), "offset", "timestamp", "value")
+    return records.toDF("shard_id", "log_offset", "appended_at", "payload")
+
+
 def record_texts(records: DataFrame) -> DataFrame:
-    """Replace each ``payload`` by its ``text``, and ``readable``, whether it was a JSON object."""
+    """Replace each ``payload`` by its ``msg_id``, its ``text`` and whether it was ``readable``."""
     record = F.col("record")
-    return (
-        js.with_record(records, F.col("payload"), ["text"])
-        .withColumns({"readable": record.isNotNull(), "text": js.as_string(record["text"])})
-        .drop("payload", "record")
-    )
+    added = {
+        "readable": record.isNotNull(),
+        "msg_id": js.as_integer(record["id"]),
+        "text": js.as_string(record["text"]),
+    }
+    parsed = js.with_record(records, F.col("payload"), ["id", "text"])
+    return parsed.withColumns(added).drop("payload", "record")
 
 
 def decode_records(records: DataFrame) -> DataFrame:

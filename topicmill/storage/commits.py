@@ -8,7 +8,6 @@ in force, and a batch that is delivered twice finds its number taken.
 from __future__ import annotations
 
 import time
-import uuid
 from collections import deque
 from collections.abc import Container, Iterator
 from contextlib import contextmanager
@@ -16,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicmill.storage.files import FileSystem, read_parquet
+from topicmill.cluster.files import FileSystem, OwnFolder, read_parquet
 
 
 class Commits:
@@ -28,8 +27,8 @@ class Commits:
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
         self._prefix = f"{label}="
-        self._made: dict[int, str] = {}
-        self._retired: deque[tuple[float, str]] = deque()
+        self._made: dict[int, OwnFolder] = {}
+        self._retired: deque[tuple[float, OwnFolder]] = deque()
 
     def __contains__(self, number: int) -> bool:
         return self.files.exists(self.path(number))
@@ -51,15 +50,15 @@ class Commits:
 
     @contextmanager
     def commit(self, number: int) -> Iterator[str]:
-        """Give a path to fill, and publish it under ``number`` if the block succeeds."""
-        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        """Give an empty folder to fill, and publish it under ``number`` if the block succeeds."""
+        staging = OwnFolder(self.files, self.root, "_staging")
         try:
-            yield staging
-            self.files.rename(staging, self.path(number))
+            yield staging.path
+            staging.rename(self.path(number))
         except BaseException:
-            self.files.remove(staging)
+            staging.remove()
             raise
-        self._made[number] = self.path(number)
+        self._made[number] = staging
 
     def retire(self, keep: Container[int]) -> None:
         """Give up the commits that this object made, except ``keep``; no others are ever touched.
@@ -70,7 +69,7 @@ class Commits:
         for number in [number for number in self._made if number not in keep]:
             self._retired.append((now + self.grace_seconds, self._made.pop(number)))
         while self._retired and self._retired[0][0] <= now:
-            self.files.remove(self._retired.popleft()[1])
+            self._retired.popleft()[1].remove()
 
 
 class BatchTable:
@@ -88,7 +87,7 @@ class BatchTable:
         """Store the table's columns of a batch's rows, unless the batch is there already."""
         if batch_id not in self:
             with self.commits.commit(batch_id) as path:
-                rows.to(StructType.fromDDL(self.schema)).write.parquet(path)
+                rows.to(StructType.fromDDL(self.schema)).write.parquet(path, mode="append")
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""

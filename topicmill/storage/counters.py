@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicmill.cluster.files import read_parquet
 from topicmill.storage.commits import Commits
-from topicmill.storage.files import read_parquet
 
 _PART_NAME = re.compile(r"tier-(\d+)-since-(\d+)")
 

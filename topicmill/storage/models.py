@@ -13,13 +13,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicmill.cluster.scratch import write_table
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.model import TALLY_SCHEMA, TOPICS_SCHEMA, Model, ModelSize, add_tallies
 from topicmill.operators.scoring import LISTS_SCHEMA, WeightIndex
 from topicmill.operators.serving import INDEX_SCHEMA, TOTALS_SCHEMA, ServingTables
 from topicmill.storage.commits import Commits
 from topicmill.storage.counters import CounterTable
-from topicmill.storage.scratch import write_table
 
 
 class _Versions:

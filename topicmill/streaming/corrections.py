@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.operators.classify import Classifier
 from topicmill.operators.leaderboards import zero_filled
 from topicmill.sources.messages import ENGLISH, is_accepted, record_texts, screen_lines
 from topicmill.storage.counters import CounterTable
-from topicmill.storage.scratch import materialize
 from topicmill.storage.snapshots import Snapshots
 from topicmill.streaming.job import StreamJob
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicmill.cluster.scratch import materialize
 from topicmill.sources.endpoints import Endpoint, read_lines
 from topicmill.sources.messages import ENGLISH, decode_records, screen_lines, to_publish
 from topicmill.storage.commits import BatchTable
-from topicmill.storage.scratch import materialize
 from topicmill.streaming.job import StreamJob, start_query
 
 DECODED_SCHEMA = """

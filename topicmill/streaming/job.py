@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicmill.storage.scratch import scratch_scope
+from topicmill.cluster.scratch import scratch_scope
 
 
 def start_query(

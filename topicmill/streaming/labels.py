@@ -23,7 +23,7 @@ BAD_PAYLOAD = "bad_payload"
 
 LABEL_SCHEMA = """
     shard_id bigint, log_offset bigint, status string, topic string, score double, label string,
-    model_version bigint
+    msg_id bigint, model_version bigint
 """
 REPORT_SCHEMA = """
     n_input_rows bigint, duration_ms bigint, n_topics bigint,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.clock import MICROS_PER_MINUTE
 from topicmill.operators.classify import Classifier
 from topicmill.operators.ranking import first_with_most
 from topicmill.storage.counters import CounterTable
-from topicmill.storage.scratch import materialize
 from topicmill.streaming.job import StreamJob
 
 

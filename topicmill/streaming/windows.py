@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.clock import MICROS_PER_MINUTE, hour_number, hour_start
 from topicmill.operators.classify import Classifier
 from topicmill.operators.leaderboards import LEADERBOARD_SIZE, by_popularity, count_messages
 from topicmill.operators.ranking import top_per_group
 from topicmill.storage.commits import BatchTable
 from topicmill.storage.counters import CounterTable
-from topicmill.storage.scratch import materialize
 from topicmill.streaming.job import StreamJob
 
 SET_ASIDE_SCHEMA = "delivery_id bigint, created_at timestamp, received_at timestamp, topic string"

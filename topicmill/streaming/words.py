@@ -7,14 +7,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import spread
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.estimates import heavy_hitters
-from topicmill.operators.layout import spread
 from topicmill.operators.model import Model, tally_corpus, topic_totals
 from topicmill.storage.commits import BatchTable
 from topicmill.storage.counters import CounterTable
 from topicmill.storage.models import ModelStore, totals_table
-from topicmill.storage.scratch import materialize
 from topicmill.streaming.job import StreamJob
 
 
