@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, physical_plan, rows_of, table
@@ -70,6 +72,27 @@ def test_an_empty_model_and_an_empty_input_are_fine(spark, small_corpus, small_m
     assert Classifier.of(small_model).label(numbered_messages(spark, [])).isEmpty()
 
 
+def test_other_columns_are_passed_on_or_replaced(spark, small_model):
+    messages = spark.sql(
+        """SELECT 'orbit' AS text, 7 AS score, map('k', array(1.5)) AS `user.data`,
+                  timestamp_micros(1) AS moment"""
+    )
+    labels = Classifier.of(small_model, BEST_SCORE_WINS).label(messages)
+    passed_on = ["`user.data`", "moment"]
+    assert_rows(labels.select(passed_on), rows_of(messages.select(passed_on)))
+    assert_rows(labels.select("topic", "score"), [("space", 2 / 8 * math.log(5))])
+
+
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(" ".join(TEXTS).split())), min_size=15), st.randoms())
+def test_order_case_and_repeats_of_words_do_not_matter(spark, small_model, word_lists, rng):
+    plain = [" ".join(words) for words in word_lists]
+    garbled = [" ".join(rng.sample(words * 2, 2 * len(words))).upper() for words in word_lists]
+    labels = Classifier.of(small_model, Rule(2, 2)).label(numbered_messages(spark, plain + garbled))
+    outcomes = [row[1:] for row in sorted(rows_of(labels.select("id", "label", "score")))]
+    assert outcomes[: len(plain)] == outcomes[len(plain) :]
+
+
 @pytest.mark.parametrize("arguments", [{"top_k": 0}, {"scoring": "bm25"}])
 def test_a_senseless_rule_is_refused(arguments):
     with pytest.raises(ValueError):
@@ -91,6 +114,17 @@ def brute_force_ranking(corpus, texts):
         yield sorted(scores.items(), key=lambda entry: (-round(entry[1], 12), entry[0]))
 
 
+def assert_ranked_like_brute_force(spark, corpus, texts, tiling):
+    model = Model.train(table(spark, "topic string, text string", corpus), Tokenizer())
+    ranked = Classifier.of(model, Rule(top_k=7), tiling).rank(numbered_messages(spark, texts))
+    expected = [
+        (number, len(ranking), rank, topic, float(score))
+        for number, ranking in enumerate(brute_force_ranking(corpus, texts))
+        for rank, (topic, score) in enumerate(ranking[:7], start=1)
+    ]
+    assert_rows(candidate_rows(ranked, "id", "n_candidates").drop("word_count"), expected)
+
+
 @pytest.mark.parametrize(
     "tiling",
     [Tiling(), Tiling(block_words=200), Tiling(shard_topics=64), Tiling(500, tile_postings=300)],
@@ -104,14 +138,13 @@ def test_any_tiling_ranks_like_brute_force(spark, tiling):
     names = [f"t{number}" for number in range(300)] + ["T1", "😀", "ﬁ"]
     corpus = [(name, f"everywhere {text(12)}") for name in names]
     texts = [text(7) for _ in range(200)] + ["w1 w2"] * 100 + ["everywhere", "everywhere w30"]
-    model = Model.train(table(spark, "topic string, text string", corpus), Tokenizer())
-    ranked = Classifier.of(model, Rule(top_k=7), tiling).rank(numbered_messages(spark, texts))
-    expected = [
-        (number, len(ranking), rank, topic, float(score))
-        for number, ranking in enumerate(brute_force_ranking(corpus, texts))
-        for rank, (topic, score) in enumerate(ranking[:7], start=1)
-    ]
-    assert_rows(candidate_rows(ranked, "id", "n_candidates").drop("word_count"), expected)
+    assert_ranked_like_brute_force(spark, corpus, texts, tiling)
+
+
+def test_messages_that_hit_few_of_many_topics_rank_like_brute_force(spark):
+    corpus = [(str(n), f"own{n} pair{n // 2} " + f"dozen{n // 12} " * (n % 3)) for n in range(1500)]
+    texts = [f"dozen{n} pair{6 * n} own{13 * n} unknown" for n in range(120)] + ["", "unknown"]
+    assert_ranked_like_brute_force(spark, corpus, texts, Tiling())
 
 
 def test_copies_of_one_text_are_spread_evenly_over_the_blocks(spark, small_model):

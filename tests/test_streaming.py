@@ -186,6 +186,13 @@ def test_counts_carry_over_to_another_model(spark, small_model, tmp_path):
     assert_rows(counts.where("n_messages > 0"), [("food", 1), ("night", 1)])
 
 
+def test_an_idle_stream_publishes_zero_counts(spark, small_model, tmp_path):
+    (tmp_path / "log").mkdir()
+    job = CountStream(spark, str(tmp_path / "output"), small_model, leaderboard_size=3)
+    job.start(read_log(spark, Endpoint(str(tmp_path / "log"))), interval=60).stop()
+    assert_rows(job.snapshots.feed(), [(1, "food", 0), (2, "mini", 0)])
+
+
 def test_labels_of_published_lines_can_be_traced_to_them(spark, small_model, tmp_path):
     log = Endpoint(str(tmp_path / "log"))
     for ids in ((11, 12), (13,)):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -29,11 +30,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
-def by_tile(rows: DataFrame, n_tiles: int) -> DataFrame:
-    """Partition by the ``tile`` number itself; hashing so few keys would load tasks unevenly."""
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """Tasks enough to give none more than ``most``, and to use each core that gets ``least``."""
+    return max(1, min(cores(spark), work // least), math.ceil(work / most))
+
+
+def by_number(rows: DataFrame, column: str, n_values: int) -> DataFrame:
+    """Partition by a column's number itself; hashing so few values would load tasks unevenly."""
     spark = rows.sparkSession
     most = max(4 * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(min(n_tiles, most), "tile")
+    return rows.repartitionById(min(n_values, most), column)
 
 
 def lookup(

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.layout import task_count
 from topicmill.cluster.scratch import materialize
 from topicmill.operators.classify import Rule, count_word_uses
 from topicmill.operators.model import Model
 
+_POSTINGS_PER_TASK = (50_000, 4_000_000)
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -21,12 +23,13 @@ def topic_shares(
     The messages are read once, and the postings stay partitioned by word from step to step.
     """
     topics = model.large_topics(threshold).select("topic")
+    n_tasks = task_count(topics.sparkSession, model.size.postings, *_POSTINGS_PER_TASK)
     evidence = (
         model.frequencies()
         .where(F.col("word_count") > threshold)
         .join(count_word_uses(messages, model.tokenizer), "word")
         .select("word", "topic", "tf", "n_deliveries")
-        .repartition("word")
+        .repartition(n_tasks, "word")
         .sortWithinPartitions("word")
         .persist()
     )

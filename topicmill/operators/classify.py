@@ -63,7 +63,8 @@ class Classifier:
     """A model's weights with a rule for choosing among topics, for tables and streams alike.
 
     Messages need a column ``text``, or ``words`` if they are tokenized already. That column is
-    consumed; all others are passed on, so messages need no key.
+    consumed; all others are passed on, unless a result column of the same name replaces them.
+    So messages need no key.
     """
 
     index: WeightIndex
@@ -72,10 +73,7 @@ class Classifier:
 
     @classmethod
     def of(cls, model: Model, rule: Rule = Rule(), tiling: Tiling = Tiling()) -> Classifier:
-        index = WeightIndex.of_frequencies(model)
-        if rule.scoring == "tfidf":
-            index = index.scaled(model.idf(F.col("df")))
-        return cls(index, rule, tiling)
+        return cls(WeightIndex.of_frequencies(model, rule.scoring == "tfidf"), rule, tiling)
 
     def prepared(self) -> Classifier:
         """The same classifier with its weights computed once, for use on many inputs."""
@@ -96,19 +94,20 @@ class Classifier:
     def label(self, messages: Messages) -> DataFrame:
         """Rank the messages and add each one's ``status``, ``topic``, ``score`` and ``label``."""
         winner = F.get(eligible("candidates", self.rule.threshold), 0)
+        won = F.col("_winner")
         status = (
             F.when(F.col("n_words") == 0, NO_TOKENS)
             .when(F.col("n_candidates") == 0, NO_KNOWN_WORDS)
-            .when(F.col("winner").isNull(), BELOW_THRESHOLD)
+            .when(won.isNull(), BELOW_THRESHOLD)
             .otherwise(CLASSIFIED)
         )
         reasons = F.create_map(*(F.lit(s) for pair in UNCLASSIFIED_LABELS.items() for s in pair))
         return (
             self.rank(messages)
-            .withColumn("winner", winner)
-            .select("*", status.alias("status"), "winner.topic", "winner.score")
+            .withColumn("_winner", winner)
+            .withColumns({"status": status, "topic": won["topic"], "score": won["score"]})
             .withColumn("label", F.coalesce("topic", reasons[F.col("status")]))
-            .drop("winner")
+            .drop("_winner")
         )
 
     def wins(self, messages: Messages) -> DataFrame:

@@ -44,7 +44,7 @@ class ModelSize:
 class Model:
     """A trained model, with a row in ``topics`` for each topic.
 
-    A stored model also has a ``version``, and its term frequencies packed by word in ``lists``.
+    A stored model also has a ``version``, and its counts packed by word in ``lists``.
     """
 
     tally: DataFrame

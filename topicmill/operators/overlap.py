@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.cluster.layout import by_tile, cores
+from topicmill.cluster.layout import by_number, cores
 from topicmill.operators.tile_math import product_finder
 
 BLOCK_TOPICS = 2048
@@ -65,7 +65,7 @@ def topic_products(
     tile = (block_pair * n_parts + F.pmod(F.xxhash64("feature"), F.lit(n_parts))).cast("int")
     n_tiles = n_blocks * (n_blocks + 1) // 2 * n_parts
     products = (
-        by_tile(meetings.withColumn("tile", tile).drop("feature"), n_tiles)
+        by_number(meetings.withColumn("tile", tile).drop("feature"), "tile", n_tiles)
         .groupBy("tile", "left_block", "right_block")
         .applyInArrow(
             product_finder(n_blocks, width, at_least, nearest),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicmill.cluster.layout import by_tile, cores
+from topicmill.cluster.layout import by_number, task_count
 from topicmill.cluster.scratch import materialize
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.model import Model, ModelSize
@@ -33,6 +33,7 @@ SCORE_DECIMALS = 12
 LISTS_SCHEMA = "word string, df bigint, ids array<int>, weights array<double>"
 
 _BYTES_PER_WORD = 32
+_LEAST_BLOCK_WORDS = 12_000
 _RESULT_SCHEMA = """
     candidates array<struct<topic: string, score: double, word_count: bigint>>, n_candidates bigint
 """
@@ -40,17 +41,14 @@ _RESULT_SCHEMA = """
 
 @dataclass(frozen=True)
 class Tiling:
-    """How much one scoring task holds in memory. The ranking does not depend on it."""
+    """How much one scoring task holds in memory. The ranking does not depend on it.
+
+    Larger tiles mean less to shuffle. The defaults need under 1 GB in each Python worker.
+    """
 
     block_words: int = 4_000_000
-    tile_postings: int = 16_000_000
+    tile_postings: int = 12_000_000
     shard_topics: int = 65_536
-    least_block_words: int = 16_000
-
-    def blocks(self, n_words: int, n_cores: int) -> int:
-        """Blocks enough to keep the size limit, and to use all cores if there is work for them."""
-        worthwhile = min(n_cores, n_words // self.least_block_words)
-        return max(1, worthwhile, math.ceil(n_words / self.block_words))
 
 
 def pack_by_word(weights: DataFrame, weight: str, *also: str) -> DataFrame:
@@ -58,7 +56,8 @@ def pack_by_word(weights: DataFrame, weight: str, *also: str) -> DataFrame:
 
     The arrays ``ids``, ``weights`` and any of ``also`` have ``df`` entries, at most one per topic.
     """
-    entry = F.struct(F.col("topic_id").alias("ids"), F.col(weight).alias("weights"), *also)
+    values = F.col(weight).cast("double").alias("weights")
+    entry = F.struct(F.col("topic_id").alias("ids"), values, *also)
     # Collecting does not shrink the rows, so they are shuffled first and gathered only once.
     return (
         weights.repartition("word")
@@ -72,8 +71,9 @@ def pack_by_word(weights: DataFrame, weight: str, *also: str) -> DataFrame:
 class WeightIndex:
     """Weights of words in topics, laid out for scoring.
 
-    ``lists`` are packed by word, and each has a ``scale`` by which its weights are multiplied.
-    ``topics`` gives each ``topic_id`` its ``topic`` and ``word_count``.
+    ``lists`` are packed by word, and ``topics`` gives each ``topic_id`` its ``topic`` and
+    ``word_count``. A listed weight is divided by its topic's ``divisor`` and multiplied by its
+    word's ``scale``. That lets TF-IDF travel as plain counts, which compress much better.
     """
 
     lists: DataFrame
@@ -85,19 +85,18 @@ class WeightIndex:
     @classmethod
     def of(cls, model: Model, weights: DataFrame, weight: str = "weight") -> WeightIndex:
         """Index rows of ``word``, ``topic_id`` and a weight that were derived from ``model``."""
-        lists = pack_by_word(weights, weight)
-        return cls(lists, model.topics, model.size, model.tokenizer).scaled(F.lit(1.0))
+        lists = pack_by_word(weights, weight).withColumn("scale", F.lit(1.0))
+        topics = model.topics.withColumn("divisor", F.lit(1.0))
+        return cls(lists, topics, model.size, model.tokenizer)
 
     @classmethod
-    def of_frequencies(cls, model: Model) -> WeightIndex:
-        """The model's term frequencies, read as they lie if the model is stored."""
-        if model.lists is None:
-            return cls.of(model, model.frequencies(), "tf")
-        return cls(model.lists, model.topics, model.size, model.tokenizer, True).scaled(F.lit(1.0))
-
-    def scaled(self, scale: Column) -> WeightIndex:
-        """This index with another factor for each word."""
-        return replace(self, lists=self.lists.withColumn("scale", scale))
+    def of_frequencies(cls, model: Model, with_idf: bool) -> WeightIndex:
+        """The model's own weights, read as they lie if the model is stored."""
+        is_stored = model.lists is not None
+        lists = model.lists if is_stored else pack_by_word(model.frequencies(), "n")
+        lists = lists.withColumn("scale", model.idf(F.col("df")) if with_idf else F.lit(1.0))
+        topics = model.topics.withColumn("divisor", F.col("word_count").cast("double"))
+        return cls(lists, topics, model.size, model.tokenizer, is_stored)
 
     def stored(self) -> WeightIndex:
         """This index computed once, for use on many inputs."""
@@ -118,8 +117,10 @@ class MessageBlocks:
     @classmethod
     def of(cls, messages: DataFrame, tiling: Tiling = Tiling()) -> MessageBlocks:
         """Take messages with an array ``words``; their other columns are carried to the result."""
+        messages = messages.withColumn("words", F.coalesce("words", F.array()))
+        others = messages.drop("words", "row_id", "n_words", "candidates", "n_candidates").columns
         n_words = F.size("words").alias("n_words")
-        carried = F.struct(*messages.drop("words").columns, n_words).alias("carried")
+        carried = F.struct(*(f"`{name}`" for name in others), n_words).alias("carried")
         row_id = F.monotonically_increasing_id().alias("row_id")
         extra_for_long_words = F.floor(F.octet_length(F.concat_ws("", "words")) / _BYTES_PER_WORD)
         load = (1 + F.size("words") + extra_for_long_words).alias("load")
@@ -130,7 +131,7 @@ class MessageBlocks:
     @classmethod
     def _dealt(cls, rows: DataFrame, tiling: Tiling) -> MessageBlocks:
         n_messages, load = rows.agg(F.count("*"), F.sum("load")).first()
-        n_blocks = tiling.blocks(load or 0, cores(rows.sparkSession))
+        n_blocks = task_count(rows.sparkSession, load or 0, _LEAST_BLOCK_WORDS, tiling.block_words)
         rows = rows.withColumn("block", F.pmod(F.hash("row_id"), F.lit(n_blocks)))
         return cls(rows, n_messages, n_blocks, tiling)
 
@@ -143,7 +144,8 @@ class MessageBlocks:
 
     def words(self) -> DataFrame:
         """The distinct words of each block."""
-        return self.rows.select("block", F.explode("words").alias("word")).distinct()
+        gathered = by_number(self.rows, "block", self.n_blocks)
+        return gathered.select("block", F.explode("words").alias("word")).distinct()
 
 
 def rank_topics(
@@ -163,7 +165,7 @@ def rank_topics(
     message_side = messages.rows.withColumn("shard", _each(n_shards))
     message_side = message_side.select(tile, "row_id", carried_once, "words")
 
-    lists = _sharded(index.lists, n_shards).join(messages.words(), "word")
+    lists = _lists_per_tile(index.lists, messages.words(), n_shards)
     rosters = _rosters(index.topics, n_shards).withColumn("block", _each(messages.n_blocks))
     index_side = lists.select(tile, "word", "scale", "ids", "weights").unionByName(
         rosters.select(tile, "roster"), allowMissingColumns=True
@@ -172,9 +174,9 @@ def rank_topics(
     passed_on = message_side.select("row_id", "carried").schema
     schema = StructType([*passed_on, *StructType.fromDDL(_RESULT_SCHEMA)])
     scored = (
-        by_tile(message_side, n_tiles)
+        by_number(message_side, "tile", n_tiles)
         .groupBy("tile")
-        .cogroup(by_tile(index_side, n_tiles).groupBy("tile"))
+        .cogroup(by_number(index_side, "tile", n_tiles).groupBy("tile"))
         .applyInArrow(tile_scorer(top_k, decimals, to_arrow_schema(schema)), schema)
     )
     if n_shards > 1:
@@ -193,19 +195,22 @@ def _shards_needed(messages: MessageBlocks, index: WeightIndex) -> int:
     return max(1, math.ceil(max(loads)))
 
 
-def _sharded(lists: DataFrame, n_shards: int) -> DataFrame:
+def _lists_per_tile(lists: DataFrame, block_words: DataFrame, n_shards: int) -> DataFrame:
+    """The list of each word of each block, cut into shards. Other lists are only scanned."""
     if n_shards == 1:
-        return lists.withColumn("shard", F.lit(0))
+        return lists.withColumn("shard", F.lit(0)).join(block_words, "word")
     return (
-        lists.select("word", "scale", F.inline(F.arrays_zip("ids", "weights")))
+        lists.join(block_words, "word", "left_semi")
+        .select("word", "scale", F.inline(F.arrays_zip("ids", "weights")))
         .groupBy("word", "scale", _shard_of("ids", n_shards))
         .agg(F.collect_list(F.struct("ids", "weights")).alias("list"))
         .select("word", "scale", "shard", "list.ids", "list.weights")
+        .join(block_words, "word")
     )
 
 
 def _rosters(topics: DataFrame, n_shards: int) -> DataFrame:
-    roster = F.sort_array(F.collect_list(F.struct("topic", "topic_id", "word_count")))
+    roster = F.sort_array(F.collect_list(F.struct("topic", "topic_id", "word_count", "divisor")))
     return topics.groupBy(_shard_of("topic_id", n_shards)).agg(roster.alias("roster"))
 
 

@@ -29,9 +29,9 @@ class ServingTables:
 
     @classmethod
     def of(cls, model: Model) -> ServingTables:
-        """Lay a model out for serving. Beside ``counts``, the index keeps the lists it encodes."""
-        lists = pack_by_word(model.frequencies(), "tf", "topic")
-        counts = F.to_json(F.map_from_arrays("topic", "weights")).alias("counts")
+        """Lay a model out for serving. Beside ``counts``, the index gets the scoring lists."""
+        lists = pack_by_word(model.frequencies(), "n", "topic", "tf")
+        counts = F.to_json(F.map_from_arrays("topic", "tf")).alias("counts")
         return cls(
             model.topics.select(F.col("topic").alias("subreddit"), "word_count"),
             lists.select("word", counts, "df", "ids", "weights"),

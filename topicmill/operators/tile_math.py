@@ -100,8 +100,7 @@ class _DenseSums:
         self._weights, self._top_k, self._tie_margin = weights, top_k, 2 * 10.0**-decimals
         # Well-filled rows are kept dense, because those add up much faster.
         self._is_full = weights.lengths >= max(96, weights.width // 12)
-        full = np.flatnonzero(self._is_full)
-        self._full_rows = dict(zip(full.tolist(), weights.dense(full)))
+        self._full_rows = {int(row[0]): weights.dense(row)[0] for row in np.argwhere(self._is_full)}
         # A positive score shows that a topic was hit. Hits of other weights are tracked apart.
         self._silent_hits = weights.ones_at(np.flatnonzero(weights.values <= 0))
 
@@ -140,7 +139,7 @@ def tile_scorer(top_k: int, decimals: int, schema: pa.Schema) -> Callable:
             return schema.empty_table()
         roster = pc.list_flatten(index["roster"]).combine_chunks()
         postings = index.drop_columns("roster").drop_null()
-        weights = _weight_matrix(postings, roster.field("topic_id"))
+        weights = _weight_matrix(postings, roster)
         words = pc.index_in(pc.list_flatten(messages["words"]), postings["word"].combine_chunks())
         owners = np.repeat(np.arange(len(messages)), _lengths(messages["words"]))
         owners, words = owners[words.is_valid().to_numpy()], words.drop_null().to_numpy()
@@ -159,11 +158,12 @@ def tile_scorer(top_k: int, decimals: int, schema: pa.Schema) -> Callable:
     return score
 
 
-def _weight_matrix(postings: pa.Table, topic_ids: pa.Array) -> SparseRows:
+def _weight_matrix(postings: pa.Table, roster: pa.StructArray) -> SparseRows:
     lengths = _lengths(postings["ids"])
-    columns = pc.index_in(pc.list_flatten(postings["ids"]), topic_ids).to_numpy()
-    values = _items(postings["weights"]) * np.repeat(postings["scale"].to_numpy(), lengths)
-    return SparseRows(lengths, columns, values, max(1, len(topic_ids)))
+    columns = pc.index_in(pc.list_flatten(postings["ids"]), roster.field("topic_id")).to_numpy()
+    values = _items(postings["weights"]) / roster.field("divisor").to_numpy()[columns]
+    values *= np.repeat(postings["scale"].to_numpy(), lengths)
+    return SparseRows(lengths, columns, values, max(1, len(roster)))
 
 
 def _best_scores(

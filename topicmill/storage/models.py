@@ -116,7 +116,7 @@ class WeightStore(_Versions):
         """The newest weights, or the given version."""
         version = self._resolve(version)
         size, tokenizer, _ = self._read_manifest(version)
-        topics = self._table(version, "topics", TOPICS_SCHEMA)
+        topics = self._table(version, "topics", f"{TOPICS_SCHEMA}, divisor double")
         lists = self._table(version, "lists", f"{LISTS_SCHEMA}, scale double")
         return WeightIndex(lists, topics, size, tokenizer, is_stored=True)
 

@@ -7,6 +7,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.operators.classify import CLASSIFIED, Classifier, Rule
 from topicmill.operators.leaderboards import LEADERBOARD_SIZE, count_messages, zero_filled
@@ -142,6 +143,15 @@ class CountStream(LabelStream):
         self.counts = CounterTable(spark, f"{output}/counts", "topic string", ["n_messages"])
         self.snapshots = Snapshots(spark, output, leaderboard_size, mirror)
 
+    def start(self, stream: DataFrame, interval: float | None = None) -> StreamingQuery:
+        # A live stream may wait long for its first batch; until then the dashboard shows zeros.
+        if interval is not None and self.counts.commits.latest() is None:
+            self._publish(batch_id=-1)
+        return super().start(stream, interval)
+
     def use_labels(self, labels: DataFrame, batch_id: int) -> None:
         self.counts.add(count_messages(labels.dropna(subset="topic")), batch_id)
+        self._publish(batch_id)
+
+    def _publish(self, batch_id: int) -> None:
         self.snapshots.publish(zero_filled(self.counts.read(), self.model.topics), batch_id)
