@@ -83,7 +83,7 @@ def test_other_columns_are_passed_on_or_replaced(spark, small_model):
     assert_rows(labels.select("topic", "score"), [("space", 2 / 8 * math.log(5))])
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(" ".join(TEXTS).split())), min_size=15), st.randoms())
 def test_order_case_and_repeats_of_words_do_not_matter(spark, small_model, word_lists, rng):
     plain = [" ".join(words) for words in word_lists]

@@ -41,6 +41,7 @@ def test_each_archive_line_gets_the_first_outcome_that_applies(spark):
         '{"text":"a","lang":"en","n":NaN}': "malformed",
         '{"text":"raw\ttab","lang":"en"}': "malformed",
         ' {"text":"a","lang":"en"}': "malformed",
+        '{"id":[?],"text":"a","lang":"en"}': "malformed",
         "null": "malformed",
         '{"Text":"a","shared":{"text":"a"},"lang":"en"}': "no_text",
         '{"text":"a","text":null,"lang":"en"}': "bad_text",
@@ -60,7 +61,7 @@ def test_a_line_is_parsed_once_however_many_fields_are_used(spark):
     assert physical_plan(used).count("from_json") == 1
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(JSON_VALUES, min_size=25, max_size=40), st.booleans())
 def test_typed_values_agree_with_the_standard_library(spark, values, escaped):
     texts = [json.dumps({"v": value}, ensure_ascii=escaped) for value in values]
@@ -80,6 +81,27 @@ def test_typed_values_agree_with_the_standard_library(spark, values, escaped):
     assert_rows(read, expected)
 
 
+def test_damaged_lines_are_objects_exactly_if_the_standard_library_says_so(spark):
+    intact = '{"id":[1.5,{"a":-2}],"text":"a\\n","other":{"b":[true,null]},"text":{"c":1,"c":2}}'
+    damaged = {
+        intact[:place] + patch + intact[place + n_lost :]
+        for place in range(len(intact) + 1)
+        for patch in ["", *",:{}[]\"'\\ \t\x000.e-"]
+        for n_lost in (0, 1)
+    }
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    for fields in (["id", "text"], None):
+        read = js.with_record(lines(spark, *damaged), F.col("line"), fields)
+        verdicts = read.select("line", F.col("record").isNotNull())
+        assert_rows(verdicts, [(text, is_object(text)) for text in damaged])
+
+
 def test_a_mistyped_comment_field_is_null_and_spares_the_others(spark):
     parsed = comments.parse_comments(
         lines(

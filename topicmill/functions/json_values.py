@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _SEAL = "_seal"
+_FAULT = "fault"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+}
 
 
 def strip(name: str) -> Column:
@@ -43,18 +49,21 @@ def with_record(rows: DataFrame, text: Column, fields: Iterable[str] | None = No
     line = text.cast("string")
     seal = F.xxhash64(line)
     sealed = F.concat(
-        F.lit("["), F.try_validate_utf8(line), F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]")
+        F.lit('{"pair":['), F.try_validate_utf8(line), F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}")
     )
-    items = F.from_json(sealed, ArrayType(element), STRICT_JSON)
-    if fields is None:
-        items = items.try_cast("array<map<string,variant>>")
+    schema = StructType().add("pair", ArrayType(element)).add(_FAULT, "string")
 
-    def unsealed(pair: Column) -> Column:
-        intact = (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL].try_cast("bigint") == seal)
-        return F.when(intact, F.get(pair, 0))
+    def unsealed(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        if fields is None:
+            pair = pair.try_cast("array<map<string,variant>>")
+        is_sealed = (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL].try_cast("bigint") == seal)
+        # The parser can step over a fault inside a field; it then still fills in the fault column.
+        return F.when(parsed[_FAULT].isNull() & is_sealed, F.get(pair, 0))
 
     # Filters are not pushed through a generator, so each line is parsed once however it is used.
-    return rows.withColumn("record", F.explode(F.transform(F.array(items), unsealed)))
+    once = F.array(F.from_json(sealed, schema, _STRICT_JSON))
+    return rows.withColumn("record", F.explode(F.transform(once, unsealed)))
 
 
 def json_type(value: Column) -> Column:

@@ -165,7 +165,7 @@ def rank_topics(
     message_side = messages.rows.withColumn("shard", _each(n_shards))
     message_side = message_side.select(tile, "row_id", carried_once, "words")
 
-    lists = _lists_per_tile(index.lists, messages.words(), n_shards)
+    lists = _lists_per_tile(index, messages.words(), n_shards)
     rosters = _rosters(index.topics, n_shards).withColumn("block", _each(messages.n_blocks))
     index_side = lists.select(tile, "word", "scale", "ids", "weights").unionByName(
         rosters.select(tile, "roster"), allowMissingColumns=True
@@ -195,12 +195,14 @@ def _shards_needed(messages: MessageBlocks, index: WeightIndex) -> int:
     return max(1, math.ceil(max(loads)))
 
 
-def _lists_per_tile(lists: DataFrame, block_words: DataFrame, n_shards: int) -> DataFrame:
+def _lists_per_tile(index: WeightIndex, block_words: DataFrame, n_shards: int) -> DataFrame:
     """The list of each word of each block, cut into shards. Other lists are only scanned."""
     if n_shards == 1:
+        # Lists that were just packed lie sorted by word, so merging beats building a broadcast.
+        lists = index.lists if index.is_stored else index.lists.hint("merge")
         return lists.withColumn("shard", F.lit(0)).join(block_words, "word")
     return (
-        lists.join(block_words, "word", "left_semi")
+        index.lists.join(block_words, "word", "left_semi")
         .select("word", "scale", F.inline(F.arrays_zip("ids", "weights")))
         .groupBy("word", "scale", _shard_of("ids", n_shards))
         .agg(F.collect_list(F.struct("ids", "weights")).alias("list"))
