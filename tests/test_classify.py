@@ -52,7 +52,7 @@ def test_the_cut_to_top_k_comes_before_the_strict_size_gate(spark, small_model,
 
 def test_zero_counts_fill_the_leaderboard_and_the_chart_drops_its_leader(spark, small_model):
     wins = Classifier.of(small_model, Rule(2, 2)).wins(numbered_messages(spark, TEXTS))
-    board = leaderboard(standings(wins, small_model.topics).select("topic", "n_messages"), 3)
+    board = leaderboard(standings(wins, small_model).select("topic", "n_messages"), 3)
     assert_rows(board, [("food", 3, 1), ("space", 2, 2), ("empty", 0, 3)])
     assert_rows(chart_rows(board), [(1, "space", 2), (2, "empty", 0)])
 

@@ -70,6 +70,8 @@ def test_totals_take_each_load_once(small_corpus, tmp_path):
     for load_id in (1, 2, 2):
         totals = jobs.add_to_totals(small_corpus, str(tmp_path), load_id)
     assert_rows(totals, [("space", 16), ("food", 12), ("mini", 4), ("tiny", 4), ("empty", 0)])
+    with pytest.raises(ValueError, match="too late"):
+        jobs.add_to_totals(small_corpus, str(tmp_path), 0)
 
 
 def test_ingest_publishes_accepted_lines_unchanged(spark, tmp_path):

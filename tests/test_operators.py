@@ -30,7 +30,7 @@ def settings(spark, values):
 @pytest.mark.parametrize("one_task_rows", [1000, 64])
 def test_numbering_is_the_same_in_one_task_and_in_ranges(spark, one_task_rows):
     rows = spark.range(500).select("id", (F.col("id") % 3).alias("n"))
-    result = numbered(rows, [F.desc("n"), "id"], one_task_rows=one_task_rows)
+    result = numbered(rows, 500, [F.desc("n"), "id"], one_task_rows=one_task_rows)
     in_order = sorted(range(500), key=lambda number: (-(number % 3), number))
     assert_rows(result.select("position", "id"), enumerate(in_order, start=1))
 

@@ -15,6 +15,7 @@ from topicmill.plans import streams, streams_sql
 from topicmill.sources.comments import as_corpus
 from topicmill.sources.messages import RECORD_SCHEMA, in_language, read_log
 from topicmill.sources.tables import SCHEMAS, Tables
+from topicmill.storage.counters import CounterTable
 from topicmill.storage.snapshots import ALL_COUNTS
 from topicmill.streaming.corrections import DeletionStream, DistinctCountStream
 from topicmill.streaming.ingest import DecodeStream
@@ -116,6 +117,14 @@ def in_batches(spark, folder: str, name: str, inbox: Path):
     return {"messages": in_language, "forum_comments": as_corpus}.get(name, lambda s: s)(stream)
 
 
+def merging_eagerly(job):
+    """Have the job's counters merge in the very batch that crashes, and clean up at once."""
+    for counters in vars(job).values():
+        if isinstance(counters, CounterTable):
+            counters.fan_in, counters.commits.grace_seconds = 2, 0
+    return job
+
+
 def crash_in_second_batch(job, stream, failing_table: str):
     commits = getattr(job, failing_table).commits
     commit = commits.commit
@@ -139,7 +148,9 @@ def outcomes(request, spark, odd_folder, tmp_path_factory):
         work = tmp_path_factory.mktemp("stream")
         stream = in_batches(spark, odd_folder, case.source, work / "inbox")
         arguments = [] if case.job is DecodeStream else [needs.get(case.job, Classifier.of(model))]
-        first, second = (case.job(spark, str(work / "output"), *arguments) for _ in range(2))
+        first, second = (
+            merging_eagerly(case.job(spark, str(work / "output"), *arguments)) for _ in range(2)
+        )
         crash_in_second_batch(first, stream, case.failing_table)
         second.catch_up(stream)
         assert getattr(second, case.failing_table).commits.numbers() == list(range(N_BATCHES))

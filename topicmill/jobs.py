@@ -66,6 +66,8 @@ def add_to_totals(
     Number the loads in rising order; a rerun under the same ``load_id`` then adds nothing.
     """
     totals = totals_table(corpus.sparkSession, totals_path)
+    if load_id in totals and load_id not in totals.commits:
+        raise ValueError(f"load {load_id} comes too late: a higher number has been added")
     per_topic = occurrences(corpus, tokenizer).groupBy("topic")
     totals.add(per_topic.agg(F.count("word").alias("word_count")), load_id)
     return totals.read()

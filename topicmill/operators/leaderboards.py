@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.cluster.scratch import materialize
 from topicmill.functions.clock import hour_number, hour_start, utc_date
+from topicmill.operators.model import Model
 from topicmill.operators.ranking import numbered, ranked, top, top_per_group
 
 LEADERBOARD_SIZE = 10
@@ -31,10 +33,10 @@ def zero_filled(counts: DataFrame, topics: DataFrame) -> DataFrame:
     return rows.groupBy("topic").agg(*(F.sum(name).alias(name) for name in counters))
 
 
-def standings(wins: DataFrame, topics: DataFrame) -> DataFrame:
+def standings(wins: DataFrame, model: Model) -> DataFrame:
     """Every topic's ``word_count``, ``n_messages`` and ``position``, even if it won nothing."""
-    counts = topics.select("topic", "word_count").join(count_messages(wins), "topic", "left")
-    return numbered(counts.fillna(0), by_popularity())
+    counts = model.topics.select("topic", "word_count").join(count_messages(wins), "topic", "left")
+    return numbered(counts.fillna(0), model.size.topics, by_popularity())
 
 
 def leaderboard(counts: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
@@ -71,7 +73,9 @@ def running_boards(
     the others are carried through the hours up to their next change.
     """
     hour = hour_number("received_at").alias("hour")
-    hours = numbered(arrivals.select(hour).distinct(), ["hour"], "step")
+    hours = materialize(arrivals.select(hour).distinct(), "hours")
+    n_hours = hours.count()
+    hours = numbered(hours, n_hours, ["hour"], "step")
     opening = topics.selectExpr("topic", "0L AS step", "0L AS n_messages")
     gains = count_messages(wins, hour).join(hours, "hour").drop("hour").unionByName(opening)
 
@@ -80,7 +84,7 @@ def running_boards(
         "topic",
         "step",
         F.sum("n_messages").over(by_step).alias("n_messages"),
-        F.coalesce(F.lead("step").over(by_step) - 1, F.lit(hours.count())).alias("last_step"),
+        F.coalesce(F.lead("step").over(by_step) - 1, F.lit(n_hours)).alias("last_step"),
     )
     contenders = top_per_group(changes, ["step"], by_popularity(), size).select(
         "topic", "n_messages", F.explode(F.sequence("step", "last_step")).alias("step")

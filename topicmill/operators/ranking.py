@@ -38,19 +38,22 @@ def top(rows: DataFrame, order: Order, size: int, name: str = "position") -> Dat
 
 
 def numbered(
-    rows: DataFrame, order: Order, name: str = "position", one_task_rows: int = ONE_TASK_SORT_ROWS
+    rows: DataFrame,
+    n_rows: int,
+    order: Order,
+    name: str = "position",
+    one_task_rows: int = ONE_TASK_SORT_ROWS,
 ) -> DataFrame:
-    """Number all rows of a table from 1.
+    """Number all ``n_rows`` rows of a table from 1.
 
     Beyond ``one_task_rows`` the table is sorted in ranges, and each range starts counting where
     the ranges before it end.
     """
-    rows = materialize(rows, "unsorted")
-    n_rows = rows.count()
     if n_rows <= one_task_rows:
         return top(rows, order, n_rows, name)
 
-    in_ranges = rows.repartitionByRange(n_rows // one_task_rows + 1, *order)
+    n_ranges = n_rows // one_task_rows + 1
+    in_ranges = materialize(rows, "unsorted").repartitionByRange(n_ranges, *order)
     ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()), "ranges")
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     starts = ranges.groupBy("_range").count().select("_range", rows_before.alias("_start"))

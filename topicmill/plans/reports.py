@@ -14,7 +14,7 @@ def topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All topics ranked by the messages that they won, those that won nothing too."""
     tables = Tables(spark, folder)
     model = forum_model(tables)
-    return leaderboards.standings(Classifier.of(model).wins(tables.english()), model.topics)
+    return leaderboards.standings(Classifier.of(model).wins(tables.english()), model)
 
 
 def soft_topic_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,4 +123,4 @@ class WeightStore(_Versions):
 
 def totals_table(spark: SparkSession, path: str) -> CounterTable:
     """A ``word_count`` per ``topic`` that loads add to. A topic without tokens stays, at 0."""
-    return CounterTable(spark, path, "topic string", ["word_count"], keep_zeros=True)
+    return CounterTable(spark, path, "topic string", ["word_count"], fan_in=2, keep_zeros=True)
