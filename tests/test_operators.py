@@ -127,3 +127,14 @@ def test_kmeans_separates_vocabularies_and_keeps_every_cluster(spark):
         spherical_kmeans(vectors, start).select("item", "cluster"),
         [*seeds.items(), ("a3", 1), ("b2", 3), ("alone", None)],
     )
+
+
+def test_the_search_frees_items_that_only_their_own_words_hold_in_place(spark):
+    items = [(f"{subject}{number}", subject) for subject in "ab" for number in range(8)]
+    cells = [(item, item, 0.96) for item, _ in items] + [(*pair, 0.28) for pair in items]
+    vectors = table(spark, "item string, word string, value double", cells)
+    right = [(item, 1 if subject == "a" else 2) for item, subject in items]
+    astray = [(item, 3 - cluster if item.endswith("7") else cluster) for item, cluster in right]
+    start = table(spark, "item string, cluster bigint", astray)
+    assert_rows(spherical_kmeans(vectors, start).drop("cosine"), astray)
+    assert_rows(spherical_kmeans(vectors, start, search_steps=6).drop("cosine"), right)

@@ -9,10 +9,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of, run_sql, table
+from topicmill import Classifier, Model, Rule, Tokenizer
+from topicmill.learning import log_ratio
 from topicmill.learning.themes import discover_themes
+from topicmill.operators.champions import label_approximately
 from topicmill.operators.estimates import audience_sketches, reach_between
+from topicmill.operators.evaluation import as_questions, split_at
 from topicmill.plans import (
     estimates,
     estimates_sql,
@@ -30,6 +35,7 @@ from topicmill.plans import (
     words_sql,
 )
 from topicmill.plans.common import TEST_START
+from topicmill.sources.tables import Tables
 
 
 def frame(result) -> pd.DataFrame:
@@ -70,6 +76,17 @@ def test_approximate_labels_mostly_equal_the_exact_ones(spark, folder):
     assert differing <= {"classified", "below_threshold"}
 
 
+def test_champion_lists_are_deepened_until_they_agree(spark):
+    # The right topic is only the third best for each word, but the best for both together.
+    corpus = [(f"{word}{n}", word * 6 + "x " * 4) for word in ("left ", "right ") for n in (1, 2)]
+    corpus += [("both", "left right " * 5), *((f"other{n}", "x") for n in range(20))]
+    model = Model.train(table(spark, "topic string, text string", corpus), Tokenizer())
+    messages, rule = table(spark, "text string", [("left right",)] * 400), Rule(threshold=0)
+    for agreement, topic in ((0.0, "left 1"), (0.97, "both")):
+        labels = label_approximately(messages, model, rule, agreement, depth=1, trial_size=50)
+        assert_rows(labels.groupBy("topic").count(), [(topic, 400)])
+
+
 def test_vocabulary_sizes_are_close(spark, folder):
     result = estimates.approx_topic_vocabulary(spark, folder)
     keys = ["topic", "n_comments", "word_count"]
@@ -162,6 +179,16 @@ def test_learned_weights_predict_later_comments_better_than_tf_idf(spark, sample
     assert accuracy >= baseline.n_correct.sum() / baseline.n_true.sum()
 
 
+def test_learned_weights_stand_up_to_a_catch_all_topic(spark, sample_folder):
+    swallowed = F.when(F.xxhash64("id") % 3 == 0, "everything").otherwise(F.col("topic"))
+    corpus = Tables(spark, sample_folder).corpus().withColumn("topic", swallowed)
+    earlier, later = split_at(corpus, TEST_START)
+    learned = log_ratio.predict(as_questions(later), log_ratio.fit(earlier, Tokenizer()))
+    by_tf_idf = Classifier.of(Model.train(earlier, Tokenizer())).label(as_questions(later))
+    n_right = learned.where("predicted_topic = true_topic").count()
+    assert n_right >= by_tf_idf.where("topic = true_topic").count()
+
+
 def test_every_later_fetch_gets_a_known_topic_that_depends_only_on_its_body(spark, odd_folder):
     comments = sql_frame("SELECT * FROM forum_comments WHERE subreddit IS NOT NULL", odd_folder)
     later = comments[comments.created_utc >= TEST_START].drop_duplicates(["id", "retrieved_on"])

@@ -12,7 +12,6 @@ from topicmill.operators.kmeans import centres, spherical_kmeans
 from topicmill.operators.model import Model
 from topicmill.operators.ranking import top, top_per_group
 
-_REFINEMENTS = 2
 _DOUBT = 2
 _SHARE_LED = 0.8
 
@@ -39,7 +38,7 @@ def discover_themes(
     vectors = materialize(vectors.withColumn("value", F.col("salience") / length), "vectors")
 
     start = _seeded(vectors, n_themes)
-    members = spherical_kmeans(vectors, start, _REFINEMENTS).dropna(subset="cluster")
+    members = spherical_kmeans(vectors, start, max_settling_steps=1).dropna(subset="cluster")
 
     sizes = (
         members.join(sets, "item")

@@ -1,9 +1,8 @@
-"""Answers that trade a bounded error for less work: sketches, samples and a pruned index."""
+"""Answers that trade a bounded error for less work: sketches and samples."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 from topicmill.cluster.scratch import materialize
 from topicmill.functions.clock import utc_date
 from topicmill.functions.text import Tokenizer
-from topicmill.operators.classify import Classifier, Rule
-from topicmill.operators.model import Model, occurrences
-from topicmill.operators.ranking import top_per_group
-from topicmill.operators.scoring import MessageBlocks, WeightIndex
+from topicmill.operators.classify import Classifier
+from topicmill.operators.model import occurrences
 
 # HyperLogLog sketches of 2^13 buckets have a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -102,50 +99,6 @@ def shares_from_sample(
     )
 
 
-def champion_classifier(model: Model, depth: int, rule: Rule = Rule()) -> Classifier:
-    """A classifier that knows only each word's ``depth`` heaviest large and small topics.
-
-    Its index grows with the vocabulary but not with the number of topics. Every word stays known.
-    """
-    weight = "weight" if rule.scoring == "tfidf" else "tf"
-    word_and_size = ["word", F.col("word_count") > rule.threshold]
-    champions = top_per_group(model.weights(), word_and_size, [F.desc(weight), "topic"], depth)
-    return Classifier(WeightIndex.of(model, champions, weight), rule)
-
-
-def label_approximately(
-    messages: DataFrame,
-    model: Model,
-    rule: Rule = Rule(),
-    agreement: float = 0.97,
-    depth: int = 32,
-    trial_size: int = 3000,
-) -> DataFrame:
-    """Label messages with champion lists that are just deep enough.
-
-    How deep that is depends on the data, so it is measured: starting from ``depth``, lists are
-    deepened until they give the exact label to a share ``agreement`` of a trial sample.
-    """
-    exact = Classifier.of(model, rule)
-    blocks = exact.blocks(messages)
-    trial = blocks.sample(trial_size)
-    trial_model = _narrowed(model, trial)
-    answers = Classifier.of(trial_model, rule).label(trial)
-    while depth < model.size.topics:
-        guesses = champion_classifier(trial_model, depth, rule).label(trial)
-        n_same = guesses.join(answers, ["row_id", "status", "label"]).count()
-        if n_same >= agreement * trial.n_messages:
-            return champion_classifier(model, depth, rule).label(blocks)
-        depth *= 4
-    return exact.label(blocks)
-
-
-def _narrowed(model: Model, messages: MessageBlocks) -> Model:
-    """The model with only the messages' words, whose weights stay what they were."""
-    words = materialize(messages.words(), "words")
-    return replace(model, tally=model.tally.join(words, "word", "left_semi"))
-
-
 def heavy_hitters(counts: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     """Shrink counts ``n`` per ``word`` to at most ``capacity`` rows; also tell what each one lost.
 

@@ -1,77 +1,102 @@
 """Spherical k-means over sparse word vectors.
 
 Centres are as wide as the vocabulary, so they stay in a table and are joined on the word; they are
-never held by one machine.
+never held by one machine. Only tables with a row per cluster are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.scratch import materialize
 
 _LEAST_GAIN = 1e-12
 
+# How much of an item's own length counts towards what it adds to a cluster. At 1, loosely attached
+# items all rush to the smallest cluster; at 0, to the largest.
+_OWN_LENGTH_SHARE = 0.75
+
 
 def spherical_kmeans(
     vectors: DataFrame,
     start: DataFrame,
-    max_steps: int = 30,
-    restless_share: float = 0.02,
+    search_steps: int = 0,
+    max_settling_steps: int = 20,
+    restless_share: float = 0.03,
     last_resort: int | None = None,
 ) -> DataFrame:
     """Give each ``item`` a ``cluster`` and its ``cosine`` with that cluster's centre.
 
-    ``vectors`` has the non-negative ``value`` of each ``item`` and ``word``, at length 1 per item.
-    ``start`` lists every item with a cluster number from 1, or null if it has none yet. Items move
-    to their nearest centre until at most ``restless_share`` of them still would. The member nearest
-    to a centre always stays, so no cluster runs empty. An item that shares no word with any centre
-    joins the cluster ``last_resort``. Every step reads ``vectors``, so pass a stored table.
+    ``vectors`` has the non-negative ``value`` of each ``item`` and ``word``, at length 1 per item;
+    every step reads it, so pass a stored table. ``start`` lists every item with a cluster number,
+    or null if it has none yet. An item that shares no word with any centre joins ``last_resort``.
+
+    Sparse items are mostly nearest to their own centre just because they are part of it, so plain
+    k-means hardly leaves its start. In each of ``search_steps``, a random half of the items instead
+    go where they lengthen the sum of the other members most (Hartigan's rule). Then items settle at
+    their nearest centre until at most ``restless_share`` of them would still move. The member
+    nearest to a centre always stays, so no cluster runs empty.
     """
-    fit = _measure(vectors, start)
-    for _ in range(max_steps):
-        fit = _measure(vectors, _reassign(fit, last_resort))
+    settle = F.when(F.col("is_restless"), F.col("nearest"))
+
+    def step(fit: DataFrame, destination: Column) -> DataFrame:
+        return _measure(vectors, _moved(fit, destination, last_resort))
+
+    fit = step(_measure(vectors, start), settle)
+    for number in range(search_steps):
+        fit = step(fit, F.when(F.xxhash64(F.lit(number), "item") > 0, F.col("favourite")))
+    for _ in range(max_settling_steps):
         share = fit.agg(F.avg(F.col("is_restless").cast("double"))).first()[0]
         if share is None or share <= restless_share:
             break
+        fit = step(fit, settle)
     return fit.select("item", "cluster", "cosine")
 
 
 def centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
     """The ``weight`` of each ``word`` in each ``cluster``: the sum over its members."""
-    assigned = vectors.join(members.select("item", "cluster").dropna(), "item")
+    assigned = vectors.join(members.select("item", "cluster"), "item")
+    assigned = assigned.where("cluster IS NOT NULL AND word IS NOT NULL")
     return assigned.groupBy("cluster", "word").agg(F.sum("value").alias("weight"))
 
 
 def _measure(vectors: DataFrame, members: DataFrame) -> DataFrame:
-    """Each item's cosine with its own centre, the ``nearest`` centre, and if that is closer."""
-    sums = materialize(centres(vectors, members), "centres")
-    lengths = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    cosines = (
+    """Each item's cosine with its own centre, the ``nearest`` centre and its ``favourite``."""
+    sums = centres(vectors, members)
+    squares = sums.groupBy("cluster").agg(F.sum(F.pow("weight", 2)).alias("square"))
+    products = (
         vectors.join(sums, "word")
         .groupBy("item", "cluster")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-        .join(F.broadcast(lengths), "cluster")
-        .selectExpr("item", "cluster AS centre", "product / length AS closeness")
+        .join(F.broadcast(squares), "cluster")
+        .withColumnRenamed("cluster", "centre")
     )
-    own = F.max(F.when(F.col("centre") == F.col("cluster"), F.col("closeness")).otherwise(0.0))
+    product, square = F.col("product"), F.col("square")
+    is_own = F.col("centre") == F.col("cluster")
+    cosine = product / F.sqrt(square)
+    own_cosine = F.max(F.when(is_own, cosine).otherwise(0.0))
+
+    with_others = F.when(is_own, product - 1).otherwise(product)
+    others_square = F.when(is_own, F.abs(square - 2 * product + 1)).otherwise(square)
+    gain = F.sqrt(others_square + 2 * with_others + _OWN_LENGTH_SHARE) - F.sqrt(others_square)
     fit = (
-        members.join(cosines, "item", "left")
+        members.join(products, "item", "left")
         .groupBy("item", "cluster")
         .agg(
-            own.alias("cosine"),
-            F.min_by("centre", F.struct(-F.col("closeness"), "centre")).alias("nearest"),
-            F.coalesce(F.max("closeness") > own + _LEAST_GAIN, F.lit(False)).alias("is_restless"),
+            own_cosine.alias("cosine"),
+            F.min_by("centre", F.struct(-cosine, "centre")).alias("nearest"),
+            F.min_by("centre", F.struct(-gain, "centre")).alias("favourite"),
+            F.coalesce(F.max(cosine) > own_cosine + _LEAST_GAIN, F.lit(False)).alias("is_restless"),
         )
     )
     return materialize(fit, "clusters")
 
 
-def _reassign(fit: DataFrame, last_resort: int | None) -> DataFrame:
+def _moved(fit: DataFrame, destination: Column, last_resort: int | None) -> DataFrame:
+    """Each item's cluster after going to ``destination``, unless that is null or it has to stay."""
     anchor = F.min_by("item", F.struct(-F.col("cosine"), "item")).alias("anchor")
-    anchors = fit.groupBy("cluster").agg(anchor)
-    moves = F.col("is_restless") & ~F.col("item").eqNullSafe(F.col("anchor"))
-    cluster = F.coalesce(F.when(moves, F.col("nearest")), "cluster", F.lit(last_resort))
-    anchored = fit.join(F.broadcast(anchors), "cluster", "left")
+    anchored = fit.join(F.broadcast(fit.groupBy("cluster").agg(anchor)), "cluster", "left")
+    may_move = ~F.col("item").eqNullSafe(F.col("anchor"))
+    cluster = F.coalesce(F.when(may_move, destination), "cluster", F.lit(last_resort))
     return anchored.select("item", cluster.alias("cluster"))

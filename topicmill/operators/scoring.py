@@ -140,7 +140,8 @@ class MessageBlocks:
         one_in = self.n_messages // size
         if one_in <= 1:
             return self
-        return self._dealt(self.rows.where(F.xxhash64("row_id") % one_in == 0), self.tiling)
+        chosen = self.rows.where(F.xxhash64("row_id") % one_in == 0)
+        return self._dealt(materialize(chosen, "sample"), self.tiling)
 
     def words(self) -> DataFrame:
         """The distinct words of each block."""

@@ -91,14 +91,14 @@ def group_topics(
 
 
 def cluster_topics(
-    model: Model, n_clusters: int = 10, threshold: int = Rule.threshold
+    model: Model, n_clusters: int = 10, search_steps: int = 8, threshold: int = Rule.threshold
 ) -> DataFrame:
     """Divide the topics into clusters grown from the largest, each named by its first member."""
     topics = model.large_topics(threshold).select(F.col("topic").alias("item"), "word_count")
     vectors = unit_vectors(model, threshold).select(F.col("topic").alias("item"), "word", "value")
     seeds = top(topics, [F.desc("word_count"), "item"], n_clusters, "cluster").drop("word_count")
     start = materialize(topics.select("item").join(seeds, "item", "left"), "seeds")
-    fitted = spherical_kmeans(materialize(vectors, "vectors"), start, last_resort=1)
+    fitted = spherical_kmeans(materialize(vectors, "vectors"), start, search_steps, last_resort=1)
     names = fitted.groupBy("cluster").agg(F.min("item").alias("name"))
     return lookup(fitted.join(topics, "item"), names, "cluster").selectExpr(
         "item AS topic", "word_count", "name AS cluster", "cosine AS centre_cosine"

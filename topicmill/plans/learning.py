@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.cluster.scratch import scratch_path
-from topicmill.learning import confidence, max_entropy, naive_bayes
+from topicmill.learning import confidence, log_ratio, naive_bayes
 from topicmill.learning.mixture import topic_shares
 from topicmill.learning.self_training import adapt
 from topicmill.learning.themes import discover_themes
@@ -56,8 +56,8 @@ def learned_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the topics of later comments with word weights learned from the earlier ones."""
     tables, store = Tables(spark, folder), WeightStore(spark, scratch_path(spark, "weights"))
     earlier, later = split_at(tables.corpus(), TEST_START)
-    weights = store.replace(max_entropy.fit(earlier, tables.tokenizer))
-    return max_entropy.predict(_distinct_questions(later), weights)
+    weights = store.replace(log_ratio.fit(earlier, tables.tokenizer))
+    return log_ratio.predict(_distinct_questions(later), weights)
 
 
 def label_confidence_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,7 +101,7 @@ class ModelStore(_Versions):
 
 
 class WeightStore(_Versions):
-    """Fitted word weights, such as those of naive Bayes or of the maximum-entropy classifier."""
+    """Fitted word weights, such as those of naive Bayes or of the log-ratio classifier."""
 
     def replace(self, index: WeightIndex) -> WeightIndex:
         """Store the weights as the newest version and return them as stored."""
