@@ -1,7 +1,7 @@
 """Spherical k-means over sparse word vectors.
 
 Centres are as wide as the vocabulary, so they stay in a table and are joined on the word; they are
-never held by one machine. Only tables with a row per cluster are broadcast.
+never held by one machine. Only a row per cluster is ever broadcast or collected.
 """
 
 from __future__ import annotations
@@ -63,40 +63,36 @@ def centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
 
 def _measure(vectors: DataFrame, members: DataFrame) -> DataFrame:
     """Each item's cosine with its own centre, the ``nearest`` centre and its ``favourite``."""
-    sums = centres(vectors, members)
-    squares = sums.groupBy("cluster").agg(F.sum(F.pow("weight", 2)).alias("square"))
+    sums = centres(vectors, members).withColumnRenamed("cluster", "centre")
+    squares = sums.groupBy("centre").agg(F.expr("sum(weight * weight) AS square"))
     products = (
-        vectors.join(sums, "word")
-        .groupBy("item", "cluster")
-        .agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-        .join(F.broadcast(squares), "cluster")
-        .withColumnRenamed("cluster", "centre")
+        vectors.join(sums.hint("merge"), "word")
+        .groupBy("item", "centre")
+        .agg(F.expr("sum(value * weight) AS product"))
+        .join(F.broadcast(squares), "centre")
     )
-    product, square = F.col("product"), F.col("square")
-    is_own = F.col("centre") == F.col("cluster")
-    cosine = product / F.sqrt(square)
-    own_cosine = F.max(F.when(is_own, cosine).otherwise(0.0))
-
-    with_others = F.when(is_own, product - 1).otherwise(product)
-    others_square = F.when(is_own, F.abs(square - 2 * product + 1)).otherwise(square)
-    gain = F.sqrt(others_square + 2 * with_others + _OWN_LENGTH_SHARE) - F.sqrt(others_square)
-    fit = (
-        members.join(products, "item", "left")
-        .groupBy("item", "cluster")
-        .agg(
-            own_cosine.alias("cosine"),
-            F.min_by("centre", F.struct(-cosine, "centre")).alias("nearest"),
-            F.min_by("centre", F.struct(-gain, "centre")).alias("favourite"),
-            F.coalesce(F.max(cosine) > own_cosine + _LEAST_GAIN, F.lit(False)).alias("is_restless"),
-        )
+    choices = members.join(products, "item", "left").selectExpr(
+        "item",
+        "cluster",
+        "centre",
+        "product / sqrt(square) AS closeness",
+        "if(centre = cluster, product - 1, product) AS with_others",
+        "if(centre = cluster, abs(square - 2 * product + 1), square) AS others_square",
+    )
+    gain = f"sqrt(others_square + 2 * with_others + {_OWN_LENGTH_SHARE}) - sqrt(others_square)"
+    own = "max(if(centre = cluster, closeness, 0))"
+    fit = choices.groupBy("item", "cluster").agg(
+        F.expr(f"{own} AS cosine"),
+        F.expr("min_by(centre, (-closeness, centre)) AS nearest"),
+        F.expr(f"min_by(centre, (-({gain}), centre)) AS favourite"),
+        F.expr(f"coalesce(max(closeness) > {own} + {_LEAST_GAIN}, false) AS is_restless"),
     )
     return materialize(fit, "clusters")
 
 
 def _moved(fit: DataFrame, destination: Column, last_resort: int | None) -> DataFrame:
     """Each item's cluster after going to ``destination``, unless that is null or it has to stay."""
-    anchor = F.min_by("item", F.struct(-F.col("cosine"), "item")).alias("anchor")
-    anchored = fit.join(F.broadcast(fit.groupBy("cluster").agg(anchor)), "cluster", "left")
-    may_move = ~F.col("item").eqNullSafe(F.col("anchor"))
-    cluster = F.coalesce(F.when(may_move, destination), "cluster", F.lit(last_resort))
-    return anchored.select("item", cluster.alias("cluster"))
+    one_per_cluster = fit.groupBy("cluster").agg(F.expr("min_by(item, (-cosine, item)) AS item"))
+    anchors = [row.item for row in one_per_cluster.dropna().collect()]
+    moved = F.when(~F.col("item").isin(anchors), destination)
+    return fit.select("item", F.coalesce(moved, "cluster", F.lit(last_resort)).alias("cluster"))
