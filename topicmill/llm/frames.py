@@ -83,6 +83,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` labels of documents that are there, drawn by hash and fit to broadcast."""
+    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    return F.broadcast(stage(present.orderBy(F.xxhash64("doc_id")).limit(size), "sample"))
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

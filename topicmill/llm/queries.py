@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from topicmill.cluster.layout import spread
 from topicmill.cluster.scratch import scratch_path
 from topicmill.llm.backoff import score_corpus
+from topicmill.llm.cotraining import QualityClassifier
+from topicmill.llm.decontamination import find_benchmark_items
 from topicmill.llm.divergence import judge_documents
+from topicmill.llm.jaccard import Similarity, similarity_groups
+from topicmill.llm.mixing import Mixture
 from topicmill.llm.repeated_spans import remove_repeated_spans
+from topicmill.llm.similar_lines import remove_similar_lines
 from topicmill.llm.token_shards import Encoding, TokenShards
 
 SCHEMAS = {
@@ -23,6 +28,7 @@ SCHEMAS = {
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +69,55 @@ def write_and_digest(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
 def divergence_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are too short, too repetitive or too unlike their language."""
     return judge_documents(read_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be junk or toxic, as learned from the labelled ones."""
+    docs = read_documents(spark, folder)
+    classifier = QualityClassifier.fit(docs, read_table(spark, folder, "labels"))
+    return classifier.score(docs).select("doc_id", "p_low_quality", "p_toxic", "kept")
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the languages have their target shares."""
+    docs = read_documents(spark, folder)
+    mixture = language_mixture(docs, read_table(spark, folder, "labels"))
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
+    domain = F.get(F.lit(mixture.domains).cast("array<string>"), likeliest - 1).alias("domain")
+    posterior = F.array_max("posteriors").alias("posterior")
+    return mixture.rates(docs).select(
+        "doc_id", "source", "n_tokens", domain, posterior, "rate", "copies"
+    )
+
+
+def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """A mixture of languages. Only the ``lang`` of documents that have a label is trusted."""
+    reviewed = docs.select("doc_id", F.col("lang").alias("domain")).join(labels, "doc_id", "semi")
+    return Mixture.fit(docs, reviewed, LANGUAGE_WEIGHTS)
+
+
+def similar_line_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once lines that nearly repeat an earlier one are removed."""
+    cut = remove_similar_lines(read_documents(spark, folder), threshold=0.8)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_lines", "n_removed", digest)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which of them most exactly."""
+    items = read_table(spark, folder, "benchmark")
+    found = find_benchmark_items(read_documents(spark, folder).select("doc_id", "text"), items)
+    closest = F.array_min(F.transform("matches", lambda m: F.struct(m.distance, m.item_id)))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("bigint").alias("n_items"),
+        closest["item_id"].alias("item_id"),
+        closest["distance"].alias("distance"),
+    )
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.9)
+    return similarity_groups(read_documents(spark, folder), similarity)
