@@ -38,6 +38,26 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """The tables of an iteration, in the scope of the first. Only the latest is kept."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._parent: str | None = None
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table, and then remove the table of the step before."""
+        spark = rows.sparkSession
+        self._parent = self._parent or _current_folder(spark)
+        folder = _new_folder(spark, self._parent, self._purpose)
+        table = write_table(rows, f"{folder.path}/rows")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return table
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a long-lived job must."""

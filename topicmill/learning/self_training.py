@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.cluster.scratch import materialize
+from topicmill.cluster.scratch import Steps, scratch_scope
 from topicmill.operators.classify import Classifier, Rule
 from topicmill.operators.model import Model, add_tallies, tally_word_lists
 from topicmill.storage.models import ModelStore
@@ -22,20 +22,20 @@ def adapt(
     """
     classifier = Classifier.of(model, rule)
     blocks = classifier.blocks(messages)
-    history = classifier.label(blocks).selectExpr(
-        "row_id", "topic AS first_topic", "status", "topic", "0L AS n_changes"
-    )
+    first = ["row_id", "topic AS first_topic", "status", "topic", "0L AS n_changes"]
+    steps = Steps("labels")
+    history = steps.advance(classifier.label(blocks).selectExpr(*first))
     for remaining in reversed(range(passes)):
-        history = materialize(history, "labels")
         won = history.dropna(subset="topic").join(blocks.rows, "row_id")
         tally = add_tallies(model.tally, tally_word_lists(won))
         build = Model.from_tally if remaining else store.replace
-        labels = Classifier.of(build(tally, model.tokenizer), rule).label(blocks)
-        history = (
-            history.selectExpr("row_id", "first_topic", "topic AS last_topic", "n_changes")
-            .join(labels.select("row_id", "status", "topic"), "row_id")
-            .withColumn("n_changes", F.expr("n_changes + if(topic <=> last_topic, 0, 1)"))
-            .select(history.columns)
-        )
+        with scratch_scope(messages.sparkSession):
+            labels = Classifier.of(build(tally, model.tokenizer), rule).label(blocks)
+            history = steps.advance(
+                history.selectExpr("row_id", "first_topic", "topic AS last_topic", "n_changes")
+                .join(labels.select("row_id", "status", "topic"), "row_id")
+                .withColumn("n_changes", F.expr("n_changes + if(topic <=> last_topic, 0, 1)"))
+                .select(history.columns)
+            )
     carried = [f"carried.{name}" for name in messages.drop("text").columns]
     return blocks.rows.join(history, "row_id").select(*carried, *history.drop("row_id").columns)

@@ -5,33 +5,35 @@ Each step is written to a scratch table, so plans stay short and a lost executor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.cluster.scratch import materialize
+from topicmill.cluster.layout import lookup
+from topicmill.cluster.scratch import Steps, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` of a table of linked pairs to the least node, ``root``, that it reaches.
 
     Roots themselves are not listed. This is the alternating star contraction of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014). No step adds links, and a window holds
-    the neighbours of one node.
+    "Connected Components in MapReduce and Beyond" (2014). No step adds links, and a node's least
+    neighbour is found by aggregation, so no task has to hold all links of a hub.
     """
-    ends = links.columns
+    ends, steps = links.columns, Steps("stars")
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    least = F.least("node", F.min("root").over(Window.partitionBy("node"))).alias("least")
-    while True:
-        both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
-        large_stars = both_ways.select("*", least).where("root > node").select("root", "least")
-        small_stars = (
-            large_stars.toDF("node", "root")
-            .select("*", least)
-            .selectExpr("if(root = least, node, root) AS node", "least AS root")
+    edges = steps.advance(edges.where("node != root").distinct())
+    while not _are_stars(edges):
+        onward = lookup(edges, _least_roots(edges).toDF("root", "least"), "root", "left")
+        edges = steps.advance(onward.selectExpr("node", "coalesce(least, root) AS root"))
+        small_stars = lookup(edges, _least_roots(edges), "node").selectExpr(
+            "if(root = least, node, root) AS node", "least AS root"
         )
-        edges = materialize(small_stars.distinct(), "stars")
-        if _are_stars(edges):
-            return edges
+        edges = steps.advance(small_stars.distinct())
+    return edges
+
+
+def _least_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -57,7 +59,8 @@ def inherit_topics(messages: DataFrame) -> DataFrame:
     parents = messages.select(F.col("msg_id").alias("reached"), "topic", (~must_walk).alias("done"))
     replies = messages.where(must_walk).selectExpr("msg_id", "reply_to_id AS reached", "1L AS hops")
     walks = replies.join(parents, "reached", "left").fillna(True, "done")
-    walks = materialize(walks.select("msg_id", "topic", "reached", "hops", "done"), "walks")
+    steps = Steps("walks")
+    walks = steps.advance(walks.select("msg_id", "topic", "reached", "hops", "done"))
 
     n_before, n_under_way = None, walks.where("NOT done").count()
     # A step that finishes no walk leaves only those that run into a loop.
@@ -69,7 +72,7 @@ def inherit_topics(messages: DataFrame) -> DataFrame:
             .join(ahead, "reached")
             .selectExpr("msg_id", "topic", "further", "hops + more_hops", "done")
         )
-        walks = materialize(walks.where("done").union(advanced), "walks")
+        walks = steps.advance(walks.where("done").union(advanced))
         n_before, n_under_way = n_under_way, walks.where("NOT done").count()
 
     return walks.union(settled).selectExpr(
