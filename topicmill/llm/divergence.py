@@ -100,9 +100,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _common_words(texts: DataFrame, size: int) -> DataFrame:
-    """Each language's words that most documents have. Ties go to the first word."""
+    """The hashes of each language's words that most documents have. Ties go to the lower hash."""
     words = texts.select("lang", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
+    counts = words.groupBy("lang", F.xxhash64("word").alias("word")).count()
     commonest = top_per_group(counts, ["lang"], [F.desc("count"), "word"], size)
     return commonest.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
 
@@ -112,29 +112,34 @@ def _profiles(texts: DataFrame, common: DataFrame, rules: Rules) -> DataFrame:
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
     # Little is left of prose without its small letters, so the other classes are cheap to count.
-    marks = F.regexp_replace(text, rf"[a-z\x20\x09-\x0D{_SMALL_LETTERS}]+", "")
+    marks = F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), rf"[\s{_SMALL_LETTERS}]+", "")
     parts = texts.join(common, "lang", "left").withColumns(
         {"words": words_of(text), "lines": lines, "marks": marks}
     )
+    parts = parts.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": _count_class(_SYMBOLS),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(words, lambda bound: _repeated_words(bound, rules.repeat_window)),
+        "n_repeat_words": _repeated_words(F.col("hashes"), rules.repeat_window),
     }
     counted = parts.withColumns({name: count.cast("bigint") for name, count in counts.items()})
 
     classes = map(_count_class, (_CAPITALS, _DIGITS, _SENTENCE_MARKS, _SYMBOLS))
     n_small, n_spaces = F.col("word_chars") - F.length("marks"), F.length(text) - F.col("word_chars")
+    hits = [_count_common(place) for place in range(rules.n_common_words)]
+    binned = counted.withColumns(
+        {"classes": F.array(n_small, n_spaces, *classes), "hits": F.array(*hits)}
+    )
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    profiles = counted.select(
+    profiles = binned.select(
         "doc_id",
         "lang",
         *_BASE_COUNTS,
         ((n_words < rules.min_words) | is_repetitive).alias("base_failed"),
-        _with_rest(F.array(n_small, n_spaces, *classes), F.length(text)).alias("char_counts"),
-        _with_rest(_count_each(words, F.col("common")), n_words).alias("word_counts"),
+        _with_rest(F.col("classes"), F.length(text)).alias("char_counts"),
+        _with_rest(F.col("hits"), n_words).alias("word_counts"),
     )
     return stage(profiles, "profiles")
 
@@ -143,19 +148,30 @@ def _count_class(characters: str) -> Column:
     return F.length(F.regexp_replace("marks", f"[^{characters}]+", ""))
 
 
-def _count_each(words: Column, wanted: Column) -> Column:
-    def counts(hits: Column) -> Column:
-        return F.transform(wanted, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-
-    return let(F.filter(words, lambda word: F.array_contains(wanted, word)), counts)
+def _count_common(place: int) -> Column:
+    others = F.array_remove("hashes", F.get("common", place))
+    return F.coalesce(F.size("hashes") - F.array_size(others), F.lit(0))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
     """The counts and a last bin that brings them to ``total``."""
-    return let(counts, lambda bins: F.concat(bins, F.array((total - _total(bins)).cast("bigint"))))
+    return F.concat(counts, F.array((total - _total(counts)).cast("bigint")))
+
+
+def _window_hashes(hashes: Column, size: int, width: int = 1) -> Column:
+    """A 64-bit hash of every ``size`` consecutive words, from those of every ``width``."""
+    if width == size:
+        return hashes
+    step = min(width, size - width)
+
+    def widened(narrow: Column) -> Column:
+        later = F.slice(narrow, step + 1, F.size(narrow))
+        return F.transform(later, lambda second, first: F.xxhash64(F.get(narrow, first), second))
+
+    return _window_hashes(let(hashes, widened), size, width + step)
 
 
-def _repeated_words(words: Column, size: int) -> Column:
+def _repeated_words(hashes: Column, size: int) -> Column:
     """How many words lie in a window of ``size`` words that occurs twice or more."""
 
     def repeated_starts(ordered: Column) -> Column:
@@ -175,9 +191,7 @@ def _repeated_words(words: Column, size: int) -> Column:
         starts = let(F.sort_array(entries), repeated_starts)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - size + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, size)))
-    return F.when(F.size(words) > size, let(windows, count)).otherwise(0)
+    return let(_window_hashes(hashes, size), count)
 
 
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:

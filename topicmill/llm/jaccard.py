@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.layout import lookup
-from topicmill.cluster.scratch import scratch_path, scratch_scope
-from topicmill.llm.frames import Columns, batch_maker, keyed, stage, store, unkeyed
+from topicmill.llm.frames import Columns, batch_maker, keyed, stage, stage_result, unkeyed
 from topicmill.llm.gram_counts import Block, Grams, gram_ids
 from topicmill.llm.words import (
     mix,
@@ -91,8 +90,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not 0 < similarity.threshold <= 1 or similarity.shingle_words < 1:
         raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
-    path = scratch_path(docs.sparkSession, "groups")
-    with scratch_scope(docs.sparkSession):
+
+    def groups() -> DataFrame:
         sets = _ordered_sets(docs, similarity)
         nodes = _distinct_sets(sets)
         forest = stage(_link(_tiles(nodes, similarity.block_shingles), similarity), "forest")
@@ -103,7 +102,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         alone = sets.where("digest IS NULL").selectExpr(
             "key", "n_shingles", "key.doc_id", "0L", "true"
         )
-        return store(grouped.union(alone), path)
+        return grouped.union(alone)
+
+    return stage_result(docs.sparkSession, groups, "groups")
 
 
 def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,10 +130,11 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         described = {"digest": digests, "prefix": prefixes, "shingles": sets}
         return {"key": block.keys, "n_shingles": sizes, **described}
 
-    path = scratch_path(docs.sparkSession, "sets")
-    with scratch_scope(docs.sparkSession):
+    def sets() -> DataFrame:
         grams = Grams.of(docs, explode, per_word=1, passes=2)
-        return store(grams.join(grams.count(min_count=2), describe, _SETS), path)
+        return grams.join(grams.count(min_count=2), describe, _SETS)
+
+    return stage_result(docs.sparkSession, sets, "sets")
 
 
 def _shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
