@@ -2,19 +2,23 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, physical_plan, rows_of, table
-from topicmill import Classifier, Model, Rule, Tokenizer
+from topicmill import Classifier, Model, ModelStore, Rule, Tokenizer
 from topicmill.operators.classify import BEST_SCORE_WINS
 from topicmill.operators.diagnostics import candidate_rows, shared_counts
 from topicmill.operators.leaderboards import chart_rows, leaderboard, standings
 from topicmill.operators.scoring import Tiling
+from topicmill.operators.tile_math import tile_scorer
 
 TEXTS = [
     "Moon!",
@@ -147,6 +151,41 @@ def test_messages_that_hit_few_of_many_topics_rank_like_brute_force(spark):
     assert_ranked_like_brute_force(spark, corpus, texts, Tiling())
 
 
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(shard_topics=3), Tiling(tile_postings=1)])
+def test_an_index_stored_in_shards_ranks_like_a_whole_one(spark, small_model, tmp_path, tiling):
+    store = ModelStore(spark, str(tmp_path), Tiling(tile_postings=4))
+    stored, messages = store.replace(small_model.tally, Tokenizer()), numbered_messages(spark, TEXTS)
+    assert stored.list_shards == 4
+    whole = Classifier.of(small_model).rank(messages, n_postings=F.col("df"))
+    in_shards = Classifier.of(stored, tiling=tiling).rank(messages, n_postings=F.col("df"))
+    assert ("arrays_zip" in physical_plan(in_shards)) == (tiling.tile_postings < 4)
+    columns = ["id", "n_candidates", "n_postings"]
+    assert_rows(candidate_rows(in_shards, *columns), rows_of(candidate_rows(whole, *columns)))
+
+
+def test_a_full_tile_stays_within_its_memory():
+    n_topics, per_word = 34_000, 3000
+    n_words = Tiling().tile_postings // per_word
+    offsets = np.arange(n_words + 1) * per_word
+    ids = pa.ListArray.from_arrays(offsets, np.arange(offsets[-1], dtype=np.int32) % n_topics)
+    weights = pa.ListArray.from_arrays(offsets, np.random.default_rng(0).random(offsets[-1]))
+    words = [f"w{number}" for number in range(n_words)]
+    topics = [{"topic": str(n), "topic_id": n, "word_count": 1, "divisor": 1.0} for n in range(n_topics)]
+    postings = pa.table({"word": words, "scale": [1.0] * n_words, "ids": ids, "weights": weights})
+    index = pa.concat_tables([postings, pa.table({"roster": [topics]})], promote_options="default")
+    messages = pa.table({"row_id": [1], "carried": [1], "words": [words[:500]]})
+    entry = pa.struct({"topic": pa.string(), "score": pa.float64(), "word_count": pa.int64()})
+    results = {"candidates": pa.list_(entry), "n_candidates": pa.int64()}
+    schema = pa.schema({"row_id": pa.int64(), "carried": pa.int64(), **results})
+
+    tracemalloc.start()
+    scored = tile_scorer(10, 12, [], schema)(messages, index)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert scored["n_candidates"].to_pylist() == [n_topics]
+    assert index.nbytes + peak < 600 << 20
+
+
 def test_copies_of_one_text_are_spread_evenly_over_the_blocks(spark, small_model):
     copies = spark.range(6000).select(F.lit("moon rocket").alias("text"))
     blocks = Classifier.of(small_model, tiling=Tiling(block_words=3000)).blocks(copies)

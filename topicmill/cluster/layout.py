@@ -10,10 +10,13 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_DIRECT_COPIES = 32
+
 
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
@@ -37,9 +40,7 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
 
 def by_number(rows: DataFrame, column: str, n_values: int) -> DataFrame:
     """Partition by a column's number itself; hashing so few values would load tasks unevenly."""
-    spark = rows.sparkSession
-    most = max(4 * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(min(n_values, most), column)
+    return rows.repartitionById(min(n_values, _most_tasks(rows.sparkSession)), column)
 
 
 def lookup(
@@ -54,6 +55,34 @@ def lookup(
     return facts.join(table.hint("rebalance"), on, how)
 
 
+def fan_out(
+    rows: DataFrame, demands: DataFrame, on: str, number: str, n_numbers: int
+) -> DataFrame:
+    """Join ``rows`` to the ``demands`` for them, which differ only in a ``number``.
+
+    In a plain join, the task that holds a row makes all its copies, however small its input looks.
+    With many numbers, it makes only one copy for each of about sqrt(``n_numbers``) groups. Those are
+    shuffled, and copied again by other tasks.
+    """
+    if n_numbers <= _MOST_DIRECT_COPIES:
+        return rows.join(demands, on)
+    n_groups = math.isqrt(n_numbers)
+    groups = demands.groupBy(on, (F.col(number) % n_groups).alias("_group"))
+    relayed = rows.join(groups.agg(F.collect_list(number).alias(number)), on)
+    relayed = relayed.repartition(min(n_numbers, _most_tasks(rows.sparkSession)), on, "_group")
+    return relayed.withColumn(number, F.explode(number)).drop("_group")
+
+
+def replicate(rows: DataFrame, number: str, n_numbers: int) -> DataFrame:
+    """A copy of every row for each ``number`` from 0, made in two stages as in ``fan_out``."""
+    if n_numbers <= _MOST_DIRECT_COPIES:
+        return rows.withColumn(number, F.expr(f"explode(sequence(0, {n_numbers - 1}))"))
+    n_groups = math.isqrt(n_numbers)
+    relayed = by_number(replicate(rows, number, n_groups), number, n_groups)
+    numbers = F.sequence(number, F.lit(n_numbers - 1), F.lit(n_groups))
+    return relayed.withColumn(number, F.explode(numbers))
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -64,3 +93,7 @@ def in_parallel(
             for item in items
         ]
         return [run.result() for run in runs]
+
+
+def _most_tasks(spark: SparkSession) -> int:
+    return max(4 * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -48,7 +48,7 @@ def predict(messages: DataFrame, weights: WeightIndex) -> DataFrame:
     n_known = F.size("words")
     markers = F.array_append(F.array_repeat(F.lit(_ANY_WORD), n_known), _PRIOR)
     terms = F.when(n_known > 0, F.concat(markers, "words")).otherwise(F.col("words"))
-    known = split_by_vocabulary(words, weights.lists).select(*keys, terms.alias("words"))
+    known = split_by_vocabulary(words, weights.vocabulary()).select(*keys, terms.alias("words"))
     best = F.get("candidates", 0)
     return rank_topics(MessageBlocks.of(known), weights, 1, LOG_SCORE_DECIMALS).select(
         *keys, best["topic"].alias("topic"), best["score"].alias("log_score")

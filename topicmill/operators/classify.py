@@ -87,12 +87,17 @@ class Classifier:
             messages = with_words(messages, self.index.tokenizer).drop("text")
         return MessageBlocks.of(messages, self.tiling)
 
-    def rank(self, messages: Messages) -> DataFrame:
+    def rank(self, messages: Messages, **word_sums: Column) -> DataFrame:
         """Each message's best topics, before the size gate; see ``rank_topics``."""
-        return rank_topics(self.blocks(messages), self.index, self.rule.top_k, self.rule.decimals)
+        top_k, decimals = self.rule.top_k, self.rule.decimals
+        return rank_topics(self.blocks(messages), self.index, top_k, decimals, **word_sums)
 
     def label(self, messages: Messages) -> DataFrame:
         """Rank the messages and add each one's ``status``, ``topic``, ``score`` and ``label``."""
+        return self.decide(self.rank(messages))
+
+    def decide(self, ranked: DataFrame) -> DataFrame:
+        """Label messages that are ranked already."""
         winner = F.get(eligible("candidates", self.rule.threshold), 0)
         won = F.col("_winner")
         status = (
@@ -103,8 +108,7 @@ class Classifier:
         )
         reasons = F.create_map(*(F.lit(s) for pair in UNCLASSIFIED_LABELS.items() for s in pair))
         return (
-            self.rank(messages)
-            .withColumn("_winner", winner)
+            ranked.withColumn("_winner", winner)
             .withColumns({"status": status, "topic": won["topic"], "score": won["score"]})
             .withColumn("label", F.coalesce("topic", reasons[F.col("status")]))
             .drop("_winner")

@@ -44,19 +44,10 @@ def split_by_vocabulary(messages: DataFrame, vocabulary: DataFrame) -> DataFrame
 
 def index_coverage(messages: DataFrame, model: Model) -> DataFrame:
     """How many words each ``delivery_id`` has, and how many words, postings and topics match."""
-    words = with_words(messages, model.tokenizer).select("delivery_id", "words")
-    split = split_by_vocabulary(words, model.vocabulary()).withColumn("unknown", F.size("unknown"))
-    return (
-        Classifier.of(model, Rule(top_k=1, scoring="tf"))
-        .rank(split)
-        .selectExpr(
-            "delivery_id",
-            "CAST(n_words + unknown AS bigint) AS n_words",
-            "CAST(n_words AS bigint) AS n_known",
-            "n_postings",
-            "n_candidates",
-        )
-    )
+    classifier = Classifier.of(model, Rule(top_k=1, scoring="tf"))
+    found = classifier.rank(messages, n_known=F.lit(1), n_postings=F.col("df"))
+    counts = ("n_words", "n_known", "n_postings", "n_candidates")
+    return found.select("delivery_id", *(F.col(name).cast("bigint") for name in counts))
 
 
 def missing_vocabulary(messages: DataFrame, model: Model) -> DataFrame:

@@ -44,7 +44,8 @@ class ModelSize:
 class Model:
     """A trained model, with a row in ``topics`` for each topic.
 
-    A stored model also has a ``version``, and its counts packed by word in ``lists``.
+    A stored model also has a ``version``, and its counts packed by word in ``lists``, which are cut
+    into ``list_shards``.
     """
 
     tally: DataFrame
@@ -53,6 +54,7 @@ class Model:
     tokenizer: Tokenizer
     version: int | None = None
     lists: DataFrame | None = None
+    list_shards: int = 1
 
     @classmethod
     def train(cls, corpus: DataFrame, tokenizer: Tokenizer) -> Model:

@@ -6,9 +6,11 @@ topics. So the product is tiled instead:
 
 * Messages are dealt into *blocks* of bounded size, regardless of their content.
 * Each block's distinct words are joined to the index. A posting list travels once per block, not
-  once per message, and neither a hot word nor a much-repeated text can load one task.
+  once per message, and the copying of a list that all blocks need is itself spread over tasks.
 * If a block would draw more postings than a task should hold, the topics are split into *shards*.
-* A task scores one block against one shard and returns only each message's best topics.
+  A large index is stored in shards, so that no batch has to cut it up.
+* A task scores one block against one shard, each distinct set of words once, and returns only each
+  message's best topics.
 
 The index is never broadcast or collected, so it may be of any size.
 """
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicmill.cluster.layout import by_number, task_count
+from topicmill.cluster.layout import by_number, fan_out, lookup, replicate, task_count
 from topicmill.cluster.scratch import materialize
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.model import Model, ModelSize
@@ -34,6 +36,7 @@ LISTS_SCHEMA = "word string, df bigint, ids array<int>, weights array<double>"
 
 _BYTES_PER_WORD = 32
 _LEAST_BLOCK_WORDS = 12_000
+_RUNS_PER_BLOCK = 16
 _RESULT_SCHEMA = """
     candidates array<struct<topic: string, score: double, word_count: bigint>>, n_candidates bigint
 """
@@ -50,6 +53,11 @@ class Tiling:
     tile_postings: int = 12_000_000
     shard_topics: int = 65_536
 
+    def shards_for(self, postings: int, topics: int) -> int:
+        """Shards enough for so many postings and topics. Powers of two nest in one another."""
+        load = max(1, postings / self.tile_postings, topics / self.shard_topics)
+        return 1 << math.ceil(math.log2(load))
+
 
 def pack_by_word(weights: DataFrame, weight: str, *also: str) -> DataFrame:
     """Gather rows of ``word``, ``topic_id`` and a weight into a row per word.
@@ -67,13 +75,27 @@ def pack_by_word(weights: DataFrame, weight: str, *also: str) -> DataFrame:
     )
 
 
+def cut_into_shards(lists: DataFrame, n_shards: int) -> DataFrame:
+    """Lists with a row per word and ``shard``. Every word has one for shard 0, even if empty."""
+    of_word = lists.drop("shard", "ids", "weights").columns
+    marker = F.expr("named_struct('ids', 0, 'weights', double(NULL))")
+    entries = lists.select(*of_word, F.inline(F.array_append(F.arrays_zip("ids", "weights"), marker)))
+    entry = F.when(F.col("weights").isNotNull(), F.struct("ids", "weights"))
+    return (
+        entries.groupBy(*of_word, (F.col("ids") % n_shards).alias("shard"))
+        .agg(F.collect_list(entry).alias("list"))
+        .select(*of_word, "shard", "list.ids", "list.weights")
+    )
+
+
 @dataclass(frozen=True)
 class WeightIndex:
     """Weights of words in topics, laid out for scoring.
 
     ``lists`` are packed by word, and ``topics`` gives each ``topic_id`` its ``topic`` and
     ``word_count``. A listed weight is divided by its topic's ``divisor`` and multiplied by its
-    word's ``scale``. That lets TF-IDF travel as plain counts, which compress much better.
+    word's ``scale``. That lets TF-IDF travel as plain counts, which compress much better. With
+    ``n_shards`` above 1, the lists have been through ``cut_into_shards``.
     """
 
     lists: DataFrame
@@ -81,6 +103,7 @@ class WeightIndex:
     size: ModelSize
     tokenizer: Tokenizer
     is_stored: bool = False
+    n_shards: int = 1
 
     @classmethod
     def of(cls, model: Model, weights: DataFrame, weight: str = "weight") -> WeightIndex:
@@ -96,13 +119,26 @@ class WeightIndex:
         lists = model.lists if is_stored else pack_by_word(model.frequencies(), "n")
         lists = lists.withColumn("scale", model.idf(F.col("df")) if with_idf else F.lit(1.0))
         topics = model.topics.withColumn("divisor", F.col("word_count").cast("double"))
-        return cls(lists, topics, model.size, model.tokenizer, is_stored)
+        return cls(lists, topics, model.size, model.tokenizer, is_stored, model.list_shards)
 
     def stored(self) -> WeightIndex:
         """This index computed once, for use on many inputs."""
         if self.is_stored:
             return self
-        return replace(self, lists=materialize(self.lists, "lists"), is_stored=True)
+        index = self.in_shards(Tiling().shards_for(self.size.postings, self.size.topics))
+        return replace(index, lists=materialize(index.lists, "lists"), is_stored=True)
+
+    def in_shards(self, n_shards: int) -> WeightIndex:
+        """This index in at least so many shards."""
+        if n_shards <= self.n_shards:
+            return self
+        lists = cut_into_shards(self.lists, n_shards)
+        return replace(self, lists=lists, is_stored=False, n_shards=n_shards)
+
+    def vocabulary(self) -> DataFrame:
+        """Each ``word`` with its ``df``."""
+        firsts = self.lists.where("shard = 0") if self.n_shards > 1 else self.lists
+        return firsts.select("word", "df")
 
 
 @dataclass(frozen=True)
@@ -126,95 +162,87 @@ class MessageBlocks:
         load = (1 + F.size("words") + extra_for_long_words).alias("load")
         # Written down, the row ids stay the same even if a task is run again.
         rows = materialize(messages.select(row_id, load, carried, "words"), "messages")
-        return cls._dealt(rows, tiling)
-
-    @classmethod
-    def _dealt(cls, rows: DataFrame, tiling: Tiling) -> MessageBlocks:
         n_messages, load = rows.agg(F.count("*"), F.sum("load")).first()
         n_blocks = task_count(rows.sparkSession, load or 0, _LEAST_BLOCK_WORDS, tiling.block_words)
-        rows = rows.withColumn("block", F.pmod(F.hash("row_id"), F.lit(n_blocks)))
-        return cls(rows, n_messages, n_blocks, tiling)
-
-    def sample(self, size: int) -> MessageBlocks:
-        """About ``size`` of the messages, chosen regardless of their content."""
-        one_in = self.n_messages // size
-        if one_in <= 1:
-            return self
-        chosen = self.rows.where(F.xxhash64("row_id") % one_in == 0)
-        return self._dealt(materialize(chosen, "sample"), self.tiling)
+        # Rows are dealt in runs, so that a task meets few blocks and can sum up their words itself.
+        run_length = max(1, n_messages // (n_blocks * _RUNS_PER_BLOCK))
+        block = F.expr(f"int(pmod(hash(row_id >> 33) + row_id DIV {run_length}, {n_blocks}))")
+        return cls(rows.withColumn("block", block), n_messages, n_blocks, tiling)
 
     def words(self) -> DataFrame:
         """The distinct words of each block."""
-        gathered = by_number(self.rows, "block", self.n_blocks)
-        return gathered.select("block", F.explode("words").alias("word")).distinct()
+        return self.rows.select("block", F.explode("words").alias("word")).distinct()
 
 
 def rank_topics(
-    messages: MessageBlocks, index: WeightIndex, top_k: int, decimals: int = SCORE_DECIMALS
+    messages: MessageBlocks,
+    index: WeightIndex,
+    top_k: int,
+    decimals: int = SCORE_DECIMALS,
+    **word_sums: Column,
 ) -> DataFrame:
     """Each message's ``row_id``, carried columns, ``n_words``, ``candidates`` and ``n_candidates``.
 
     A topic is a candidate if it holds any of the words, and its score is the sum of their weights.
     ``candidates`` lists the first ``top_k`` by score rounded to ``decimals``, then by name, each
-    with its ``topic``, ``score`` and ``word_count``; ``n_candidates`` counts all of them.
+    with its ``topic``, ``score`` and ``word_count``; ``n_candidates`` counts all of them. Each of
+    ``word_sums`` is a value of a word in the index, and is summed over the message's known words.
     """
     n_shards = _shards_needed(messages, index)
     n_tiles = messages.n_blocks * n_shards
-    tile = (F.col("block") * n_shards + F.col("shard")).alias("tile")
+    tile = (F.col("block") * n_shards + F.col("shard") % n_shards).alias("tile")
 
     carried_once = F.when(F.col("shard") == 0, F.col("carried")).alias("carried")
     message_side = messages.rows.withColumn("shard", _each(n_shards))
     message_side = message_side.select(tile, "row_id", carried_once, "words")
 
-    lists = _lists_per_tile(index, messages.words(), n_shards)
-    rosters = _rosters(index.topics, n_shards).withColumn("block", _each(messages.n_blocks))
-    index_side = lists.select(tile, "word", "scale", "ids", "weights").unionByName(
-        rosters.select(tile, "roster"), allowMissingColumns=True
-    )
+    values = (value.cast("double").alias(name) for name, value in word_sums.items())
+    lists = _lists_per_block(index, messages, n_shards)
+    lists = lists.select(tile, "word", "scale", "ids", "weights", *values)
+    rosters = _rosters_per_block(index.topics, messages.n_blocks, n_shards)
+    index_side = lists.unionByName(rosters.select(tile, "roster"), allowMissingColumns=True)
 
     passed_on = message_side.select("row_id", "carried").schema
-    schema = StructType([*passed_on, *StructType.fromDDL(_RESULT_SCHEMA)])
+    results = ", ".join([_RESULT_SCHEMA, *(f"{name} double" for name in word_sums)])
+    schema = StructType([*passed_on, *StructType.fromDDL(results)])
+    scorer = tile_scorer(top_k, decimals, list(word_sums), to_arrow_schema(schema))
     scored = (
         by_number(message_side, "tile", n_tiles)
         .groupBy("tile")
         .cogroup(by_number(index_side, "tile", n_tiles).groupBy("tile"))
-        .applyInArrow(tile_scorer(top_k, decimals, to_arrow_schema(schema)), schema)
+        .applyInArrow(scorer, schema)
     )
     if n_shards > 1:
         scored = _merge_shards(scored, top_k, decimals)
-    return scored.select("row_id", "carried.*", "candidates", "n_candidates")
+    return scored.select("row_id", "carried.*", "candidates", "n_candidates", *word_sums)
 
 
 def _shards_needed(messages: MessageBlocks, index: WeightIndex) -> int:
     """Shards enough for the heaviest block, which is only measured if the index is too large."""
-    tiling, heaviest = messages.tiling, index.size.postings
-    if heaviest > tiling.tile_postings:
-        drawn = messages.words().join(index.lists.select("word", "df"), "word")
+    heaviest = index.size.postings
+    if heaviest > messages.tiling.tile_postings:
+        drawn = lookup(messages.words(), index.vocabulary(), "word")
         per_block = drawn.groupBy("block").agg(F.sum("df").alias("n"))
         heaviest = per_block.agg(F.max("n")).first()[0] or 0
-    loads = heaviest / tiling.tile_postings, index.size.topics / tiling.shard_topics
-    return max(1, math.ceil(max(loads)))
+    return messages.tiling.shards_for(heaviest, index.size.topics)
 
 
-def _lists_per_tile(index: WeightIndex, block_words: DataFrame, n_shards: int) -> DataFrame:
-    """The list of each word of each block, cut into shards. Other lists are only scanned."""
-    if n_shards == 1:
-        # Lists that were just packed lie sorted by word, so merging beats building a broadcast.
-        lists = index.lists if index.is_stored else index.lists.hint("merge")
-        return lists.withColumn("shard", F.lit(0)).join(block_words, "word")
-    return (
-        index.lists.join(block_words, "word", "left_semi")
-        .select("word", "scale", F.inline(F.arrays_zip("ids", "weights")))
-        .groupBy("word", "scale", _shard_of("ids", n_shards))
-        .agg(F.collect_list(F.struct("ids", "weights")).alias("list"))
-        .select("word", "scale", "shard", "list.ids", "list.weights")
-        .join(block_words, "word")
-    )
+def _lists_per_block(index: WeightIndex, messages: MessageBlocks, n_shards: int) -> DataFrame:
+    """The lists of the words of each block, in ``n_shards`` or more. Others are only scanned."""
+    if index.n_shards < n_shards:
+        needed = index.lists.join(messages.words(), "word", "left_semi")
+        index = replace(index, lists=needed).in_shards(n_shards)
+    lists = index.lists if index.n_shards > 1 else index.lists.withColumn("shard", F.lit(0))
+    # Lists that were just packed lie sorted by word, so merging beats building a broadcast.
+    lists = lists if index.is_stored else lists.hint("merge")
+    return fan_out(lists, messages.words(), "word", "block", messages.n_blocks)
 
 
-def _rosters(topics: DataFrame, n_shards: int) -> DataFrame:
+def _rosters_per_block(topics: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
+    """The topics of each shard, sorted by name, once for each block."""
     roster = F.sort_array(F.collect_list(F.struct("topic", "topic_id", "word_count", "divisor")))
-    return topics.groupBy(_shard_of("topic_id", n_shards)).agg(roster.alias("roster"))
+    shard = (F.col("topic_id") % n_shards).alias("shard")
+    return replicate(topics.groupBy(shard).agg(roster.alias("roster")), "block", n_blocks)
 
 
 def _merge_shards(scored: DataFrame, top_k: int, decimals: int) -> DataFrame:
@@ -223,16 +251,14 @@ def _merge_shards(scored: DataFrame, top_k: int, decimals: int) -> DataFrame:
         return F.struct((-rounded).alias("order"), candidate.alias("candidate"))
 
     in_order = F.sort_array(F.transform(F.flatten(F.collect_list("candidates")), sortable))
+    is_first_shard = F.col("carried").isNotNull()
+    once = scored.drop("row_id", "candidates", "n_candidates").columns
     return scored.groupBy("row_id").agg(
-        F.first("carried", ignorenulls=True).alias("carried"),
+        *(F.first(F.when(is_first_shard, F.col(name)), True).alias(name) for name in once),
         F.slice(in_order["candidate"], 1, top_k).alias("candidates"),
         F.sum("n_candidates").alias("n_candidates"),
     )
 
 
-def _shard_of(topic_id: str, n_shards: int) -> Column:
-    return (F.col(topic_id) % n_shards).alias("shard")
-
-
 def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -21,12 +21,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How much is worked on at a time.
 _CELLS_PER_CHUNK = 1 << 17
 _TERMS_PER_CHUNK = 1 << 20
+_DENSE_BYTES = 64 << 20
 
 # How many cells dense arithmetic handles in the time that sparse arithmetic takes for one term.
 _CELLS_PER_SORTED_TERM = 40
 _CELLS_PER_SCATTERED_TERM = 256
 
 _PRODUCT_TIE_MARGIN = 1e-8
+_CANDIDATE_FIELDS = ["topic", "score", "word_count"]
 
 
 class SparseRows:
@@ -38,9 +40,7 @@ class SparseRows:
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """The positions in ``columns`` and ``values`` of the given rows, one after the other."""
-        lengths = self.lengths[rows]
-        shifts = self.starts[rows] - (np.cumsum(lengths) - lengths)
-        return np.arange(lengths.sum()) + np.repeat(shifts, lengths)
+        return _ranges(self.starts[rows], self.lengths[rows])
 
     def ones_at(self, cells: np.ndarray) -> SparseRows:
         """A matrix of the same shape with a 1 in each of the given cells."""
@@ -98,18 +98,24 @@ class _DenseSums:
 
     def __init__(self, weights: SparseRows, top_k: int, decimals: int):
         self._weights, self._top_k, self._tie_margin = weights, top_k, 2 * 10.0**-decimals
-        # Well-filled rows are kept dense, because those add up much faster.
-        self._is_full = weights.lengths >= max(96, weights.width // 12)
-        self._full_rows = {int(row[0]): weights.dense(row)[0] for row in np.argwhere(self._is_full)}
+        # The best-filled rows are kept dense, within a budget, because those add up much faster.
+        fullest = np.argsort(-weights.lengths)[: _DENSE_BYTES // (8 * weights.width)]
+        fullest = fullest[weights.lengths[fullest] >= max(96, weights.width // 12)]
+        self._full_rows = np.empty((len(fullest), weights.width))
+        for run in _chunks(np.ones(len(fullest), bool), np.full(len(fullest), weights.width)):
+            self._full_rows[run] = weights.dense(fullest[run])
+        self._full_row_of = np.full(len(weights.lengths), -1)
+        self._full_row_of[fullest] = np.arange(len(fullest))
         # A positive score shows that a topic was hit. Hits of other weights are tracked apart.
         self._silent_hits = weights.ones_at(np.flatnonzero(weights.values <= 0))
 
     def __call__(self, words: np.ndarray, messages: np.ndarray, height: int) -> Scores:
-        full = self._is_full[words]
-        sums = self._weights.add_up(words[~full], messages[~full], height)
-        rows = list(sums)
-        for word, message in zip(words[full].tolist(), messages[full].tolist()):
-            rows[message] += self._full_rows[word]
+        full = self._full_row_of[words] >= 0
+        used, places = np.unique(self._full_row_of[words[full]], return_inverse=True)
+        uses = np.zeros((height, len(used)))
+        np.add.at(uses, (messages[full], places), 1)
+        sums = uses @ self._full_rows[used]
+        np.add.at(sums.ravel(), *self._weights.terms(words[~full], messages[~full]))
 
         is_hit = sums > 0
         if len(self._silent_hits.values):
@@ -123,47 +129,69 @@ class _DenseSums:
         maxima = np.sort(np.maximum.reduceat(sums, stretches, axis=1), axis=1)
         bound = maxima[:, -self._top_k :][:, :1] - self._tie_margin
         messages, columns = np.divmod(np.flatnonzero((sums >= bound) & is_hit), sums.shape[1])
-        n_hit = np.array([np.count_nonzero(row) for row in is_hit])
+        n_hit = np.bitwise_count(np.packbits(is_hit, axis=1)).sum(axis=1, dtype=np.int64)
         return Scores(messages, columns, sums[messages, columns], n_hit)
 
 
-def tile_scorer(top_k: int, decimals: int, schema: pa.Schema) -> Callable:
+def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Schema) -> Callable:
     """The task that finds the ``top_k`` topics of one shard for each message of one block.
 
-    Its ``index`` has a row of postings for each known word of the block, and one row with the
-    ``roster`` of the shard's topics, sorted by name.
+    Its ``index`` has rows of postings for the known words of the block, and one row with the
+    ``roster`` of the shard's topics, sorted by name. The columns ``word_sums`` are added up too.
     """
 
     def score(messages: pa.Table, index: pa.Table) -> pa.Table:
         if len(messages) == 0:
             return schema.empty_table()
         roster = pc.list_flatten(index["roster"]).combine_chunks()
-        postings = index.drop_columns("roster").drop_null()
-        weights = _weight_matrix(postings, roster)
-        words = pc.index_in(pc.list_flatten(messages["words"]), postings["word"].combine_chunks())
-        owners = np.repeat(np.arange(len(messages)), _lengths(messages["words"]))
+        known, weights = _weight_matrix(index, roster)
+        words = pc.index_in(pc.list_flatten(messages["words"]), known["word"].combine_chunks())
+        owners = np.repeat(np.arange(len(messages), dtype=np.int32), _lengths(messages["words"]))
         owners, words = owners[words.is_valid().to_numpy()], words.drop_null().to_numpy()
-        best = _best_scores(weights, words, owners, len(messages), top_k, decimals)
-
-        topics = roster.take(best.columns)
-        entries = pa.StructArray.from_arrays(
-            [topics.field("topic"), best.values, topics.field("word_count")],
-            ["topic", "score", "word_count"],
-        )
-        offsets = np.searchsorted(best.messages, np.arange(len(messages) + 1))
-        candidates = pa.ListArray.from_arrays(offsets, entries)
-        result = [messages["row_id"], messages["carried"], candidates, best.n_hit]
+        set_of, words, owners = _distinct_sets(words, owners, len(messages))
+        n_sets = set_of.max() + 1
+        best = _best_scores(weights, words, owners, n_sets, top_k, decimals)
+        del weights
+
+        names, sizes = (roster.field(name).take(best.columns) for name in ("topic", "word_count"))
+        entries = pc.make_struct(names, best.values, sizes, field_names=_CANDIDATE_FIELDS)
+        offsets = np.searchsorted(best.messages, np.arange(n_sets + 1))
+        candidates, n_hit = pa.ListArray.from_arrays(offsets, entries).take(set_of), best.n_hit
+        sums = (np.bincount(owners, known[name].to_numpy()[words], n_sets) for name in word_sums)
+        per_message = (per_set[set_of] for per_set in (n_hit, *sums))
+        result = [messages["row_id"], messages["carried"], candidates, *per_message]
         return pa.table(result, names=schema.names).cast(schema)
 
     return score
 
 
-def _weight_matrix(postings: pa.Table, roster: pa.StructArray) -> SparseRows:
-    lengths = _lengths(postings["ids"])
-    columns = pc.index_in(pc.list_flatten(postings["ids"]), roster.field("topic_id")).to_numpy()
-    values = _items(postings["weights"]) / roster.field("divisor").to_numpy()[columns]
-    values *= np.repeat(postings["scale"].to_numpy(), lengths)
-    return SparseRows(lengths, columns, values, max(1, len(roster)))
+def _weight_matrix(index: pa.Table, roster: pa.StructArray) -> tuple[pa.Table, SparseRows]:
+    """A row of facts and a row of weights for each word, which may have come in several pieces."""
+    words = pc.dictionary_encode(index["word"].combine_chunks()).indices.fill_null(-1).to_numpy()
+    pieces = np.argsort(words, kind="stable")[np.count_nonzero(words < 0) :]
+    lengths, divisors = _lengths(index["ids"]), roster.field("divisor").to_numpy()
+    targets = np.zeros(len(index), np.int64)
+    targets[pieces] = np.cumsum(lengths[pieces]) - lengths[pieces]
+    columns, values = np.empty(lengths.sum(), np.int32), np.empty(lengths.sum())
+    for run in _chunks(np.ones(len(index), bool), lengths):
+        part, cells = index.slice(run[0], len(run)), _ranges(targets[run], lengths[run])
+        columns[cells] = pc.index_in(pc.list_flatten(part["ids"]), roster.field("topic_id"))
+        scales = np.repeat(part["scale"].to_numpy(), lengths[run])
+        values[cells] = _items(part["weights"]) / divisors[columns[cells]] * scales
+    firsts = np.flatnonzero(np.diff(words[pieces], prepend=-1))
+    facts = index.drop_columns(["ids", "weights", "roster"]).take(pieces[firsts])
+    lengths = np.add.reduceat(lengths[pieces], firsts)
+    return facts, SparseRows(lengths, columns, values, max(1, len(roster)))
+
+
+def _distinct_sets(words: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Number the messages' different word lists, and give the words and numbers of those alone."""
+    bounds = np.searchsorted(owners, np.arange(count + 1)) * words.itemsize
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(words)]
+    lists = pa.Array.from_buffers(pa.large_binary(), count, buffers)
+    set_of = pc.dictionary_encode(lists).indices.to_numpy()
+    is_first = (np.diff(np.maximum.accumulate(set_of), prepend=-1) > 0)[owners]
+    return set_of, words[is_first], set_of[owners[is_first]].astype(np.int64)
 
 
 def _best_scores(
@@ -237,13 +265,17 @@ def _chunks(is_chosen: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return np.split(rows, np.flatnonzero(np.diff(runs)) + 1) if len(rows) else []
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def _strips(batch: pa.RecordBatch, side: str, width: int) -> SparseRows:
     slots, values = batch[f"{side}_slots"], batch[f"{side}_values"]
     return SparseRows(_lengths(slots), _items(slots), _items(values), width)
 
 
 def _lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
 def _items(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,23 +10,32 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.cluster.scratch import write_table
 from topicmill.functions.text import Tokenizer
 from topicmill.operators.model import TALLY_SCHEMA, TOPICS_SCHEMA, Model, ModelSize, add_tallies
-from topicmill.operators.scoring import LISTS_SCHEMA, WeightIndex
+from topicmill.operators.scoring import LISTS_SCHEMA, Tiling, WeightIndex, cut_into_shards
 from topicmill.operators.serving import INDEX_SCHEMA, TOTALS_SCHEMA, ServingTables
 from topicmill.storage.commits import Commits
 from topicmill.storage.counters import CounterTable
 
 
+class _Manifest(NamedTuple):
+    size: ModelSize
+    tokenizer: Tokenizer
+    list_shards: int
+    updates: Sequence[str] = ()
+
+
 class _Versions:
-    """Versions made of Parquet tables and a manifest with the tokenizer and the measured size."""
+    """Versions made of Parquet tables and a manifest. Lists are cut into shards for ``tiling``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tiling: Tiling = Tiling()):
         self.spark = spark
+        self.tiling = tiling
         self.commits = Commits(spark, path, "version")
 
     def _resolve(self, version: int | None) -> int:
@@ -38,22 +47,25 @@ class _Versions:
     def _table(self, version: int, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.commits.path(version)}/{name}")
 
-    def _write_manifest(
-        self, folder: str, size: ModelSize, tokenizer: Tokenizer, updates: Sequence[str] = ()
-    ) -> None:
-        manifest = {
-            "size": asdict(size),
-            "stop_words": sorted(tokenizer.stop_words),
-            "unicode": tokenizer.unicode,
-            "updates": list(updates),
+    def _lists(self, version: int, name: str, schema: str, n_shards: int) -> DataFrame:
+        return self._table(version, name, f"{schema}, shard int" if n_shards > 1 else schema)
+
+    def _write_manifest(self, folder: str, manifest: _Manifest) -> None:
+        values = {
+            "size": asdict(manifest.size),
+            "stop_words": sorted(manifest.tokenizer.stop_words),
+            "unicode": manifest.tokenizer.unicode,
+            "list_shards": manifest.list_shards,
+            "updates": list(manifest.updates),
         }
-        self.commits.files.write_text(f"{folder}/manifest.json", json.dumps(manifest))
+        self.commits.files.write_text(f"{folder}/manifest.json", json.dumps(values))
 
-    def _read_manifest(self, version: int) -> tuple[ModelSize, Tokenizer, list[str]]:
+    def _read_manifest(self, version: int) -> _Manifest:
         path = f"{self.commits.path(version)}/manifest.json"
-        manifest = json.loads(self.commits.files.read_text(path))
-        tokenizer = Tokenizer(frozenset(manifest["stop_words"]), manifest["unicode"])
-        return ModelSize(**manifest["size"]), tokenizer, manifest["updates"]
+        values = json.loads(self.commits.files.read_text(path))
+        tokenizer = Tokenizer(frozenset(values["stop_words"]), values["unicode"])
+        size = ModelSize(**values["size"])
+        return _Manifest(size, tokenizer, values.get("list_shards", 1), values["updates"])
 
 
 class ModelStore(_Versions):
@@ -69,7 +81,11 @@ class ModelStore(_Versions):
             serving = ServingTables.of(model)
             serving.totals.write.parquet(f"{folder}/totals")
             serving.index.write.parquet(f"{folder}/index")
-            self._write_manifest(folder, model.size, tokenizer, updates)
+            n_shards = self.tiling.shards_for(model.size.postings, model.size.topics)
+            if n_shards > 1:
+                lists = self.spark.read.schema(LISTS_SCHEMA).parquet(f"{folder}/index")
+                cut_into_shards(lists, n_shards).write.parquet(f"{folder}/lists")
+            self._write_manifest(folder, _Manifest(model.size, tokenizer, n_shards, updates))
         return self.load(version)
 
     def update(self, changes: DataFrame, name: str) -> Model:
@@ -82,16 +98,16 @@ class ModelStore(_Versions):
     def updates(self) -> list[str]:
         """The names of the updates that the newest model holds; none if there is no model."""
         version = self.commits.latest()
-        return [] if version is None else self._read_manifest(version)[2]
+        return [] if version is None else list(self._read_manifest(version).updates)
 
     def load(self, version: int | None = None) -> Model:
         """The newest model, or the given version."""
         version = self._resolve(version)
-        size, tokenizer, _ = self._read_manifest(version)
+        size, tokenizer, n_shards, _ = self._read_manifest(version)
         tally = self._table(version, "tally", TALLY_SCHEMA)
         topics = self._table(version, "topics", TOPICS_SCHEMA)
-        lists = self._table(version, "index", LISTS_SCHEMA)
-        return Model(tally, topics, size, tokenizer, version, lists)
+        lists = self._lists(version, "lists" if n_shards > 1 else "index", LISTS_SCHEMA, n_shards)
+        return Model(tally, topics, size, tokenizer, version, lists, n_shards)
 
     def serving_tables(self, version: int | None = None) -> ServingTables:
         """The stored totals and index."""
@@ -106,19 +122,20 @@ class WeightStore(_Versions):
     def replace(self, index: WeightIndex) -> WeightIndex:
         """Store the weights as the newest version and return them as stored."""
         version = self.commits.next_number()
+        index = index.in_shards(self.tiling.shards_for(index.size.postings, index.size.topics))
         with self.commits.commit(version) as folder:
             index.lists.write.parquet(f"{folder}/lists")
             index.topics.write.parquet(f"{folder}/topics")
-            self._write_manifest(folder, index.size, index.tokenizer)
+            self._write_manifest(folder, _Manifest(index.size, index.tokenizer, index.n_shards))
         return self.load(version)
 
     def load(self, version: int | None = None) -> WeightIndex:
         """The newest weights, or the given version."""
         version = self._resolve(version)
-        size, tokenizer, _ = self._read_manifest(version)
+        size, tokenizer, n_shards, _ = self._read_manifest(version)
         topics = self._table(version, "topics", f"{TOPICS_SCHEMA}, divisor double")
-        lists = self._table(version, "lists", f"{LISTS_SCHEMA}, scale double")
-        return WeightIndex(lists, topics, size, tokenizer, is_stored=True)
+        lists = self._lists(version, "lists", f"{LISTS_SCHEMA}, scale double", n_shards)
+        return WeightIndex(lists, topics, size, tokenizer, is_stored=True, n_shards=n_shards)
 
 
 def totals_table(spark: SparkSession, path: str) -> CounterTable:
