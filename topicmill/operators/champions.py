@@ -2,61 +2,88 @@
 
 Neither such an index nor the work per message grows with the number of topics. Large and small
 topics get separate places, because the first win messages and the second block them. Every word
-stays known and keeps its idf.
+stays known, and also keeps the greatest weight that each of its lists leaves out. Those bound what
+a score can lack, so the few messages whose outcome is in doubt are found and scored exactly.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.scratch import materialize
-from topicmill.operators.classify import Classifier, Rule
+from topicmill.operators.classify import Classifier, Rule, with_words
 from topicmill.operators.model import Model
 from topicmill.operators.ranking import top_per_group
-from topicmill.operators.scoring import MessageBlocks, WeightIndex
-
-
-def champion_classifier(model: Model, depth: int, rule: Rule = Rule()) -> Classifier:
-    """A classifier that knows only each word's ``depth`` heaviest large and small topics."""
-    weight = "weight" if rule.scoring == "tfidf" else "tf"
-    word_and_size = ["word", F.col("word_count") > rule.threshold]
-    champions = top_per_group(model.weights(), word_and_size, [F.desc(weight), "topic"], depth)
-    index = WeightIndex.of(model, champions, weight).stored()
-    n_postings = index.lists.agg(F.sum("df")).first()[0] or 0
-    return Classifier(replace(index, size=replace(index.size, postings=n_postings)), rule)
-
-
-def label_approximately(
-    messages: DataFrame,
-    model: Model,
-    rule: Rule = Rule(),
-    agreement: float = 0.97,
-    depth: int = 32,
-    trial_size: int = 3000,
-) -> DataFrame:
-    """Label messages with champion lists that are just deep enough.
-
-    How deep that is depends on the data, so it is measured: starting from ``depth``, lists are
-    deepened until they give the exact label to a share ``agreement`` of a trial sample.
+from topicmill.operators.scoring import WeightIndex
+
+
+@dataclass(frozen=True)
+class ChampionClassifier:
+    """A classifier on short lists, built once per model, with the exact one to fall back on.
+
+    An outcome is in doubt if a rival could change it by gaining ``caution`` times the most that it
+    can lack. At 1 the labels are exact but for ties, and at 0 nothing is scored twice.
     """
-    exact = Classifier.of(model, rule)
-    blocks = exact.blocks(messages)
-    trial = blocks.sample(trial_size)
-    answers = Classifier.of(_narrowed(model, trial), rule).label(trial)
-    while depth < model.size.topics:
-        champions = champion_classifier(model, depth, rule)
-        n_same = champions.label(trial).join(answers, ["row_id", "status", "label"]).count()
-        if n_same >= agreement * trial.n_messages:
-            return champions.label(blocks)
-        depth *= 4
-    return exact.label(blocks)
-
-
-def _narrowed(model: Model, messages: MessageBlocks) -> Model:
-    """The model with only the messages' words, whose weights stay what they were."""
-    tally = materialize(model.tally.join(messages.words(), "word", "left_semi"), "tally")
-    size = replace(model.size, postings=tally.count())
-    return Model(tally, model.topics, size, model.tokenizer)
+
+    quick: Classifier
+    exact: Classifier
+    caution: float
+
+    @classmethod
+    def of(
+        cls, model: Model, rule: Rule = Rule(), depth: int = 32, caution: float = 0.1
+    ) -> ChampionClassifier:
+        """Keep each word's ``depth`` heaviest large topics, and as many small ones."""
+        weight = F.col("weight" if rule.scoring == "tfidf" else "tf").alias("weight")
+        is_large = (F.col("word_count") > rule.threshold).alias("is_large")
+        weights = model.weights().select("word", "topic", "topic_id", weight, is_large)
+        heaviest = top_per_group(weights, ["word", "is_large"], [F.desc("weight"), "topic"], depth + 1)
+        lists = heaviest.groupBy("word").agg(
+            F.expr(f"collect_list((topic_id, weight)) FILTER (WHERE rank <= {depth}) AS list"),
+            F.expr(f"max(if(rank > {depth} AND is_large, weight, 0)) AS large_left_out"),
+            F.expr(f"max(if(rank > {depth} AND NOT is_large, weight, 0)) AS small_left_out"),
+        )
+        packed = ["size(list) AS df", "list.topic_id AS ids", "list.weight AS weights", "1D AS scale"]
+        lists = materialize(lists.selectExpr("*", *packed).drop("list"), "champions")
+        size = replace(model.size, postings=lists.agg(F.sum("df")).first()[0] or 0)
+        topics = model.topics.withColumn("divisor", F.lit(1.0))
+        index = WeightIndex(lists, topics, size, model.tokenizer, is_stored=True)
+        # Rivals just beyond the cut have to be seen too.
+        further = replace(rule, top_k=3 * rule.top_k)
+        return cls(Classifier(index, further), Classifier.of(model, rule), caution)
+
+    def label(self, messages: DataFrame) -> DataFrame:
+        """The messages' other columns with ``status``, ``topic`` and whether they were ``rescored``.
+
+        The result for a message depends on its words alone.
+        """
+        others = [f"`{name}`" for name in messages.drop("text").columns]
+        words = with_words(messages, self.quick.index.tokenizer)
+        words = words.select(*others, "words", F.col("words").alias("_words"))
+        ranked = self.quick.rank(
+            words, large_slack=F.col("large_left_out"), small_slack=F.col("small_left_out")
+        )
+        in_doubt = F.when(self._in_doubt(), F.col("_words"))
+        best = F.slice("candidates", 1, self.exact.rule.top_k)
+        first = self.exact.decide(ranked.withColumns({"words": in_doubt, "candidates": best}))
+        first = materialize(first.select(*others, "status", "topic", "words"), "quick-labels")
+        second = self.exact.label(first.dropna(subset="words"))
+        sure = first.where("words IS NULL").selectExpr(*others, "status", "topic", "false rescored")
+        return sure.union(second.selectExpr(*others, "status", "topic", "true"))
+
+    def _in_doubt(self) -> Column:
+        """Whether another large topic may be the best, or the best be across the cut."""
+        rule = self.exact.rule
+        unlisted = F.coalesce(F.get("candidates.score", self.quick.rule.top_k - 1), F.lit(0.0))
+
+        def score(is_large: bool, place: int) -> Column:
+            topics = F.filter("candidates", lambda c: (c["word_count"] > rule.threshold) == is_large)
+            return F.coalesce(F.get(topics["score"], place - 1), unlisted)
+
+        best, runner_up, blocker = score(True, 1), score(True, 2), score(False, rule.top_k)
+        large_gain, small_gain = (self.caution * F.col(f"{n}_slack") for n in ("large", "small"))
+        may_lose = best < F.greatest(runner_up + large_gain, blocker + small_gain)
+        return F.when(best >= blocker, may_lose).otherwise(best + large_gain > blocker)

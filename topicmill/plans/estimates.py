@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.cluster.scratch import scratch_path
 from topicmill.operators import estimates
-from topicmill.operators.champions import label_approximately
+from topicmill.operators.champions import ChampionClassifier
 from topicmill.plans.common import english_wins, forum_classifier, forum_model
 from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.tables import Tables
@@ -15,7 +15,7 @@ from topicmill.sources.tables import Tables
 def approx_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Label English deliveries from each word's heaviest topics, accepting a few other winners."""
     tables = Tables(spark, folder)
-    labels = label_approximately(tables.english("delivery_id"), forum_model(tables))
+    labels = ChampionClassifier.of(forum_model(tables)).label(tables.english("delivery_id"))
     return labels.select("delivery_id", "status", "topic")
 
 
