@@ -24,7 +24,8 @@ def discover_themes(
     Each has its ``n_messages`` and a row for each of its leading words, with the word's ``rank``
     and mean ``weight`` in the theme. Messages with the same words count once in forming themes, so
     repetition alone makes none. A theme starts from a word that is the most telling one of many
-    messages and is then refined by k-means. Messages that share nothing with a theme are in none.
+    messages, and k-means spreads it until it has settled. A word is telling if most of its messages
+    stay unclassified. A message is in no theme only if no chain of telling words leads to one.
     """
     sets = with_words(messages, model.tokenizer).groupBy("words").agg(F.count("*").alias("copies"))
     labelled = Classifier.of(model, rule).label(sets.withColumn("terms", F.col("words")))
@@ -38,7 +39,7 @@ def discover_themes(
     vectors = materialize(vectors.withColumn("value", F.col("salience") / length), "vectors")
 
     start = _seeded(vectors, n_themes)
-    members = spherical_kmeans(vectors, start, max_settling_steps=1).dropna(subset="cluster")
+    members = spherical_kmeans(vectors, start).dropna(subset="cluster")
 
     sizes = (
         members.join(sets, "item")

@@ -6,23 +6,31 @@ never held by one machine. Only a row per cluster is ever broadcast or collected
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+import math
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from topicmill.cluster.scratch import materialize
+from topicmill.cluster.scratch import Steps
 
 _LEAST_GAIN = 1e-12
+_LEAST_PROGRESS = 0.005
 
 # How much of an item's own length counts towards what it adds to a cluster. At 1, loosely attached
 # items all rush to the smallest cluster; at 0, to the largest.
 _OWN_LENGTH_SHARE = 0.75
 
+log = logging.getLogger(__name__)
+
 
 def spherical_kmeans(
     vectors: DataFrame,
     start: DataFrame,
     search_steps: int = 0,
-    max_settling_steps: int = 20,
+    min_contrast: float = 0.0,
     restless_share: float = 0.03,
     last_resort: int | None = None,
 ) -> DataFrame:
@@ -35,23 +43,31 @@ def spherical_kmeans(
     Sparse items are mostly nearest to their own centre just because they are part of it, so plain
     k-means hardly leaves its start. In each of ``search_steps``, a random half of the items instead
     go where they lengthen the sum of the other members most (Hartigan's rule). Then items settle at
-    their nearest centre until at most ``restless_share`` of them would still move. The member
-    nearest to a centre always stays, so no cluster runs empty.
-    """
-    settle = F.when(F.col("is_restless"), F.col("nearest"))
+    their nearest centre, until all that can be placed are and at most ``restless_share`` of them
+    would still move. The member nearest to a centre always stays, so no cluster runs empty.
 
-    def step(fit: DataFrame, destination: Column) -> DataFrame:
-        return _measure(vectors, _moved(fit, destination, last_resort))
-
-    fit = step(_measure(vectors, start), settle)
-    for number in range(search_steps):
-        fit = step(fit, F.when(F.xxhash64(F.lit(number), "item") > 0, F.col("favourite")))
-    for _ in range(max_settling_steps):
-        share = fit.agg(F.avg(F.col("is_restless").cast("double"))).first()[0]
-        if share is None or share <= restless_share:
+    Searching and settling are repeated until the mean cosine within clusters is ``min_contrast``
+    times that across them, or that ratio has stopped growing.
+    """
+    settle, steps = F.when(F.col("is_restless"), F.col("nearest")), Steps("clusters")
+
+    def measured(members: DataFrame) -> _Fit:
+        return _Fit.of(steps.advance(_measure(vectors, members)))
+
+    fit, contrast = measured(measured(start).moved(settle, last_resort)), 0.0
+    for first in count(step=search_steps):
+        for number in range(first, first + search_steps):
+            search = F.when(F.xxhash64(F.lit(number), "item") > 0, F.col("favourite"))
+            fit = measured(fit.moved(search, last_resort))
+        while not fit.is_settled(restless_share):
+            fit = measured(fit.moved(settle, last_resort))
+        before, contrast = contrast, fit.contrast(vectors) if min_contrast else math.inf
+        if contrast >= min_contrast:
+            break
+        if contrast <= before * (1 + _LEAST_PROGRESS):
+            log.warning("clusters are only %.2f times as close within as across", contrast)
             break
-        fit = step(fit, settle)
-    return fit.select("item", "cluster", "cosine")
+    return fit.items.select("item", "cluster", "cosine")
 
 
 def centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
@@ -81,18 +97,57 @@ def _measure(vectors: DataFrame, members: DataFrame) -> DataFrame:
     )
     gain = f"sqrt(others_square + 2 * with_others + {_OWN_LENGTH_SHARE}) - sqrt(others_square)"
     own = "max(if(centre = cluster, closeness, 0))"
-    fit = choices.groupBy("item", "cluster").agg(
+    return choices.groupBy("item", "cluster").agg(
         F.expr(f"{own} AS cosine"),
         F.expr("min_by(centre, (-closeness, centre)) AS nearest"),
         F.expr(f"min_by(centre, (-({gain}), centre)) AS favourite"),
         F.expr(f"coalesce(max(closeness) > {own} + {_LEAST_GAIN}, false) AS is_restless"),
     )
-    return materialize(fit, "clusters")
 
 
-def _moved(fit: DataFrame, destination: Column, last_resort: int | None) -> DataFrame:
-    """Each item's cluster after going to ``destination``, unless that is null or it has to stay."""
-    one_per_cluster = fit.groupBy("cluster").agg(F.expr("min_by(item, (-cosine, item)) AS item"))
-    anchors = [row.item for row in one_per_cluster.dropna().collect()]
-    moved = F.when(~F.col("item").isin(anchors), destination)
-    return fit.select("item", F.coalesce(moved, "cluster", F.lit(last_resort)).alias("cluster"))
+class _Fit(NamedTuple):
+    """The measured ``items``, and a summary of each cluster and of the items that have none."""
+
+    items: DataFrame
+    clusters: list[Row]
+    n_placeable: int
+
+    @classmethod
+    def of(cls, items: DataFrame) -> _Fit:
+        summaries = items.groupBy("cluster").agg(
+            F.expr("min_by((item, is_restless), (-cosine, item)) AS anchor"),
+            F.expr("count(*) AS size"),
+            F.expr("count_if(is_restless) AS n_restless"),
+            F.expr("count_if(cosine > 0) AS n_vectors"),
+            F.expr("sum(cosine) AS length"),
+        )
+        rows = summaries.collect()
+        n_placeable = sum(row.n_restless for row in rows if row.cluster is None)
+        return cls(items, [row for row in rows if row.cluster is not None], n_placeable)
+
+    def moved(self, destination: Column, last_resort: int | None) -> DataFrame:
+        """Each item's cluster after going to ``destination``, unless that is null or it must stay."""
+        moved = F.when(~F.col("item").isin([row.anchor.item for row in self.clusters]), destination)
+        cluster = F.coalesce(moved, "cluster", F.lit(last_resort))
+        return self.items.select("item", cluster.alias("cluster"))
+
+    def is_settled(self, restless_share: float) -> bool:
+        n_movable = sum(row.n_restless - row.anchor.is_restless for row in self.clusters)
+        n_placed = sum(row.size for row in self.clusters)
+        return self.n_placeable == 0 and n_movable <= restless_share * n_placed
+
+    def contrast(self, vectors: DataFrame) -> float:
+        """The mean cosine of pairs within clusters over that of pairs across them.
+
+        The cosines of all ordered pairs in a set add up to the squared length of its sum.
+        """
+        n_placed = sum(row.size for row in self.clusters)
+        n_within = sum(row.size * (row.size - 1) for row in self.clusters)
+        n_across = n_placed * (n_placed - 1) - n_within
+        everything = centres(vectors, self.items).groupBy("word").agg(F.sum("weight").alias("sum"))
+        total_square = everything.agg(F.expr("sum(sum * sum)")).first()[0] or 0.0
+        squares = sum(row.length**2 for row in self.clusters)
+        within = squares - sum(row.n_vectors for row in self.clusters)
+        if not n_within or total_square <= squares * (1 + _LEAST_GAIN):
+            return math.inf
+        return within * n_across / ((total_square - squares) * n_within)

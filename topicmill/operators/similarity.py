@@ -5,7 +5,7 @@ Only topics with more than ``threshold`` tokens take part, as only those can win
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.layout import lookup
@@ -19,7 +19,8 @@ from topicmill.operators.ranking import first_with_most, top, top_per_group
 
 COSINE_DECIMALS = 9
 
-_BANDS_PER_DOUBLING = 8
+_SIGNATURE_WORDS = 256
+_SAMPLING_MARGIN = 0.8
 
 
 def unit_vectors(model: Model, threshold: int = Rule.threshold) -> DataFrame:
@@ -45,25 +46,34 @@ def nearest_topics(model: Model, size: int = 5, threshold: int = Rule.threshold)
 def strongly_overlapping(
     model: Model, min_cosine: float = 0.3, tolerance: float = 0.05, threshold: int = Rule.threshold
 ) -> DataFrame:
-    """All pairs that reach ``min_cosine``, found from each topic's weightier words alone.
+    """The pairs that reach about ``min_cosine``, with their ``cosine`` to within ``tolerance``.
 
-    Each vector loses its lightest words, up to a length of half the ``tolerance``. In a large topic
-    that is most of its vocabulary, and it includes the widespread words, which cost the most to
-    compare. A cosine is then too low by at most the tolerance, so pairs that far below
-    ``min_cosine`` may be reported too.
+    Only the ``likely_pairs`` are scored, from a larger sample of each topic's words (Daliri et al.,
+    "Sampling methods for inner product sketching", 2024). A term is divided by its chance of being
+    in both samples, and the sum has a standard error of at most a fifth of the tolerance.
     """
-    band = F.floor(F.log2("value") * _BANDS_PER_DOUBLING)
-    vectors = unit_vectors(model, threshold).withColumn("band", band)
-    bands = vectors.groupBy("topic", "band").agg(F.sum(F.pow("value", 2)).alias("mass"))
-    mass_so_far = F.sum("mass").over(Window.partitionBy("topic").orderBy("band"))
-    cuts = (
-        bands.withColumn("mass", mass_so_far)
-        .where(F.col("mass") > (tolerance / 2) ** 2)
-        .groupBy("topic")
-        .agg(F.min("band").alias("first_kept"))
-    )
-    trimmed = model.join_topics(vectors, cuts).where("band >= first_kept")
-    return _cosines(trimmed, model.large_topics(threshold), at_least=min_cosine - tolerance)
+    vectors = materialize(unit_vectors(model, threshold), "unit-vectors")
+    pairs = likely_pairs(vectors, model.large_topics(threshold), min_cosine)
+    size = 2 * (5 / tolerance) ** 2
+    sample = _sampled(vectors, size, seed=2).select("topic", "word", "value")
+    terms = pairs.join(sample.toDF("topic_a", "word", "a"), "topic_a")
+    terms = terms.join(sample.toDF("topic_b", "word", "b"), ["topic_b", "word"])
+    cosine = F.expr(f"least(sum(a * b / least(1, {size} * pow(least(a, b), 2))), 1) AS cosine")
+    cosines = terms.groupBy("topic_a", "topic_b").agg(cosine)
+    return cosines.where(F.col("cosine") >= min_cosine - tolerance / 2)
+
+
+def likely_pairs(vectors: DataFrame, topics: DataFrame, min_cosine: float) -> DataFrame:
+    """Pairs that may reach ``min_cosine``, judged by a few hundred words of each topic.
+
+    A sampled word stands for those left out, so the samples' product is on average at least the
+    squared weight that two vectors have in common. That is 1 - sqrt(1 - cosine ** 2) at the least,
+    and far more in all but contrived cases.
+    """
+    raised = F.greatest("value", F.lit(_SIGNATURE_WORDS**-0.5))
+    signatures = _sampled(vectors, _SIGNATURE_WORDS, seed=1).withColumn("value", raised)
+    at_least = max(1 - (1 - min_cosine**2) ** 0.5, min_cosine / 3) * _SAMPLING_MARGIN
+    return _cosines(signatures, topics, at_least).drop("cosine")
 
 
 def group_topics(
@@ -91,20 +101,34 @@ def group_topics(
 
 
 def cluster_topics(
-    model: Model, n_clusters: int = 10, search_steps: int = 8, threshold: int = Rule.threshold
+    model: Model,
+    n_clusters: int = 10,
+    search_steps: int = 8,
+    min_contrast: float = 1.5,
+    threshold: int = Rule.threshold,
 ) -> DataFrame:
-    """Divide the topics into clusters grown from the largest, each named by its first member."""
+    """Divide the topics into clusters grown from the largest, each named by its first member.
+
+    The search goes on until topics are ``min_contrast`` times as close within clusters as across.
+    """
     topics = model.large_topics(threshold).select(F.col("topic").alias("item"), "word_count")
     vectors = unit_vectors(model, threshold).select(F.col("topic").alias("item"), "word", "value")
     seeds = top(topics, [F.desc("word_count"), "item"], n_clusters, "cluster").drop("word_count")
     start = materialize(topics.select("item").join(seeds, "item", "left"), "seeds")
-    fitted = spherical_kmeans(materialize(vectors, "vectors"), start, search_steps, last_resort=1)
+    vectors = materialize(vectors, "vectors")
+    fitted = spherical_kmeans(vectors, start, search_steps, min_contrast, last_resort=1)
     names = fitted.groupBy("cluster").agg(F.min("item").alias("name"))
     return lookup(fitted.join(topics, "item"), names, "cluster").selectExpr(
         "item AS topic", "word_count", "name AS cluster", "cosine AS centre_cosine"
     )
 
 
+def _sampled(vectors: DataFrame, size: float, seed: int) -> DataFrame:
+    """At most about ``size`` words of each vector, by squared value. All draw the same lots."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "word"), F.lit(1 << 52)) / (1 << 52)
+    return vectors.where(lot < size * F.pow("value", 2))
+
+
 def _cosines(
     vectors: DataFrame, topics: DataFrame, at_least: float = 0.0, nearest: int | None = None
 ) -> DataFrame:

@@ -25,7 +25,7 @@ def similar_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of topics with a cosine of about 0.3 or more, found from their weightier words."""
+    """Pairs of topics with a cosine of about 0.3 or more, found from samples of their words."""
     return similarity.strongly_overlapping(forum_model(Tables(spark, folder)))
 
 
