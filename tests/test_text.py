@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import table
 from topicmill import Tokenizer
-from topicmill.sources.tables import MAX_STOP_WORDS, Tables, read_stop_words
+from topicmill.sources.tables import Tables, read_stop_words
 
 KEEP_ALL = Tokenizer(frozenset())
 KEEP_ALL_UNICODE = Tokenizer(frozenset(), unicode=True)
@@ -53,7 +53,7 @@ def test_the_default_stop_list_is_that_of_the_sample_tables(spark, sample_folder
     assert Tables(spark, sample_folder).tokenizer == Tokenizer()
 
 
-def test_an_oversized_stop_list_is_refused(spark):
-    too_many = spark.range(MAX_STOP_WORDS + 1).select(F.col("id").cast("string").alias("word"))
-    with pytest.raises(ValueError, match="at most"):
-        read_stop_words(too_many)
+def test_a_stop_list_may_be_long(spark):
+    numbers = spark.range(20_000).select(F.col("id").cast("string").alias("word"))
+    tokenizer = Tokenizer(read_stop_words(numbers))
+    assert words(spark, tokenizer.message_words, "0 19999 20000 the") == "20000 the"

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicmill.cluster.layout import spread
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
+KAFKA_BATCH_RECORDS = 1_000_000
 
 _FORMATS_WITH_DECLARED_SCHEMA = ("parquet", "orc", "json", "csv", "avro")
 
@@ -33,12 +34,14 @@ class Endpoint:
     def kafka(cls, servers: str, topic: str, **options: str) -> Endpoint:
         """A Kafka topic, to read or to write. Needs Spark's Kafka connector."""
         target = {"kafka.bootstrap.servers": servers, "subscribe": topic, "topic": topic}
-        return cls(None, "kafka", target | {"startingOffsets": "earliest"} | options)
+        # Without a batch size, a stream's first batch would be the whole backlog.
+        reading = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(KAFKA_BATCH_RECORDS)}
+        return cls(None, "kafka", target | reading | options)
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str, **options: str) -> Endpoint:
         """A Cassandra table, where appending replaces rows by key. Needs its Spark connector."""
-        target = {"keyspace": keyspace, "table": table}
+        target = {"keyspace": keyspace, "table": table, "confirm.truncate": "true"}
         return cls(None, "org.apache.spark.sql.cassandra", target | options)
 
     def read(

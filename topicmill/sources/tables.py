@@ -21,16 +21,12 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
-MAX_STOP_WORDS = 10_000
 BATCH_BYTES_PER_CORE = 64 << 20
 
 
 def read_stop_words(words: DataFrame) -> frozenset[str]:
-    """A stop list from a table. It becomes part of the query plans, so its length is checked."""
-    rows = words.select("word").limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list may have at most {MAX_STOP_WORDS} words")
-    return frozenset(row.word for row in rows if row.word is not None)
+    """A stop list of any length from a table. It is a setting of the tokenizer, not data."""
+    return frozenset(words.select("word").dropna().toArrow()["word"].to_pylist())
 
 
 @dataclass(frozen=True)
