@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, physical_plan, rows_of, table
-from topicmill.cluster.layout import lookup
+from topicmill.cluster.layout import fan_out, lookup, replicate
 from topicmill.operators.graphs import connected_components, inherit_topics
+from topicmill.operators.influence import influencers
 from topicmill.operators.kmeans import spherical_kmeans
 from topicmill.operators.overlap import topic_products
 from topicmill.operators.ranking import numbered, top_per_group
@@ -56,6 +57,15 @@ def test_a_lookup_splits_a_hot_key(spark):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    row = table(spark, "word string, payload int", [("everywhere", 7)])
+    demands = spark.range(1000).selectExpr("'everywhere' AS word", "int(id) AS block")
+    for copies in (fan_out(row, demands, "word", "block", 1000), replicate(row, "block", 1000)):
+        blocks, tasks = zip(*rows_of(copies.select("block", F.spark_partition_id())))
+        assert sorted(blocks) == list(range(1000))
+        assert max(map(tasks.count, set(tasks))) < 200
+
+
 @pytest.fixture(scope="module")
 def matrix(spark):
     """Entries and names of 60 topics, with features from universal to private, and all products."""
@@ -117,6 +127,28 @@ def test_inherited_topics_equal_a_step_by_step_walk(spark):
     assert_rows(inherit_topics(messages), map(walk, parents))
 
 
+def assert_influence(result, links):
+    """Check against the exact long-run shares for links of topic, writer and answered user."""
+    expected = {}
+    for topic in {link[0] for link in links}:
+        pairs = [link[1:] for link in links if link[0] == topic]
+        users = sorted({user for pair in pairs for user in pair})
+        counts = np.array([[pairs.count((a, b)) for b in users] for a in users])
+        followed = 0.85 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        moves = followed + (1 - followed.sum(axis=1, keepdims=True)) / len(users)
+        for user, drawn, share in zip(users, counts.T, np.linalg.matrix_power(moves, 512)[0]):
+            expected[topic, user] = drawn.sum(), np.count_nonzero(drawn), pytest.approx(share, 1e-3)
+    assert {row[:2]: row[2:] for row in rows_of(result)} == expected
+
+
+def test_influence_follows_cycles_hubs_and_dead_ends(spark):
+    links = [("loop", 1, 2), ("loop", 2, 1), ("loop", 2, 1), ("loop", 2, 3), ("pair", 1, 2)]
+    links += [("loop", fan, 1) for fan in range(10, 40)]
+    counted = table(spark, "topic string, user_id bigint, answered bigint", links)
+    counted = counted.groupBy(counted.columns).agg(F.count("*").alias("n"))
+    assert_influence(influencers(counted), links)
+
+
 def test_kmeans_separates_vocabularies_and_keeps_every_cluster(spark):
     words = {"a1": "x", "a2": "x", "a3": "x", "b1": "y", "b2": "y", "alone": "z"}
     cells = [(item, word, 1.0) for item, word in words.items()]

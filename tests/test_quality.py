@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of, run_sql, table
+from tests.test_operators import assert_influence
 from topicmill import Classifier, Model, Rule, Tokenizer
 from topicmill.learning import log_ratio
 from topicmill.learning.themes import discover_themes
-from topicmill.operators.champions import label_approximately
+from topicmill.operators.champions import ChampionClassifier
 from topicmill.operators.estimates import audience_sketches, reach_between
 from topicmill.operators.evaluation import as_questions, split_at
+from topicmill.operators.similarity import likely_pairs, unit_vectors
 from topicmill.plans import (
     estimates,
     estimates_sql,
@@ -27,6 +29,7 @@ from topicmill.plans import (
     learning_sql,
     models,
     models_sql,
+    reports,
     reports_sql,
     streams,
     streams_sql,
@@ -34,7 +37,7 @@ from topicmill.plans import (
     topics_sql,
     words_sql,
 )
-from topicmill.plans.common import TEST_START
+from topicmill.plans.common import TEST_START, forum_model
 from topicmill.sources.tables import Tables
 
 
@@ -76,15 +79,23 @@ def test_approximate_labels_mostly_equal_the_exact_ones(spark, folder):
     assert differing <= {"classified", "below_threshold"}
 
 
-def test_champion_lists_are_deepened_until_they_agree(spark):
+def test_messages_in_doubt_are_scored_exactly(spark):
     # The right topic is only the third best for each word, but the best for both together.
     corpus = [(f"{word}{n}", word * 6 + "x " * 4) for word in ("left ", "right ") for n in (1, 2)]
     corpus += [("both", "left right " * 5), *((f"other{n}", "x") for n in range(20))]
     model = Model.train(table(spark, "topic string, text string", corpus), Tokenizer())
-    messages, rule = table(spark, "text string", [("left right",)] * 400), Rule(threshold=0)
-    for agreement, topic in ((0.0, "left 1"), (0.97, "both")):
-        labels = label_approximately(messages, model, rule, agreement, depth=1, trial_size=50)
-        assert_rows(labels.groupBy("topic").count(), [(topic, 400)])
+    messages = table(spark, "text string", [("left right",)] * 400)
+    hasty = ChampionClassifier.of(model, Rule(threshold=0), depth=1, caution=0.0)
+    assert_rows(hasty.label(messages).distinct(), [("classified", "left 1", False)])
+    careful = ChampionClassifier.of(model, Rule(threshold=0), depth=1)
+    assert_rows(careful.label(messages).distinct(), [("classified", "both", True)])
+
+
+def test_approximate_labels_do_not_depend_on_partitioning(spark, sample_folder):
+    tables = Tables(spark, sample_folder)
+    classifier = ChampionClassifier.of(forum_model(tables), depth=4)
+    messages = tables.english("delivery_id")
+    assert_rows(classifier.label(messages.repartition(7)), rows_of(classifier.label(messages)))
 
 
 def test_vocabulary_sizes_are_close(spark, folder):
@@ -153,6 +164,24 @@ def test_strongly_overlapping_topics_are_all_found(spark, folder):
     assert all(true[pair] >= 0.2 and abs(true[pair] - found[pair]) <= 0.05 for pair in found)
 
 
+def test_few_pairs_of_topics_are_scored_in_full(spark, sample_folder):
+    model = forum_model(Tables(spark, sample_folder))
+    large = model.large_topics(Rule.threshold)
+    assert likely_pairs(unit_vectors(model), large, 0.3).count() < math.comb(large.count(), 2) / 10
+
+
+def test_influence_equals_the_solution_of_the_walk_equations(spark, folder):
+    messages = sql_frame("SELECT DISTINCT ON (msg_id) * FROM messages ORDER BY delivery_id", folder)
+    first = set(messages.delivery_id)
+    fields = "SELECT delivery_id, msg_id, reply_to_id, user_id FROM messages"
+    messages = [row for row in rows_of(run_sql(fields, folder)) if row[0] in first]
+    topic_of = dict(rows_of(run_sql(labels_sql.GATED_LABELS, folder).select([0, 2])))
+    writer_of = {msg_id: user for _, msg_id, _, user in messages}
+    links = [(topic_of.get(row[0]), row[3], writer_of.get(row[2])) for row in messages]
+    links = [link for link in links if None not in link and link[1] != link[2]]
+    assert_influence(reports.topic_influencers(spark, folder), links)
+
+
 def test_clusters_are_stable_and_tighter_than_chance(spark, folder):
     result = frame(topics.topic_clusters(spark, folder)).set_index("topic").sort_index()
     vectors = sql_frame(topics_sql.UNIT_VECTORS, folder)
@@ -229,6 +258,12 @@ def test_planted_themes_are_discovered(spark, small_model):
     assert sizes == {1: 60, 2: 40, 3: 25}
 
 
+def test_a_theme_spreads_along_a_long_chain_of_words(spark, small_model):
+    texts = [f"link0 extra{n}" for n in range(5)] + [f"link{n} link{n + 1}" for n in range(12)]
+    themes = discover_themes(table(spark, "text string", zip(texts)), small_model, n_themes=1)
+    assert_rows(themes.select("theme", "n_messages").distinct(), [(1, len(texts))])
+
+
 def test_themes_are_made_of_words_of_unclassified_messages(spark, sample_folder):
     uses = sql_frame(words_sql.MESSAGE_WORDS, sample_folder)
     uses = uses.merge(sql_frame(labels_sql.GATED_LABELS, sample_folder))

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from topicmill.operators.leaderboards import LEADERBOARD_SIZE, by_popularity, co
 from topicmill.operators.model import Model
 from topicmill.operators.overlap import topic_products
 from topicmill.operators.ranking import first_with_most, top, top_per_group
+from topicmill.operators.scoring import MessageBlocks, WeightIndex, rank_topics
+
+AFFINITY_DECIMALS = 9
 
 
 def interests(wins: DataFrame, size: int = 3) -> DataFrame:
@@ -41,8 +46,40 @@ def widest_audiences(wins: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame
 
 def shared_audiences(wins: DataFrame, model: Model) -> DataFrame:
     """For each two topics with a user in common, ``n_shared`` users and their ``jaccard`` index."""
+    return _overlaps(_members(wins), model)
+
+
+def recommendations(wins: DataFrame, model: Model, size: int = 3) -> DataFrame:
+    """For each user, the ``size`` other topics whose audiences overlap most with their own topics'.
+
+    A topic's ``affinity`` is the sum of its Jaccard indexes with the user's topics. That is the
+    product which scores messages, with users for messages and their topics for words. A topic
+    weighs so heavily against itself that it cannot be suggested to its own users.
+    """
+    members = _members(wins)
+    pairs = materialize(_overlaps(members, model), "overlaps")
+    both_ways = "stack(2, topic_a, topic_b, topic_b, topic_a) AS (word, topic)"
+    own = model.topics.select("topic", "topic", F.lit(-float(model.size.topics)))
+    weights = pairs.selectExpr(both_ways, "jaccard AS weight").union(own)
+    weights = model.join_topics(weights, model.topics.select("topic", "topic_id"))
+    measured = replace(model.size, postings=2 * pairs.count() + model.size.topics)
+    index = replace(WeightIndex.of(model, weights), size=measured)
+
+    users = members.groupBy("user_id").agg(F.sort_array(F.collect_list("topic")).alias("words"))
+    best = rank_topics(MessageBlocks.of(users), index, size, AFFINITY_DECIMALS)
+    return (
+        best.select("user_id", F.posexplode("candidates").alias("place", "best"))
+        .where("best.score > 0")
+        .selectExpr("user_id", "place + 1L AS rank", "best.topic", "best.score AS affinity")
+    )
+
+
+def _members(wins: DataFrame) -> DataFrame:
     members = wins.dropna(subset="user_id").select("user_id", "topic").distinct()
-    members = materialize(members, "audiences")
+    return materialize(members, "audiences")
+
+
+def _overlaps(members: DataFrame, model: Model) -> DataFrame:
     entries = model.join_topics(members, model.topics.select("topic", "topic_id"))
     entries = entries.selectExpr("user_id AS feature", "topic_id", "1D AS value")
     pairs = topic_products(entries, model.topics)

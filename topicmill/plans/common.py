@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicmill import jobs
 from topicmill.cluster.scratch import scratch_path
 from topicmill.operators.classify import Classifier, Rule
 from topicmill.operators.model import Model, tally_corpus
+from topicmill.operators.ranking import top_per_group
 from topicmill.sources.comments import dump_corpus
+from topicmill.sources.messages import ENGLISH
 from topicmill.sources.tables import Tables
 
 # Comments written from these moments on (epoch seconds) are held out for calibration and testing.
@@ -41,3 +44,11 @@ def forum_classifier(tables: Tables, rule: Rule = Rule()) -> Classifier:
 def english_wins(tables: Tables, *columns: str) -> DataFrame:
     """The English deliveries that a topic wins, with the given columns."""
     return forum_classifier(tables).wins(tables.english(*columns))
+
+
+def labelled_threads(tables: Tables, *columns: str) -> DataFrame:
+    """Each message's first delivery, with what it replies to. Only English ones can get a topic."""
+    first_deliveries = top_per_group(tables.read("messages"), ["msg_id"], ["delivery_id"], 1)
+    english_text = F.when(F.col("lang") == ENGLISH, F.col("text")).alias("text")
+    messages = first_deliveries.select("msg_id", "reply_to_id", *columns, english_text)
+    return forum_classifier(tables).label(messages)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicmill.cluster.scratch import scratch_path
 from topicmill.learning import confidence, log_ratio, naive_bayes
@@ -15,9 +14,7 @@ from topicmill.operators.classify import Classifier
 from topicmill.operators.evaluation import as_questions, split_at
 from topicmill.operators.graphs import inherit_topics
 from topicmill.operators.model import Model
-from topicmill.operators.ranking import top_per_group
-from topicmill.plans.common import CALIBRATION_START, TEST_START, forum_classifier, forum_model
-from topicmill.sources.messages import ENGLISH
+from topicmill.plans.common import CALIBRATION_START, TEST_START, forum_model, labelled_threads
 from topicmill.sources.tables import Tables
 from topicmill.storage.models import ModelStore, WeightStore
 
@@ -26,11 +23,7 @@ _FETCH = ["id", "retrieved_on"]
 
 def reply_topic_inheritance(spark: SparkSession, folder: str) -> DataFrame:
     """Give unclassified replies the topic of the nearest classified message above them."""
-    tables = Tables(spark, folder)
-    first_deliveries = top_per_group(tables.read("messages"), ["msg_id"], ["delivery_id"], 1)
-    english_text = F.when(F.col("lang") == ENGLISH, F.col("text")).alias("text")
-    messages = first_deliveries.select("msg_id", "reply_to_id", english_text)
-    return inherit_topics(forum_classifier(tables).label(messages))
+    return inherit_topics(labelled_threads(Tables(spark, folder)))
 
 
 def topic_mixture(spark: SparkSession, folder: str) -> DataFrame:

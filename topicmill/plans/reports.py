@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.operators import audience, diagnostics, leaderboards
+from topicmill.operators import audience, diagnostics, influence, leaderboards
 from topicmill.operators.classify import Classifier
-from topicmill.plans.common import english_wins, forum_classifier, forum_model
+from topicmill.plans.common import english_wins, forum_classifier, forum_model, labelled_threads
 from topicmill.sources.tables import Tables
 
 
@@ -58,6 +58,19 @@ def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return audience.shared_audiences(Classifier.of(model).wins(tables.english("user_id")), model)
 
 
+def topic_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three new topics for each user, from what people with the same interests also discuss."""
+    tables = Tables(spark, folder)
+    model = forum_model(tables)
+    return audience.recommendations(Classifier.of(model).wins(tables.english("user_id")), model)
+
+
+def topic_influencers(spark: SparkSession, folder: str) -> DataFrame:
+    """Who drives each topic: users weighed by the replies they draw and by who those come from."""
+    threads = labelled_threads(Tables(spark, folder), "user_id")
+    return influence.influencers(influence.reply_links(threads))
+
+
 def hashtag_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The topic that each hashtag's messages mostly belong to."""
     return audience.topics_of_hashtags(english_wins(Tables(spark, folder), "hashtags"))

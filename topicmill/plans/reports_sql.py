@@ -89,6 +89,24 @@ SHARED_AUDIENCES = f"""
     GROUP BY a.topic, b.topic, a.n_users, b.n_users
 """
 
+RECOMMENDED_TOPICS = f"""
+    WITH {LABELLED_MESSAGES},
+    members AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY topic) AS n_users
+        FROM (SELECT DISTINCT topic, user_id FROM wins WHERE user_id IS NOT NULL)),
+    pairs AS (
+        SELECT a.topic, b.topic AS other, count(*) / (a.n_users + b.n_users - count(*)) AS jaccard
+        FROM members a JOIN members b USING (user_id)
+        GROUP BY a.topic, b.topic, a.n_users, b.n_users),
+    affinities AS (
+        SELECT user_id, other AS topic, sum(jaccard) AS affinity
+        FROM members JOIN pairs USING (topic) GROUP BY user_id, other)
+    SELECT user_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY round(affinity, 9) DESC, topic) AS rank,
+           topic, affinity
+    FROM affinities ANTI JOIN members USING (user_id, topic) QUALIFY rank <= 3
+"""
+
 TOPICS_OF_HASHTAGS = f"""
     WITH {LABELLED_MESSAGES},
     tags AS (SELECT DISTINCT id, topic, {lower_case("unnest(hashtags)")} AS hashtag FROM wins),
