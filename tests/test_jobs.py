@@ -4,7 +4,7 @@ import gzip
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 
 from tests.comparison import assert_rows, rows_of, table
 from tests.conftest import SMALL_CORPUS
@@ -46,8 +46,38 @@ def test_a_model_survives_export_and_import(spark, tmp_path, small_model):
     jobs.export_model(small_model, totals, index)
     imported = jobs.import_model(spark, totals, index, f"{tmp_path}/copy")
     assert_rows(imported.weights(), rows_of(small_model.weights()))
-    with pytest.raises(AnalysisException, match="already exists"):
-        jobs.export_model(small_model, totals, index)
+
+
+def test_a_second_export_replaces_the_first_only_once_it_is_whole(spark, tmp_path, small_model):
+    totals, index = Endpoint(f"{tmp_path}/totals"), Endpoint(f"{tmp_path}/index")
+    second = Model.train(table(spark, "topic string, text string", [("food", "soup")]), Tokenizer())
+    jobs.export_model(small_model, totals, index)
+    with pytest.raises(Py4JJavaError, match="unreachable"):
+        jobs.export_model(second, totals, Endpoint(index.path, "unreachable"))
+    assert jobs.read_exported_model(spark, totals, index).totals.count() == 5
+    for _ in range(2):
+        jobs.export_model(second, totals, index)
+        served = jobs.read_exported_model(spark, totals, index)
+        assert_rows(served.totals, [("food", 1)])
+        assert_rows(served.index, [("soup", '{"food":1.0}')])
+
+
+def test_serving_tables_of_another_system_are_read_as_they_lie(spark, tmp_path):
+    totals, index = Endpoint(f"{tmp_path}/totals"), Endpoint(f"{tmp_path}/index")
+    totals.write(table(spark, "subreddit string, word_count bigint", [("food", 4)]))
+    index.write(table(spark, "word string, counts string", [("soup", '{"food":0.5}')]))
+    assert_rows(jobs.read_exported_model(spark, totals, index).tally().dropna(), [("food", "soup", 2)])
+
+
+def test_loading_and_merging_set_bad_lines_aside(spark, tmp_path):
+    dump, typed = text_files(tmp_path / "dump", DUMP), Endpoint(f"{tmp_path}/typed")
+    of_load, of_merge = Endpoint(f"{tmp_path}/bad_load"), Endpoint(f"{tmp_path}/bad_merge")
+    jobs.load_dump(spark, dump, typed, of_load)
+    CorpusStore(spark, f"{tmp_path}/corpus").replace(typed.read(spark).dropna(subset="id"))
+    jobs.merge_dump(spark, dump, f"{tmp_path}/corpus", of_merge)
+    malformed, no_id = (DUMP[-2], "malformed"), (DUMP[-1], "no_id")
+    assert_rows(of_load.read(spark).select("line", "problem"), [malformed])
+    assert_rows(of_merge.read(spark).select("line", "problem"), [malformed, no_id])
 
 
 def test_the_model_follows_the_corpus_through_merges(spark, tmp_path):
@@ -105,6 +135,8 @@ def test_the_command_line_runs_the_application_and_resumes_it(spark, tmp_path, c
     settings = {name: {"path": str(tmp_path / name), "format": "text"} for name in places} | {
         "model_path": str(tmp_path / "model"),
         "output_path": str(tmp_path / "output"),
+        "serving_totals": {"path": str(tmp_path / "totals")},
+        "serving_index": {"path": str(tmp_path / "index")},
         "rule": {"top_k": 2, "threshold": 2},
         "leaderboard_size": 3,
     }
@@ -124,6 +156,10 @@ def test_the_command_line_runs_the_application_and_resumes_it(spark, tmp_path, c
     run("classify", str(tmp_path / "messages"), str(tmp_path / "labels"))
     assert spark.read.parquet(str(tmp_path / "labels")).first().label == "zoo"
 
+    assert "publishedmodelversion2" in run("publish")
+    assert "version3:5topics" in run("train")
+    assert "version4:6topics" in run("adopt")
+
 
 def test_the_command_line_names_a_misspelt_setting(tmp_path, capsys):
     (tmp_path / "settings.json").write_text('{"rule": {"topk": 3}}')

@@ -143,8 +143,8 @@ def test_snapshots_are_replaced_and_mirrored(spark, tmp_path):
     mirror = Endpoint(str(tmp_path / "mirror"))
     snapshots = Snapshots(spark, str(tmp_path), leaderboard_size=2, mirror=mirror)
     assert snapshots.feed().isEmpty()
-    for batch_id, rows in enumerate([[("z", 9)], [("c", 0), ("b", 3), ("B", 3)]]):
-        snapshots.publish(table(spark, "topic string, n_messages bigint", rows), batch_id)
+    for rows in ([("z", 9)], [("c", 0), ("b", 3), ("B", 3)]):
+        snapshots.publish(table(spark, "topic string, n_messages bigint", rows))
     assert_rows(snapshots.lookup(ALL_COUNTS), [("B", 3), ("b", 3), ("c", 0)])
     assert_rows(snapshots.feed(), [(1, "b", 3)])
     assert_rows(snapshots.feed(skip=0), [(1, "B", 3), (2, "b", 3)])

@@ -1,5 +1,6 @@
 """Every stream, cut into batches and made to crash, must end as if it had read all at once."""
 
+import datetime as dt
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -197,6 +198,75 @@ def test_counts_carry_over_to_another_model(spark, small_model, tmp_path):
     assert_rows(counts.where("n_messages > 0"), [("food", 1), ("night", 1)])
 
 
+def test_late_models_relabel_only_what_they_touch_and_only_once(spark, small_model, tmp_path):
+    store, log = ModelStore(spark, str(tmp_path / "model")), Endpoint(str(tmp_path / "log"))
+    payloads = [b'{"text":"moon"}', b'{"text":"sauce"}', b'{"text":"zebra"}', b"cut"]
+    log.write(table(spark, RECORD_SCHEMA, [(0, n, None, text) for n, text in enumerate(payloads)]))
+    output, tally = str(tmp_path / "output"), "topic string, word string, n bigint"
+    first = store.replace(small_model.tally, Tokenizer())
+    CountStream(spark, output, first, Rule(2, 2)).catch_up(read_log(spark, log))
+    for topic, word in (("tiny", "moon"), ("tiny", "moon"), ("mini", "zebra")):
+        model = store.update(table(spark, tally, [(topic, word, 9)]), word)
+        job = CountStream(spark, output, model, Rule(2, 2))
+        job.relabel(read_log(spark, log, streaming=False), store)
+    assert_rows(
+        job.current_labels().select("log_offset", "topic", "model_version"),
+        [(0, "tiny", 2), (1, "food", 1), (2, "mini", 3), (3, None, 1)],
+    )
+    counts = job.snapshots.lookup(ALL_COUNTS).where("n_messages != 0")
+    assert_rows(counts, [("tiny", 1), ("food", 1), ("mini", 1)])
+
+
+def test_a_deletion_batch_reads_only_the_state_of_its_own_ids(spark, small_model, tmp_path):
+    archive = Endpoint(str(tmp_path / "archive"), options={"maxFilesPerTrigger": "1"})
+    for batch in range(5):
+        lines = [f'{{"id":{10 * batch + n},"text":"orbit","lang":"en"}}' for n in range(10)]
+        lines.append(f'{{"delete":{{"id":{(10 * batch + 20) % 50}}}}}')
+        archive.write(table(spark, "line string", zip(lines)).coalesce(1), append=True)
+    job = DeletionStream(spark, str(tmp_path / "output"), Classifier.of(small_model, Rule(2, 2)))
+    job.catch_up(archive.read(spark, SCHEMAS["archive_lines"], streaming=True))
+    states = [step.stateOperators[0] for step in job.ledger.recentProgress if step.numInputRows]
+    assert [state.numRowsUpdated for state in states] == [11] * 5
+    assert not job.ledger.isActive
+    assert_rows(job.totals().where("topic = 'space'"), [("space", 45, 5)])
+    assert_rows(job.labels.read().select("msg_id"), [(n,) for n in range(50) if n % 10])
+
+
+def test_late_and_undated_messages_are_set_aside(spark, small_model, tmp_path):
+    noon, hour = dt.datetime(2024, 3, 18, 12, tzinfo=dt.timezone.utc), dt.timedelta(hours=1)
+    written = [noon - hour, noon - hour - dt.timedelta(seconds=1), None]
+    schema = "delivery_id bigint, created_at timestamp, received_at timestamp, text string"
+    job = HourlyCountStream(spark, str(tmp_path), Classifier.of(small_model, Rule(2, 2)))
+    job.process(table(spark, schema, [(n, at, noon, "orbit") for n, at in enumerate(written)]), 0)
+    assert_rows(job.counts.read(), [(noon - hour, "space", 1)])
+    assert_rows(job.set_aside.read().select("delivery_id", "topic"), [(1, "space"), (2, "space")])
+
+
+def test_undecodable_records_are_quarantined_with_their_payload(spark, tmp_path):
+    records = [(0, n, None, payload) for n, payload in enumerate([b'{"text":"a"}', b'{"te', None])]
+    job = DecodeStream(spark, str(tmp_path))
+    job.process(job.prepare(table(spark, RECORD_SCHEMA, records)), 0)
+    assert_rows(job.messages.read().select("log_offset", "text"), [(0, "a")])
+    assert_rows(job.quarantine.read().select("log_offset", "payload"), [(1, b'{"te'), (2, None)])
+
+
+def test_a_training_stream_publishes_its_model(spark, small_corpus, small_model, tmp_path):
+    job = TrainingStream(spark, str(tmp_path / "output"), Tokenizer())
+    job.process(small_corpus, 0)
+    job.publish(ModelStore(spark, str(tmp_path / "model")))
+    assert_rows(ModelStore(spark, str(tmp_path / "model")).load().tally, rows_of(small_model.tally))
+
+
+def test_a_stream_tells_its_topics_and_its_rate(spark, small_model, tmp_path, caplog):
+    with caplog.at_level("INFO", "topicmill"):
+        job = LabelStream(spark, str(tmp_path), small_model)
+    assert "classifying into 5 topics" in caplog.text
+    records = [(0, offset, None, b'{"text":"moon"}') for offset in range(500)]
+    job.process(job.prepare(table(spark, RECORD_SCHEMA, records)), 0)
+    rate = job.reports.read().first().records_per_second
+    assert job.throughput() == (pytest.approx(rate, rel=0.01, abs=1), 5, 1000)
+
+
 def test_an_idle_stream_publishes_zero_counts(spark, small_model, tmp_path):
     (tmp_path / "log").mkdir()
     job = CountStream(spark, str(tmp_path / "output"), small_model, leaderboard_size=3)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill import jobs
 from topicmill.session import get_session
-from topicmill.settings import Settings
+from topicmill.settings import MissingSetting, Settings
 from topicmill.sources.endpoints import Endpoint
 from topicmill.storage.models import ModelStore
 
@@ -30,6 +30,18 @@ def update(spark: SparkSession, settings: Settings, dump: str) -> None:
     print(f"model version {model.version}: {model.size.topics} topics")
 
 
+def publish(spark: SparkSession, settings: Settings) -> None:
+    """Replace the serving tables' content with the model."""
+    model = jobs.publish_model(spark, settings)
+    print(f"published model version {model.version}: {model.size.topics} topics")
+
+
+def adopt(spark: SparkSession, settings: Settings) -> None:
+    """Replace the model with the one in the serving tables."""
+    model = jobs.adopt_published_model(spark, settings)
+    print(f"model version {model.version}: {model.size.topics} topics")
+
+
 def audit(spark: SparkSession, settings: Settings) -> None:
     """Check the model's totals against its index, and fail if they do not fit."""
     findings = ModelStore(spark, settings.model_path).serving_tables().audit()
@@ -56,6 +68,11 @@ def stream(spark: SparkSession, settings: Settings) -> None:
     jobs.start_classifier(spark, settings).awaitTermination()
 
 
+def relabel(spark: SparkSession, settings: Settings) -> None:
+    """Correct the stopped stream's labels and counts after the model has changed."""
+    jobs.relabel_log(spark, settings)
+
+
 def feed(spark: SparkSession, settings: Settings) -> None:
     """Print the dashboard's chart rows."""
     _print_feed(jobs.read_feed(spark, settings.output_path, settings.feed_skip), settings)
@@ -69,10 +86,13 @@ def run(spark: SparkSession, settings: Settings) -> None:
 COMMANDS: dict[Callable[..., None], Sequence[str]] = {
     train: (),
     update: ("dump",),
+    publish: (),
+    adopt: (),
     audit: (),
     classify: ("messages", "labels"),
     ingest: (),
     stream: (),
+    relabel: (),
     feed: (),
     run: (),
 }
@@ -97,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("topicmill").setLevel(logging.INFO)
     try:
         arguments.pop("command")(get_session(), settings, **arguments)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, MissingSetting) as error:
         raise SystemExit(f"topicmill: {error}") from error
 
 

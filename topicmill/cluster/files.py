@@ -32,6 +32,9 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self.hadoop.listStatus(self.path(folder))]
 
+    def make_folder(self, path: str) -> None:
+        self.hadoop.mkdirs(self.path(path))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that does not exist yet."""
         stream = self.hadoop.create(self.path(path), False)
@@ -55,7 +58,7 @@ class OwnFolder:
     def __init__(self, files: FileSystem, parent: str, prefix: str):
         self._files = files
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        files.hadoop.mkdirs(files.path(self.path))
+        files.make_folder(self.path)
 
     def rename(self, target: str) -> None:
         """Move the folder to a path that is still free."""

@@ -12,12 +12,13 @@ from topicmill.functions.text import Tokenizer
 from topicmill.operators.classify import Classifier, Rule
 from topicmill.operators.leaderboards import LEADERBOARD_SIZE
 from topicmill.operators.model import Model, occurrences, tally_corpus, tally_edits
-from topicmill.operators.serving import INDEX_SCHEMA, TOTALS_SCHEMA, ServingTables
+from topicmill.operators.serving import ServingTables
 from topicmill.settings import Settings
 from topicmill.sources import comments, messages
 from topicmill.sources.endpoints import Endpoint, read_lines
 from topicmill.storage.corpus import CorpusStore
 from topicmill.storage.models import ModelStore, totals_table
+from topicmill.storage.published import PublishedModel
 from topicmill.storage.snapshots import Snapshots
 from topicmill.streaming.ingest import follow_archive
 from topicmill.streaming.labels import CountStream
@@ -74,15 +75,13 @@ def add_to_totals(
 
 
 def export_model(model: Model, totals: Endpoint, index: Endpoint) -> None:
-    """Write a model in the serving layout, to new paths or to empty tables of a database."""
-    serving = ServingTables.of(model)
-    totals.write(serving.totals, append=totals.path is None)
-    index.write(serving.index.select("word", "counts"), append=index.path is None)
+    """Publish a model in the serving layout, in place of what the two tables held."""
+    PublishedModel(model.topics.sparkSession, totals, index).replace(ServingTables.of(model))
 
 
 def read_exported_model(spark: SparkSession, totals: Endpoint, index: Endpoint) -> ServingTables:
     """Open a model that lies elsewhere in the serving layout."""
-    return ServingTables(totals.read(spark, TOTALS_SCHEMA), index.read(spark, INDEX_SCHEMA))
+    return PublishedModel(spark, totals, index).read()
 
 
 def import_model(
@@ -200,6 +199,18 @@ def run_training(spark: SparkSession, settings: Settings) -> Model:
     return train(spark, corpus, path, tokenizer)
 
 
+def publish_model(spark: SparkSession, settings: Settings) -> Model:
+    """Make the newest stored model the one in the configured serving tables."""
+    model = ModelStore(spark, settings.model_path).load()
+    export_model(model, *settings.serving_tables())
+    return model
+
+
+def adopt_published_model(spark: SparkSession, settings: Settings) -> Model:
+    """Make the model in the configured serving tables the one that streams start with."""
+    return import_model(spark, *settings.serving_tables(), settings.model_path, settings.tokenizer)
+
+
 def start_ingest(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Start or resume publishing the archive as configured."""
     return follow_archive(
@@ -227,6 +238,20 @@ def start_classifier(spark: SparkSession, settings: Settings) -> StreamingQuery:
     )
 
 
+def relabel_log(spark: SparkSession, settings: Settings) -> None:
+    """Bring the stopped stream's labels and counts up to the newest model."""
+    store = ModelStore(spark, settings.model_path)
+    job = CountStream(
+        spark,
+        settings.output_path,
+        store.load(),
+        settings.rule,
+        leaderboard_size=settings.leaderboard_size,
+        mirror=settings.snapshot_mirror,
+    )
+    job.relabel(messages.read_log(spark, settings.message_log, streaming=False), store)
+
+
 def run_application(spark: SparkSession, settings: Settings) -> DataFrame:
     """Train, publish the archive, classify and count all of it, and return the dashboard's rows.
 

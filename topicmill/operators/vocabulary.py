@@ -67,3 +67,14 @@ def count_changes(old: Model, new: Model) -> DataFrame:
     before = old.counts().selectExpr("word", "topic", "n AS n_before")
     after = new.frequencies().selectExpr("word", "topic", "n AS n_after", "tf")
     return before.join(after, ["word", "topic"], "full").fillna(0)
+
+
+def touched_words(old: Model, new: Model) -> DataFrame:
+    """Each ``word`` whose scores or candidates' sizes differ between two models."""
+    facts = F.struct("n", "word_count", "idf")
+    before, after = (
+        model.weights().select("word", "topic", facts.alias(name))
+        for model, name in ((old, "before"), (new, "after"))
+    )
+    changed = before.join(after, ["word", "topic"], "full").where("NOT before <=> after")
+    return changed.select("word").distinct()

@@ -57,6 +57,32 @@ def archive_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def serving_refresh_and_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the forum model, replace it with the dump's, and count the log by what is served."""
+    tables = Tables(spark, folder)
+    settings = Settings(
+        corpus=tables.endpoint("forum_comments"),
+        archive=tables.stream_endpoint("archive_lines"),
+        message_log=tables.stream_endpoint("stream_records"),
+        model_path=scratch_path(spark, "model"),
+        output_path=scratch_path(spark, "stream"),
+        serving_totals=Endpoint(scratch_path(spark, "totals")),
+        serving_index=Endpoint(scratch_path(spark, "index")),
+        tokenizer=tables.tokenizer,
+    )
+    jobs.run_training(spark, settings)
+    jobs.publish_model(spark, settings)
+    dump = tables.endpoint("comment_lines")
+    jobs.train_from_dump(spark, dump, settings.model_path, settings.tokenizer)
+    jobs.publish_model(spark, settings)
+
+    jobs.adopt_published_model(spark, settings)
+    jobs.start_classifier(spark, settings).awaitTermination()
+    served = jobs.read_exported_model(spark, *settings.serving_tables()).audit().drop("finding")
+    counts = Snapshots(spark, settings.output_path).lookup(ALL_COUNTS)
+    return served.join(counts, "topic", "full").fillna(0)
+
+
 def stream_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The label table that the stream leaves: a row for every record of the log."""
     labels = _labelled_log(Tables(spark, folder)).labels.read()

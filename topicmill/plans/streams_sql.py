@@ -3,6 +3,7 @@
 from topicmill.plans.common_sql import (
     ACCEPTED_LINES,
     ARCHIVE_LINES,
+    DUMP_CORPUS,
     FORUM_MODEL,
     LABELLED_MESSAGES,
     LABELLED_RECORDS,
@@ -12,6 +13,7 @@ from topicmill.plans.common_sql import (
     json_string,
     labelled,
     tokenized,
+    trained,
 )
 
 FINAL_SNAPSHOTS = f"""
@@ -20,6 +22,12 @@ FINAL_SNAPSHOTS = f"""
     UNION ALL SELECT 'tweet_count_web', topic, n_messages FROM standings WHERE position <= 10
 """
 
+SERVED_TOPICS_AND_COUNTS = f"""
+    WITH {trained(DUMP_CORPUS)}, {labelled(LOG_RECORDS)}, {STANDINGS}
+    SELECT topic, word_count, count(word) AS n_words, coalesce(sum(tf), 0) AS tf_sum, n_messages
+    FROM standings LEFT JOIN weights USING (topic, word_count) GROUP BY ALL
+"""
+
 CHART_ROWS = f"""
     WITH {LABELLED_RECORDS}, {STANDINGS}
     SELECT position - 1 AS position, topic, n_messages

@@ -14,7 +14,19 @@ from topicmill.operators.leaderboards import LEADERBOARD_SIZE
 from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.messages import ENGLISH
 
-_ENDPOINTS = ("corpus", "archive", "message_log", "quarantine", "snapshot_mirror")
+_ENDPOINTS = (
+    "corpus",
+    "archive",
+    "message_log",
+    "quarantine",
+    "snapshot_mirror",
+    "serving_totals",
+    "serving_index",
+)
+
+
+class MissingSetting(ValueError):
+    """A job needs a setting that others can do without."""
 
 
 @dataclass(frozen=True)
@@ -24,7 +36,8 @@ class Settings:
     ``corpus`` is a table of comments, or text files of a dump whose bad lines go to ``quarantine``.
     Lines of the ``archive`` are published to the ``message_log``, which the classifier reads.
     ``output_path`` takes labels, counts, snapshots and checkpoints. With a ``batch_interval``, in
-    seconds, the streams run until stopped; without one they end when they have caught up.
+    seconds, the streams run until stopped; without one they end when they have caught up. Models
+    are published to, and adopted from, the tables ``serving_totals`` and ``serving_index``.
     """
 
     corpus: Endpoint
@@ -34,6 +47,8 @@ class Settings:
     output_path: str
     quarantine: Endpoint | None = None
     snapshot_mirror: Endpoint | None = None
+    serving_totals: Endpoint | None = None
+    serving_index: Endpoint | None = None
     tokenizer: Tokenizer = Tokenizer()
     rule: Rule = Rule()
     language: str = ENGLISH
@@ -42,6 +57,12 @@ class Settings:
     feed_skip: int = 1
     preview_rows: int = 0
 
+    def serving_tables(self) -> tuple[Endpoint, Endpoint]:
+        """The serving totals and index, for jobs that cannot do without them."""
+        if not (self.serving_totals and self.serving_index):
+            raise MissingSetting("the settings name no serving_totals and serving_index")
+        return self.serving_totals, self.serving_index
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Build settings from plain values, with an object for each nested setting."""

@@ -74,13 +74,13 @@ def line_outcomes(screened: DataFrame) -> DataFrame:
     return materialize(outcomes, "lines")
 
 
-def read_log(spark: SparkSession, log: Endpoint) -> DataFrame:
-    """Stream the message log in ``RECORD_SCHEMA``, from Kafka or from files.
+def read_log(spark: SparkSession, log: Endpoint, streaming: bool = True) -> DataFrame:
+    """Read the message log in ``RECORD_SCHEMA``, from Kafka or from files.
 
     Files hold either such records or published lines. For the lines, each file counts as a shard,
     and the offset is the row number where the format has one, as Parquet does.
     """
-    rows = log.read(spark, f"{RECORD_SCHEMA}, value string", streaming=True)
+    rows = log.read(spark, f"{RECORD_SCHEMA}, value string", streaming)
     if log.format == "kafka":
         return kafka_records(rows)
     row_number = F.col("_metadata.row_index") if log.format == "parquet" else F.lit(None)

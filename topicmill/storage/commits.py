@@ -102,3 +102,9 @@ class BatchTable:
         """The rows of all batches, with their ``batch_id``."""
         paths = [self.commits.root] if self.commits.files.exists(self.commits.root) else []
         return read_parquet(self.spark, f"{self.schema}, batch_id bigint", paths)
+
+    def follow(self) -> DataFrame:
+        """The rows of all batches as a stream, each batch's as soon as it is committed."""
+        self.commits.files.make_folder(self.commits.root)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.commits.root)

@@ -77,11 +77,15 @@ class CounterTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current sums, or those of the batches below ``before``."""
-        return self._summed(self._entries(before))
+        return self._summed(self.entries(before))
+
+    def entries(self, before: int | None = None) -> DataFrame:
+        """Rows that add up to the sums, for a reader that aggregates anyway."""
+        return self._rows(self._parts(before).values())
 
     def matching(self, wanted: DataFrame, on: str | Column, before: int | None = None) -> DataFrame:
         """The sums whose keys match a row of ``wanted``; the others are not even added up."""
-        return self._summed(self._entries(before).join(wanted, on, "left_semi"))
+        return self._summed(self.entries(before).join(wanted, on, "left_semi"))
 
     def negated(self, rows: DataFrame) -> DataFrame:
         """The changes that take ``rows`` back."""
@@ -93,9 +97,6 @@ class CounterTable:
             return sums
         return sums.where(" OR ".join(f"{name} != 0" for name in self.counters))
 
-    def _entries(self, before: int | None) -> DataFrame:
-        return self._rows(self._parts(before).values())
-
     def _rows(self, parts: Iterable[_Part]) -> DataFrame:
         return read_parquet(self.spark, self.schema, [part.path for part in parts])
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.operators.leaderboards import LEADERBOARD_SIZE, chart_rows, leaderboard
+from topicmill.operators.leaderboards import LEADERBOARD_SIZE, chart_rows
 from topicmill.sources.endpoints import Endpoint
 from topicmill.storage.commits import BatchTable
 
@@ -32,13 +32,17 @@ class Snapshots:
         self.leaderboard_size = leaderboard_size
         self.mirror = mirror
 
-    def publish(self, counts: DataFrame, batch_id: int) -> None:
-        """Publish ``n_messages`` per ``topic`` as the state after a batch."""
-        board = leaderboard(counts, self.leaderboard_size)
-        self.table.append(_encode(ALL_COUNTS, counts).union(_encode(LEADERBOARD, board)), batch_id)
-        self.table.commits.retire(keep=[batch_id])
+    def publish(self, counts: DataFrame) -> None:
+        """Publish ``n_messages`` per ``topic`` as the current state."""
+        by_name = F.sort_array(F.collect_list(F.struct("topic", "n_messages"))).alias("entries")
+        sortable = F.transform("entries", lambda e: F.struct(-e["n_messages"], e.alias("entry")))
+        board = F.sort_array(F.slice(F.sort_array(sortable)["entry"], 1, self.leaderboard_size))
+        rows = F.array(_encode(ALL_COUNTS, F.col("entries")), _encode(LEADERBOARD, board))
+        number = self.table.commits.next_number()
+        self.table.append(counts.agg(by_name).select(F.inline(rows)), number)
+        self.table.commits.retire(keep=[number])
         if self.mirror:
-            self.mirror.write(self.table.batch(batch_id), append=True)
+            self.mirror.write(self.table.batch(number), append=True)
 
     def read(self) -> DataFrame:
         """Both latest snapshots as rows of ``category``, ``topic`` and ``n_messages``."""
@@ -54,7 +58,6 @@ class Snapshots:
         return chart_rows(self.lookup(LEADERBOARD), skip)
 
 
-def _encode(category: str, counts: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("topic", "n_messages")))
+def _encode(category: str, entries: Column) -> Column:
     content = F.to_json(F.map_from_entries(entries))
-    return counts.agg(F.lit(category).alias("category"), content.alias("content"))
+    return F.struct(F.lit(category).alias("category"), content.alias("content"))

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from threading import Thread
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from topicmill.cluster.scratch import materialize
+from topicmill.cluster.scratch import materialize, scratch_scope
 from topicmill.operators.classify import Classifier
 from topicmill.operators.leaderboards import zero_filled
 from topicmill.sources.messages import ENGLISH, is_accepted, record_texts, screen_lines
+from topicmill.storage.commits import BatchTable
 from topicmill.storage.counters import CounterTable
 from topicmill.storage.snapshots import Snapshots
-from topicmill.streaming.job import StreamJob
+from topicmill.streaming.job import StreamJob, start_query
+
+_LABEL_KEYS = "msg_id bigint, status string, topic string"
+# An event without ``n_lines`` is a delete notice.
+_EVENT_SCHEMA = f"{_LABEL_KEYS}, n_lines bigint, batch bigint"
+_LEDGER_POLL_SECONDS = 0.2
 
 
 class _CountingJob(StreamJob):
@@ -27,11 +38,11 @@ class _CountingJob(StreamJob):
 
     def totals(self) -> DataFrame:
         """The current counters of every topic."""
-        return zero_filled(self.counts.read(), self.classifier.index.topics)
+        return zero_filled(self.counts.entries(), self.classifier.index.topics)
 
     def _count(self, changes: DataFrame, batch_id: int) -> None:
         self.counts.add(changes.dropna(subset="topic"), batch_id)
-        self.snapshots.publish(self.totals(), batch_id)
+        self.snapshots.publish(self.totals())
 
 
 class DistinctCountStream(_CountingJob):
@@ -69,6 +80,10 @@ class DeletionStream(_CountingJob):
     ``labels`` holds the lines that remain. Per topic, ``n_messages`` counts those and
     ``n_withdrawn`` the others. A line is withdrawn under the label that was stored for it, so the
     counts stay right even if the model has changed since.
+
+    Each batch's labels and notices are written as ``events``. A second query, which runs in step
+    with the first, follows those and keeps them by message id in Spark's state store. So a batch
+    reads only the state of its own ids, however long the stream has run.
     """
 
     def __init__(
@@ -76,29 +91,71 @@ class DeletionStream(_CountingJob):
     ):
         super().__init__(spark, output, classifier, ["n_messages", "n_withdrawn"])
         self.language = language
-        label_keys = "msg_id bigint, status string, topic string"
-        self.labels = CounterTable(spark, f"{output}/labels", label_keys, ["n_lines"])
-        self.notices = CounterTable(spark, f"{output}/notices", "msg_id bigint", ["n_notices"])
+        self.labels = CounterTable(spark, f"{output}/labels", _LABEL_KEYS, ["n_lines"])
+        self.events = BatchTable(spark, f"{output}/events", _EVENT_SCHEMA)
+        self.ledger: StreamingQuery | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lines = screen_lines(stream, self.language).withColumn("accepted", is_accepted())
         relevant = lines.where(F.col("accepted") | F.col("deleted_id").isNotNull())
         return relevant.select("accepted", "msg_id", "text", "deleted_id")
 
+    def start(self, stream: DataFrame, interval: float | None = None) -> StreamingQuery:
+        self.ledger = self._start_ledger()
+        query = super().start(stream, interval)
+        Thread(target=_stop_after, args=(self.ledger, query), daemon=True).start()
+        return query
+
+    def catch_up(self, stream: DataFrame) -> None:
+        query = self.start(stream)
+        _stop_after(self.ledger, query)
+        query.awaitTermination()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch, "lines")
-        notices = lines.selectExpr("deleted_id AS msg_id").dropna().groupBy("msg_id").count()
-        notices = materialize(notices.toDF("msg_id", "n_notices"), "notices")
+        notices = lines.selectExpr("deleted_id AS msg_id").dropna().distinct()
         labelled = self.classifier.label(lines.where("accepted").select("msg_id", "text"))
         fresh = labelled.groupBy(*self.labels.keys).agg(F.count("*").alias("n_lines"))
-        fresh = materialize(fresh, "labels")
+        events = fresh.unionByName(notices, allowMissingColumns=True)
+        self.events.append(events.withColumn("batch", F.lit(batch_id)), batch_id)
+        while batch_id not in self.counts:
+            self.ledger.processAllAvailable()
+            if not self.ledger.isActive:
+                raise RuntimeError("the query that applies the delete notices was stopped")
+        self.ledger.processAllAvailable()
+        self.snapshots.publish(self.totals())
+
+    def _start_ledger(self) -> StreamingQuery:
+        """Start the query that gives, for each id in a batch, all of its lines and notices."""
+        events = self.events.follow()
+        line, is_line = F.struct("batch", "status", "topic", "n_lines"), F.col("n_lines").isNotNull()
+        histories = events.where("msg_id IS NOT NULL").groupBy("msg_id")
+        histories = histories.agg(
+            F.collect_list(F.when(is_line, line)).alias("lines"),
+            F.min(F.when(~is_line, F.col("batch"))).alias("deleted_in"),
+        )
+        nameless = events.where("msg_id IS NULL").select("msg_id", F.array(line).alias("lines"))
+        writer = histories.unionByName(nameless, allowMissingColumns=True).writeStream
+        writer = writer.outputMode("update").foreachBatch(self._settle)
+        return start_query(writer, f"{self.output}/ledger_checkpoint", _LEDGER_POLL_SECONDS)
+
+    def _settle(self, histories: DataFrame, batch_id: int) -> None:
+        """Count the batch's lines, and withdraw those that have now met their first notice."""
+        lines = histories.select("msg_id", "deleted_in", F.inline("lines"))
+        goes_now = f"deleted_in IS NOT NULL AND greatest(batch, deleted_in) = {batch_id}"
+        changes = lines.selectExpr(
+            *self.labels.keys,
+            f"if({goes_now}, n_lines, 0) AS n_withdrawn",
+            f"if(batch = {batch_id}, n_lines, 0) - n_withdrawn AS n_messages",
+        )
+        with scratch_scope(self.spark):
+            changes = materialize(changes, "changes")
+            self.labels.add(changes.withColumnRenamed("n_messages", "n_lines"), batch_id)
+            self.counts.add(changes.dropna(subset="topic"), batch_id)
 
-        earlier_notices = self.notices.matching(fresh, "msg_id", before=batch_id)
-        dead_on_arrival = fresh.join(notices.union(earlier_notices), "msg_id", "left_semi")
-        recalled = self.labels.matching(notices, "msg_id", before=batch_id)
-        withdrawn = materialize(dead_on_arrival.union(recalled), "withdrawn")
 
-        self.notices.add(notices, batch_id)
-        self.labels.add(fresh.union(self.labels.negated(withdrawn)), batch_id)
-        gains = fresh.selectExpr("topic", "n_lines AS n_messages", "0L AS n_withdrawn")
-        self._count(gains.union(withdrawn.selectExpr("topic", "-n_lines", "n_lines")), batch_id)
+def _stop_after(follower: StreamingQuery, leader: StreamingQuery) -> None:
+    """Stop one query when another ends. The leader's failure is left to its owner to see."""
+    with suppress(StreamingQueryException):
+        leader.awaitTermination()
+    follower.stop()

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import logging
 import time
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicmill.operators.classify import CLASSIFIED, Classifier, Rule
+from topicmill.cluster.layout import lookup
+from topicmill.cluster.scratch import materialize
+from topicmill.operators.classify import CLASSIFIED, Classifier, Rule, with_words
 from topicmill.operators.leaderboards import LEADERBOARD_SIZE, count_messages, zero_filled
 from topicmill.operators.model import Model
 from topicmill.operators.ranking import top_per_group
+from topicmill.operators.vocabulary import touched_words
 from topicmill.sources.endpoints import Endpoint
 from topicmill.sources.messages import record_texts
 from topicmill.storage.commits import BatchTable
 from topicmill.storage.counters import CounterTable
+from topicmill.storage.models import ModelStore
 from topicmill.storage.snapshots import Snapshots
 from topicmill.streaming.job import StreamJob
 
@@ -26,8 +31,9 @@ LABEL_SCHEMA = """
     shard_id bigint, log_offset bigint, status string, topic string, score double, label string,
     msg_id bigint, model_version bigint
 """
+RELABEL_SCHEMA = f"{LABEL_SCHEMA}, old_topic string"
 REPORT_SCHEMA = """
-    n_input_rows bigint, duration_ms bigint, n_topics bigint,
+    n_input_rows bigint, duration_ms bigint, records_per_second double, n_topics bigint,
     shards array<struct<shard_id: bigint, n_records: bigint, n_bad: bigint, n_classified: bigint,
                         first_offset: bigint, last_offset: bigint>>
 """
@@ -37,6 +43,14 @@ _LOG_ORDER = ["shard_id", "log_offset"]
 log = logging.getLogger(__name__)
 
 
+class Throughput(NamedTuple):
+    """A stream's sustained rate, beside the rate that it is meant to keep up with."""
+
+    records_per_second: int
+    n_topics: int
+    goal: int = 1000
+
+
 def label_records(texts: DataFrame, classifier: Classifier) -> DataFrame:
     """Label ``record_texts``. An unreadable record gets the status "bad_payload" and no label."""
     readable = F.col("readable")
@@ -68,6 +82,7 @@ class LabelStream(StreamJob):
         self.classifier = Classifier.of(model, rule).prepared()
         self.preview_rows = preview_rows
         self.labels = BatchTable(spark, f"{output}/labels", LABEL_SCHEMA)
+        self.relabelled = BatchTable(spark, f"{output}/relabelled", RELABEL_SCHEMA)
         self.reports = BatchTable(spark, f"{output}/reports", REPORT_SCHEMA)
         log.info("classifying into %d topics, model version %s", model.size.topics, model.version)
 
@@ -77,9 +92,7 @@ class LabelStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         if batch_id not in self.labels:
-            version = F.lit(self.model.version).cast("bigint")
-            labelled = label_records(batch, self.classifier).withColumn("model_version", version)
-            self.labels.append(labelled, batch_id)
+            self.labels.append(self._label(batch), batch_id)
         # Everything else follows from the stored labels, even if another model wrote them.
         labels = self.labels.batch(batch_id)
         self.use_labels(labels, batch_id)
@@ -92,6 +105,35 @@ class LabelStream(StreamJob):
     def use_labels(self, labels: DataFrame, batch_id: int) -> None:
         """Further work on a batch's labels, for subclasses."""
 
+    def current_labels(self) -> DataFrame:
+        """Each record's label by the newest model that has labelled it."""
+        relabelled = self.relabelled.read().drop("old_topic", "batch_id")
+        newest = top_per_group(relabelled, _LOG_ORDER, [F.desc("model_version")], 1).drop("rank")
+        untouched = self.labels.read().drop("batch_id").join(relabelled, _LOG_ORDER, "left_anti")
+        return untouched.unionByName(newest)
+
+    def relabel(self, records: DataFrame, store: ModelStore) -> None:
+        """Make the labels from older models of ``store`` what this job's model would give.
+
+        Only those of the log's ``records`` with a word that the change touched are scored again.
+        Their new labels are stored once per model version, so a second call changes nothing. Call
+        this between runs of the stream.
+        """
+        version = self.model.version
+        if version in self.relabelled:
+            return
+        stale = self.current_labels().where(F.col("model_version") < version)
+        stale = stale.select(*_LOG_ORDER, "model_version", F.col("topic").alias("old_topic"))
+        texts = with_words(self.prepare(records), self.model.tokenizer).drop("text")
+        stale = materialize(stale.join(texts, _LOG_ORDER), "stale")
+
+        touched = self.spark.createDataFrame([], "word string, model_version bigint").limit(0)
+        for (old,) in stale.select("model_version").distinct().collect():
+            touched = touched.union(touched_words(store.load(old), self.model).select("*", F.lit(old)))
+        uses = stale.select(*_LOG_ORDER, "model_version", F.explode("words").alias("word"))
+        hit = lookup(uses, touched, touched.columns, "left_semi").select(*_LOG_ORDER).distinct()
+        self.relabelled.append(self._label(stale.join(hit, _LOG_ORDER)), version)
+
     def previewed(self) -> DataFrame:
         """The labels that were printed, with their ``batch_id`` and ``position``."""
         labels = self.labels.read()
@@ -108,6 +150,16 @@ class LabelStream(StreamJob):
         )
         return totals.withColumn("n_missing", F.expr("last_offset - first_offset - n_records + 1"))
 
+    def throughput(self) -> Throughput:
+        """The rate of all batches so far, without the waits between them."""
+        rate = F.try_divide(1000 * F.sum("n_input_rows"), F.sum("duration_ms"))
+        rate = self.reports.read().agg(rate).first()[0] or 0
+        return Throughput(round(rate), self.model.size.topics)
+
+    def _label(self, texts: DataFrame) -> DataFrame:
+        version = F.lit(self.model.version).cast("bigint")
+        return label_records(texts, self.classifier).withColumn("model_version", version)
+
     def _report(self, labels: DataFrame, batch_id: int, seconds: float) -> None:
         shards = labels.groupBy("shard_id").agg(
             F.count("*").alias("n_records"),
@@ -122,7 +174,8 @@ class LabelStream(StreamJob):
             F.lit(self.model.size.topics).alias("n_topics"),
             F.collect_list(F.struct(*shards.columns)).alias("shards"),
         )
-        self.reports.append(report, batch_id)
+        rate = F.col("n_input_rows") / seconds
+        self.reports.append(report.withColumn("records_per_second", rate), batch_id)
         log.info("batch %d finished in %.1f s", batch_id, seconds)
 
 
@@ -141,17 +194,27 @@ class CountStream(LabelStream):
     ):
         super().__init__(spark, output, model, rule, preview_rows)
         self.counts = CounterTable(spark, f"{output}/counts", "topic string", ["n_messages"])
+        self.moves = CounterTable(spark, f"{output}/moves", "topic string", ["n_messages"])
         self.snapshots = Snapshots(spark, output, leaderboard_size, mirror)
 
     def start(self, stream: DataFrame, interval: float | None = None) -> StreamingQuery:
         # A live stream may wait long for its first batch; until then the dashboard shows zeros.
         if interval is not None and self.counts.commits.latest() is None:
-            self._publish(batch_id=-1)
+            self._publish()
         return super().start(stream, interval)
 
     def use_labels(self, labels: DataFrame, batch_id: int) -> None:
         self.counts.add(count_messages(labels.dropna(subset="topic")), batch_id)
-        self._publish(batch_id)
-
-    def _publish(self, batch_id: int) -> None:
-        self.snapshots.publish(zero_filled(self.counts.read(), self.model.topics), batch_id)
+        self._publish()
+
+    def relabel(self, records: DataFrame, store: ModelStore) -> None:
+        """Relabel, move the counts of the records whose topic changed, and publish again."""
+        super().relabel(records, store)
+        changed = self.relabelled.batch(self.model.version)
+        moves = changed.selectExpr("stack(2, topic, 1L, old_topic, -1L) AS (topic, n_messages)")
+        self.moves.add(moves.dropna(), self.model.version)
+        self._publish()
+
+    def _publish(self) -> None:
+        changes = self.counts.entries().union(self.moves.entries())
+        self.snapshots.publish(zero_filled(changes, self.model.topics))
