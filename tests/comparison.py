@@ -5,18 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicmill.sources.tables import SCHEMAS
 
+UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows, given by position or by name, as an Arrow table with a Spark schema."""
@@ -68,6 +71,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame):
+    """Check that a plan has no join of all pairs and no Python called row by row."""
+    plan = physical_plan(rows)
+    found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not found, f"the plan has {found}"
+
+
+def scalable_writes() -> AbstractContextManager:
+    """Check the plan of every table that is written meanwhile, intermediate ones included."""
+    start = DataFrameWriter.__init__
+
+    def checked(writer: DataFrameWriter, rows: DataFrame):
+        assert_scalable(rows)
+        start(writer, rows)
+
+    return patch.object(DataFrameWriter, "__init__", checked)
+
+
 @contextmanager
 def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
     """Start ``check`` for every selected test that uses the requesting fixture, several at once.

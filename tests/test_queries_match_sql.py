@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql, physical_plan, run_ahead
+from tests.comparison import assert_matches_sql, assert_scalable, run_ahead, scalable_writes
+from topicmill.cluster.scratch import materialize
 from topicmill.plans import (
     evaluation,
     evaluation_sql,
@@ -65,6 +66,7 @@ SPECIFICATIONS = {
     reports.user_interests: reports_sql.INTERESTS,
     reports.leaderboard_by_users: reports_sql.WIDEST_AUDIENCES,
     reports.audience_overlap: reports_sql.SHARED_AUDIENCES,
+    reports.topic_recommendations: reports_sql.RECOMMENDED_TOPICS,
     reports.hashtag_topics: reports_sql.TOPICS_OF_HASHTAGS,
     reports.topic_country_rollup: reports_sql.COUNTRY_ROLLUP,
     reports.topic_top_messages: reports_sql.MOST_REPEATED_TEXTS,
@@ -78,6 +80,7 @@ SPECIFICATIONS = {
     streams.stream_classify_and_publish: streams_sql.FINAL_SNAPSHOTS,
     streams.dashboard_feed: streams_sql.CHART_ROWS,
     streams.archive_to_dashboard: streams_sql.ARCHIVE_STANDINGS,
+    streams.serving_refresh_and_classify: streams_sql.SERVED_TOPICS_AND_COUNTS,
     streams.stream_labels: streams_sql.RECORD_LABELS,
     streams.stream_progress: streams_sql.SHARD_PROGRESS,
     streams.stream_decode_messages: streams_sql.DECODED_MESSAGES,
@@ -89,8 +92,6 @@ SPECIFICATIONS = {
     streams.stream_train: streams_sql.TRAINED_WEIGHTS,
 }
 
-UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
-
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample_folder, odd_folder):
@@ -98,10 +99,9 @@ def outcomes(request, spark, sample_folder, odd_folder):
         folder = {"sample": sample_folder, "odd": odd_folder}[tables]
         result = query(spark, folder)
         assert_matches_sql(result, SPECIFICATIONS[query], folder)
-        plan = physical_plan(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_scalable(result)
 
-    with run_ahead(request, check) as futures:
+    with scalable_writes(), run_ahead(request, check) as futures:
         yield futures
 
 
@@ -109,3 +109,8 @@ def outcomes(request, spark, sample_folder, odd_folder):
 @pytest.mark.parametrize("query", SPECIFICATIONS)
 def test_query_matches_its_specification(request, outcomes, query, tables):
     outcomes[request.node.name].result()
+
+
+def test_a_cross_join_before_a_write_would_be_noticed(spark):
+    with scalable_writes(), pytest.raises(AssertionError, match="NestedLoop"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
