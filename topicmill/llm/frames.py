@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -126,11 +126,14 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that ``compute`` makes of each chunk of ``rows``."""
-    make = batch_maker(schema)
-    return rows.mapInArrow(
-        lambda batches: (make(compute(chunk)) for chunk in text_chunks(batches, chunk_bytes)),
-        schema,
-    )
+    make, names = batch_maker(schema), rows.columns
+
+    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = (batch.rename_columns(names) for batch in batches)
+        return (make(compute(chunk)) for chunk in text_chunks(named, chunk_bytes))
+
+    # mapInArrow cannot take columns with dots in their names.
+    return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(compute_all, schema)
 
 
 def with_computed(
