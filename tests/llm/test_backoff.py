@@ -12,12 +12,11 @@ from topicmill.llm.backoff import BackoffModel, score_corpus
 def test_each_document_is_scored_by_the_counts_of_all_others(spark):
     rng = random.Random(1)
     texts = [prose(rng, rng.randrange(200)) for _ in range(20)] + ["spam " * 50, *ODD_TEXTS]
-    rows = [*enumerate(texts), (0, texts[0]), (1, "TH AN"), (None, "th an er"), (99, "th " * 500_000)]
+    rows = [*enumerate(texts), (0, texts[0]), (1, "TH AN"), (None, "th an er")]
+    rows.append((99, "th " * 500_000))
     everything = brute_force.gram_counts([text for _, text in rows], 3)
-    expected = [
-        (doc_id, *brute_force.backoff_sums(text, everything - brute_force.gram_counts([text], 3), 3))
-        for doc_id, text in rows
-    ]
+    others = {text: everything - brute_force.gram_counts([text], 3) for _, text in rows}
+    expected = [(doc_id, *brute_force.backoff_sums(text, others[text], 3)) for doc_id, text in rows]
     scores = score_corpus(with_clashes(documents(spark, rows), "n_words"))
     assert_rows(scores.drop("perplexity"), expected, within=1e-6)
 

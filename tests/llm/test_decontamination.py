@@ -1,4 +1,4 @@
-"""Benchmark matching against the textbook edit distance. Items are made up, and garbled on purpose."""
+"""Benchmark matching against the textbook edit distance. Items are made up and garbled."""
 
 import random
 
@@ -35,7 +35,7 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, percent, block_c
     rng = random.Random(percent)
     items = list(enumerate(prose(rng, n_words, "de") for n_words in (4, 5, 7, 10, 16)))
     quotes = [garbled(rng, text, rng.randrange(len(text) // 6)) for _, text in items * 12]
-    texts = [f"{prose(rng, n % 3, 'de')} {quote} {prose(rng, n % 2)}" for n, quote in enumerate(quotes)]
+    texts = [f"{prose(rng, n % 3, 'de')} {q} {prose(rng, n % 2)}" for n, q in enumerate(quotes)]
     expected = [
         (doc_id, item_id, distance)
         for doc_id, text in enumerate(map(brute_force.normalized, texts))

@@ -27,7 +27,8 @@ def test_prose_stays_while_junk_and_mislabelled_languages_go(spark):
     languages = ["en", "de", None] * 30
     sound = [(prose(rng, rng.randrange(25, 400), lang or "fr"), lang) for lang in languages]
     sound.append((prose(rng, 300, "fr"), "too rare for a reference"))
-    spoilt = [(junk(rng, prose(rng, 400)), "en") for _ in range(6)] + [(prose(rng, 300, "de"), "en")]
+    spoilt = [(junk(rng, prose(rng, 400)), "en") for _ in range(6)]
+    spoilt.append((prose(rng, 300, "de"), "en"))
     docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(sound + spoilt)])
     verdicts = dict(rows_of(judge_documents(docs).select("doc_id", "kept")))
     assert verdicts == {doc_id: doc_id < len(sound) for doc_id in range(len(sound + spoilt))}
@@ -45,7 +46,8 @@ def test_a_text_is_compared_with_trusted_ones_only_if_it_is_long_enough(spark):
 def test_the_distance_runs_from_equal_to_disjoint(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = [jensen_shannon_distance(F.lit(left), F.lit(right)) for left, right in pairs]
-    assert_rows(spark.range(1).select(distances), [(0.0, 1.0, math.sqrt(1.5 - 0.75 * math.log2(3)))])
+    halfway = math.sqrt(1.5 - 0.75 * math.log2(3))
+    assert_rows(spark.range(1).select(distances), [(0.0, 1.0, halfway)])
 
 
 def test_no_documents_give_no_verdicts(spark):

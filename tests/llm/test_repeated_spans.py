@@ -32,7 +32,8 @@ def test_passages_are_found_at_every_alignment_and_only_at_full_length(spark, wi
 
 
 def test_layout_columns_and_odd_ids_are_kept(spark):
-    rows = [(1, " x\n\na b c y\tz "), (1, "a  b\nc"), (None, "A b c"), (2, None), *[(3, "p q r")] * 2]
+    rows = [(1, " x\n\na b c y\tz "), (1, "a  b\nc"), (None, "A b c"), (2, None)]
+    rows += [(3, "p q r")] * 2
     result = remove_repeated_spans(with_clashes(documents(spark, rows), "N_WORDS"), window=3)
     whole = [{"start": 0, "end": 3}]
     assert_rows(

@@ -15,7 +15,8 @@ from topicmill.llm.token_shards import Encoding, TokenShards
 from topicmill.llm.wavelet import WaveletMatrix
 
 # Spellings at which cutting a text into words could change its tokens.
-DELICATE = [*" \n\x0b\x1c\x85\xa0.,'!aAsJΣİ5́̌", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+DELICATE = [*" \n\x0b\x1c\x85\xa0.,'!aAsJΣİ5\u0301\u030c", "'ll"]
+DELICATE += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(deadline=None, max_examples=25)
@@ -26,7 +27,8 @@ def test_access_rank_and_select_agree_with_a_list(length, n_values, seed):
     assert matrix.tokens().tolist() == matrix.access(np.arange(length)).tolist() == tokens.tolist()
     for token in (tokens[0], tokens[-1], n_values):
         assert matrix.occurrences(token).tolist() == np.flatnonzero(tokens == token).tolist()
-        assert matrix.rank(token, np.arange(length + 1)).tolist() == [0, *np.cumsum(tokens == token)]
+        ranks = matrix.rank(token, np.arange(length + 1))
+        assert ranks.tolist() == [0, *np.cumsum(tokens == token)]
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
@@ -59,7 +61,8 @@ def test_lookups_span_several_files(spark, tmp_path, tokenizer_folder):
     stream = [(n, place, token) for n, run in enumerate(ids) for place, token in enumerate(run)]
     token, end = ids[0][0], len(stream) - 3
     assert_rows(shards.tokens_between(5, end), [(at, stream[at][2]) for at in range(5, end)])
-    assert_rows(shards.counts(token), [(n, r.count(token)) for n, r in enumerate(ids) if token in r])
+    counts = [(n, run.count(token)) for n, run in enumerate(ids) if token in run]
+    assert_rows(shards.counts(token), counts)
     found = [(at, n, place) for at, (n, place, other) in enumerate(stream) if other == token]
     assert_rows(shards.occurrences(token), found)
 

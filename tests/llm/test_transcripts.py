@@ -24,7 +24,7 @@ READINGS = {
         ("assistant", "Please."),
         ("user", "Here."),
     ],
-    "<|im_start|>user\na<|im_end|>\n<|im_start|>user\nb<|im_end|>\n": [("user", "a"), ("user", "b")],
+    "<|im_start|>user\na<|im_end|>\n<|im_start|>user\nb<|im_end|>": [("user", "a"), ("user", "b")],
     "Q: x\nA: y\n" * 3000: [("user", "x"), ("assistant", "y")] * 3000,
 }
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from topicmill.llm.frames import text_chunks
+from topicmill.llm.chunks import text_chunks
 from topicmill.llm.gram_counts import dense_ranks
 from topicmill.llm.words import PUNCTUATION_APART, Words, window_hashes
 

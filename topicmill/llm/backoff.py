@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.frames import Columns
+from topicmill.llm.chunks import Columns
 from topicmill.llm.gram_counts import Block, Grams, gram_ids
 from topicmill.llm.words import owners_of, sums_of, window_fits, window_hashes
 

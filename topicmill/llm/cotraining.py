@@ -24,15 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.scratch import scratch_scope
-from topicmill.llm.frames import (
-    Columns,
-    keyed,
-    labelled_sample,
-    map_texts,
-    stage,
-    unkeyed,
-    with_computed,
-)
+from topicmill.llm.chunks import Columns, map_texts, with_computed
+from topicmill.llm.frames import keyed, labelled_sample, stage, unkeyed
 from topicmill.llm.logistic import Design, fit_logistic, sigmoid
 from topicmill.llm.words import (
     PUNCTUATION_APART,
@@ -98,7 +91,6 @@ class QualityClassifier:
     terms: np.ndarray
     judges: dict[tuple[str, str], _Judge]
     priors: dict[str, float]
-    n_guesses: int
 
     @classmethod
     def fit(
@@ -166,7 +158,8 @@ class QualityClassifier:
         """Fit each view on the examples and on the guesses of the other view."""
         judges, priors = {}, {}
         for flaw in FLAWS:
-            known = examples.append_column("truth", examples[flaw]).filter(examples[flaw].is_valid())
+            known = examples.rename_columns({flaw: "truth"}).filter(examples[flaw].is_valid())
+            held_out = known.filter(known["held_out"])
             n_flawed = pc.sum(known["truth"], min_count=0).as_py()
             priors[flaw] = math.log((n_flawed + 1) / (len(known) - n_flawed + 1))
             for view, n_ids in zip(VIEWS, (len(terms), _CATEGORY_CELLS)):
@@ -176,8 +169,8 @@ class QualityClassifier:
                     lessons.append(guesses.filter(from_other))
                 columns = [f"{view}_ids", f"{view}_numbers", "truth"]
                 taught = pa.concat_tables([lesson.select(columns) for lesson in lessons])
-                judges[flaw, view] = _fit_judge(view, n_ids, taught, known.filter(known["held_out"]))
-        return cls(terms, judges, priors, 0 if guesses is None else len(guesses))
+                judges[flaw, view] = _fit_judge(view, n_ids, taught, held_out)
+        return cls(terms, judges, priors)
 
     def _guesses(self, unlabelled: DataFrame, confidence: float, quota: int) -> pa.Table:
         """For each view, flaw and answer, the ``quota`` most confident guesses with their rows."""
@@ -223,8 +216,8 @@ def _categories(prefix: str = "") -> Column:
     """The cells of a document's source, language and order of size."""
     size = F.floor(F.log2(F.coalesce(F.octet_length("text"), F.lit(0)) + 1))
     values = [F.col(f"{prefix}source"), F.col(f"{prefix}lang"), size]
-    cells = (F.pmod(F.hash(F.lit(n), value), F.lit(_CATEGORY_CELLS)) for n, value in enumerate(values))
-    return F.array(*cells).alias("categories")
+    hashes = (F.hash(F.lit(place), value) for place, value in enumerate(values))
+    return F.array(*(F.pmod(value, F.lit(_CATEGORY_CELLS)) for value in hashes)).alias("categories")
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:

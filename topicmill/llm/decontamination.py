@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.frames import Columns, keyed, map_texts, stage, unkeyed
+from topicmill.llm.chunks import Columns, map_texts
+from topicmill.llm.frames import keyed, stage, unkeyed
 from topicmill.llm.words import offsets_of, places_in
 
 Bits = TypeVar("Bits", int, np.ndarray)

@@ -127,7 +127,8 @@ def _profiles(texts: DataFrame, common: DataFrame, rules: Rules) -> DataFrame:
     counted = parts.withColumns({name: count.cast("bigint") for name, count in counts.items()})
 
     classes = map(_count_class, (_CAPITALS, _DIGITS, _SENTENCE_MARKS, _SYMBOLS))
-    n_small, n_spaces = F.col("word_chars") - F.length("marks"), F.length(text) - F.col("word_chars")
+    n_small = F.col("word_chars") - F.length("marks")
+    n_spaces = F.length(text) - F.col("word_chars")
     hits = [_count_common(place) for place in range(rules.n_common_words)]
     binned = counted.withColumns(
         {"classes": F.array(n_small, n_spaces, *classes), "hits": F.array(*hits)}

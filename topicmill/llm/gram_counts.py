@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from topicmill.cluster.layout import by_number, task_count
-from topicmill.llm.frames import Columns, batch_maker, keyed, map_texts, stage
+from topicmill.llm.chunks import Columns, batch_maker, map_texts
+from topicmill.llm.frames import keyed, stage
 from topicmill.llm.words import Words, as_lists, items_of, lengths_of
 
 _BLOCK_BYTES = 3 << 20

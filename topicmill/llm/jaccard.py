@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.layout import lookup
-from topicmill.llm.frames import Columns, batch_maker, keyed, stage, stage_result, unkeyed
+from topicmill.llm.chunks import Columns, batch_maker
+from topicmill.llm.frames import keyed, stage, stage_result, unkeyed
 from topicmill.llm.gram_counts import Block, Grams, gram_ids
 from topicmill.llm.words import (
     mix,
@@ -257,7 +258,7 @@ def _overlaps(sets: Sequence[np.ndarray], pairs: np.ndarray) -> np.ndarray:
 
 
 def _components(nodes: DataFrame, forest: DataFrame) -> DataFrame:
-    """Each set's ``digest`` with its ``n_links``, ``component_id`` and its group's ``first_key``."""
+    """Each set's ``digest`` with its ``n_links``, ``component_id`` and group's ``first_key``."""
     roots = connected_components(forest.where("node != root").select("node", "root"))
     links = forest.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = nodes.join(roots, "node", "left").join(links, "node", "left")

@@ -21,15 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.scratch import scratch_scope
-from topicmill.llm.frames import (
-    Columns,
-    keyed,
-    labelled_sample,
-    map_texts,
-    stage,
-    unkeyed,
-    with_computed,
-)
+from topicmill.llm.chunks import Columns, map_texts, with_computed
+from topicmill.llm.frames import keyed, labelled_sample, stage, unkeyed
 from topicmill.llm.words import Words, as_lists, sums_of
 
 _WORD_CELLS = 1 << 16
@@ -166,7 +159,8 @@ def _descend(
         expected = _token_sums(rows, F.col("posteriors"), _rate(start_rate, steps), size)
         gap = expected - wanted
         loss = gap @ metric @ gap
-        if np.abs(gap).max() <= _TOLERANCE * wanted.sum() or loss >= last_loss * (1 - _LEAST_PROGRESS):
+        is_met = np.abs(gap).max() <= _TOLERANCE * wanted.sum()
+        if is_met or loss >= last_loss * (1 - _LEAST_PROGRESS):
             return steps, expected
         steps, last_loss = [*steps, (metric @ gap).tolist()], loss
 

@@ -68,7 +68,7 @@ def write_and_digest(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
 
 def divergence_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are too short, too repetitive or too unlike their language."""
-    return judge_documents(read_documents(spark, folder))
+    return judge_documents(read_table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
 
 def similar_line_digests(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once lines that nearly repeat an earlier one are removed."""
-    cut = remove_similar_lines(read_documents(spark, folder), threshold=0.8)
+    cut = remove_similar_lines(read_table(spark, folder, "documents"), threshold=0.8)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_lines", "n_removed", digest)
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from topicmill.cluster.layout import task_count
-from topicmill.llm.frames import Columns, batch_maker, store, text_chunks, text_or_empty
+from topicmill.llm.chunks import Columns, batch_maker, text_chunks
+from topicmill.llm.frames import store, text_or_empty
 from topicmill.llm.wavelet import WaveletMatrix
 from topicmill.llm.words import as_lists, lengths_of, offsets_of, sums_of
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.frames import Columns, map_texts, with_computed
+from topicmill.llm.chunks import Columns, map_texts, with_computed
 
 # The speaker names that transcripts commonly use for each role.
 ROLE_NAMES = {
@@ -29,6 +29,7 @@ ROLE_NAMES = {
 ROLES = list(ROLE_NAMES)
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+_TURNS = "turns array<struct<role: string, text: string>>"
 _NAME = r"([^\W\d_]{1,20})"
 _MARKER = re.compile(
     rf"(?:<\|im_start\|>{_NAME}\b|<\|{_NAME}\|>|\[{_NAME}\]:?(?!\S)|\*\*{_NAME}(?::\*\*|\*\*:)"
@@ -93,12 +94,11 @@ class TranscriptParser:
             read = (_read((text or "").strip()) for text in chunk["text"].to_pylist())
             return {"turns": [_turns(one, _viterbi(one, transitions, emissions)) for one in read]}
 
-        parsed = with_computed(transcripts, split, "turns array<struct<role: string, text: string>>")
-        return parsed.withColumn("chat", render(F.col("turns")))
+        return with_computed(transcripts, split, _TURNS).withColumn("chat", render(F.col("turns")))
 
 
 def render(turns: Column) -> Column:
-    """Turns in the ChatML format. Its tokens are defused inside a text, so none can forge a turn."""
+    """Turns in the ChatML format. Its tokens are defused in a text, so none can forge a turn."""
 
     def rendered(turn: Column) -> Column:
         text = F.regexp_replace(turn.text, r"<\|(im_start|im_end)\|>", "<$1>")
@@ -157,8 +157,8 @@ def _count(chunk: pa.RecordBatch) -> Columns:
     """How often each state is followed by each state, and emits each feature value."""
     counts = np.zeros(_SHAPE, np.int64)
     for example in chunk.to_pylist():
-        turns = zip(example["role"], example["sizes"])
-        states = [2 * ROLES.index(role) + (line > 0) for role, size in turns for line in range(size)]
+        turns = zip(map(ROLES.index, example["role"]), example["sizes"])
+        states = [2 * role + (line > 0) for role, size in turns for line in range(size)]
         features = np.array([line.features for line in _read(example["text"])])
         np.add.at(counts, ([_N_STATES, *states[:-1]], states), 1)
         np.add.at(counts, (np.array(states)[:, None], _N_STATES + features), 1)
