@@ -154,8 +154,9 @@ def test_messages_that_hit_few_of_many_topics_rank_like_brute_force(spark):
 @pytest.mark.parametrize("tiling", [Tiling(), Tiling(shard_topics=3), Tiling(tile_postings=1)])
 def test_an_index_stored_in_shards_ranks_like_a_whole_one(spark, small_model, tmp_path, tiling):
     store = ModelStore(spark, str(tmp_path), Tiling(tile_postings=4))
-    stored, messages = store.replace(small_model.tally, Tokenizer()), numbered_messages(spark, TEXTS)
+    stored = store.replace(small_model.tally, Tokenizer())
     assert stored.list_shards == 4
+    messages = numbered_messages(spark, TEXTS)
     whole = Classifier.of(small_model).rank(messages, n_postings=F.col("df"))
     in_shards = Classifier.of(stored, tiling=tiling).rank(messages, n_postings=F.col("df"))
     assert ("arrays_zip" in physical_plan(in_shards)) == (tiling.tile_postings < 4)
@@ -170,7 +171,7 @@ def test_a_full_tile_stays_within_its_memory():
     ids = pa.ListArray.from_arrays(offsets, np.arange(offsets[-1], dtype=np.int32) % n_topics)
     weights = pa.ListArray.from_arrays(offsets, np.random.default_rng(0).random(offsets[-1]))
     words = [f"w{number}" for number in range(n_words)]
-    topics = [{"topic": str(n), "topic_id": n, "word_count": 1, "divisor": 1.0} for n in range(n_topics)]
+    topics = [dict(topic=str(n), topic_id=n, word_count=1, divisor=1.0) for n in range(n_topics)]
     postings = pa.table({"word": words, "scale": [1.0] * n_words, "ids": ids, "weights": weights})
     index = pa.concat_tables([postings, pa.table({"roster": [topics]})], promote_options="default")
     messages = pa.table({"row_id": [1], "carried": [1], "words": [words[:500]]})

@@ -66,7 +66,8 @@ def test_serving_tables_of_another_system_are_read_as_they_lie(spark, tmp_path):
     totals, index = Endpoint(f"{tmp_path}/totals"), Endpoint(f"{tmp_path}/index")
     totals.write(table(spark, "subreddit string, word_count bigint", [("food", 4)]))
     index.write(table(spark, "word string, counts string", [("soup", '{"food":0.5}')]))
-    assert_rows(jobs.read_exported_model(spark, totals, index).tally().dropna(), [("food", "soup", 2)])
+    served = jobs.read_exported_model(spark, totals, index)
+    assert_rows(served.tally().dropna(), [("food", "soup", 2)])
 
 
 def test_loading_and_merging_set_bad_lines_aside(spark, tmp_path):

@@ -19,7 +19,7 @@ from topicmill.learning.themes import discover_themes
 from topicmill.operators.champions import ChampionClassifier
 from topicmill.operators.estimates import audience_sketches, reach_between
 from topicmill.operators.evaluation import as_questions, split_at
-from topicmill.operators.similarity import likely_pairs, unit_vectors
+from topicmill.operators.similarity import cluster_topics, likely_pairs, unit_vectors
 from topicmill.plans import (
     estimates,
     estimates_sql,
@@ -185,6 +185,24 @@ def test_influence_equals_the_solution_of_the_walk_equations(spark, folder):
 def test_clusters_are_stable_and_tighter_than_chance(spark, folder):
     result = frame(topics.topic_clusters(spark, folder)).set_index("topic").sort_index()
     vectors = sql_frame(topics_sql.UNIT_VECTORS, folder)
+    assert_good_clusters(result, vectors)
+
+
+def test_thousands_of_topics_cluster_as_well(spark):
+    # Each topic has 120 tokens: 12 from one of 60 subjects, the rest from a common vocabulary.
+    rng = random.Random(8)
+
+    def text(subject: int) -> str:
+        own = [f"s{subject}w{rng.randrange(8)}" for _ in range(12)]
+        return " ".join(own + [f"w{int(600 ** rng.random())}" for _ in range(108)])
+
+    corpus = [(f"t{number}", text(rng.randrange(60))) for number in range(3000)]
+    model = Model.train(table(spark, "topic string, text string", corpus), Tokenizer())
+    result = frame(cluster_topics(model)).set_index("topic").sort_index()
+    assert_good_clusters(result, frame(unit_vectors(model)))
+
+
+def assert_good_clusters(result: pd.DataFrame, vectors: pd.DataFrame):
     vectors = vectors.pivot(index="topic", columns="word", values="value").fillna(0)
     assert list(result.index) == list(vectors.index)
     assert result.cluster.nunique() == 10

@@ -61,8 +61,8 @@ def fan_out(
     """Join ``rows`` to the ``demands`` for them, which differ only in a ``number``.
 
     In a plain join, the task that holds a row makes all its copies, however small its input looks.
-    With many numbers, it makes only one copy for each of about sqrt(``n_numbers``) groups. Those are
-    shuffled, and copied again by other tasks.
+    With many numbers, it makes only one copy for each of about sqrt(``n_numbers``) groups. Those
+    are shuffled, and copied again by other tasks.
     """
     if n_numbers <= _MOST_DIRECT_COPIES:
         return rows.join(demands, on)

@@ -40,14 +40,15 @@ class ChampionClassifier:
         weight = F.col("weight" if rule.scoring == "tfidf" else "tf").alias("weight")
         is_large = (F.col("word_count") > rule.threshold).alias("is_large")
         weights = model.weights().select("word", "topic", "topic_id", weight, is_large)
-        heaviest = top_per_group(weights, ["word", "is_large"], [F.desc("weight"), "topic"], depth + 1)
+        order = [F.desc("weight"), "topic"]
+        heaviest = top_per_group(weights, ["word", "is_large"], order, depth + 1)
         lists = heaviest.groupBy("word").agg(
             F.expr(f"collect_list((topic_id, weight)) FILTER (WHERE rank <= {depth}) AS list"),
             F.expr(f"max(if(rank > {depth} AND is_large, weight, 0)) AS large_left_out"),
             F.expr(f"max(if(rank > {depth} AND NOT is_large, weight, 0)) AS small_left_out"),
         )
-        packed = ["size(list) AS df", "list.topic_id AS ids", "list.weight AS weights", "1D AS scale"]
-        lists = materialize(lists.selectExpr("*", *packed).drop("list"), "champions")
+        packed = ["size(list) AS df", "list.topic_id AS ids", "list.weight AS weights"]
+        lists = materialize(lists.selectExpr("*", *packed, "1D AS scale").drop("list"), "champions")
         size = replace(model.size, postings=lists.agg(F.sum("df")).first()[0] or 0)
         topics = model.topics.withColumn("divisor", F.lit(1.0))
         index = WeightIndex(lists, topics, size, model.tokenizer, is_stored=True)
@@ -56,7 +57,7 @@ class ChampionClassifier:
         return cls(Classifier(index, further), Classifier.of(model, rule), caution)
 
     def label(self, messages: DataFrame) -> DataFrame:
-        """The messages' other columns with ``status``, ``topic`` and whether they were ``rescored``.
+        """Each message's other columns with ``status``, ``topic`` and whether it was ``rescored``.
 
         The result for a message depends on its words alone.
         """
@@ -80,7 +81,7 @@ class ChampionClassifier:
         unlisted = F.coalesce(F.get("candidates.score", self.quick.rule.top_k - 1), F.lit(0.0))
 
         def score(is_large: bool, place: int) -> Column:
-            topics = F.filter("candidates", lambda c: (c["word_count"] > rule.threshold) == is_large)
+            topics = F.filter("candidates", lambda c: (c.word_count > rule.threshold) == is_large)
             return F.coalesce(F.get(topics["score"], place - 1), unlisted)
 
         best, runner_up, blocker = score(True, 1), score(True, 2), score(False, rule.top_k)

@@ -34,7 +34,8 @@ def influencers(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
     """
     links = materialize(links, "links")
     sent = links.groupBy(*_USER).agg(F.sum("n").alias("n_sent"))
-    shares = lookup(links, sent, _USER).selectExpr(*_USER, "answered", f"{damping}D * n / n_sent share")
+    share = (damping * F.col("n") / F.col("n_sent")).alias("share")
+    shares = lookup(links, sent, _USER).select(*_USER, "answered", share)
     visits = _visits(materialize(shares, "shares"), tolerance)
 
     received = links.selectExpr("topic", "answered AS user_id", "n")

@@ -126,7 +126,7 @@ class _Fit(NamedTuple):
         return cls(items, [row for row in rows if row.cluster is not None], n_placeable)
 
     def moved(self, destination: Column, last_resort: int | None) -> DataFrame:
-        """Each item's cluster after going to ``destination``, unless that is null or it must stay."""
+        """Each item's cluster after going to ``destination``, if it has one and may leave."""
         moved = F.when(~F.col("item").isin([row.anchor.item for row in self.clusters]), destination)
         cluster = F.coalesce(moved, "cluster", F.lit(last_resort))
         return self.items.select("item", cluster.alias("cluster"))

@@ -79,10 +79,11 @@ def cut_into_shards(lists: DataFrame, n_shards: int) -> DataFrame:
     """Lists with a row per word and ``shard``. Every word has one for shard 0, even if empty."""
     of_word = lists.drop("shard", "ids", "weights").columns
     marker = F.expr("named_struct('ids', 0, 'weights', double(NULL))")
-    entries = lists.select(*of_word, F.inline(F.array_append(F.arrays_zip("ids", "weights"), marker)))
+    entries = F.inline(F.array_append(F.arrays_zip("ids", "weights"), marker))
     entry = F.when(F.col("weights").isNotNull(), F.struct("ids", "weights"))
     return (
-        entries.groupBy(*of_word, (F.col("ids") % n_shards).alias("shard"))
+        lists.select(*of_word, entries)
+        .groupBy(*of_word, (F.col("ids") % n_shards).alias("shard"))
         .agg(F.collect_list(entry).alias("list"))
         .select(*of_word, "shard", "list.ids", "list.weights")
     )

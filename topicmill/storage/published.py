@@ -49,8 +49,8 @@ class PublishedModel:
                 replace(table, path=commits and commits.path(max(complete)))
                 for table, commits in self._places
             ]
-        totals, index = tables
-        return ServingTables(totals.read(self.spark, TOTALS_SCHEMA), index.read(self.spark, INDEX_SCHEMA))
+        with_schemas = zip(tables, (TOTALS_SCHEMA, INDEX_SCHEMA))
+        return ServingTables(*(table.read(self.spark, schema) for table, schema in with_schemas))
 
     def _versions(self) -> list[set[int]]:
         return [set(commits.numbers()) for _, commits in self._places if commits]

@@ -128,7 +128,7 @@ class DeletionStream(_CountingJob):
     def _start_ledger(self) -> StreamingQuery:
         """Start the query that gives, for each id in a batch, all of its lines and notices."""
         events = self.events.follow()
-        line, is_line = F.struct("batch", "status", "topic", "n_lines"), F.col("n_lines").isNotNull()
+        line, is_line = F.struct("batch", "status", "topic", "n_lines"), F.isnotnull("n_lines")
         histories = events.where("msg_id IS NOT NULL").groupBy("msg_id")
         histories = histories.agg(
             F.collect_list(F.when(is_line, line)).alias("lines"),

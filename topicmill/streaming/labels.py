@@ -129,7 +129,8 @@ class LabelStream(StreamJob):
 
         touched = self.spark.createDataFrame([], "word string, model_version bigint").limit(0)
         for (old,) in stale.select("model_version").distinct().collect():
-            touched = touched.union(touched_words(store.load(old), self.model).select("*", F.lit(old)))
+            since_then = touched_words(store.load(old), self.model)
+            touched = touched.union(since_then.select("word", F.lit(old)))
         uses = stale.select(*_LOG_ORDER, "model_version", F.explode("words").alias("word"))
         hit = lookup(uses, touched, touched.columns, "left_semi").select(*_LOG_ORDER).distinct()
         self.relabelled.append(self._label(stale.join(hit, _LOG_ORDER)), version)
