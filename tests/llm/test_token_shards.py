@@ -16,7 +16,7 @@ from topicmill.llm.wavelet import WaveletMatrix
 
 # Spellings at which cutting a text into words could change its tokens.
 DELICATE = [*" \n\x0b\x1c\x85\xa0.,'!aAsJΣİ5\u0301\u030c", "'ll"]
-DELICATE += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+DELICATE += ["<|endoftext|>", "<|ENDOFTEXT|>", " Été", " ßÞ", "×", "?; ", ". "]
 
 
 @settings(deadline=None, max_examples=25)

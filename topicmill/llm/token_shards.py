@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,8 +29,10 @@ from topicmill.llm.words import as_lists, lengths_of, offsets_of, sums_of
 
 _LEAST_PART_BYTES, _MOST_PART_BYTES = 1 << 20, 64 << 20
 _MOST_PARTS = 1 << 20
-_REMEMBERED_WORDS = 500_000
+_CHUNK_BYTES = 3 << 20
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
 
 _SHARD = """
     offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>,
@@ -41,8 +44,9 @@ _PARTS = "part int, part_start bigint"
 class Encoding(NamedTuple):
     """How texts become ids: a file of the ``tokenizers`` library, and the id that ends each text.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded only once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that lowers the text, drops white space, and encodes letters and
+    punctuation apart. A task then encodes each distinct word only once, whatever its case and
+    closing marks, which gives the same ids many times faster.
     """
 
     tokenizer_path: str
@@ -86,8 +90,9 @@ class TokenShards:
         make = batch_maker(_SHARD)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = _encode(text_chunks(batches), Tokenizer.from_str(definition), encoding)
-            return (make(_shard_row(shard)) for shard in _gather(chunks, shard_tokens))
+            chunks = text_chunks(batches, _CHUNK_BYTES)
+            encoded = _encode(chunks, Tokenizer.from_str(definition), encoding)
+            return (make(_shard_row(shard)) for shard in _gather(encoded, shard_tokens))
 
         texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
@@ -166,30 +171,42 @@ class TokenShards:
 
 
 class _WordEncoder:
-    """Encodes texts word by word, and remembers the ids of a bounded number of words."""
+    """Encodes texts word by word, and remembers the words' ids in a bounded amount of memory."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = pc.ascii_split_whitespace(texts)
         words = pc.dictionary_encode(pc.list_flatten(lists))
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
+        distinct = words.dictionary.cast(pa.string())
+        letters, marks = pc.extract_regex(distinct, _PLAIN_WORD).flatten()
+        ids = self._look_up(pc.coalesce(pc.utf8_lower(letters), distinct), marks.fill_null(""))
+        ids = pc.binary_join_element_wise(ids[: len(distinct)], ids[len(distinct) :], b"")
+        ids = ids.take(words.indices)
         lengths = sums_of(pc.binary_length(ids).to_numpy() // 4, lengths_of(lists))
         return np.frombuffer(ids.buffers()[2], np.uint32, lengths.sum()), lengths
 
-    def _learn(self, words: list[str]) -> None:
+    def _look_up(self, *words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._words)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, *words]))
+        self._words = numbered.dictionary
+        new = batched(self._words[n_known:].to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenized, new)])
+        return self._ids.take(numbered.indices[n_known:])
+
+    def _tokenized(self, words: tuple[str, ...]) -> pa.Array:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.uint32).tobytes()
-        bounds = (4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update((word, ids[a:b]) for word, a, b in zip(words, bounds, bounds[1:]))
+        bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.array(encoded.ids, np.uint32))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
 def _encode(
