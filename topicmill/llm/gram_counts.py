@@ -25,17 +25,20 @@ from pyspark.sql import functions as F
 from topicmill.cluster.layout import by_number, task_count
 from topicmill.llm.chunks import Columns, batch_maker, map_texts
 from topicmill.llm.frames import keyed, stage
-from topicmill.llm.words import Words, as_lists, items_of, lengths_of
+from topicmill.llm.words import Words, as_bytes, as_lists, from_bytes, sums_of
 
 _BLOCK_BYTES = 3 << 20
 _LEAST_BUCKET_GRAMS, _MOST_BUCKET_GRAMS = 200_000, 2_500_000
 _HASH_VALUES = 1 << 63
+_LARGE_COUNT = 255
 
 _BLOCK = """
     keys array<struct<doc_id: bigint, text_hash: int>>, lengths array<bigint>, n_words bigint,
     vocabulary binary, codes binary
 """
-_EXPLODED = "block bigint, bucket int, grams array<bigint>, counts array<int>"
+_EXPLODED = "block bigint, bucket int, grams binary, counts binary"
+# Nearly all counts fit a byte. The others are listed again in full.
+_FOUND = "block bigint, bucket int, capped_counts binary, large_counts binary"
 
 
 class Block(NamedTuple):
@@ -77,7 +80,8 @@ class Grams:
         """The count table: each ``gram`` that occurs ``n`` times, ``min_count`` or more."""
 
         def add_up(exploded: pa.Table) -> pa.Table:
-            rows = pa.table({name: items_of(exploded[name]) for name in ("grams", "counts")})
+            kinds = {"grams": np.int64, "counts": np.int32}
+            rows = pa.table({name: from_bytes(exploded[name], kinds[name]) for name in kinds})
             sums = rows.group_by("grams", use_threads=False).aggregate([("counts", "sum")])
             table = pa.table({"gram": sums["grams"], "n": sums["counts_sum"]})
             return table.filter(pc.greater_equal(table["n"], min_count)).sort_by("gram")
@@ -100,7 +104,9 @@ class Grams:
         def assemble(stored: pa.Table, answers: pa.Table) -> pa.Table:
             block = _unpack(stored, 0)
             _, places = np.unique(explode(block), return_inverse=True)
-            counts = items_of(answers.sort_by("bucket")["counts"])
+            answers = answers.sort_by("bucket")
+            counts = from_bytes(answers["capped_counts"], np.uint8).astype(np.int64)
+            counts[counts == _LARGE_COUNT] = from_bytes(answers["large_counts"], np.int64)
             return pa.Table.from_batches([make(finish(block, counts[places]))])
 
         found = reduce(DataFrame.union, (self._look_up(table, n) for n in range(self.passes)))
@@ -111,18 +117,22 @@ class Grams:
         """Left-join one pass's exploded n-grams to the count table, bucket by bucket."""
 
         def match(exploded: pa.Table, listed: pa.Table) -> pa.Table:
-            rows = pc.index_in(pc.list_flatten(exploded["grams"]), listed["gram"].combine_chunks())
+            grams = from_bytes(exploded["grams"], np.int64)
+            sizes = pc.binary_length(exploded["grams"]).to_numpy() // grams.itemsize
+            rows = pc.index_in(grams, listed["gram"].combine_chunks())
             counts = listed["n"].take(rows).fill_null(0).to_numpy()
-            lists = as_lists(counts, lengths_of(exploded["grams"]))
-            return exploded.select(["block", "bucket"]).append_column("counts", lists)
+            is_large = counts >= _LARGE_COUNT
+            capped = as_bytes(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), sizes)
+            large = as_bytes(counts[is_large], sums_of(is_large, sizes))
+            found = exploded.select(["block", "bucket"])
+            return found.append_column("capped_counts", capped).append_column("large_counts", large)
 
         span = self._bucket_width * self.buckets_per_pass
         in_pass = F.col("gram").between(number * span, min((number + 1) * span, _HASH_VALUES) - 1)
         bucket = F.expr(f"int(gram div {self._bucket_width})")
         listed = self._by_bucket(table.where(in_pass).withColumn("bucket", bucket))
         buckets = self._by_bucket(self._exploded(number).drop("counts")).cogroup(listed)
-        schema = "block bigint, bucket int, counts array<bigint>"
-        return stage(buckets.applyInArrow(match, schema), "found")
+        return stage(buckets.applyInArrow(match, _FOUND), "found")
 
     def _exploded(self, number: int) -> DataFrame:
         """For each block and each bucket of a pass, the distinct n-grams in order, with counts."""
@@ -137,8 +147,9 @@ class Grams:
                     in_pass = grams.compress((grams >= low) & (grams < high))
                     grams, counts = np.unique(in_pass, return_counts=True)
                     buckets, sizes = np.unique(grams.view(np.uint64) // width, return_counts=True)
-                    lists = {"grams": as_lists(grams, sizes), "counts": as_lists(counts, sizes)}
-                    yield make({"block": np.full(len(buckets), block), "bucket": buckets, **lists})
+                    counts = counts.astype(np.int32)
+                    runs = {"grams": as_bytes(grams, sizes), "counts": as_bytes(counts, sizes)}
+                    yield make({"block": np.full(len(buckets), block), "bucket": buckets, **runs})
 
         return self.blocks.mapInArrow(deal, _EXPLODED)
 

@@ -119,6 +119,18 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets_of(lengths), values)
 
 
+def as_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs as an Arrow column of bytes, which Spark moves far faster than lists."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def from_bytes(runs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a column that was made by ``as_bytes``."""
+    joined = pc.binary_join(as_lists(runs.combine_chunks(), [len(runs)]), pa.scalar(b"", runs.type))
+    return np.frombuffer(joined[0].as_buffer(), kind)
+
+
 def items_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
