@@ -117,22 +117,24 @@ def _profiles(texts: DataFrame, common: DataFrame, rules: Rules) -> DataFrame:
         {"words": words_of(text), "lines": lines, "marks": marks}
     )
     parts = parts.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    parts = parts.withColumn("windows", _window_hashes(F.col("hashes"), rules.repeat_window))
+    # Here, beside a lambda, the bins are compiled one by one. In a step of their own they would
+    # become a single generated method, too long for the JVM to compile.
+    hits = F.array(*(_count_common(place) for place in range(rules.n_common_words)))
+    parts = parts.withColumns({"ordered": _sorted_if_repeating(F.col("windows")), "hits": hits})
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": _count_class(_SYMBOLS),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("hashes"), rules.repeat_window),
+        "n_repeat_words": _repeated_words(F.col("ordered"), rules.repeat_window),
     }
     counted = parts.withColumns({name: count.cast("bigint") for name, count in counts.items()})
 
     classes = map(_count_class, (_CAPITALS, _DIGITS, _SENTENCE_MARKS, _SYMBOLS))
     n_small = F.col("word_chars") - F.length("marks")
     n_spaces = F.length(text) - F.col("word_chars")
-    hits = [_count_common(place) for place in range(rules.n_common_words)]
-    binned = counted.withColumns(
-        {"classes": F.array(n_small, n_spaces, *classes), "hits": F.array(*hits)}
-    )
+    binned = counted.withColumn("classes", F.array(n_small, n_spaces, *classes))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     profiles = binned.select(
         "doc_id",
@@ -172,27 +174,25 @@ def _window_hashes(hashes: Column, size: int, width: int = 1) -> Column:
     return _window_hashes(let(hashes, widened), size, width + step)
 
 
-def _repeated_words(hashes: Column, size: int) -> Column:
-    """How many words lie in a window of ``size`` words that occurs twice or more."""
+def _sorted_if_repeating(windows: Column) -> Column:
+    """Each ``window`` with its ``start``, equal ones side by side. Null if all differ."""
+    entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(entries))
+
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+def _repeated_words(ordered: Column, size: int) -> Column:
+    """How many words lie in one of the ``ordered`` windows of ``size`` words that has a twin."""
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def has_twin(entry: Column, index: Column) -> Column:
+        before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+        return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(size)))
         return _total(gaps)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        starts = let(F.sort_array(entries), repeated_starts)
-        return F.when(all_differ, 0).otherwise(let(starts, covered))
-
-    return let(_window_hashes(hashes, size), count)
+    starts = F.sort_array(F.filter(ordered, has_twin)["start"])
+    return F.coalesce(let(starts, covered), F.lit(0))
 
 
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:
