@@ -54,6 +54,11 @@ def gram_ids(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 1).view(np.int64)
 
 
+def dense_ranks(ids: np.ndarray) -> np.ndarray:
+    """The place of each id among the distinct ones, which is the order that they travel in."""
+    return np.unique(ids, return_inverse=True)[1]
+
+
 @dataclass(frozen=True)
 class Grams:
     """The n-grams of a corpus. ``explode`` gives the ids of all occurrences in a block."""
@@ -103,7 +108,7 @@ class Grams:
 
         def assemble(stored: pa.Table, answers: pa.Table) -> pa.Table:
             block = _unpack(stored, 0)
-            _, places = np.unique(explode(block), return_inverse=True)
+            places = dense_ranks(explode(block))
             answers = answers.sort_by("bucket")
             counts = from_bytes(answers["capped_counts"], np.uint8).astype(np.int64)
             counts[counts == _LARGE_COUNT] = from_bytes(answers["large_counts"], np.int64)
