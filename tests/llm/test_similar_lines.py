@@ -29,6 +29,24 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold):
     assert_rows(result.select("doc_id", "text"), brute_force.without_similar_lines(rows, threshold))
 
 
+@pytest.mark.parametrize("longer_first", [True, False])
+def test_lines_right_at_the_threshold_match_at_every_length(spark, longer_first):
+    lines = []
+    for n in range(5, 305, 5):
+        words = [f"{n}w{place}" for place in range(n)]
+        lines += [" ".join(words), "\t".join(words[n // 5 :]), " ".join(words[: 4 * n // 5 - 1])]
+    rows = [(1, "\n".join(lines if longer_first else reversed(lines)))]
+    result = remove_similar_lines(documents(spark, rows)).select("doc_id", "text", "n_removed")
+    assert_rows(result, [(*brute_force.without_similar_lines(rows, 0.8)[0], 60)])
+
+
+def test_the_session_keeps_its_settings(spark):
+    names = ["spark.sql.icu.caseMappings.enabled", "spark.sql.files.maxPartitionBytes"]
+    before = [spark.conf.get(name) for name in names]
+    remove_similar_lines(documents(spark, [(1, "one line")]))
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_blank_lines_columns_and_odd_ids_are_kept(spark):
     repeated = (2, "D C B A\n\nnew\n \nnew")
     rows = [(None, "a b c d e"), repeated, repeated, (3, "a b c"), (3, None), (4, "")]

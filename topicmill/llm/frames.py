@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,21 +60,30 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the block's jobs under ``settings``, and give the session its own back afterwards."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a table and free the shuffle files that led to it, which keeps peak disk use low."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        rows.write.options(**_TABLE_OPTIONS, **options).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    with configured(spark, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.options(**_TABLE_OPTIONS | options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder, where they outlive any executor."""
-    return store(rows, scratch_path(rows.sparkSession, purpose))
+    return store(rows, scratch_path(rows.sparkSession, purpose), **options)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:

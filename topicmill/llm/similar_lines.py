@@ -6,25 +6,43 @@ share a token there. Lines that do must also agree in *length*, and have enough
 that *position* on. A 128-bit signature bounds their overlap once more before the Jaccard index is
 verified on the words themselves. Everything is done with built-in Spark functions.
 
+Lines are tokenized once, into a hash for each distinct word, and only the few that pass the filters
+are fetched as text again. Words with equal hashes can only let more pairs through.
+
 One earlier match is enough to remove a line. So the holders of a token are tried in *waves* of
 growing size, and a line drops out with its first match. A crowd of near copies is settled by its
-first few members, and only lines that match nothing go through all waves.
+first member, and only lines that match nothing go through all waves.
+
+A line's *place* is two numbers that sort in reading order: ``doc``, and ``line``, which has the
+hash of the document's text above the line's number.
 """
 
 from __future__ import annotations
 
+import operator
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.cluster.layout import lookup
-from topicmill.cluster.scratch import scratch_path, scratch_scope
-from topicmill.llm.frames import WORD_PATTERN, keyed, let, stage, store, unkeyed, words_of
+from topicmill.llm.frames import WORD_PATTERN, configured, keyed, let, stage, stage_result, unkeyed
 
-_RARITY_CELLS = 1 << 18
-_TOKEN_BITS = 40
-_FIRST_WAVE, _WAVE_GROWTH = 8, 64.0
+_PLACE = ["doc", "line"]
+_DOCUMENT = ["doc", "text_hash"]
+_RARE_SPACES = "\t\x0b\x0c\r"
+_RARITY_BITS = 18
+_WAVE_GROWTH = 128.0
+
+# The JVM lowers accented text three times as fast as ICU does.
+_JVM_LOWER_CASE = {"spark.sql.icu.caseMappings.enabled": "false"}
+# Every counting task fills and ships all cells, so it should hold them in one map and read a lot.
+_COUNTING = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_RARITY_BITS),
+    "spark.sql.files.maxPartitionBytes": "128m",
+}
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -36,131 +54,184 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     The result has the rows and columns of ``docs`` with the shortened ``text``, and ``n_lines`` and
     ``n_removed``, which replace columns of those names. A null text stays null and, like an empty
-    one, has no lines. Null ids come first, and tied ids are ordered by a hash of the text. Rows
-    equal in id and text are one document and get the same result. No rows give no rows.
+    one, has no lines. A null id counts as the lowest possible, and tied ids are ordered by a hash
+    of the text. Rows equal in id and text are one document and get the same result. No rows give no
+    rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
-    spark, rows, share = docs.sparkSession, keyed(docs), Fraction(str(threshold))
-    path = scratch_path(spark, "kept-lines")
-    with scratch_scope(spark):
-        lines = _first_occurrences(rows)
-        survivors = lines.join(_later_matches(lines, share), "id", "left_anti").select("place.*")
-        kept = store(survivors.groupBy("key").agg(F.collect_list("number").alias("kept")), path)
+    spark, share = docs.sparkSession, Fraction(str(threshold))
+    doc = F.coalesce("key.doc_id", F.lit(-(1 << 63))).alias("doc")
+    rows = keyed(docs).select("*", doc, "key.text_hash")
+    with configured(spark, _JVM_LOWER_CASE):
+        kept = stage_result(spark, lambda: _kept_numbers(rows, share), "kept-lines")
 
     def staying(lines: Column) -> Column:
         blank = F.transform(lines, lambda line, number: F.when(~line.rlike(WORD_PATTERN), number))
         numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(blank))
-        return F.transform(F.sort_array(numbers), lambda number: lines[number])
+        chosen = F.transform(F.sort_array(numbers), lambda number: lines[number])
+        return F.when(F.size("kept") == F.size(lines), lines).otherwise(chosen)
 
     all_lines = F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
-    split = rows.join(kept, "key", "left").withColumn("lines", all_lines)
+    split = rows.join(kept.hint("shuffle_hash"), _DOCUMENT, "left").withColumn("lines", all_lines)
     rebuilt = split.withColumn("staying", let(F.col("lines"), staying))
     n_lines = F.size("lines").cast("bigint")
     counts = n_lines.alias("n_lines"), (n_lines - F.size("staying")).alias("n_removed")
     return unkeyed(rebuilt.withColumn("text", F.array_join("staying", "\n")), docs, *counts)
 
 
-def _word_set(line: str) -> Column:
-    return F.array_distinct(words_of(F.lower(line)))
+def _kept_numbers(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each document, the numbers of the lines with words that are ``kept``."""
+    lines = _first_occurrences(rows)
+    postings = _in_length_bands(_prefix_postings(lines, threshold), threshold)
+    # A first occurrence sets its line's bit, and a match clears it again.
+    marks = _in_documents(lines.select(_PLACE).union(_later_matches(postings, rows, threshold)))
+    runs = marks.repartition(*_DOCUMENT).groupBy(*_DOCUMENT, F.expr("number & -64 AS start"))
+    masks = runs.agg(F.expr("bit_xor(shiftleft(1L, number)) AS mask"), F.max("number").alias("end"))
+    numbers = F.expr("filter(sequence(start, end), number -> getbit(mask, number - start) = 1)")
+    return masks.groupBy(_DOCUMENT).agg(F.flatten(F.collect_list(numbers)).alias("kept"))
+
+
+def _in_documents(places: DataFrame) -> DataFrame:
+    """Add the ``text_hash`` and the ``number`` that make up each ``line``."""
+    return places.selectExpr("*", "int(line >> 32) text_hash", f"int(line & {(1 << 32) - 1}) number")
+
+
+def _line() -> Column:
+    return F.expr("shiftleft(bigint(text_hash), 32) + number AS line")
+
+
+def _normalized(text: Column) -> Column:
+    """A line in lower case with plain spaces only. Looking for others is cheaper than replacing."""
+    has_others = reduce(operator.or_, (text.contains(space) for space in _RARE_SPACES))
+    replaced = F.regexp_replace(text, f"[{_RARE_SPACES}]", " ")
+    return F.lower(F.when(has_others, replaced).otherwise(text))
 
 
 def _first_occurrences(rows: DataFrame) -> DataFrame:
-    """Each distinct ``line`` that has a word, with an ``id`` and the ``place`` where it is first."""
-    lines = rows.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    place = F.min(F.struct("key", "number")).alias("place")
-    firsts = lines.where(F.col("line").rlike(WORD_PATTERN)).groupBy("line").agg(place)
-    return stage(firsts.withColumn("id", F.monotonically_increasing_id()), "lines")
+    """The first place of each distinct line that has words, with the ``hashes`` of its word set.
+
+    Copies are told by a 64-bit hash of the line together with the hashes of all its words.
+    """
+    lines = rows.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    words = F.array_except(F.split(_normalized(F.col("text")), " "), F.array(F.lit("")))
+    hashes = F.transform(words, lambda word: F.hash(word)).alias("hashes")
+    lines = lines.where(F.col("text").rlike(r"\S"))
+    hashed = lines.select("doc", _line(), F.xxhash64("text").alias("digest"), hashes)
+    firsts = hashed.groupBy("digest", "hashes").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    return stage(firsts.select("place.*", "hashes"), "lines", **_UNPACKED)
 
 
 def _commonness(lines: DataFrame) -> Column:
-    """An array of fixed size with the log count of the words that hash to each cell.
+    """An array of fixed size with the log count of the words in each cell, in the upper 32 bits.
 
     Any order gives exact results as long as all lines use the same, so words may share a cell.
     """
-    words = lines.select(F.explode(words_of(F.lower("line"))).alias("word"))
-    cells = words.select(F.xxhash64("word").bitwiseAND(_RARITY_CELLS - 1).alias("cell"))
-    counts = cells.union(lines.sparkSession.range(_RARITY_CELLS)).groupBy("cell").count()
+    spark, n_cells = lines.sparkSession, 1 << _RARITY_BITS
+    cells = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {n_cells - 1} AS cell")
+    all_cells = spark.range(n_cells).selectExpr("int(id)", "1")
+    counts = cells.groupBy("cell").count().union(all_cells).groupBy("cell").sum("count")
     # The cell stands above a 10-bit level, so that sorting plain numbers puts the levels in order.
-    entries = counts.select((1024 * F.col("cell") + F.floor(16 * F.log2("count"))).alias("entry"))
-    levels = F.transform(F.sort_array(F.collect_list("entry")), lambda entry: entry % 1024)
-    return stage(entries.agg(levels.alias("levels")), "commonness").scalar()
+    entries = counts.toDF("cell", "n").selectExpr("1024L * cell + floor(16 * log2(n)) AS entry")
+    levels = "transform(sort_array(collect_list(entry)), entry -> entry % 1024 << 32) AS levels"
+    with configured(spark, _COUNTING):
+        return stage(entries.agg(F.expr(levels)), "commonness").scalar()
 
 
 def _prefix_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each prefix ``token`` of each line, with the number of tokens ``left`` from it."""
-    commonness = _commonness(lines)
-
-    def sortable(word_hash: Column) -> Column:
-        level = F.col("commonness")[word_hash.bitwiseAND(_RARITY_CELLS - 1).cast("int")]
-        return F.shiftleft(level, _TOKEN_BITS) + word_hash.bitwiseAND((1 << _TOKEN_BITS) - 1)
-
-    def signature(half: int) -> Column:
-        """Each token flips one of 128 bits: bit 6 of the token picks the half, bits 0-5 the bit."""
-        flip = f"shiftleft(shiftright(token, 6) & 1 ^ {half}, int(token & 63))"
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})")
-
-    hashes = F.transform(_word_set("line"), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.transform(hashes, sortable)).alias("tokens")
-    ordered = lines.withColumn("commonness", commonness).select("id", tokens)
-    # Were these nullable, the join's null checks would be pushed down and tokenize all over again.
-    facts = {"n": F.size("tokens").cast("bigint"), "low": signature(0), "high": signature(1)}
-    described = ordered.withColumns({name: F.coalesce(fact, F.lit(0)) for name, fact in facts.items()})
+    """A row for each prefix ``token`` of each line, with its ``position`` among the line's ``n``.
+
+    Each word flips one bit of the signature: its hash's sign picks ``low`` or ``high``, and the
+    last six bits pick the bit.
+    """
+    flipped = "bits ^ shiftleft(1L, hash)"
+    token = f"coalesce(commonness[hash & {(1 << _RARITY_BITS) - 1}] + hash, 0L)"
     spare = 1 - threshold
-    prefix = F.expr(f"slice(tokens, 1, int(n * {spare.numerator} div {spare.denominator}) + 1)")
-    postings = described.select("id", *facts, F.posexplode(prefix).alias("position", "token"))
-    return postings.withColumn("left", F.col("n") - F.col("position")).drop("position")
+    prefix_size = f"int(size(hashes) * {spare.numerator}L div {spare.denominator}) + 1"
+    # Were these nullable, the join's null checks would be pushed down and compute them again.
+    described = lines.withColumn("commonness", _commonness(lines)).selectExpr(
+        *_PLACE,
+        "coalesce(size(hashes), 0L) AS n",
+        f"coalesce(aggregate(hashes, 0L, (bits, hash) -> {flipped}), 0L) AS both",
+        f"coalesce(aggregate(hashes, 0L, (bits, hash) -> if(hash < 0, {flipped}, bits)), 0L) AS low",
+        f"slice(sort_array(transform(hashes, hash -> {token})), 1, {prefix_size}) AS prefix",
+    )
+    tokens = F.posexplode_outer("prefix").alias("position", "token")
+    return described.select(*_PLACE, "n", "low", F.expr("both ^ low AS high"), tokens)
 
 
-def _may_match(threshold: Fraction) -> Column:
-    """Whether the postings ``a`` and ``b`` pass the prefix, length, position and bit filters."""
+def _in_length_bands(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Make a band of line lengths part of each token, so that very unequal lines never meet.
+
+    A pair meets in the band of its longer line. So a posting is repeated in the bands above its
+    own, up to that of the longest partner which its position allows.
+    """
     top, bottom = threshold.numerator, threshold.denominator
-    total = F.col("a.n") + F.col("b.n")
-    differing = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
-    return (
-        (F.col("a.token") == F.col("b.token"))
-        & (bottom * F.least("a.n", "b.n") >= top * F.greatest("a.n", "b.n"))
-        & ((top + bottom) * F.least("a.left", "b.left") >= top * total)
-        & ((top + bottom) * (total - differing) >= 2 * top * total)
-    )
+    longest = f"greatest(n, {top + bottom} * (n - position) div {top} - n)"
+    bands = F.expr(f"explode_outer(sequence(floor(2 * ln(n)), floor(2 * ln({longest}))))")
+    token = F.expr("coalesce(token + shiftleft(band, 48), 0L)")
+    return postings.withColumn("band", bands).withColumn("token", token).drop("band")
 
 
-def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``id`` of every line that is similar to an earlier one."""
-    postings = _prefix_postings(lines, threshold)
-    has_partner = _may_match(threshold) & (F.col("a.id") != F.col("b.id"))
+def _may_match(threshold: Fraction) -> Column:
+    """Whether the postings ``a`` and ``b`` pass the prefix, bit, length and position filters."""
+    top, bottom = threshold.numerator, threshold.denominator
+    differing = "bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)"
+    return F.expr(f"""
+        a.token = b.token
+        AND {top + bottom}L * ({differing}) <= {bottom - top} * (a.n + b.n)
+        AND {bottom} * least(a.n, b.n) >= {top} * greatest(a.n, b.n)
+        AND {top + bottom} * least(a.n - a.position, b.n - b.position) >= {top} * (a.n + b.n)
+    """)
+
+
+def _later_matches(postings: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """The place of every line that is similar to an earlier one."""
+    has_partner = _may_match(threshold) & F.expr("a.line != b.line OR a.doc != b.doc")
     live = postings.alias("a").join(postings.hint("merge").alias("b"), has_partner, "left_semi")
-    live = stage(live, "live-postings")
-    texts = stage(lines.join(live.select("id").distinct(), "id", "left_semi"), "live-lines")
-    live = stage(_in_waves(live).join(texts.select("id", "place"), "id"), "waves")
+    live = stage(_in_waves(stage(live, "live-postings")), "waves")
+    texts = stage(_texts_at(live.select(_PLACE).distinct(), rows), "live-lines")
 
-    matched = texts.select("id").limit(0)
-    is_earlier = _may_match(threshold) & (F.col("b.place") < F.col("a.place"))
+    is_earlier = _may_match(threshold) & F.expr("(b.doc, b.line) < (a.doc, a.line)")
+    pair = ["a.doc", "a.line", "b.doc AS earlier_doc", "b.line AS earlier_line", "a.n + b.n AS total"]
+    seekers, matches = live.where("wave > 0"), live.select(_PLACE).limit(0)
     for wave in range(live.agg(F.max("wave") + 1).first()[0] or 0):
-        seekers = live.join(matched, "id", "left_anti")
+        if wave:
+            seekers = stage(seekers.join(matches, _PLACE, "left_anti"), "seekers")
         pairs = seekers.alias("a").join(live.where(F.col("wave") == wave).alias("b"), is_earlier)
-        pairs = pairs.selectExpr("a.id", "b.id AS earlier_id").distinct()
-        matched = matched.union(stage(_verified(pairs, texts, threshold), "matches"))
-    return matched
+        found = _verified(pairs.selectExpr(*pair).distinct(), texts, threshold)
+        matches = matches.union(stage(found, "matches"))
+    return matches
 
 
 def _in_waves(postings: DataFrame) -> DataFrame:
-    """Deal each token's holders to waves of about 8, 500, 32,000, ... by a hash of the line."""
-    crowds = postings.groupBy("token").agg(F.count("*").alias("crowd"))
-    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40) * F.col("crowd")
-    wave = F.ceil(F.log(_WAVE_GROWTH, F.greatest(turn / _FIRST_WAVE, F.lit(1.0))))
-    return lookup(postings, crowds, "token").withColumn("wave", wave).drop("crowd")
+    """Put each token's first holder in wave 0, and deal the others to waves of 128, 16,384, ..."""
+    place = F.struct(*_PLACE)
+    crowds = postings.groupBy("token").agg(F.count("*").alias("crowd"), F.min(place).alias("first"))
+    turn = F.pmod(F.xxhash64(*_PLACE), F.lit(1 << 40)) / (1 << 40) * F.col("crowd")
+    later = F.ceil(F.log(_WAVE_GROWTH, F.greatest(turn, F.lit(2.0))))
+    wave = F.when(place == F.col("first"), 0).otherwise(later)
+    return lookup(postings, crowds, "token").withColumn("wave", wave).drop("crowd", "first")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct ``id`` of the pairs whose word sets reach the threshold."""
-    earlier = texts.selectExpr("id AS earlier_id", "line AS earlier_line")
-    both = pairs.join(texts.select("id", "line"), "id").join(earlier, "earlier_id")
+def _texts_at(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """The normalized ``text`` of the line at each place."""
+    wanted = _in_documents(places).groupBy(_DOCUMENT).agg(F.collect_list("number").alias("numbers"))
+    docs = rows.join(wanted.hint("rebalance").hint("shuffle_hash"), _DOCUMENT)
+
+    def chosen(lines: Column) -> Column:
+        return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("text")))
 
-    def is_similar(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("bigint")
-        total = F.size(sets[0]).cast("bigint") + F.size(sets[1])
-        return (threshold.numerator + threshold.denominator) * shared >= threshold.numerator * total
+    lines = docs.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), chosen)))
+    texts = lines.select("doc", _line(), _normalized(F.col("text")).alias("text"))
+    return texts.dropDuplicates(_PLACE)
 
-    sets = F.array(_word_set("line"), _word_set("earlier_line"))
-    return both.where(let(sets, is_similar)).select("id").distinct()
+
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct later places of the pairs whose word sets reach the threshold."""
+    earlier = texts.toDF("earlier_doc", "earlier_line", "earlier_text")
+    both = pairs.join(earlier, ["earlier_doc", "earlier_line"]).join(texts, _PLACE)
+    words = F.array_intersect(F.split("text", " "), F.split("earlier_text", " "))
+    shared = F.size(F.array_remove(words, "")).cast("bigint")
+    top, bottom = threshold.numerator, threshold.denominator
+    return both.where((top + bottom) * shared >= top * F.col("total")).select(_PLACE).distinct()
