@@ -94,7 +94,8 @@ def _kept_numbers(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _in_documents(places: DataFrame) -> DataFrame:
     """Add the ``text_hash`` and the ``number`` that make up each ``line``."""
-    return places.selectExpr("*", "int(line >> 32) text_hash", f"int(line & {(1 << 32) - 1}) number")
+    number = f"int(line & {(1 << 32) - 1}) AS number"
+    return places.selectExpr("*", "int(line >> 32) AS text_hash", number)
 
 
 def _line() -> Column:
@@ -145,6 +146,7 @@ def _prefix_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     last six bits pick the bit.
     """
     flipped = "bits ^ shiftleft(1L, hash)"
+    flipped_low = f"if(hash < 0, {flipped}, bits)"
     token = f"coalesce(commonness[hash & {(1 << _RARITY_BITS) - 1}] + hash, 0L)"
     spare = 1 - threshold
     prefix_size = f"int(size(hashes) * {spare.numerator}L div {spare.denominator}) + 1"
@@ -153,7 +155,7 @@ def _prefix_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
         *_PLACE,
         "coalesce(size(hashes), 0L) AS n",
         f"coalesce(aggregate(hashes, 0L, (bits, hash) -> {flipped}), 0L) AS both",
-        f"coalesce(aggregate(hashes, 0L, (bits, hash) -> if(hash < 0, {flipped}, bits)), 0L) AS low",
+        f"coalesce(aggregate(hashes, 0L, (bits, hash) -> {flipped_low}), 0L) AS low",
         f"slice(sort_array(transform(hashes, hash -> {token})), 1, {prefix_size}) AS prefix",
     )
     tokens = F.posexplode_outer("prefix").alias("position", "token")
@@ -193,7 +195,7 @@ def _later_matches(postings: DataFrame, rows: DataFrame, threshold: Fraction) ->
     texts = stage(_texts_at(live.select(_PLACE).distinct(), rows), "live-lines")
 
     is_earlier = _may_match(threshold) & F.expr("(b.doc, b.line) < (a.doc, a.line)")
-    pair = ["a.doc", "a.line", "b.doc AS earlier_doc", "b.line AS earlier_line", "a.n + b.n AS total"]
+    pair = ["a.doc", "a.line", "b.doc earlier_doc", "b.line earlier_line", "a.n + b.n total"]
     seekers, matches = live.where("wave > 0"), live.select(_PLACE).limit(0)
     for wave in range(live.agg(F.max("wave") + 1).first()[0] or 0):
         if wave:
