@@ -64,5 +64,16 @@ def test_blank_lines_columns_and_odd_ids_are_kept(spark):
     assert_clashes_kept(result)
 
 
+def test_case_is_folded_in_every_script_and_only_ascii_spaces_split(spark):
+    lines = ["ÉTÉ ΟΔΟΣ İ", "été οδος i\u0307", "a\u00a0b", "a b", "b\x0ba\r", "a\x1cb"]
+    result = remove_similar_lines(documents(spark, [(1, "\n".join(lines))]))
+    assert result.first().text.split("\n") == ["ÉTÉ ΟΔΟΣ İ", "a\u00a0b", "a b", "a\x1cb"]
+
+
+def test_documents_without_any_word_stay(spark):
+    rows = [(1, " \n\n"), (2, ""), (3, None)]
+    assert_rows(remove_similar_lines(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 def test_no_documents_give_none(spark):
     assert remove_similar_lines(documents(spark, [])).isEmpty()
