@@ -40,6 +40,12 @@ def test_lines_right_at_the_threshold_match_at_every_length(spark, longer_first)
     assert_rows(result, [(*brute_force.without_similar_lines(rows, 0.8)[0], 60)])
 
 
+def test_every_word_counts_once_wherever_it_stands(spark):
+    lines = ["x " * n + f"last{n}" for n in range(90, 104)] + ["x last97 more", "x  last96 "]
+    result = remove_similar_lines(documents(spark, [(1, "\n".join(lines))]), threshold=2 / 3)
+    assert result.first().text.split("\n") == lines[:-2]
+
+
 def test_the_session_keeps_its_settings(spark):
     names = ["spark.sql.icu.caseMappings.enabled", "spark.sql.files.maxPartitionBytes"]
     before = [spark.conf.get(name) for name in names]

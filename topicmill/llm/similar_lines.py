@@ -7,7 +7,7 @@ that *position* on. A 128-bit signature bounds their overlap once more before th
 verified on the words themselves. Everything is done with built-in Spark functions.
 
 Lines are tokenized once, into a hash for each distinct word, and only the few that pass the filters
-are fetched as text again. Words with equal hashes can only let more pairs through.
+are fetched as text again. Words whose shortened hashes agree can only let more pairs through.
 
 One earlier match is enough to remove a line. So the holders of a token are tried in *waves* of
 growing size, and a line drops out with its first match. A crowd of near copies is settled by its
@@ -20,23 +20,28 @@ hash of the document's text above the line's number.
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from topicmill.cluster.layout import lookup
-from topicmill.llm.frames import WORD_PATTERN, configured, keyed, let, stage, stage_result, unkeyed
+from topicmill.llm.frames import configured, keyed, let, stage, stage_result, unkeyed
 
 _PLACE = ["doc", "line"]
 _DOCUMENT = ["doc", "text_hash"]
 _RARE_SPACES = "\t\x0b\x0c\r"
 _RARITY_BITS = 18
 _WAVE_GROWTH = 128.0
+# Spark interprets lambdas, so the first words of a line, mostly all it has, are handled without.
+_COMPILED_WORDS = 96
 
-# The JVM lowers accented text three times as fast as ICU does.
-_JVM_LOWER_CASE = {"spark.sql.icu.caseMappings.enabled": "false"}
+# The JVM lowers accented text three times as fast as ICU does, and casts have to cut hashes short.
+_HASHING = {"spark.sql.icu.caseMappings.enabled": "false", "spark.sql.ansi.enabled": "false"}
 # Every counting task fills and ships all cells, so it should hold them in one map and read a lot.
 _COUNTING = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_RARITY_BITS),
@@ -50,7 +55,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Lines end at ``\\n`` and words are compared in lower case. Earlier means in a document with a
     lower id, or further up in the same one, whether or not that line stays. Lines without words
-    always stay.
+    always stay. The threshold counts to six decimals.
 
     The result has the rows and columns of ``docs`` with the shortened ``text``, and ``n_lines`` and
     ``n_removed``, which replace columns of those names. A null text stays null and, like an empty
@@ -58,16 +63,16 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     of the text. Rows equal in id and text are one document and get the same result. No rows give no
     rows.
     """
-    if not 0 < threshold <= 1:
+    spark, share = docs.sparkSession, Fraction(threshold).limit_denominator()
+    if not 0 < share <= 1:
         raise ValueError("the threshold must be in (0, 1]")
-    spark, share = docs.sparkSession, Fraction(str(threshold))
     doc = F.coalesce("key.doc_id", F.lit(-(1 << 63))).alias("doc")
     rows = keyed(docs).select("*", doc, "key.text_hash")
-    with configured(spark, _JVM_LOWER_CASE):
+    with configured(spark, _HASHING):
         kept = stage_result(spark, lambda: _kept_numbers(rows, share), "kept-lines")
 
     def staying(lines: Column) -> Column:
-        blank = F.transform(lines, lambda line, number: F.when(~line.rlike(WORD_PATTERN), number))
+        blank = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
         numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(blank))
         chosen = F.transform(F.sort_array(numbers), lambda number: lines[number])
         return F.when(F.size("kept") == F.size(lines), lines).otherwise(chosen)
@@ -109,16 +114,47 @@ def _normalized(text: Column) -> Column:
     return F.lower(F.when(has_others, replaced).otherwise(text))
 
 
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" " + _RARE_SPACES)) == ""
+
+
+def _firsts_and_rest(items: Column) -> tuple[list[Column], Column]:
+    """An array as single items, which are null beyond its end, and an array of any others."""
+    firsts = [F.get(items, place) for place in range(_COMPILED_WORDS)]
+    return firsts, F.slice(items, _COMPILED_WORDS + 1, F.size(items))
+
+
+def _hash_each(words: Column) -> Column:
+    firsts, rest = _firsts_and_rest(words)
+    hashes = F.slice(F.array(*map(F.xxhash64, firsts)), 1, F.size(words))
+    longer = F.concat(hashes, F.transform(rest, lambda word: F.xxhash64(word)))
+    return F.when(F.size(words) > _COMPILED_WORDS, longer).otherwise(hashes)
+
+
+def _flipped(hashes: Column, bit: Callable[[Column], Column]) -> Column:
+    """The exclusive or of every hash's ``bit``, which may be null for none."""
+    firsts, rest = _firsts_and_rest(hashes)
+    none = F.lit(0).cast("bigint")
+    others = F.aggregate(rest, none, lambda bits, one: bits.bitwiseXOR(F.coalesce(bit(one), none)))
+    terms = [*map(bit, firsts), F.when(F.size(hashes) > _COMPILED_WORDS, others)]
+    terms = [F.coalesce(term, none) for term in terms]
+    while len(terms) > 1:
+        terms = [reduce(lambda a, b: a.bitwiseXOR(b), pair) for pair in batched(terms, 2)]
+    return terms[0]
+
+
 def _first_occurrences(rows: DataFrame) -> DataFrame:
     """The first place of each distinct line that has words, with the ``hashes`` of its word set.
 
     Copies are told by a 64-bit hash of the line together with the hashes of all its words.
     """
     lines = rows.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    words = F.array_except(F.split(_normalized(F.col("text")), " "), F.array(F.lit("")))
-    hashes = F.transform(words, lambda word: F.hash(word)).alias("hashes")
-    lines = lines.where(F.col("text").rlike(r"\S"))
-    hashed = lines.select("doc", _line(), F.xxhash64("text").alias("digest"), hashes)
+    words = F.split(_normalized(F.col("text")), " ").alias("words")
+    lines = lines.where(~_is_blank(F.col("text")))
+    lines = lines.select("doc", _line(), F.xxhash64("text").alias("digest"), words)
+    # Words are told apart by all 64 bits. The filters need only half of them.
+    distinct = F.array_remove(F.array_distinct(_hash_each(F.col("words"))), F.xxhash64(F.lit("")))
+    hashed = lines.withColumn("hashes", distinct.cast(ArrayType(IntegerType(), False)))
     firsts = hashed.groupBy("digest", "hashes").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return stage(firsts.select("place.*", "hashes"), "lines", **_UNPACKED)
 
@@ -145,18 +181,21 @@ def _prefix_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     Each word flips one bit of the signature: its hash's sign picks ``low`` or ``high``, and the
     last six bits pick the bit.
     """
-    flipped = "bits ^ shiftleft(1L, hash)"
-    flipped_low = f"if(hash < 0, {flipped}, bits)"
+
+    def bit(word: Column) -> Column:
+        return F.call_function("shiftleft", F.expr("1L"), word)
+
     token = f"coalesce(commonness[hash & {(1 << _RARITY_BITS) - 1}] + hash, 0L)"
     spare = 1 - threshold
     prefix_size = f"int(size(hashes) * {spare.numerator}L div {spare.denominator}) + 1"
+    prefix = f"slice(sort_array(transform(hashes, hash -> {token})), 1, {prefix_size}) AS prefix"
     # Were these nullable, the join's null checks would be pushed down and compute them again.
-    described = lines.withColumn("commonness", _commonness(lines)).selectExpr(
+    described = lines.withColumn("commonness", _commonness(lines)).select(
         *_PLACE,
-        "coalesce(size(hashes), 0L) AS n",
-        f"coalesce(aggregate(hashes, 0L, (bits, hash) -> {flipped}), 0L) AS both",
-        f"coalesce(aggregate(hashes, 0L, (bits, hash) -> {flipped_low}), 0L) AS low",
-        f"slice(sort_array(transform(hashes, hash -> {token})), 1, {prefix_size}) AS prefix",
+        F.expr("coalesce(size(hashes), 0L) AS n"),
+        _flipped(F.col("hashes"), bit).alias("both"),
+        _flipped(F.col("hashes"), lambda word: F.when(word < 0, bit(word))).alias("low"),
+        F.expr(prefix),
     )
     tokens = F.posexplode_outer("prefix").alias("position", "token")
     return described.select(*_PLACE, "n", "low", F.expr("both ^ low AS high"), tokens)
@@ -170,7 +209,9 @@ def _in_length_bands(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """
     top, bottom = threshold.numerator, threshold.denominator
     longest = f"greatest(n, {top + bottom} * (n - position) div {top} - n)"
-    bands = F.expr(f"explode_outer(sequence(floor(2 * ln(n)), floor(2 * ln({longest}))))")
+    # An eighth root grows much like a logarithm, which Spark is far slower to take.
+    first, last = (f"floor(11 * sqrt(sqrt(sqrt({size}))))" for size in ("n", longest))
+    bands = F.expr(f"explode_outer(sequence({first}, {last}))")
     token = F.expr("coalesce(token + shiftleft(band, 48), 0L)")
     return postings.withColumn("band", bands).withColumn("token", token).drop("band")
 
