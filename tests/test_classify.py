@@ -4,6 +4,7 @@ import math
 import random
 import tracemalloc
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from topicmill import Classifier, Model, ModelStore, Rule, Tokenizer
 from topicmill.operators.classify import BEST_SCORE_WINS
 from topicmill.operators.diagnostics import candidate_rows, shared_counts
 from topicmill.operators.leaderboards import chart_rows, leaderboard, standings
-from topicmill.operators.scoring import Tiling
+from topicmill.operators.scoring import Tiling, WeightIndex
 from topicmill.operators.tile_math import tile_scorer
 
 TEXTS = [
@@ -187,6 +188,49 @@ def test_a_full_tile_stays_within_its_memory():
     assert index.nbytes + peak < 600 << 20
 
 
+def test_a_large_block_reaches_python_a_piece_at_a_time(spark, small_model):
+    def watched_scorer(*arguments):
+        score = tile_scorer(*arguments)
+
+        def watched(messages, index):
+            assert len(messages) < 30_000
+            return score(messages, index)
+
+        return watched
+
+    copies = spark.range(100_000).select(F.lit("moon rocket").alias("text"))
+    with (
+        patch("topicmill.cluster.layout.cores", return_value=1),
+        patch("topicmill.operators.scoring.tile_scorer", watched_scorer),
+    ):
+        labels = Classifier.of(small_model, Rule(threshold=0)).label(copies)
+    assert_rows(labels.groupBy("topic").count(), [("mini", 100_000)])
+
+
+@pytest.mark.parametrize(
+    "tiling", [Tiling(piece_entries=60), Tiling(100, shard_topics=32, piece_entries=60)]
+)
+def test_tiles_in_many_pieces_rank_like_brute_force(spark, tiling):
+    corpus = [(str(n), f"wide own{n} mod{n % 2} " + f"ten{n // 10} " * (n % 3)) for n in range(250)]
+    texts = [f"wide mod{n % 3} ten{n // 4} own{3 * n}" for n in range(100)] + ["", "unknown"]
+    assert_ranked_like_brute_force(spark, corpus, texts, tiling)
+
+
+def test_the_pieces_of_a_single_tile_stay_together(spark, small_model):
+    plan = physical_plan(Classifier.of(small_model).label(numbered_messages(spark, TEXTS)))
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "piece" in line]
+
+
+def test_weights_of_any_size_are_packed_without_loss(spark, small_model):
+    weights = [0.0, 1.0, 255.0, 256.0, 65_536.0, 2.0**24 + 1, 2.0**32, -3.0, 0.1]
+    words = [f"w{number}" for number in range(len(weights))]
+    topic_id = F.lit(small_model.topics.first().topic_id)
+    listed = table(spark, "word string, weight double", zip(words, weights))
+    index = WeightIndex.of(small_model, listed.withColumn("topic_id", topic_id))
+    ranked = Classifier(index, tiling=Tiling(piece_entries=1)).rank(numbered_messages(spark, words))
+    assert sorted(rows_of(ranked.selectExpr("id", "candidates[0].score"))) == [*enumerate(weights)]
+
+
 def test_copies_of_one_text_are_spread_evenly_over_the_blocks(spark, small_model):
     copies = spark.range(6000).select(F.lit("moon rocket").alias("text"))
     blocks = Classifier.of(small_model, tiling=Tiling(block_words=3000)).blocks(copies)

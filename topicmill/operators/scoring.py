@@ -9,8 +9,9 @@ topics. So the product is tiled instead:
   once per message, and the copying of a list that all blocks need is itself spread over tasks.
 * If a block would draw more postings than a task should hold, the topics are split into *shards*.
   A large index is stored in shards, so that no batch has to cut it up.
-* A task scores one block against one shard, each distinct set of words once, and returns only each
-  message's best topics.
+* A task scores one block against one shard, and returns only each message's best topics.
+* That *tile* reaches Python in small *pieces*. The weights come first and are kept, tightly packed.
+  The messages then pass through, and each distinct set of words in a piece is scored once.
 
 The index is never broadcast or collected, so it may be of any size.
 """
@@ -20,7 +21,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +38,7 @@ LISTS_SCHEMA = "word string, df bigint, ids array<int>, weights array<double>"
 _BYTES_PER_WORD = 32
 _LEAST_BLOCK_WORDS = 12_000
 _RUNS_PER_BLOCK = 16
+_FIRST_PIECE = -(2**31)
 _RESULT_SCHEMA = """
     candidates array<struct<topic: string, score: double, word_count: bigint>>, n_candidates bigint
 """
@@ -46,18 +48,25 @@ _RESULT_SCHEMA = """
 class Tiling:
     """How much one scoring task holds in memory. The ranking does not depend on it.
 
-    Larger tiles mean less to shuffle. The defaults need under 1 GB in each Python worker.
+    Larger tiles mean less to shuffle. A Python worker holds one tile's postings, and beyond those
+    about ``piece_entries`` postings, words and candidates on their way in or out.
     """
 
     block_words: int = 4_000_000
     tile_postings: int = 12_000_000
     shard_topics: int = 65_536
+    piece_entries: int = 200_000
 
     def shards_for(self, postings: int, topics: int) -> int:
         """Shards enough for so many postings and topics. Powers of two nest in one another."""
         load = max(1, postings / self.tile_postings, topics / self.shard_topics)
         return 1 << math.ceil(math.log2(load))
 
+    def piece_of(self, key: str, entries: float) -> Column:
+        """The piece, from 0, that a row's ``key`` falls into if its tile has so many entries."""
+        n_pieces = max(1, math.ceil(entries / self.piece_entries))
+        return F.pmod(F.xxhash64(key), F.lit(n_pieces)).cast("int")
+
 
 def pack_by_word(weights: DataFrame, weight: str, *also: str) -> DataFrame:
     """Gather rows of ``word``, ``topic_id`` and a weight into a row per word.
@@ -148,6 +157,7 @@ class MessageBlocks:
 
     rows: DataFrame
     n_messages: int
+    load: int
     n_blocks: int
     tiling: Tiling
 
@@ -168,7 +178,7 @@ class MessageBlocks:
         # Rows are dealt in runs, so that a task meets few blocks and can sum up their words itself.
         run_length = max(1, n_messages // (n_blocks * _RUNS_PER_BLOCK))
         block = F.expr(f"int(pmod(hash(row_id >> 33) + row_id DIV {run_length}, {n_blocks}))")
-        return cls(rows.withColumn("block", block), n_messages, n_blocks, tiling)
+        return cls(rows.withColumn("block", block), n_messages, load or 0, n_blocks, tiling)
 
     def words(self) -> DataFrame:
         """The distinct words of each block."""
@@ -193,31 +203,40 @@ def rank_topics(
     n_tiles = messages.n_blocks * n_shards
     tile = (F.col("block") * n_shards + F.col("shard") % n_shards).alias("tile")
 
+    n_results = messages.n_messages * min(top_k, index.size.topics)
+    piece = messages.tiling.piece_of("row_id", (messages.load + n_results) / messages.n_blocks)
     carried_once = F.when(F.col("shard") == 0, F.col("carried")).alias("carried")
     message_side = messages.rows.withColumn("shard", _each(n_shards))
-    message_side = message_side.select(tile, "row_id", carried_once, "words")
+    message_side = message_side.select(tile, piece.alias("piece"), "row_id", carried_once, "words")
 
+    n_postings = min(index.size.postings / n_shards, messages.tiling.tile_postings)
+    piece = -1 - messages.tiling.piece_of("word", n_postings)
     values = (value.cast("double").alias(name) for name, value in word_sums.items())
     lists = _lists_per_block(index, messages, n_shards)
-    lists = lists.select(tile, "word", "scale", "ids", "weights", *values)
+    lists = lists.select(tile, piece.alias("piece"), "word", "scale", "ids", "weights", *values)
     rosters = _rosters_per_block(index.topics, messages.n_blocks, n_shards)
-    index_side = lists.unionByName(rosters.select(tile, "roster"), allowMissingColumns=True)
+    rosters = rosters.select(tile, F.lit(_FIRST_PIECE).alias("piece"), "roster")
+    index_side = lists.unionByName(rosters, allowMissingColumns=True)
 
     passed_on = message_side.select("row_id", "carried").schema
     results = ", ".join([_RESULT_SCHEMA, *(f"{name} double" for name in word_sums)])
     schema = StructType([*passed_on, *StructType.fromDDL(results)])
     scorer = tile_scorer(top_k, decimals, list(word_sums), to_arrow_schema(schema))
-    scored = (
-        by_number(message_side, "tile", n_tiles)
-        .groupBy("tile")
-        .cogroup(by_number(index_side, "tile", n_tiles).groupBy("tile"))
-        .applyInArrow(scorer, schema)
-    )
+    pieces = _in_pieces(message_side, n_tiles).cogroup(_in_pieces(index_side, n_tiles))
+    scored = pieces.applyInArrow(scorer, schema)
     if n_shards > 1:
         scored = _merge_shards(scored, top_k, decimals)
     return scored.select("row_id", "carried.*", "candidates", "n_candidates", *word_sums)
 
 
+def _in_pieces(rows: DataFrame, n_tiles: int) -> GroupedData:
+    """Groups that reach one task for each ``tile``, in the order of their ``piece``.
+
+    There are two partitions at least: Spark may deal a single one out anew, and so split a tile.
+    """
+    return by_number(rows, "tile", max(2, n_tiles)).groupBy("tile", "piece")
+
+
 def _shards_needed(messages: MessageBlocks, index: WeightIndex) -> int:
     """Shards enough for the heaviest block, which is only measured if the index is too large."""
     heaviest = index.size.postings
@@ -240,10 +259,13 @@ def _lists_per_block(index: WeightIndex, messages: MessageBlocks, n_shards: int)
 
 
 def _rosters_per_block(topics: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
-    """The topics of each shard, sorted by name, once for each block."""
-    roster = F.sort_array(F.collect_list(F.struct("topic", "topic_id", "word_count", "divisor")))
-    shard = (F.col("topic_id") % n_shards).alias("shard")
-    return replicate(topics.groupBy(shard).agg(roster.alias("roster")), "block", n_blocks)
+    """The topics of each shard, sorted by name, once for each block, even if there are none."""
+    entry = F.struct("topic", "topic_id", "word_count", "divisor").alias("entry")
+    entries = topics.select((F.col("topic_id") % n_shards).alias("shard"), entry)
+    shards = topics.sparkSession.range(n_shards, numPartitions=1).selectExpr("int(id) AS shard")
+    rosters = entries.unionByName(shards, allowMissingColumns=True).groupBy("shard")
+    rosters = rosters.agg(F.sort_array(F.collect_list("entry")).alias("roster"))
+    return replicate(rosters, "block", n_blocks)
 
 
 def _merge_shards(scored: DataFrame, top_k: int, decimals: int) -> DataFrame:

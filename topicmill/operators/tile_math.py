@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How much is worked on at a time.
 _CELLS_PER_CHUNK = 1 << 17
 _TERMS_PER_CHUNK = 1 << 20
-_DENSE_BYTES = 64 << 20
+_DENSE_BYTES = 32 << 20
 
 # How many cells dense arithmetic handles in the time that sparse arithmetic takes for one term.
 _CELLS_PER_SORTED_TERM = 40
@@ -45,7 +46,7 @@ class SparseRows:
     def ones_at(self, cells: np.ndarray) -> SparseRows:
         """A matrix of the same shape with a 1 in each of the given cells."""
         lengths = np.diff(np.searchsorted(cells, self.starts), append=len(cells))
-        return SparseRows(lengths, self.columns[cells], np.ones(len(cells)), self.width)
+        return SparseRows(lengths, self.columns[cells], np.ones(len(cells), np.uint8), self.width)
 
     def terms(self, rows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat positions and values of ``rows``, each moved to its row in ``targets``."""
@@ -63,6 +64,57 @@ class SparseRows:
         return self.add_up(rows, np.arange(len(rows)), len(rows))
 
 
+class _PackedLists(NamedTuple):
+    """Some words' lists, one after the other, in the narrowest types that hold them exactly."""
+
+    facts: pa.Table
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.Table, roster: pa.StructArray) -> _PackedLists:
+        """Pack rows of postings, of which a word may have several."""
+        lists = lists.sort_by("word")
+        words = pc.dictionary_encode(lists["word"].combine_chunks()).indices.to_numpy()
+        firsts = np.flatnonzero(np.diff(words, prepend=-1))
+        columns = pc.index_in(pc.list_flatten(lists["ids"]), roster.field("topic_id"))
+        return cls(
+            lists.drop_columns(["ids", "weights"]).take(firsts),
+            np.add.reduceat(_lengths(lists["ids"]), firsts),
+            _narrowed(columns),
+            _narrowed(pc.list_flatten(lists["weights"])),
+        )
+
+
+class _Shard(SparseRows):
+    """The weights of the topics of a ``roster``, with a row and some ``facts`` for each word.
+
+    Weights are kept as listed and scaled when read, so that a count takes only a byte or two.
+    """
+
+    def __init__(self, roster: pa.StructArray, pieces: list[_PackedLists]):
+        facts, *arrays = zip(*pieces)
+        super().__init__(*map(np.concatenate, arrays), max(1, len(roster)))
+        self.roster, self.facts = roster, pa.concat_tables(facts)
+        self._divisors = roster.field("divisor").to_numpy()
+        self._scales = self.facts["scale"].to_numpy()
+
+    def rows_of(self, words: pa.ChunkedArray) -> np.ndarray:
+        """Each word's row, or -1. The hash table is built on these words, not on the shard's."""
+        words = pc.dictionary_encode(words.combine_chunks(), null_encoding="encode")
+        places = pc.index_in(self.facts["word"], words.dictionary)
+        rows = np.full(len(words.dictionary), -1, np.int32)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
+        return rows[words.indices.to_numpy()]
+
+    def terms(self, rows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells, lengths = self.cells(rows), self.lengths[rows]
+        columns, scales = self.columns[cells].astype(np.intp), self._scales[rows].repeat(lengths)
+        values = self.values[cells] / self._divisors[columns] * scales
+        return np.repeat(targets * self.width, lengths) + columns, values
+
+
 class Scores(NamedTuple):
     """Scored cells in order of message and column, and how many columns each message hit."""
 
@@ -102,12 +154,15 @@ class _DenseSums:
         fullest = np.argsort(-weights.lengths)[: _DENSE_BYTES // (8 * weights.width)]
         fullest = fullest[weights.lengths[fullest] >= max(96, weights.width // 12)]
         self._full_rows = np.empty((len(fullest), weights.width))
-        for run in _chunks(np.ones(len(fullest), bool), np.full(len(fullest), weights.width)):
+        widths = np.full(len(fullest), weights.width)
+        for run in _chunks(widths > 0, widths, _CELLS_PER_CHUNK):
             self._full_rows[run] = weights.dense(fullest[run])
         self._full_row_of = np.full(len(weights.lengths), -1)
         self._full_row_of[fullest] = np.arange(len(fullest))
         # A positive score shows that a topic was hit. Hits of other weights are tracked apart.
-        self._silent_hits = weights.ones_at(np.flatnonzero(weights.values <= 0))
+        runs = _chunks(weights.lengths > 0, weights.lengths, _CELLS_PER_CHUNK)
+        silent = [weights.cells(run)[weights.terms(run, run)[1] <= 0] for run in runs]
+        self._silent_hits = weights.ones_at(np.concatenate([np.zeros(0, np.int64), *silent]))
 
     def __call__(self, words: np.ndarray, messages: np.ndarray, height: int) -> Scores:
         full = self._full_row_of[words] >= 0
@@ -136,23 +191,37 @@ class _DenseSums:
 def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Schema) -> Callable:
     """The task that finds the ``top_k`` topics of one shard for each message of one block.
 
-    Its ``index`` has rows of postings for the known words of the block, and one row with the
-    ``roster`` of the shard's topics, sorted by name. The columns ``word_sums`` are added up too.
+    A tile comes in pieces, one for each call, and only its weights are kept between the calls. An
+    ``index`` row with the ``roster`` of the shard's topics, sorted by name, begins a tile. The rows
+    of postings follow, and then the messages. The columns ``word_sums`` are added up too.
     """
+    roster = pieces = shard = dense_sums = None
 
     def score(messages: pa.Table, index: pa.Table) -> pa.Table:
+        nonlocal roster, pieces, shard, dense_sums
+        if index["roster"].null_count < len(index):
+            roster = pc.list_flatten(index["roster"]).combine_chunks()
+            pieces, shard, dense_sums = [], None, None
+        elif roster is None or (shard and len(index)):
+            raise RuntimeError("the pieces of a tile came out of order")
+        if len(index):
+            lists = index.select(["word", "scale", "ids", "weights", *word_sums])
+            pieces.append(_PackedLists.of(lists.filter(index["word"].is_valid()), roster))
         if len(messages) == 0:
             return schema.empty_table()
-        roster = pc.list_flatten(index["roster"]).combine_chunks()
-        known, weights = _weight_matrix(index, roster)
-        words = pc.index_in(pc.list_flatten(messages["words"]), known["word"].combine_chunks())
+        if shard is None:
+            shard, pieces = _Shard(roster, pieces), None
+            dense_sums = cache(partial(_DenseSums, shard, top_k, decimals))
+            # Arrow would keep the memory of the pieces, which NumPy cannot use again.
+            pa.default_memory_pool().release_unused()
+
+        words = shard.rows_of(pc.list_flatten(messages["words"]))
         owners = np.repeat(np.arange(len(messages), dtype=np.int32), _lengths(messages["words"]))
-        owners, words = owners[words.is_valid().to_numpy()], words.drop_null().to_numpy()
-        set_of, words, owners = _distinct_sets(words, owners, len(messages))
+        set_of, words, owners = _distinct_sets(words[words >= 0], owners[words >= 0], len(messages))
         n_sets = set_of.max() + 1
-        best = _best_scores(weights, words, owners, n_sets, top_k, decimals)
-        del weights
+        best = _best_scores(shard, dense_sums, words, owners, n_sets, top_k, decimals)
 
+        known = shard.facts
         names, sizes = (roster.field(name).take(best.columns) for name in ("topic", "word_count"))
         entries = pc.make_struct(names, best.values, sizes, field_names=_CANDIDATE_FIELDS)
         offsets = np.searchsorted(best.messages, np.arange(n_sets + 1))
@@ -165,23 +234,13 @@ def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Sche
     return score
 
 
-def _weight_matrix(index: pa.Table, roster: pa.StructArray) -> tuple[pa.Table, SparseRows]:
-    """A row of facts and a row of weights for each word, which may have come in several pieces."""
-    words = pc.dictionary_encode(index["word"].combine_chunks()).indices.fill_null(-1).to_numpy()
-    pieces = np.argsort(words, kind="stable")[np.count_nonzero(words < 0) :]
-    lengths, divisors = _lengths(index["ids"]), roster.field("divisor").to_numpy()
-    targets = np.zeros(len(index), np.int64)
-    targets[pieces] = np.cumsum(lengths[pieces]) - lengths[pieces]
-    columns, values = np.empty(lengths.sum(), np.int32), np.empty(lengths.sum())
-    for run in _chunks(np.ones(len(index), bool), lengths):
-        part, cells = index.slice(run[0], len(run)), _ranges(targets[run], lengths[run])
-        columns[cells] = pc.index_in(pc.list_flatten(part["ids"]), roster.field("topic_id"))
-        scales = np.repeat(part["scale"].to_numpy(), lengths[run])
-        values[cells] = _items(part["weights"]) / divisors[columns[cells]] * scales
-    firsts = np.flatnonzero(np.diff(words[pieces], prepend=-1))
-    facts = index.drop_columns(["ids", "weights", "roster"]).take(pieces[firsts])
-    lengths = np.add.reduceat(lengths[pieces], firsts)
-    return facts, SparseRows(lengths, columns, values, max(1, len(roster)))
+def _narrowed(numbers: pa.ChunkedArray) -> np.ndarray:
+    """The numbers in the smallest unsigned type, if that loses nothing."""
+    values = numbers.to_numpy()
+    if not np.all((values >= 0) & (values < 2.0**32) & (values == np.floor(values))):
+        return values
+    narrowest = np.min_scalar_type(int(values.max(initial=0)))
+    return numbers.cast(pa.from_numpy_dtype(narrowest)).to_numpy()
 
 
 def _distinct_sets(words: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
@@ -196,6 +255,7 @@ def _distinct_sets(words: np.ndarray, owners: np.ndarray, count: int) -> tuple[n
 
 def _best_scores(
     weights: SparseRows,
+    dense_sums: Callable[[], _DenseSums],
     words: np.ndarray,
     owners: np.ndarray,
     count: int,
@@ -205,7 +265,7 @@ def _best_scores(
     """Score ``count`` messages, given as pairs of word and owner, in chunks that fit the cache."""
     sparse_cost = _CELLS_PER_SORTED_TERM * (weights.lengths[words].sum() // count + 1)
     is_sparse = sparse_cost < weights.width
-    add_up = _SparseSums(weights) if is_sparse else _DenseSums(weights, top_k, decimals)
+    add_up = _SparseSums(weights) if is_sparse else dense_sums()
     step = max(1, _CELLS_PER_CHUNK // min(sparse_cost, weights.width))
     chunks = []
     for first in range(0, count, step):
@@ -258,10 +318,12 @@ def _product_tile(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
     return tile
 
 
-def _chunks(is_chosen: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+def _chunks(
+    is_chosen: np.ndarray, sizes: np.ndarray, bound: int = _TERMS_PER_CHUNK
+) -> list[np.ndarray]:
     """The chosen rows in runs of bounded total size."""
     rows = np.flatnonzero(is_chosen)
-    runs = np.cumsum(sizes[rows]) // _TERMS_PER_CHUNK
+    runs = np.cumsum(sizes[rows]) // bound
     return np.split(rows, np.flatnonzero(np.diff(runs)) + 1) if len(rows) else []
 
 
