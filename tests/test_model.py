@@ -7,7 +7,7 @@ from tests.comparison import assert_rows, physical_plan, rows_of, table
 from topicmill import Model, Tokenizer
 from topicmill.operators.model import BROADCAST_BYTES, tally_corpus, tally_edits
 from topicmill.operators.serving import TOTALS_SCHEMA, ServingTables
-from topicmill.operators.vocabulary import drift
+from topicmill.operators.vocabulary import document_terms, drift
 from topicmill.sources.tables import Tables
 
 CORPUS_SCHEMA = "topic string, text string"
@@ -21,6 +21,31 @@ def test_totals_include_a_topic_without_tokens(small_model):
     assert (small_model.size.topics, small_model.size.postings) == (5, 15)
 
 
+def test_the_words_of_a_fetch_are_counted_without_a_table_of_all_counts(spark):
+    rows = [
+        ("a", 1, "space", "Moon, the moon and a rocket: MOON"),
+        ("a", 1, "space", "Moon, the moon and a rocket: MOON"),
+        ("a", 2, "space", "rocket orbit " * 50_000),
+        ("b", 1, "food", "pasta"),
+        ("c", 1, "food", "the"),
+        ("d", 1, "food", None),
+    ]
+    corpus = table(spark, f"id string, retrieved_on bigint, {CORPUS_SCHEMA}", rows)
+    terms = document_terms(corpus, Tokenizer())
+    assert_rows(
+        terms,
+        [
+            ("a", 1, "moon", "space", 3),
+            ("a", 1, "rocket", "space", 1),
+            ("a", 2, "orbit", "space", 50_000),
+            ("a", 2, "rocket", "space", 50_000),
+            ("b", 1, "pasta", "food", 1),
+        ],
+    )
+    plan = physical_plan(terms).splitlines()
+    assert not [line for line in plan if "Aggregate" in line and "word#" in line]
+
+
 def test_weights_are_relative_to_topic_size_and_unsmoothed(small_model):
     weights = small_model.weights().where("word IN ('rocket', 'pasta')")
     assert_rows(

@@ -14,16 +14,27 @@ from topicmill.operators.scoring import SCORE_DECIMALS
 def document_terms(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """How often each word stands in each fetch, identified by ``id`` and ``retrieved_on``.
 
-    Dropping copies leaves each fetch in one partition, so its words are counted without a shuffle.
+    Words are counted within their row, so a task never holds the counts of more than one fetch.
+    Once they are sorted, a word's count is the distance from the end of the word before to its own.
     """
     fetch = ["id", "retrieved_on"]
+    words, ends = F.col("words"), F.col("ends")
+
+    def end_if_last(word: Column, place: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get(words, place + 1)), place + 1)
+
+    def term(end: Column, place: Column) -> Column:
+        n = end - F.coalesce(F.get(ends, place - 1), F.lit(0))
+        return F.struct(F.get(words, end - 1).alias("word"), n.cast("bigint").alias("n"))
+
     return (
         corpus.select(*fetch, "topic", "text")
         .dropDuplicates(fetch)
-        .withColumn("word", F.explode(tokenizer.runs("text")))
+        .withColumn("words", F.sort_array(tokenizer.runs("text")))
+        .withColumn("ends", F.array_compact(F.transform(words, end_if_last)))
+        .select(*fetch, "topic", F.inline(F.transform(ends, term)))
         .where(tokenizer.keeps("word"))
-        .groupBy(*fetch, "word", "topic")
-        .agg(F.count("*").alias("n"))
+        .select(*fetch, "word", "topic", "n")
     )
 
 
