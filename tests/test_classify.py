@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, physical_plan, rows_of, table
 from topicmill import Classifier, Model, ModelStore, Rule, Tokenizer
+from topicmill.cluster.layout import fan_out
 from topicmill.operators.classify import BEST_SCORE_WINS
 from topicmill.operators.diagnostics import candidate_rows, shared_counts
 from topicmill.operators.leaderboards import chart_rows, leaderboard, standings
 from topicmill.operators.scoring import Tiling, WeightIndex
 from topicmill.operators.tile_math import tile_scorer
+from topicmill.streaming.labels import LabelStream
 
 TEXTS = [
     "Moon!",
@@ -231,6 +233,33 @@ def test_weights_of_any_size_are_packed_without_loss(spark, small_model):
     assert sorted(rows_of(ranked.selectExpr("id", "candidates[0].score"))) == [*enumerate(weights)]
 
 
+@pytest.mark.parametrize(("block_words", "n_copies"), [(4_000_000, 2), (40_000, 3)])
+def test_lists_travel_less_often_if_shards_fill_the_cores(
+    spark, small_model, block_words, n_copies
+):
+    classifier = Classifier.of(small_model, Rule(3, 2), Tiling(block_words, shard_topics=2))
+    copies = spark.range(40_000).select(F.lit("moon rocket").alias("text"))
+    with (
+        patch("topicmill.cluster.layout.cores", return_value=8),
+        patch("topicmill.operators.scoring.fan_out", wraps=fan_out) as copy_lists,
+    ):
+        labels = classifier.label(copies)
+    assert copy_lists.call_args.args[-1] == n_copies
+    assert_rows(labels.groupBy("topic").count(), [("space", 40_000)])
+
+
+@pytest.mark.parametrize(("threshold", "n_gathered"), [(0, 1), (2, 4)])
+def test_a_stream_gathers_rivals_only_if_they_can_win(
+    spark, small_model, tmp_path, threshold, n_gathered
+):
+    rule, messages = Rule(threshold=threshold), numbered_messages(spark, TEXTS)
+    labels = LabelStream(spark, str(tmp_path), small_model, rule).classifier.label(messages)
+    assert labels.agg(F.max(F.size("candidates"))).first()[0] == n_gathered
+    columns = ["id", "status", "topic", "score", "label"]
+    expected = Classifier.of(small_model, rule).label(messages)
+    assert_rows(labels.select(columns), rows_of(expected.select(columns)))
+
+
 def test_copies_of_one_text_are_spread_evenly_over_the_blocks(spark, small_model):
     copies = spark.range(6000).select(F.lit("moon rocket").alias("text"))
     blocks = Classifier.of(small_model, tiling=Tiling(block_words=3000)).blocks(copies)

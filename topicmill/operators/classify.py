@@ -54,6 +54,14 @@ class Rule:
         if self.scoring not in SCORINGS:
             raise ValueError(f"scoring must be one of {SCORINGS}, not {self.scoring!r}")
 
+    def for_winners(self) -> Rule:
+        """A rule that gives the same labels, for callers that keep no candidates.
+
+        A candidate has a token at least. Under a lower threshold the first one always wins, so its
+        rivals need not be gathered from the shards.
+        """
+        return replace(self, top_k=1) if self.threshold < 1 else self
+
 
 BEST_SCORE_WINS = Rule(top_k=1, threshold=0)
 

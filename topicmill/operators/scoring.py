@@ -8,7 +8,8 @@ topics. So the product is tiled instead:
 * Each block's distinct words are joined to the index. A posting list travels once per block, not
   once per message, and the copying of a list that all blocks need is itself spread over tasks.
 * If a block would draw more postings than a task should hold, the topics are split into *shards*.
-  A large index is stored in shards, so that no batch has to cut it up.
+  A large index is stored in shards, so that no batch has to cut it up. Shards give the cores work
+  too, so with shards there are fewer blocks, and the lists travel less often.
 * A task scores one block against one shard, and returns only each message's best topics.
 * That *tile* reaches Python in small *pieces*. The weights come first and are kept, tightly packed.
   The messages then pass through, and each distinct set of words in a piece is scored once.
@@ -175,10 +176,12 @@ class MessageBlocks:
         rows = materialize(messages.select(row_id, load, carried, "words"), "messages")
         n_messages, load = rows.agg(F.count("*"), F.sum("load")).first()
         n_blocks = task_count(rows.sparkSession, load or 0, _LEAST_BLOCK_WORDS, tiling.block_words)
-        # Rows are dealt in runs, so that a task meets few blocks and can sum up their words itself.
-        run_length = max(1, n_messages // (n_blocks * _RUNS_PER_BLOCK))
-        block = F.expr(f"int(pmod(hash(row_id >> 33) + row_id DIV {run_length}, {n_blocks}))")
-        return cls(rows.withColumn("block", block), n_messages, load or 0, n_blocks, tiling)
+        return cls(_dealt(rows, n_messages, n_blocks), n_messages, load or 0, n_blocks, tiling)
+
+    def for_shards(self, n_shards: int) -> MessageBlocks:
+        """The messages in as few blocks as keep the cores busy when each meets so many shards."""
+        n_blocks = math.ceil(max(self.n_blocks / n_shards, self.load / self.tiling.block_words))
+        return replace(self, rows=_dealt(self.rows, self.n_messages, n_blocks), n_blocks=n_blocks)
 
     def words(self) -> DataFrame:
         """The distinct words of each block."""
@@ -199,7 +202,7 @@ def rank_topics(
     with its ``topic``, ``score`` and ``word_count``; ``n_candidates`` counts all of them. Each of
     ``word_sums`` is a value of a word in the index, and is summed over the message's known words.
     """
-    n_shards = _shards_needed(messages, index)
+    messages, n_shards = _blocks_and_shards(messages, index)
     n_tiles = messages.n_blocks * n_shards
     tile = (F.col("block") * n_shards + F.col("shard") % n_shards).alias("tile")
 
@@ -229,6 +232,13 @@ def rank_topics(
     return scored.select("row_id", "carried.*", "candidates", "n_candidates", *word_sums)
 
 
+def _dealt(rows: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
+    """Give rows a ``block`` in runs, so that a task meets few blocks and sums up their words."""
+    run_length = max(1, n_rows // (n_blocks * _RUNS_PER_BLOCK))
+    block = F.expr(f"int(pmod(hash(row_id >> 33) + row_id DIV {run_length}, {n_blocks}))")
+    return rows.withColumn("block", block)
+
+
 def _in_pieces(rows: DataFrame, n_tiles: int) -> GroupedData:
     """Groups that reach one task for each ``tile``, in the order of their ``piece``.
 
@@ -237,6 +247,15 @@ def _in_pieces(rows: DataFrame, n_tiles: int) -> GroupedData:
     return by_number(rows, "tile", max(2, n_tiles)).groupBy("tile", "piece")
 
 
+def _blocks_and_shards(messages: MessageBlocks, index: WeightIndex) -> tuple[MessageBlocks, int]:
+    """Fewer blocks if there are shards. Those draw more lists each, and are measured again."""
+    n_shards = _shards_needed(messages, index)
+    fewer = messages.for_shards(n_shards)
+    if fewer.n_blocks == messages.n_blocks:
+        return messages, n_shards
+    return fewer, _shards_needed(fewer, index)
+
+
 def _shards_needed(messages: MessageBlocks, index: WeightIndex) -> int:
     """Shards enough for the heaviest block, which is only measured if the index is too large."""
     heaviest = index.size.postings

@@ -79,7 +79,7 @@ class LabelStream(StreamJob):
     ):
         super().__init__(spark, output)
         self.model = model
-        self.classifier = Classifier.of(model, rule).prepared()
+        self.classifier = Classifier.of(model, rule.for_winners()).prepared()
         self.preview_rows = preview_rows
         self.labels = BatchTable(spark, f"{output}/labels", LABEL_SCHEMA)
         self.relabelled = BatchTable(spark, f"{output}/relabelled", RELABEL_SCHEMA)
