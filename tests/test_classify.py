@@ -190,6 +190,45 @@ def test_a_full_tile_stays_within_its_memory():
     assert index.nbytes + peak < 600 << 20
 
 
+def score_traced(n_topics, counts, word_lists):
+    """Each message's best topic and score, and the most memory in use on the way to them.
+
+    ``counts`` has a row for each word, and a column for each of the first topics.
+    """
+    entry = pa.struct({"topic": pa.string(), "score": pa.float64(), "word_count": pa.int64()})
+    results = {"candidates": pa.list_(entry), "n_candidates": pa.int64()}
+    schema = pa.schema({"row_id": pa.int64(), "carried": pa.int64(), **results})
+    numbers, words = range(len(word_lists)), [[*map(str, words)] for words in word_lists]
+    messages = pa.table({"row_id": numbers, "carried": numbers, "words": words})
+    topics = [dict(topic=str(n), topic_id=n, word_count=1, divisor=1.0) for n in range(n_topics)]
+    n_words, per_word = counts.shape
+    postings = {
+        "word": [*map(str, range(n_words))],
+        "scale": np.ones(n_words),
+        "ids": [np.arange(per_word)] * n_words,
+        "weights": [*counts],
+    }
+    parts = [pa.table({"roster": [topics]}), pa.table(postings)]
+    index = pa.concat_tables(parts, promote_options="default")
+    score = tile_scorer(1, 12, [], schema)
+
+    tracemalloc.start()
+    for first in range(0, len(index), 50):
+        score(messages[:0], index[first : first + 50])
+    scored = score(messages, index[:0])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return [(best["topic"], best["score"]) for (best,) in scored["candidates"].to_pylist()], peak
+
+
+def test_a_few_large_counts_do_not_widen_all_postings():
+    counts = np.ones((8000, 500))
+    counts[[3, 4000, 7998, 7999], [1, 2, 3, 4]] = [255, 70_000, 254, 256]
+    best, peak = score_traced(34_000, counts, [[3], [4000], [7998], [7999]])
+    assert best == [("1", 255), ("2", 70_000), ("3", 254), ("4", 256)]
+    assert peak < 4 * counts.size
+
+
 def test_a_large_block_reaches_python_a_piece_at_a_time(spark, small_model):
     def watched_scorer(*arguments):
         score = tile_scorer(*arguments)

@@ -28,6 +28,7 @@ _DENSE_BYTES = 32 << 20
 _CELLS_PER_SORTED_TERM = 40
 _CELLS_PER_SCATTERED_TERM = 256
 
+_LARGE_WEIGHT = 255
 _PRODUCT_TIE_MARGIN = 1e-8
 _CANDIDATE_FIELDS = ["topic", "score", "word_count"]
 
@@ -64,39 +65,55 @@ class SparseRows:
         return self.add_up(rows, np.arange(len(rows)), len(rows))
 
 
-class _PackedLists(NamedTuple):
-    """Some words' lists, one after the other, in the narrowest types that hold them exactly."""
+class _PackedWeights:
+    """A growing list of weights. Large ones are kept apart, so that they do not widen the rest."""
+
+    def __init__(self):
+        self._capped, self._large = np.zeros(0, np.uint8), np.zeros(0, np.uint8)
+        self._large_cells = np.zeros(0, np.int64)
+
+    def extend(self, weights: np.ndarray) -> None:
+        large = np.flatnonzero(weights >= _LARGE_WEIGHT)
+        self._large_cells = _extended(self._large_cells, len(self._capped) + large)
+        self._large = _extended(self._large, weights[large])
+        self._capped = _extended(self._capped, np.minimum(weights, _LARGE_WEIGHT))
+
+    def __getitem__(self, cells: np.ndarray) -> np.ndarray:
+        capped = self._capped[cells]
+        weights, large = capped.astype(float, copy=False), np.flatnonzero(capped == _LARGE_WEIGHT)
+        weights[large] = self._large[np.searchsorted(self._large_cells, cells[large])]
+        return weights
 
-    facts: pa.Table
-    lengths: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
 
-    @classmethod
-    def of(cls, lists: pa.Table, roster: pa.StructArray) -> _PackedLists:
-        """Pack rows of postings, of which a word may have several."""
-        lists = lists.sort_by("word")
+class _PackedLists:
+    """Lists over a ``roster``, one after the other, in the narrowest types that hold them."""
+
+    def __init__(self, roster: pa.StructArray):
+        self.roster, self.facts, self.lengths = roster, [], []
+        self.columns, self.values = np.zeros(0, np.uint8), _PackedWeights()
+
+    def extend(self, lists: pa.Table) -> None:
+        """Add rows of postings for further words, of which each may have several."""
+        lists = lists.take(pc.sort_indices(lists["word"])[: len(lists) - lists["word"].null_count])
         words = pc.dictionary_encode(lists["word"].combine_chunks()).indices.to_numpy()
         firsts = np.flatnonzero(np.diff(words, prepend=-1))
-        columns = pc.index_in(pc.list_flatten(lists["ids"]), roster.field("topic_id"))
-        return cls(
-            lists.drop_columns(["ids", "weights"]).take(firsts),
-            np.add.reduceat(_lengths(lists["ids"]), firsts),
-            _narrowed(columns),
-            _narrowed(pc.list_flatten(lists["weights"])),
-        )
+        columns = pc.index_in(pc.list_flatten(lists["ids"]), self.roster.field("topic_id"))
+        self.facts.append(lists.drop_columns(["ids", "weights"]).take(firsts))
+        self.lengths.append(np.add.reduceat(_lengths(lists["ids"]), firsts))
+        self.columns = _extended(self.columns, columns.to_numpy())
+        self.values.extend(_items(lists["weights"]))
 
 
 class _Shard(SparseRows):
     """The weights of the topics of a ``roster``, with a row and some ``facts`` for each word.
 
-    Weights are kept as listed and scaled when read, so that a count takes only a byte or two.
+    Weights are kept as listed and scaled when read, so that most counts take only a byte.
     """
 
-    def __init__(self, roster: pa.StructArray, pieces: list[_PackedLists]):
-        facts, *arrays = zip(*pieces)
-        super().__init__(*map(np.concatenate, arrays), max(1, len(roster)))
-        self.roster, self.facts = roster, pa.concat_tables(facts)
+    def __init__(self, lists: _PackedLists):
+        roster, lengths = lists.roster, np.concatenate(lists.lengths)
+        super().__init__(lengths, lists.columns, lists.values, max(1, len(roster)))
+        self.roster, self.facts = roster, pa.concat_tables(lists.facts)
         self._divisors = roster.field("divisor").to_numpy()
         self._scales = self.facts["scale"].to_numpy()
 
@@ -195,22 +212,21 @@ def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Sche
     ``index`` row with the ``roster`` of the shard's topics, sorted by name, begins a tile. The rows
     of postings follow, and then the messages. The columns ``word_sums`` are added up too.
     """
-    roster = pieces = shard = dense_sums = None
+    lists = shard = dense_sums = None
 
     def score(messages: pa.Table, index: pa.Table) -> pa.Table:
-        nonlocal roster, pieces, shard, dense_sums
+        nonlocal lists, shard, dense_sums
         if index["roster"].null_count < len(index):
-            roster = pc.list_flatten(index["roster"]).combine_chunks()
-            pieces, shard, dense_sums = [], None, None
-        elif roster is None or (shard and len(index)):
+            lists = _PackedLists(pc.list_flatten(index["roster"]).combine_chunks())
+            shard = dense_sums = None
+        elif lists is None or (shard and len(index)):
             raise RuntimeError("the pieces of a tile came out of order")
         if len(index):
-            lists = index.select(["word", "scale", "ids", "weights", *word_sums])
-            pieces.append(_PackedLists.of(lists.filter(index["word"].is_valid()), roster))
+            lists.extend(index.select(["word", "scale", "ids", "weights", *word_sums]))
         if len(messages) == 0:
             return schema.empty_table()
         if shard is None:
-            shard, pieces = _Shard(roster, pieces), None
+            shard = _Shard(lists)
             dense_sums = cache(partial(_DenseSums, shard, top_k, decimals))
             # Arrow would keep the memory of the pieces, which NumPy cannot use again.
             pa.default_memory_pool().release_unused()
@@ -221,7 +237,7 @@ def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Sche
         n_sets = set_of.max() + 1
         best = _best_scores(shard, dense_sums, words, owners, n_sets, top_k, decimals)
 
-        known = shard.facts
+        roster, known = shard.roster, shard.facts
         names, sizes = (roster.field(name).take(best.columns) for name in ("topic", "word_count"))
         entries = pc.make_struct(names, best.values, sizes, field_names=_CANDIDATE_FIELDS)
         offsets = np.searchsorted(best.messages, np.arange(n_sets + 1))
@@ -234,13 +250,20 @@ def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Sche
     return score
 
 
-def _narrowed(numbers: pa.ChunkedArray) -> np.ndarray:
+def _extended(array: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Append to an array that has no views, in place unless the numbers need a wider type."""
+    size, numbers = len(array), _narrowed(numbers)
+    array = array.astype(np.promote_types(array.dtype, numbers.dtype), copy=False)
+    array.resize(size + len(numbers), refcheck=False)
+    array[size:] = numbers
+    return array
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
     """The numbers in the smallest unsigned type, if that loses nothing."""
-    values = numbers.to_numpy()
-    if not np.all((values >= 0) & (values < 2.0**32) & (values == np.floor(values))):
-        return values
-    narrowest = np.min_scalar_type(int(values.max(initial=0)))
-    return numbers.cast(pa.from_numpy_dtype(narrowest)).to_numpy()
+    if not np.all((numbers >= 0) & (numbers < 2.0**32) & (numbers == np.floor(numbers))):
+        return numbers
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
 
 
 def _distinct_sets(words: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
