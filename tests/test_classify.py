@@ -229,6 +229,14 @@ def test_a_few_large_counts_do_not_widen_all_postings():
     assert peak < 4 * counts.size
 
 
+def test_words_that_nearly_all_topics_hold_stay_packed():
+    counts = np.ones((2000, 1999))
+    counts[[3, 1999], [1, 2]] = [300, 7]
+    best, peak = score_traced(2000, counts, [[3, 4], [0, 1999]])
+    assert best == [("1", 301), ("2", 8)]
+    assert peak < 8 * counts.size
+
+
 def test_a_large_block_reaches_python_a_piece_at_a_time(spark, small_model):
     def watched_scorer(*arguments):
         score = tile_scorer(*arguments)

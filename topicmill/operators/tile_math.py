@@ -72,6 +72,11 @@ class _PackedWeights:
         self._capped, self._large = np.zeros(0, np.uint8), np.zeros(0, np.uint8)
         self._large_cells = np.zeros(0, np.int64)
 
+    @property
+    def dtype(self) -> np.dtype:
+        """The narrowest type that holds all of the weights."""
+        return np.promote_types(self._capped.dtype, self._large.dtype)
+
     def extend(self, weights: np.ndarray) -> None:
         large = np.flatnonzero(weights >= _LARGE_WEIGHT)
         self._large_cells = _extended(self._large_cells, len(self._capped) + large)
@@ -131,6 +136,22 @@ class _Shard(SparseRows):
         values = self.values[cells] / self._divisors[columns] * scales
         return np.repeat(targets * self.width, lengths) + columns, values
 
+    def listed(self, rows: np.ndarray) -> np.ndarray:
+        """The given rows as a dense matrix of weights that are not scaled yet, and so narrow."""
+        matrix = np.zeros((len(rows), self.width), self.values.dtype)
+        lengths = self.lengths[rows]
+        for run in _chunks(lengths > 0, lengths, _CELLS_PER_CHUNK):
+            cells = self.cells(rows[run])
+            matrix[run.repeat(lengths[run]), self.columns[cells]] = self.values[cells]
+        return matrix
+
+    def scaled(self, listed: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The true weights of ``rows``, from their ``listed`` ones."""
+        # A topic without tokens has the divisor 0, and nothing but empty cells.
+        matrix = listed / np.where(self._divisors == 0, 1, self._divisors)
+        matrix *= self._scales[rows, None]
+        return matrix
+
 
 class Scores(NamedTuple):
     """Scored cells in order of message and column, and how many columns each message hit."""
@@ -165,15 +186,12 @@ class _SparseSums:
 class _DenseSums:
     """Sums into a cell per topic, and returns only the cells that may be among the best."""
 
-    def __init__(self, weights: SparseRows, top_k: int, decimals: int):
+    def __init__(self, weights: _Shard, top_k: int, decimals: int):
         self._weights, self._top_k, self._tie_margin = weights, top_k, 2 * 10.0**-decimals
         # The best-filled rows are kept dense, within a budget, because those add up much faster.
         fullest = np.argsort(-weights.lengths)[: _DENSE_BYTES // (8 * weights.width)]
         fullest = fullest[weights.lengths[fullest] >= max(96, weights.width // 12)]
-        self._full_rows = np.empty((len(fullest), weights.width))
-        widths = np.full(len(fullest), weights.width)
-        for run in _chunks(widths > 0, widths, _CELLS_PER_CHUNK):
-            self._full_rows[run] = weights.dense(fullest[run])
+        self._fullest, self._full_rows = fullest, weights.listed(fullest)
         self._full_row_of = np.full(len(weights.lengths), -1)
         self._full_row_of[fullest] = np.arange(len(fullest))
         # A positive score shows that a topic was hit. Hits of other weights are tracked apart.
@@ -186,7 +204,7 @@ class _DenseSums:
         used, places = np.unique(self._full_row_of[words[full]], return_inverse=True)
         uses = np.zeros((height, len(used)))
         np.add.at(uses, (messages[full], places), 1)
-        sums = uses @ self._full_rows[used]
+        sums = uses @ self._weights.scaled(self._full_rows[used], self._fullest[used])
         np.add.at(sums.ravel(), *self._weights.terms(words[~full], messages[~full]))
 
         is_hit = sums > 0
