@@ -237,6 +237,14 @@ def test_words_that_nearly_all_topics_hold_stay_packed():
     assert peak < 8 * counts.size
 
 
+def test_many_long_messages_are_scored_a_few_at_a_time():
+    counts = np.ones((1064, 90))
+    counts[np.arange(64), np.arange(64)] = 100 - np.arange(64)
+    best, peak = score_traced(2000, counts, [range(n, n + 1000) for n in range(64)])
+    assert best == [(str(n), 1099 - n) for n in range(64)]
+    assert peak < 80 << 20
+
+
 def test_a_large_block_reaches_python_a_piece_at_a_time(spark, small_model):
     def watched_scorer(*arguments):
         score = tile_scorer(*arguments)

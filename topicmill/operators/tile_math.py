@@ -304,14 +304,18 @@ def _best_scores(
     decimals: int,
 ) -> Scores:
     """Score ``count`` messages, given as pairs of word and owner, in chunks that fit the cache."""
-    sparse_cost = _CELLS_PER_SORTED_TERM * (weights.lengths[words].sum() // count + 1)
+    n_terms = np.bincount(owners, weights.lengths[words], count)
+    sparse_cost = _CELLS_PER_SORTED_TERM * (n_terms.sum() // count + 1)
     is_sparse = sparse_cost < weights.width
     add_up = _SparseSums(weights) if is_sparse else dense_sums()
-    step = max(1, _CELLS_PER_CHUNK // min(sparse_cost, weights.width))
+    # A long message fills a chunk with its terms sooner than with its cells.
+    cell_share = min(sparse_cost, weights.width) / _CELLS_PER_CHUNK
+    shares = np.maximum(cell_share, n_terms / _TERMS_PER_CHUNK)
     chunks = []
-    for first in range(0, count, step):
-        span = slice(*np.searchsorted(owners, [first, first + step]))
-        scores = add_up(words[span], owners[span] - first, min(step, count - first))
+    for run in _chunks(shares > 0, shares, 1):
+        first = run[0]
+        span = slice(*np.searchsorted(owners, [first, first + len(run)]))
+        scores = add_up(words[span], owners[span] - first, len(run))
         chunks.append(scores._replace(messages=scores.messages + first).best(top_k, decimals))
     return Scores(*map(np.concatenate, zip(*chunks)))
 
