@@ -91,6 +91,17 @@ def test_messages_in_doubt_are_scored_exactly(spark):
     assert_rows(careful.label(messages).distinct(), [("classified", "both", True)])
 
 
+@pytest.mark.parametrize("scoring", ["tfidf", "tf"])
+def test_champion_lists_hold_counts_and_give_the_exact_scores(spark, small_model, scoring):
+    classifier = ChampionClassifier.of(small_model, Rule(scoring=scoring))
+    rocket = classifier.quick.index.lists.where("word = 'rocket'")
+    assert_rows(rocket.selectExpr("explode(weights)"), [(1.0,), (1.0,), (2.0,)])
+    messages = table(spark, "text string", [("rocket moon",)])
+    quick, exact = (each.rank(messages).first() for each in (classifier.quick, classifier.exact))
+    assert len(exact.candidates) == 4
+    assert quick.candidates == exact.candidates
+
+
 def test_approximate_labels_do_not_depend_on_partitioning(spark, sample_folder):
     tables = Tables(spark, sample_folder)
     classifier = ChampionClassifier.of(forum_model(tables), depth=4)

@@ -37,24 +37,28 @@ class ChampionClassifier:
         cls, model: Model, rule: Rule = Rule(), depth: int = 32, caution: float = 0.1
     ) -> ChampionClassifier:
         """Keep each word's ``depth`` heaviest large topics, and as many small ones."""
-        weight = F.col("weight" if rule.scoring == "tfidf" else "tf").alias("weight")
+        scale = (F.col("idf") if rule.scoring == "tfidf" else F.lit(1.0)).alias("scale")
+        weight = (F.col("tf") * scale).alias("weight")
         is_large = (F.col("word_count") > rule.threshold).alias("is_large")
-        weights = model.weights().select("word", "topic", "topic_id", weight, is_large)
+        weights = model.weights().select("word", "topic", "topic_id", "n", scale, weight, is_large)
         order = [F.desc("weight"), "topic"]
         heaviest = top_per_group(weights, ["word", "is_large"], order, depth + 1)
+        # The lists hold counts, which a task packs far more tightly than the weights they give.
         lists = heaviest.groupBy("word").agg(
-            F.expr(f"collect_list((topic_id, weight)) FILTER (WHERE rank <= {depth}) AS list"),
+            F.expr(f"collect_list((topic_id, n)) FILTER (WHERE rank <= {depth}) AS list"),
+            F.max("scale").alias("scale"),
             F.expr(f"max(if(rank > {depth} AND is_large, weight, 0)) AS large_left_out"),
             F.expr(f"max(if(rank > {depth} AND NOT is_large, weight, 0)) AS small_left_out"),
         )
-        packed = ["size(list) AS df", "list.topic_id AS ids", "list.weight AS weights"]
-        lists = materialize(lists.selectExpr("*", *packed, "1D AS scale").drop("list"), "champions")
+        counts = "CAST(list.n AS array<double>) AS weights"
+        packed = lists.selectExpr("*", "size(list) AS df", "list.topic_id AS ids", counts)
+        lists = materialize(packed.drop("list"), "champions")
         size = replace(model.size, postings=lists.agg(F.sum("df")).first()[0] or 0)
-        topics = model.topics.withColumn("divisor", F.lit(1.0))
-        index = WeightIndex(lists, topics, size, model.tokenizer, is_stored=True)
+        exact = Classifier.of(model, rule)
+        index = WeightIndex(lists, exact.index.topics, size, model.tokenizer, is_stored=True)
         # Rivals just beyond the cut have to be seen too.
         further = replace(rule, top_k=3 * rule.top_k)
-        return cls(Classifier(index, further), Classifier.of(model, rule), caution)
+        return cls(Classifier(index, further), exact, caution)
 
     def label(self, messages: DataFrame) -> DataFrame:
         """Each message's other columns with ``status``, ``topic`` and whether it was ``rescored``.
