@@ -245,6 +245,15 @@ def test_many_long_messages_are_scored_a_few_at_a_time():
     assert peak < 80 << 20
 
 
+def test_a_large_vocabulary_takes_few_bytes_for_each_word():
+    counts = np.ones((100_000, 2))
+    counts[[3, 99_999]] = [[1, 5], [0, 0]]
+    best, peak = score_traced(3, counts, [[0], [3, 4], [99_999]])
+    assert best == [("0", 1), ("1", 6), ("0", 0)]
+    _, peak_for_few = score_traced(3, counts[:5], [[0], [3, 4]])
+    assert peak - peak_for_few < 40 * len(counts)
+
+
 def test_a_large_block_reaches_python_a_piece_at_a_time(spark, small_model):
     def watched_scorer(*arguments):
         score = tile_scorer(*arguments)

@@ -44,10 +44,15 @@ class SparseRows:
         """The positions in ``columns`` and ``values`` of the given rows, one after the other."""
         return _ranges(self.starts[rows], self.lengths[rows])
 
-    def ones_at(self, cells: np.ndarray) -> SparseRows:
-        """A matrix of the same shape with a 1 in each of the given cells."""
-        lengths = np.diff(np.searchsorted(cells, self.starts), append=len(cells))
-        return SparseRows(lengths, self.columns[cells], np.ones(len(cells), np.uint8), self.width)
+    def not_positive(self, rows: np.ndarray) -> SparseRows:
+        """A matrix of the given rows, with a 1 in each filled cell whose value is 0 or less."""
+        lengths, columns = np.zeros(len(rows), np.int64), np.zeros(0, np.uint8)
+        for run in _chunks(self.lengths[rows] > 0, self.lengths[rows], _CELLS_PER_CHUNK):
+            positions, values = self.terms(rows[run], run)
+            owners, found = np.divmod(positions[values <= 0], self.width)
+            np.add.at(lengths, owners, 1)
+            columns = _extended(columns, found)
+        return SparseRows(lengths, columns, np.ones(len(columns), np.uint8), self.width)
 
     def terms(self, rows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat positions and values of ``rows``, each moved to its row in ``targets``."""
@@ -94,7 +99,8 @@ class _PackedLists:
     """Lists over a ``roster``, one after the other, in the narrowest types that hold them."""
 
     def __init__(self, roster: pa.StructArray):
-        self.roster, self.facts, self.lengths = roster, [], []
+        self.roster, self.words, self.facts = roster, [], {}
+        self.lengths = np.zeros(0, np.int32)
         self.columns, self.values = np.zeros(0, np.uint8), _PackedWeights()
 
     def extend(self, lists: pa.Table) -> None:
@@ -103,8 +109,11 @@ class _PackedLists:
         words = pc.dictionary_encode(lists["word"].combine_chunks()).indices.to_numpy()
         firsts = np.flatnonzero(np.diff(words, prepend=-1))
         columns = pc.index_in(pc.list_flatten(lists["ids"]), self.roster.field("topic_id"))
-        self.facts.append(lists.drop_columns(["ids", "weights"]).take(firsts))
-        self.lengths.append(np.add.reduceat(_lengths(lists["ids"]), firsts))
+        self.words.append(lists["word"].take(firsts).combine_chunks())
+        for name in lists.drop_columns(["word", "ids", "weights"]).column_names:
+            so_far = self.facts.get(name, np.zeros(0))
+            self.facts[name] = _extended(so_far, lists[name].to_numpy()[firsts])
+        self.lengths = _extended(self.lengths, np.add.reduceat(_lengths(lists["ids"]), firsts))
         self.columns = _extended(self.columns, columns.to_numpy())
         self.values.extend(_items(lists["weights"]))
 
@@ -116,16 +125,15 @@ class _Shard(SparseRows):
     """
 
     def __init__(self, lists: _PackedLists):
-        roster, lengths = lists.roster, np.concatenate(lists.lengths)
-        super().__init__(lengths, lists.columns, lists.values, max(1, len(roster)))
-        self.roster, self.facts = roster, pa.concat_tables(lists.facts)
-        self._divisors = roster.field("divisor").to_numpy()
-        self._scales = self.facts["scale"].to_numpy()
+        super().__init__(lists.lengths, lists.columns, lists.values, max(1, len(lists.roster)))
+        self.roster, self.facts, self._words = lists.roster, lists.facts, lists.words
+        self._divisors = self.roster.field("divisor").to_numpy()
+        self._scales = self.facts["scale"]
 
     def rows_of(self, words: pa.ChunkedArray) -> np.ndarray:
         """Each word's row, or -1. The hash table is built on these words, not on the shard's."""
         words = pc.dictionary_encode(words.combine_chunks(), null_encoding="encode")
-        places = pc.index_in(self.facts["word"], words.dictionary)
+        places = pc.index_in(pa.chunked_array(self._words), words.dictionary)
         rows = np.full(len(words.dictionary), -1, np.int32)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
         return rows[words.indices.to_numpy()]
@@ -189,29 +197,25 @@ class _DenseSums:
     def __init__(self, weights: _Shard, top_k: int, decimals: int):
         self._weights, self._top_k, self._tie_margin = weights, top_k, 2 * 10.0**-decimals
         # The best-filled rows are kept dense, within a budget, because those add up much faster.
-        fullest = np.argsort(-weights.lengths)[: _DENSE_BYTES // (8 * weights.width)]
-        fullest = fullest[weights.lengths[fullest] >= max(96, weights.width // 12)]
+        filled = np.flatnonzero(weights.lengths >= max(96, weights.width // 12))
+        n_rows = _DENSE_BYTES // (8 * weights.width)
+        fullest = filled[np.argsort(-weights.lengths[filled])[:n_rows]]
         self._fullest, self._full_rows = fullest, weights.listed(fullest)
-        self._full_row_of = np.full(len(weights.lengths), -1)
+        self._full_row_of = np.full(len(weights.lengths), -1, np.int32)
         self._full_row_of[fullest] = np.arange(len(fullest))
         # A positive score shows that a topic was hit. Hits of other weights are tracked apart.
-        runs = _chunks(weights.lengths > 0, weights.lengths, _CELLS_PER_CHUNK)
-        silent = [weights.cells(run)[weights.terms(run, run)[1] <= 0] for run in runs]
-        self._silent_hits = weights.ones_at(np.concatenate([np.zeros(0, np.int64), *silent]))
+        self._silent_hits = weights.not_positive(fullest)
 
     def __call__(self, words: np.ndarray, messages: np.ndarray, height: int) -> Scores:
+        sums = np.zeros((height, self._weights.width))
+        is_silent = np.zeros(sums.shape, bool)
         full = self._full_row_of[words] >= 0
-        used, places = np.unique(self._full_row_of[words[full]], return_inverse=True)
-        uses = np.zeros((height, len(used)))
-        np.add.at(uses, (messages[full], places), 1)
-        sums = uses @ self._weights.scaled(self._full_rows[used], self._fullest[used])
-        np.add.at(sums.ravel(), *self._weights.terms(words[~full], messages[~full]))
+        self._add_full_rows(sums, is_silent, self._full_row_of[words[full]], messages[full])
+        self._add_terms(sums, is_silent, words[~full], messages[~full])
 
         is_hit = sums > 0
-        if len(self._silent_hits.values):
-            hits_all = self._silent_hits.lengths[words] == self._weights.width
-            is_hit |= self._silent_hits.add_up(words[~hits_all], messages[~hits_all], height) > 0
-            is_hit[messages[hits_all]] = True
+        if is_silent.any():
+            is_hit |= is_silent
             sums[~is_hit] = -np.inf
 
         # The k-th best of the maxima of a few stretches is a cheap lower bound on the k-th best.
@@ -222,6 +226,26 @@ class _DenseSums:
         n_hit = np.bitwise_count(np.packbits(is_hit, axis=1)).sum(axis=1, dtype=np.int64)
         return Scores(messages, columns, sums[messages, columns], n_hit)
 
+    def _add_full_rows(
+        self, sums: np.ndarray, is_silent: np.ndarray, rows: np.ndarray, messages: np.ndarray
+    ) -> None:
+        used, places = np.unique(rows, return_inverse=True)
+        uses = np.zeros((len(sums), len(used)))
+        np.add.at(uses, (messages, places), 1)
+        sums += uses @ self._weights.scaled(self._full_rows[used], self._fullest[used])
+
+        n_silent, width = self._silent_hits.lengths[rows], self._weights.width
+        is_silent[messages[n_silent == width]] = True
+        for run in _chunks((0 < n_silent) & (n_silent < width), n_silent, _CELLS_PER_CHUNK):
+            is_silent.ravel()[self._silent_hits.terms(rows[run], messages[run])[0]] = True
+
+    def _add_terms(
+        self, sums: np.ndarray, is_silent: np.ndarray, words: np.ndarray, messages: np.ndarray
+    ) -> None:
+        positions, values = self._weights.terms(words, messages)
+        np.add.at(sums.ravel(), positions, values)
+        is_silent.ravel()[positions[values <= 0]] = True
+
 
 def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Schema) -> Callable:
     """The task that finds the ``top_k`` topics of one shard for each message of one block.
@@ -260,7 +284,7 @@ def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Sche
         entries = pc.make_struct(names, best.values, sizes, field_names=_CANDIDATE_FIELDS)
         offsets = np.searchsorted(best.messages, np.arange(n_sets + 1))
         candidates, n_hit = pa.ListArray.from_arrays(offsets, entries).take(set_of), best.n_hit
-        sums = (np.bincount(owners, known[name].to_numpy()[words], n_sets) for name in word_sums)
+        sums = (np.bincount(owners, known[name][words], n_sets) for name in word_sums)
         per_message = (per_set[set_of] for per_set in (n_hit, *sums))
         result = [messages["row_id"], messages["carried"], candidates, *per_message]
         return pa.table(result, names=schema.names).cast(schema)
