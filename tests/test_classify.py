@@ -254,6 +254,14 @@ def test_a_large_vocabulary_takes_few_bytes_for_each_word():
     assert peak - peak_for_few < 40 * len(counts)
 
 
+def test_the_rows_of_common_words_are_scaled_a_few_at_a_time():
+    counts = np.ones((1000, 4000))
+    counts[[0, 500, 999], 7] = [2, 3, 4]
+    best, peak = score_traced(4000, counts, [range(1000), [1, 999]])
+    assert best == [("7", 1006), ("7", 5)]
+    assert peak < 8 * counts.size
+
+
 def test_a_large_block_reaches_python_a_piece_at_a_time(spark, small_model):
     def watched_scorer(*arguments):
         score = tile_scorer(*arguments)

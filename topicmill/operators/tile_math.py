@@ -153,12 +153,11 @@ class _Shard(SparseRows):
             matrix[run.repeat(lengths[run]), self.columns[cells]] = self.values[cells]
         return matrix
 
-    def scaled(self, listed: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The true weights of ``rows``, from their ``listed`` ones."""
+    def scale(self, listed: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
+        """Fill ``out`` with the true weights of ``rows``, from their ``listed`` ones."""
         # A topic without tokens has the divisor 0, and nothing but empty cells.
-        matrix = listed / np.where(self._divisors == 0, 1, self._divisors)
-        matrix *= self._scales[rows, None]
-        return matrix
+        np.divide(listed, np.where(self._divisors == 0, 1, self._divisors), out=out)
+        out *= self._scales[rows, None]
 
 
 class Scores(NamedTuple):
@@ -205,6 +204,9 @@ class _DenseSums:
         self._full_row_of[fullest] = np.arange(len(fullest))
         # A positive score shows that a topic was hit. Hits of other weights are tracked apart.
         self._silent_hits = weights.not_positive(fullest)
+        # Room for the largest chunk, kept because fresh pages cost more than the arithmetic.
+        most_rows = _CELLS_PER_CHUNK // weights.width + 2
+        self._scaled, self._product = np.empty((2, most_rows, weights.width))
 
     def __call__(self, words: np.ndarray, messages: np.ndarray, height: int) -> Scores:
         sums = np.zeros((height, self._weights.width))
@@ -229,10 +231,16 @@ class _DenseSums:
     def _add_full_rows(
         self, sums: np.ndarray, is_silent: np.ndarray, rows: np.ndarray, messages: np.ndarray
     ) -> None:
+        """Scaled rows take eight bytes a cell, so only a strip of them is scaled at a time."""
         used, places = np.unique(rows, return_inverse=True)
-        uses = np.zeros((len(sums), len(used)))
-        np.add.at(uses, (messages, places), 1)
-        sums += uses @ self._weights.scaled(self._full_rows[used], self._fullest[used])
+        step = max(1, _CELLS_PER_CHUNK // max(sums.shape))
+        for first in range(0, len(used), step):
+            strip, inside = used[first : first + step], (first <= places) & (places < first + step)
+            uses = np.zeros((len(sums), len(strip)))
+            np.add.at(uses, (messages[inside], places[inside] - first), 1)
+            scaled = self._scaled[: len(strip)]
+            self._weights.scale(self._full_rows[strip], self._fullest[strip], out=scaled)
+            sums += np.matmul(uses, scaled, out=self._product[: len(sums)])
 
         n_silent, width = self._silent_hits.lengths[rows], self._weights.width
         is_silent[messages[n_silent == width]] = True
