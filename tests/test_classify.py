@@ -262,6 +262,15 @@ def test_the_rows_of_common_words_are_scaled_a_few_at_a_time():
     assert peak < 8 * counts.size
 
 
+@pytest.mark.parametrize("n_short", [0, 6000])
+def test_one_message_that_draws_a_whole_tile_is_added_up_in_runs(n_short):
+    counts = np.ones((30_000, 100))
+    counts[[0, 29_999], 7] = [2, 3]
+    best, peak = score_traced(34_000, counts, [range(30_000)] + [[n + 1] for n in range(n_short)])
+    assert best == [("7", 30_003)] + [("0", 1)] * n_short
+    assert peak < 10 * counts.size
+
+
 def test_a_large_block_reaches_python_a_piece_at_a_time(spark, small_model):
     def watched_scorer(*arguments):
         score = tile_scorer(*arguments)

@@ -250,9 +250,12 @@ class _DenseSums:
     def _add_terms(
         self, sums: np.ndarray, is_silent: np.ndarray, words: np.ndarray, messages: np.ndarray
     ) -> None:
-        positions, values = self._weights.terms(words, messages)
-        np.add.at(sums.ravel(), positions, values)
-        is_silent.ravel()[positions[values <= 0]] = True
+        """A single message may draw all of a tile's postings, so terms are added in runs."""
+        lengths = self._weights.lengths[words]
+        for run in _chunks(lengths > 0, lengths, _CELLS_PER_CHUNK):
+            positions, values = self._weights.terms(words[run], messages[run])
+            np.add.at(sums.ravel(), positions, values)
+            is_silent.ravel()[positions[values <= 0]] = True
 
 
 def tile_scorer(top_k: int, decimals: int, word_sums: list[str], schema: pa.Schema) -> Callable:
@@ -338,10 +341,11 @@ def _best_scores(
     """Score ``count`` messages, given as pairs of word and owner, in chunks that fit the cache."""
     n_terms = np.bincount(owners, weights.lengths[words], count)
     sparse_cost = _CELLS_PER_SORTED_TERM * (n_terms.sum() // count + 1)
-    is_sparse = sparse_cost < weights.width
+    # Sorting needs all terms of a message at once.
+    is_sparse = sparse_cost < weights.width and n_terms.max() <= _TERMS_PER_CHUNK
     add_up = _SparseSums(weights) if is_sparse else dense_sums()
     # A long message fills a chunk with its terms sooner than with its cells.
-    cell_share = min(sparse_cost, weights.width) / _CELLS_PER_CHUNK
+    cell_share = (sparse_cost if is_sparse else weights.width) / _CELLS_PER_CHUNK
     shares = np.maximum(cell_share, n_terms / _TERMS_PER_CHUNK)
     chunks = []
     for run in _chunks(shares > 0, shares, 1):
