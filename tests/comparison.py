@@ -89,6 +89,19 @@ def scalable_writes() -> AbstractContextManager:
     return patch.object(DataFrameWriter, "__init__", checked)
 
 
+@contextmanager
+def written_tables() -> Iterator[list[DataFrame]]:
+    """Gather every table that is written meanwhile, intermediate ones included."""
+    start, tables = DataFrameWriter.__init__, []
+
+    def noted(writer: DataFrameWriter, rows: DataFrame):
+        tables.append(rows)
+        start(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", noted):
+        yield tables
+
+
 @contextmanager
 def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
     """Start ``check`` for every selected test that uses the requesting fixture, several at once.

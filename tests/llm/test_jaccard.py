@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan, rows_of, written_tables
 from tests.llm import brute_force
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     prose,
     with_clashes,
 )
+from topicmill.llm.gram_counts import Grams, gram_ids
 from topicmill.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
 
 
@@ -44,3 +45,24 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert similarity_groups(documents(spark, [])).isEmpty()
+
+
+def test_odd_rows_are_grouped_without_shuffling_shingles_twice(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "A B"), (None, "d"), (2, None), (3, "")]
+    with written_tables() as tables:
+        groups = similarity_groups(documents(spark, rows))
+    linked = [(1, 1, 1, 2), (1, 1, 1, 2), (None, 1, 1, 2)]
+    assert_rows(groups, [*linked, (1, 1, 1, 0), (None, 1, None, 0), (2, 0, 2, 0), (3, 0, 3, 0)])
+
+    plans = [physical_plan(table) for table in tables]
+    assert sum(plan.count("MapInArrow deal") for plan in plans) == 2, "once in each pass"
+    (linking,) = (plan for plan in plans if "MapInArrow link_all" in plan)
+    assert "REBALANCE" not in linking
+
+
+def test_counts_by_block_equal_those_looked_up_in_the_count_table(spark):
+    docs = documents(spark, [(1, "often " * 300 + "twice"), (2, "twice once often"), (3, None)])
+    grams = Grams.of(docs, lambda block: gram_ids(block.words), per_word=1, passes=2)
+    for by_block in (False, True):
+        counts = grams.join(grams.count(2, by_block), lambda _, n: {"n": n}, "n bigint")
+        assert sorted(rows_of(counts)) == [(0,), (2,), (2,), *[(301,)] * 301]

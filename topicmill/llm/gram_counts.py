Shuffle shingles fewer times when grouping near duplicates

Symptom: shingle_components, the Jaccard grouping, shuffled 6.5 times its input: 3,327 MB for 0.51 GB.
Evidence: All shingles went to their buckets to be counted (986 MB) and again, with the count table, to fetch those counts (1,097 MB). Stored sets were rebalanced just before a join shuffled them anyway (133 MB).
Fix: Drop the repeated trips. The task that counts a bucket now answers its blocks at once, and the stored sets go straight into the join. Nothing new is broadcast.
Effect: at 0.6 GB of input CPU 603 -> 518 s, shuffle 3.72 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.83 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3252 -> 3066 s, shuffle 40.24 -> 26.47 GB, spill 0.00 -> 0.00 GB, read 41.24 -> 29.05 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 446 -> 417 s, shuffle 1.07 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.80 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 76 -> 67 MB.

@@ -81,8 +81,12 @@ class Grams:
         n_buckets = task_count(docs.sparkSession, per_pass, _LEAST_BUCKET_GRAMS, _MOST_BUCKET_GRAMS)
         return cls(blocks, explode, n_words, passes, n_buckets)
 
-    def count(self, min_count: int = 1) -> DataFrame:
-        """The count table: each ``gram`` that occurs ``n`` times, ``min_count`` or more."""
+    def count(self, min_count: int = 1, by_block: bool = False) -> DataFrame:
+        """The count table: each ``gram`` that occurs ``n`` times, ``min_count`` or more.
+
+        With ``by_block``, the same counts are laid out for the blocks that hold the n-grams. Only
+        this corpus can ``join`` such a table, but its n-grams need not be shuffled again for that.
+        """
 
         def add_up(exploded: pa.Table) -> pa.Table:
             kinds = {"grams": np.int64, "counts": np.int32}
@@ -91,8 +95,15 @@ class Grams:
             table = pa.table({"gram": sums["grams"], "n": sums["counts_sum"]})
             return table.filter(pc.greater_equal(table["n"], min_count)).sort_by("gram")
 
+        def add_up_and_match(exploded: pa.Table) -> pa.Table:
+            return _match(exploded, add_up(exploded))
+
         def count_pass(number: int) -> DataFrame:
-            buckets = self._by_bucket(self._exploded(number).drop("block"))
+            exploded = self._exploded(number)
+            if by_block:
+                buckets = self._by_bucket(exploded)
+                return stage(buckets.applyInArrow(add_up_and_match, _FOUND), "found")
+            buckets = self._by_bucket(exploded.drop("block"))
             return stage(buckets.applyInArrow(add_up, "gram bigint, n bigint"), "counts")
 
         return reduce(DataFrame.union, map(count_pass, range(self.passes)))
@@ -114,30 +125,19 @@ class Grams:
             counts[counts == _LARGE_COUNT] = from_bytes(answers["large_counts"], np.int64)
             return pa.Table.from_batches([make(finish(block, counts[places]))])
 
-        found = reduce(DataFrame.union, (self._look_up(table, n) for n in range(self.passes)))
+        if "gram" in table.columns:
+            table = reduce(DataFrame.union, (self._look_up(table, n) for n in range(self.passes)))
         blocks = self.blocks.groupBy("block")
-        return blocks.cogroup(found.groupBy("block")).applyInArrow(assemble, schema)
+        return blocks.cogroup(table.groupBy("block")).applyInArrow(assemble, schema)
 
     def _look_up(self, table: DataFrame, number: int) -> DataFrame:
         """Left-join one pass's exploded n-grams to the count table, bucket by bucket."""
-
-        def match(exploded: pa.Table, listed: pa.Table) -> pa.Table:
-            grams = from_bytes(exploded["grams"], np.int64)
-            sizes = pc.binary_length(exploded["grams"]).to_numpy() // grams.itemsize
-            rows = pc.index_in(grams, listed["gram"].combine_chunks())
-            counts = listed["n"].take(rows).fill_null(0).to_numpy()
-            is_large = counts >= _LARGE_COUNT
-            capped = as_bytes(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), sizes)
-            large = as_bytes(counts[is_large], sums_of(is_large, sizes))
-            found = exploded.select(["block", "bucket"])
-            return found.append_column("capped_counts", capped).append_column("large_counts", large)
-
         span = self._bucket_width * self.buckets_per_pass
         in_pass = F.col("gram").between(number * span, min((number + 1) * span, _HASH_VALUES) - 1)
         bucket = F.expr(f"int(gram div {self._bucket_width})")
         listed = self._by_bucket(table.where(in_pass).withColumn("bucket", bucket))
         buckets = self._by_bucket(self._exploded(number).drop("counts")).cogroup(listed)
-        return stage(buckets.applyInArrow(match, _FOUND), "found")
+        return stage(buckets.applyInArrow(_match, _FOUND), "found")
 
     def _exploded(self, number: int) -> DataFrame:
         """For each block and each bucket of a pass, the distinct n-grams in order, with counts."""
@@ -166,6 +166,19 @@ class Grams:
         return -(-_HASH_VALUES // (self.passes * self.buckets_per_pass))
 
 
+def _match(exploded: pa.Table, listed: pa.Table) -> pa.Table:
+    """The ``listed`` counts of one bucket, in the order in which each block sent its n-grams."""
+    grams = from_bytes(exploded["grams"], np.int64)
+    sizes = pc.binary_length(exploded["grams"]).to_numpy() // grams.itemsize
+    rows = pc.index_in(grams, listed["gram"].combine_chunks())
+    counts = listed["n"].take(rows).fill_null(0).to_numpy()
+    is_large = counts >= _LARGE_COUNT
+    capped = as_bytes(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), sizes)
+    large = as_bytes(counts[is_large], sums_of(is_large, sizes))
+    found = exploded.select(["block", "bucket"])
+    return found.append_column("capped_counts", capped).append_column("large_counts", large)
+
+
 def _pack(chunk: pa.RecordBatch) -> Columns:
     """A block as one row. Its words are numbers in its vocabulary, compressed byte by byte."""
     words = Words.of(chunk["text"], lower=True)

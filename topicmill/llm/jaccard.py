@@ -133,7 +133,7 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sets() -> DataFrame:
         grams = Grams.of(docs, explode, per_word=1, passes=2)
-        return grams.join(grams.count(min_count=2), describe, _SETS)
+        return grams.join(grams.count(min_count=2, by_block=True), describe, _SETS)
 
     return stage_result(docs.sparkSession, sets, "sets")
 
@@ -178,7 +178,8 @@ def _tiles(nodes: DataFrame, block_shingles: int) -> DataFrame:
         .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
         .select("block", "partner", F.explode("nodes").alias("node"))
     )
-    members = lookup(visits, nodes, "node").select(
+    # The nodes are stored, so a skewed join can be split without rebalancing their shingles first.
+    members = visits.join(nodes, "node").select(
         F.sort_array(F.array("block", "partner")).alias("tile"),
         F.struct("node", "block", "copies", "prefix", "shingles").alias("member"),
     )
