@@ -5,8 +5,9 @@ import math
 
 import pytest
 
-from tests.comparison import assert_rows, table
+from tests.comparison import assert_rows, table, written_tables
 from topicmill import ModelStore, Rule, Tokenizer
+from topicmill.cluster.scratch import write_table
 from topicmill.learning import naive_bayes
 from topicmill.learning.mixture import topic_shares
 from topicmill.learning.self_training import adapt
@@ -109,3 +110,22 @@ def test_each_fold_is_labelled_by_the_other_days(spark):
     corpus = table(spark, "topic string, text string, created_utc bigint", rows)
     result = cross_validate(corpus, Tokenizer(), 2, Rule(1, 0)).drop("scoring")
     assert_rows(result, [(0, 2, 1, 1, 1), (1, 2, 2, 1, 1)] * 2)
+
+
+def test_odd_rows_are_cross_validated_from_two_scans_of_the_corpus(spark, tmp_path):
+    first_day = [("a", "ant", 0), ("a", "ant", 0), ("b", None, 1), (None, "ant", 2)]
+    later = [("a", "ant bee", 86_400), ("c", "", 86_401), ("b", "cat", -1), ("d", "cat", None)]
+    rows = table(spark, "topic string, text string, created_utc bigint", first_day + later)
+    corpus = write_table(rows, f"{tmp_path}/corpus")
+    with written_tables() as tables:
+        result = cross_validate(corpus, Tokenizer(), 4, Rule(1, 0)).drop("scoring")
+    assert_rows(result, [(0, 4, 3, 2, 2), (1, 2, 1, 1, 1), (3, 1, 0, 0, 0)] * 2)
+
+    files = set(corpus.inputFiles())
+    assert sum(not files.isdisjoint(step.inputFiles()) for step in [*tables, result]) == 2
+    assert sum("word" in step.columns for step in tables) == 1, "one table of counts for all folds"
+
+
+def test_an_empty_corpus_has_no_folds(spark):
+    corpus = table(spark, "topic string, text string, created_utc bigint", [])
+    assert_rows(cross_validate(corpus, Tokenizer(), 2), [])

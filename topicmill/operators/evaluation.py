@@ -13,8 +13,9 @@ from topicmill.cluster.layout import in_parallel
 from topicmill.cluster.scratch import materialize
 from topicmill.functions.clock import SECONDS_PER_DAY
 from topicmill.functions.text import Tokenizer
-from topicmill.operators.classify import SCORINGS, Classifier, Rule
+from topicmill.operators.classify import SCORINGS, Classifier, Rule, with_words
 from topicmill.operators.model import Model, add_tallies, tally_corpus
+from topicmill.operators.scoring import MessageBlocks
 
 
 def split_at(corpus: DataFrame, moment: int) -> tuple[DataFrame, DataFrame]:
@@ -98,17 +99,19 @@ def cross_validate(
 ) -> DataFrame:
     """Test both scorings on each fold with a model of the other folds. Days take turns as folds.
 
-    The corpus is counted once, by fold; each model is a sum of those counts.
+    The corpus is read twice, however many folds there are: once to count it for all models, and
+    once to tokenize all questions.
     """
     day = F.floor(F.col("created_utc") / SECONDS_PER_DAY)
     corpus = corpus.withColumn("fold", F.pmod(day, F.lit(n_folds)))
-    tallies = materialize(tally_corpus(corpus, tokenizer, by=["fold"]), "folds")
+    tallies = _training_tallies(corpus, tokenizer, n_folds)
+    questions = with_words(as_questions(corpus, "fold").sortWithinPartitions("fold"), tokenizer)
+    held_out = MessageBlocks.of(questions.drop("text")).split("fold", n_folds)
 
     def label_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        model = Model.from_tally(add_tallies(tallies.where(~held_out)), tokenizer)
+        model = Model.from_tally(tallies[fold], tokenizer, write=_write_all_but_tally)
         classifiers = [Classifier.of(model, replace(rule, scoring=name)) for name in SCORINGS]
-        blocks = classifiers[0].blocks(as_questions(corpus.where(held_out), "fold"))
+        blocks = held_out[fold]
         labels = (c.label(blocks).withColumn("scoring", F.lit(c.rule.scoring)) for c in classifiers)
         return reduce(DataFrame.union, labels)
 
@@ -122,5 +125,20 @@ def cross_validate(
     )
 
 
+def _training_tallies(corpus: DataFrame, tokenizer: Tokenizer, n_folds: int) -> list[DataFrame]:
+    """For each fold, the tally of all other folds. They are the columns of one stored table."""
+    outside = {
+        f"n_outside_{fold}": F.when(F.col("fold") != fold, F.col("n")) for fold in range(n_folds)
+    }
+    by_fold = tally_corpus(corpus, tokenizer, by=["fold"]).withColumns(outside)
+    sums = materialize(add_tallies(by_fold, counts=list(outside)), "folds")
+    return [sums.selectExpr("topic", "word", f"{name} AS n").where("n > 0") for name in outside]
+
+
+def _write_all_but_tally(rows: DataFrame, name: str) -> DataFrame:
+    """Write the tables of a model whose tally is stored already."""
+    return rows if name == "tally" else materialize(rows, name)
+
+
 def _each(values: Sequence[int]) -> Column:
     return F.explode(F.lit(sorted(set(values))).cast("array<bigint>"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,10 +152,11 @@ def tally_edits(old: DataFrame, new: DataFrame, tokenizer: Tokenizer) -> DataFra
     return words.groupBy("topic", "word").agg(F.sum("sign").alias("n"))
 
 
-def add_tallies(*tallies: DataFrame) -> DataFrame:
-    """Sum tallies, leaving out the entries that cancel."""
-    entries = reduce(DataFrame.union, (tally.select("topic", "word", "n") for tally in tallies))
-    return entries.groupBy("topic", "word").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+def add_tallies(*tallies: DataFrame, counts: Sequence[str] = ("n",)) -> DataFrame:
+    """Sum the tallies' columns ``counts``, leaving out the entries that cancel in all of them."""
+    entries = reduce(DataFrame.union, (tally.select("topic", "word", *counts) for tally in tallies))
+    sums = entries.groupBy("topic", "word").agg(*(F.sum(name).alias(name) for name in counts))
+    return sums.where(reduce(or_, (F.col(name) > 0 for name in counts)))
 
 
 def topic_totals(tally: DataFrame) -> DataFrame:

@@ -178,6 +178,24 @@ class MessageBlocks:
         n_blocks = task_count(rows.sparkSession, load or 0, _LEAST_BLOCK_WORDS, tiling.block_words)
         return cls(_dealt(rows, n_messages, n_blocks), n_messages, load or 0, n_blocks, tiling)
 
+    def split(self, by: str, n_parts: int) -> list[MessageBlocks]:
+        """The messages in blocks of their own for each number, from 0, in their column ``by``.
+
+        If they came sorted by it within partitions, each part skips the others' Parquet pages.
+        """
+        spark, number = self.rows.sparkSession, F.col("carried")[by]
+        wanted = self.rows.where(number.between(0, n_parts - 1))
+        measured = wanted.groupBy(number).agg(F.count("*"), F.sum("load")).collect()
+        sizes = {part: (n_messages, load) for part, n_messages, load in measured}
+
+        def blocks_of(part: int) -> MessageBlocks:
+            n_messages, load = sizes.get(part, (0, 0))
+            n_blocks = task_count(spark, load, _LEAST_BLOCK_WORDS, self.tiling.block_words)
+            rows = _dealt(self.rows.where(number == part), n_messages, n_blocks)
+            return MessageBlocks(rows, n_messages, load, n_blocks, self.tiling)
+
+        return [blocks_of(part) for part in range(n_parts)]
+
     def for_shards(self, n_shards: int) -> MessageBlocks:
         """The messages in as few blocks as keep the cores busy when each meets so many shards."""
         n_blocks = math.ceil(max(self.n_blocks / n_shards, self.load / self.tiling.block_words))
