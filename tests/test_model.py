@@ -3,11 +3,14 @@
 import math
 from dataclasses import replace
 
+import pytest
+
 from tests.comparison import assert_rows, physical_plan, rows_of, table
-from topicmill import Model, Tokenizer
-from topicmill.operators.model import BROADCAST_BYTES, tally_corpus, tally_edits
+from topicmill import Model, ModelStore, Tokenizer
+from topicmill.operators.model import BROADCAST_BYTES, add_tallies, tally_corpus, tally_edits
+from topicmill.operators.scoring import Tiling
 from topicmill.operators.serving import TOTALS_SCHEMA, ServingTables
-from topicmill.operators.vocabulary import document_terms, drift
+from topicmill.operators.vocabulary import count_changes, document_terms, drift
 from topicmill.sources.tables import Tables
 
 CORPUS_SCHEMA = "topic string, text string"
@@ -75,6 +78,32 @@ def test_edits_give_the_model_of_the_edited_corpus(spark, small_corpus, small_mo
     assert edited.size == afresh.size
 
 
+def test_edits_and_the_tally_are_summed_in_one_shuffle(spark):
+    comments = spark.range(9).selectExpr("string(id) AS topic", "'moon' AS text")
+    tally = comments.selectExpr("topic", "text AS word", "1L AS n")
+    edited = add_tallies(tally, tally_edits(comments, comments, Tokenizer()))
+    assert physical_plan(edited).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(shard_topics=1)])
+def test_changes_between_stored_models_are_read_from_their_lists(spark, tmp_path, tiling):
+    withdrawn = [("a", "ant bee"), ("gone", "ant"), ("mute", None), (None, "orphan")]
+    added = [("a", "cat"), ("new", "ant"), ("new", "ant"), ("blank", ""), (None, "orphan")]
+    corpus, old, new = (
+        table(spark, CORPUS_SCHEMA, rows) for rows in ([*withdrawn, ("a", "ant")], withdrawn, added)
+    )
+    store = ModelStore(spark, str(tmp_path), tiling)
+    before = store.replace(tally_corpus(corpus, Tokenizer()), Tokenizer())
+    after = store.update(tally_edits(old, new, Tokenizer()), "edits")
+    in_a = [("ant", "a", 2, 1, 0.5), ("bee", "a", 1, 0, 0.0), ("cat", "a", 0, 1, 0.5)]
+    expected = [*in_a, ("ant", "gone", 1, 0, 0.0), ("ant", "new", 0, 2, 1.0)]
+
+    changes = count_changes(before, after)
+    assert_rows(changes, expected)
+    assert {*before.tally.inputFiles(), *after.tally.inputFiles()}.isdisjoint(changes.inputFiles())
+    assert_rows(count_changes(replace(before, lists=None), replace(after, lists=None)), expected)
+
+
 def test_the_serving_layout_gives_the_counts_back(small_model):
     recovered = Model.from_tally(ServingTables.of(small_model).tally(), Tokenizer())
     assert_rows(recovered.weights(), rows_of(small_model.weights()))

@@ -143,13 +143,16 @@ def tally_word_lists(comments: DataFrame) -> DataFrame:
 
 
 def tally_edits(old: DataFrame, new: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The changes to a tally when the comments ``old`` are withdrawn and ``new`` are added."""
+    """The changes to a tally when the comments ``old`` are withdrawn and ``new`` are added.
+
+    Each row is a change by one. They are summed when they are added to the tally, and only then.
+    """
     signed = (
         corpus.select("topic", "text", F.lit(sign).alias("sign"))
         for corpus, sign in ((old, -1), (new, 1))
     )
     words = occurrences(reduce(DataFrame.union, signed), tokenizer, ["sign"])
-    return words.groupBy("topic", "word").agg(F.sum("sign").alias("n"))
+    return words.select("topic", "word", F.col("sign").cast("bigint").alias("n"))
 
 
 def add_tallies(*tallies: DataFrame, counts: Sequence[str] = ("n",)) -> DataFrame:

@@ -75,8 +75,8 @@ def drift(old: Model, new: Model) -> DataFrame:
 
 def count_changes(old: Model, new: Model) -> DataFrame:
     """Each word and topic's ``n_before`` and ``n_after`` an update, and its ``tf`` afterwards."""
-    before = old.counts().selectExpr("word", "topic", "n AS n_before")
-    after = new.frequencies().selectExpr("word", "topic", "n AS n_after", "tf")
+    before = _listed_frequencies(old).selectExpr("word", "topic", "n AS n_before")
+    after = _listed_frequencies(new).selectExpr("word", "topic", "n AS n_after", "tf")
     return before.join(after, ["word", "topic"], "full").fillna(0)
 
 
@@ -89,3 +89,13 @@ def touched_words(old: Model, new: Model) -> DataFrame:
     )
     changed = before.join(after, ["word", "topic"], "full").where("NOT before <=> after")
     return changed.select("word").distinct()
+
+
+def _listed_frequencies(model: Model) -> DataFrame:
+    """A model's frequencies, from its lists if it is stored: those hold each word only once."""
+    if model.lists is None:
+        return model.frequencies()
+    entries = model.lists.selectExpr("word", "inline(arrays_zip(ids, weights)) AS (topic_id, n)")
+    topics = F.broadcast(model.topics) if model.size.topics_fit_broadcast else model.topics
+    named = entries.join(topics, "topic_id")
+    return named.selectExpr("word", "topic", "bigint(n) AS n", "n / word_count AS tf")
